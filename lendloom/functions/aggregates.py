@@ -30,7 +30,7 @@ def strict_sum(expression: str) -> str:
 
 
 def recency_weight(months: str) -> str:
-    """1 for last month, 1/2 for the month before and so on; month 0 has no weight and gives null."""
+    """1 for last month, 1/2 for the month before and so on; null for month 0."""
     return f"try_divide(-1D, {quote(months)})"
 
 

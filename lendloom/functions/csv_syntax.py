@@ -11,7 +11,7 @@ from lendloom.functions.scalars import text
 # Fields that stand for a missing value, quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan")
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # These patterns mean the same in Java and Python. Possessive quantifiers keep matching linear.
 _QUOTED = r'"(?:[^"]++|"")*+"?'
@@ -25,15 +25,23 @@ _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 TYPES = ("bigint", "double", "string")
 
 
+def _unmarked(content: str) -> str:
+    return f"IF(startswith({content}, {text(BYTE_ORDER_MARK)}), substr({content}, 2), {content})"
+
+
 def split_records(content: str) -> str:
-    unmarked = f"IF(startswith({content}, {text(BYTE_ORDER_MARK)}), substr({content}, 2), {content})"
-    return f"regexp_extract_all({unmarked}, {text(RECORD)}, 0)"
+    return f"regexp_extract_all({_unmarked(content)}, {text(RECORD)}, 0)"
+
+
+def first_record(content: str) -> str:
+    return f"nullif(regexp_extract({_unmarked(content)}, {text(RECORD)}, 0), '')"
 
 
 def split_fields(record: str) -> str:
     """A record's unquoted fields. Records without quotes, nearly all, skip the pattern matching."""
     raw = f"regexp_extract_all(concat(',', {record}), {text(_FIELD)}, 1)"
-    unquoted = f"""replace(regexp_replace(_raw, {text(_ENCLOSED)}, '$1'), '""', '"')"""
+    inside = f"""replace(regexp_extract(_raw, {text(_ENCLOSED)}, 1), '""', '"')"""
+    unquoted = f"concat({inside}, regexp_replace(_raw, {text(_ENCLOSED)}, ''))"
     fields = f"""transform({raw}, _raw -> IF(startswith(_raw, '"'), {unquoted}, _raw))"""
     return f"""IF(contains({record}, '"'), {fields}, split({record}, ',', -1))"""
 

@@ -33,6 +33,6 @@ def threshold_value(index: str, thresholds: int = THRESHOLDS) -> str:
 
 
 def thresholds_below(score: str, thresholds: int = THRESHOLDS) -> str:
-    """How many thresholds the score exceeds: ``score_bin``, but exact for a score on a threshold."""
+    """How many thresholds the score exceeds: ``score_bin``, but exact on a threshold too."""
     nearest = f"CAST({thresholds - 1} * {score} + 0.5D AS INT)"
     return f"{nearest} + CAST({score} > {threshold_value(nearest, thresholds)} AS INT)"

@@ -70,7 +70,7 @@ class Weights(NamedTuple):
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of a network: numeric inputs, (categories, width) per embedding, units per layer."""
+    """A network's sizes: numeric inputs, (categories, width) per embedding, units per layer."""
 
     n_numbers: int
     embeddings: tuple[tuple[int, int], ...]
@@ -162,7 +162,7 @@ def predict(
             x = activate(x @ kernel + layer.bias) - layer.moving_mean
             x *= layer.gamma / np.sqrt(layer.moving_variance + NORM_EPSILON)
             x += layer.beta
-        scores[rows] = _sigmoid(x @ output.kernel + output.bias)[:, 0]
+        scores[rows] = _sigmoid(x @ kernels[-1] + output.bias)[:, 0]
     return scores
 
 
@@ -177,8 +177,8 @@ def backpropagate(
     activate, slope = ACTIVATIONS[recipe.activation]
     *hidden, output = weights.layers
     x = _indicators(weights, batch.numbers, batch.codes)
-    ones, trail = np.ones(len(x), x.dtype), []
-    for layer, kernel, rate in zip(hidden, _kernels(weights), recipe.dropout):
+    kernels, ones, trail = _kernels(weights), np.ones(len(x), x.dtype), []
+    for layer, kernel, rate in zip(hidden, kernels, recipe.dropout):
         a = activate(x @ kernel + layer.bias)
         mean = ones @ a / len(a)
         normal = a - mean
@@ -190,7 +190,7 @@ def backpropagate(
         keep = (random.random(a.shape, a.dtype) >= rate) / a.dtype.type(1 - rate) if rate else 1.0
         trail.append((x, a, normal, scale, keep))
         x = (layer.gamma * normal + layer.beta) * keep
-    scores = _sigmoid(x @ output.kernel + output.bias)
+    scores = _sigmoid(x @ kernels[-1] + output.bias)
 
     delta = (scores - batch.labels[:, None]) / len(scores)
     by_kernel = x.T @ delta
@@ -223,7 +223,7 @@ def _split_input_gradient(weights: Weights, gradient: Weights, by_kernel: np.nda
 
 
 def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> None:
-    """Advance ``state``, whose rows are the values and Adam's two moments, by step number ``step``."""
+    """Take step number ``step``. The rows of ``state`` are the values and Adam's two moments."""
     values, first, second = state
     beta1, beta2 = ADAM_BETAS
     first += (1.0 - beta1) * (gradient - first)

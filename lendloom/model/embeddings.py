@@ -25,7 +25,10 @@ def embedding_lookup(df: DataFrame, keys: Sequence[str], inputs: DataFrame) -> D
     features = [slot.feature for slot in layout]
     require_columns(df, features)
     labels = melt(df, keys, map(label, features), "STRING").selectExpr(
-        *map(quote, keys), "position", f"{texts(features)}[position] AS feature", "value AS category"
+        *map(quote, keys),
+        "position",
+        f"{texts(features)}[position] AS feature",
+        "value AS category",
     )
     vectors = inputs.where(F.col("kind") == CATEGORICAL).select("feature", "category", "embedding")
     found = lookup_join(labels, vectors, ["feature", "category"], sum(s.n_bytes for s in layout))

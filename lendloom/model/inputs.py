@@ -62,8 +62,8 @@ class InputLayer:
 
     def shape(self, recipe: Recipe) -> Shape:
         """The network that a recipe builds on these inputs."""
-        widest = recipe.max_embedding_width
-        embeddings = tuple((size, min(size, widest or size)) for size in self.vocabulary.sizes.values())
+        widest, sizes = recipe.max_embedding_width, self.vocabulary.sizes.values()
+        embeddings = tuple((size, min(size, widest or size)) for size in sizes)
         shape = Shape(len(self.scalings), embeddings, (*recipe.hidden, 1))
         if shape.size > MAX_VALUES:
             raise ValueError(

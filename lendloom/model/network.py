@@ -117,7 +117,7 @@ class NetworkModel(FittedStage):
         return small_table(spark, early_stopping(val_losses(self.history), self.recipe), ddl)
 
     def evaluate(self, df: DataFrame, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
-        """``classification_metrics`` of labelled rows, plus ``penalty`` and the training ``loss``."""
+        """``classification_metrics`` of labelled rows, plus ``penalty`` and the total ``loss``."""
         metrics = classification_metrics(self.transform(df), by, SCORE, label)
         penalty = F.lit(self.penalty)
         return metrics.withColumns({"penalty": penalty, "loss": F.col("log_loss") + penalty})

@@ -39,7 +39,7 @@ def _require(condition: bool, complaint: str) -> None:
 
 
 def input_layout(inputs: DataFrame) -> list[Row]:
-    """One checked row per feature in slot order, with its ``width``, ``n_labels`` and ``n_bytes``."""
+    """One checked row per feature in slot order, with ``width``, ``n_labels`` and ``n_bytes``."""
     width = f"IF(kind = '{CATEGORICAL}', size(embedding), 1) AS width"
     placement = f"struct(first_slot, kind, {width})"
     per_feature = inputs.groupBy("feature").agg(
@@ -65,7 +65,8 @@ def input_layout(inputs: DataFrame) -> list[Row]:
 def from_tables(inputs: DataFrame, units: DataFrame) -> tuple[InputLayer, Shape, np.ndarray]:
     """Load a network, after checking on the executors that it is small and that its sizes fit."""
     spark = inputs.sparkSession
-    layout, layers = run_together(spark, [lambda: input_layout(inputs), lambda: _layer_sizes(units)])
+    sizing = [lambda: input_layout(inputs), lambda: _layer_sizes(units)]
+    layout, layers = run_together(spark, sizing)
     continuous = [slot for slot in layout if slot.kind == CONTINUOUS]
     categorical = [slot for slot in layout if slot.kind == CATEGORICAL]
     shape = Shape(

@@ -7,7 +7,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions.aggregates import ROW_COUNT
 from lendloom.functions.scalars import quote
 from lendloom.operators.rollups import latest_per_key, roll_up
 from lendloom.sources.tables import materialize
@@ -65,8 +64,10 @@ def lookup_join(
     rows_per_share = max(1, (commonest.agg(F.sum("_rows")).first()[0] or 0) // HOT_KEYS)
     hot = commonest.withColumn("_shares", F.ceil(F.col("_rows") / rows_per_share)).drop("_rows")
     shares = F.coalesce("_shares", F.lit(1))
+    # Rows without a key match nothing, so they may go anywhere.
+    spread = F.when(F.expr(" OR ".join(f"{quote(key)} IS NULL" for key in on)), HOT_KEYS)
     dealt = left.join(F.broadcast(hot), on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*map(quote, left.columns)), shares)
+        "_salt", F.pmod(F.xxhash64(*map(quote, left.columns)), spread.otherwise(shares))
     )
     replicated = right.join(F.broadcast(hot), on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), shares - 1))
@@ -103,7 +104,7 @@ def latest_through(
 def _mean_links(bridge: DataFrame, parent_key: str, bridge_key: str) -> DataFrame:
     """Parents whose mean bridge key is whole. Decimal sums stay exact where doubles would not."""
     exact_sum = f"sum(CAST({quote(bridge_key)} AS DECIMAL(28, 0)))"
-    sums = roll_up(bridge.dropna(subset=bridge_key), parent_key, {"_sum": exact_sum, "_n": ROW_COUNT})
+    sums = roll_up(bridge, parent_key, {"_sum": exact_sum, "_n": f"count({quote(bridge_key)})"})
     return sums.where("_sum % _n = 0").selectExpr(parent_key, f"_sum DIV _n AS {quote(bridge_key)}")
 
 

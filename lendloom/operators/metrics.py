@@ -129,7 +129,8 @@ def roc_curve(
     def count(column: str, side: str) -> str:
         return f"aggregate(bins, 0L, (n, b) -> n + IF(b.bin {side} threshold_no, b.{column}, 0))"
 
-    return bins.selectExpr("*", f"explode(sequence(0, {thresholds - 1})) AS threshold_no").selectExpr(
+    points = bins.selectExpr("*", f"explode(sequence(0, {thresholds - 1})) AS threshold_no")
+    return points.selectExpr(
         *by,
         "threshold_no",
         f"{scores.threshold_value('threshold_no', thresholds)} AS threshold",

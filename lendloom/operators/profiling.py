@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from lendloom.functions.scalars import array, present, quote, texts
 from lendloom.operators.projections import columns_of, melt, nan_to_null, stack
+from lendloom.sources.tables import small_table
 
 SPARSE_THRESHOLD = 0.8
-
-# Input tasks whose frequency sketches one task merges, before a last task merges those results.
 _SKETCHES_PER_MERGE = 256
 
 
@@ -100,17 +99,28 @@ def approx_distinct_counts(df: DataFrame, precision: int = 14) -> DataFrame:
 
     The standard error is ``1.04 / sqrt(2 ** precision)``, 0.8% by default. Missing is one value.
     """
-    hashes = melt(nan_to_null(df), [], (f"xxhash64({quote(c)})" for c in df.columns), "BIGINT")
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", precision))
-    counts = hashes.groupBy("position").agg(
-        F.count("*").alias("n_rows"), estimate.alias("approx_distinct")
+    sketches = (f"hll_sketch_agg(xxhash64({quote(c)}), {int(precision)})" for c in df.columns)
+    counts = (
+        _sketch_by_tasks(nan_to_null(df), array(sketches, "BINARY"))
+        .selectExpr("n_rows", "posexplode_outer(sketch) AS (position, sketch)")
+        .groupBy("position")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
     )
     return _by_name(counts, df.columns)
 
 
+def _sketch_by_tasks(df: DataFrame, sketch: str) -> DataFrame:
+    """A ``sketch`` and ``n_rows`` per run of input tasks, so that no task has to merge them all."""
+    run = F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS _run")
+    return df.groupBy(run).agg(F.expr("count(*) AS n_rows"), F.expr(f"{sketch} AS sketch"))
+
+
 def _by_name(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn positions into column names, with zero counts if the table was empty."""
-    names = counts.sparkSession.sql(f"SELECT posexplode({texts(columns)}) AS (position, column_name)")
+    names = small_table(counts.sparkSession, enumerate(columns), "position int, column_name string")
     return names.join(counts, "position", "left").drop("position").fillna(0)
 
 
@@ -121,13 +131,11 @@ def approx_heavy_keys(df: DataFrame, key: str, share: float = 0.001) -> DataFram
     ``share``, so every such key is reported and none that holds under half of it.
     """
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
-    sketches = (
-        df.select(F.col(quote(key)).alias("item"), F.spark_partition_id().alias("task"))
-        .groupBy(F.expr(f"task DIV {_SKETCHES_PER_MERGE}"))
-        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"))
-    )
     return (
-        sketches.selectExpr("sum(n) AS n_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        _sketch_by_tasks(df, f"approx_top_k_accumulate({quote(key)}, {tracked})")
+        # Grouped, because combining no sketches at all is an error.
+        .groupBy(F.lit(True))
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("approx_top_k_combine(sketch) AS sketch"))
         .selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {reported}))")
         .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("n_rows")))
         .select(F.col("item").alias(key), F.col("count").alias("approx_rows"), "n_rows")

@@ -82,7 +82,9 @@ def one_hot_label(df: DataFrame, label: str, classes: Sequence[int] = (0, 1)) ->
     return with_expressions(df, indicators).drop(label)
 
 
-def fill_nulls(df: DataFrame, value: str | float, columns: Sequence[str] | None = None) -> DataFrame:
+def fill_nulls(
+    df: DataFrame, value: str | float, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Fill text columns with a text, or null and NaN in numeric columns with a number."""
     fitting = columns_of(df, "text" if isinstance(value, str) else "numeric")
     return df.fillna(value, [quote(c) for c in fitting if columns is None or c in columns])

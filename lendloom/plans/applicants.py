@@ -155,11 +155,12 @@ def applicant_features(
         if group.packed_as:
             packs[group.packed_as] = [n for n, c in zip(names, group.columns) if c not in IDS]
 
+    # Every join copies the columns gathered so far, so the narrowest roll-ups go first.
     rollups = (
         rolled_up[source].selectExpr(APPLICANT, *named(columns))
         if source in rolled_up
         else roll_up(tables[source], APPLICANT, columns)
-        for source, columns in by_source.items()
+        for source, columns in sorted(by_source.items(), key=lambda item: len(item[1]))
     )
     histories = attach_all(applications.select(APPLICANT).distinct(), APPLICANT, rollups)
     if unique_applicants:

@@ -17,7 +17,7 @@ from lendloom.plans.schemas import APPLICANT, CREDIT, HOUR, IDS, LOAN, MEMBER_SC
 from lendloom.session import run_together
 from lendloom.sources import files
 from lendloom.sources.csv_files import sink_csv
-from lendloom.sources.deliveries import BUNDLE_NAME, POSITION, DeliveryStore
+from lendloom.sources.deliveries import BUNDLE_NAME, POSITION, DeliveryStore, delivered_schemas
 from lendloom.sources.tables import write_table
 from lendloom.stages.catalog import export_catalogs
 from lendloom.stages.preprocessor import DROPPED, Preprocessor, PreprocessorModel
@@ -95,14 +95,20 @@ def training_table(tables: Tables, folder: str, literal: bool = False) -> Traini
 
 
 def prepare_training_files(
-    archives: DataFrame, folder: str, literal: bool = True, bundle_name: str = BUNDLE_NAME
+    archives: DataFrame,
+    folder: str,
+    literal: bool = True,
+    bundle_name: str = BUNDLE_NAME,
+    infer_columns: bool = False,
 ) -> TrainingTable:
     """The whole job, from zipped deliveries to feature, label and catalog files in CSV.
 
     The typed tables, bad records and rejected deliveries are kept in ``<folder>/tables``. A rerun
-    loads only deliveries that are not there yet, and writes all other outputs afresh.
+    loads only deliveries that are not there yet, and writes all other outputs afresh. With
+    ``infer_columns``, an extra pass finds the columns that the files really have.
     """
-    store = DeliveryStore(archives.sparkSession, f"{folder}/tables", MEMBER_SCHEMAS, bundle_name)
+    schemas = delivered_schemas(archives, MEMBER_SCHEMAS) if infer_columns else MEMBER_SCHEMAS
+    store = DeliveryStore(archives.sparkSession, f"{folder}/tables", schemas, bundle_name)
     store.ingest(archives)
     tables = {name: store.table(name).drop("origin") for name in store.members}
     loaded = table_shapes({name: df.drop(*POSITION) for name, df in tables.items()})

@@ -38,7 +38,11 @@ def unpivoted(columns: Sequence[str], expression: Callable[[str], str], value: s
 
 
 def present(column: str) -> str:
-    return f"IF(isnan({column}::DOUBLE), NULL, {column}::DOUBLE)"
+    """NaN as null, recognised by its text.
+
+    DuckDB's optimizer trusts Parquet statistics, which omit NaN, and folds ``isnan`` to false.
+    """
+    return f"IF({column}::VARCHAR LIKE '%nan', NULL, {column}::DOUBLE)"
 
 
 def zero_filled(column: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SQL_DEFAULTS = {
+DEFAULTS = {
     # The JVM interprets longer methods instead of compiling them, which wide tables would trigger.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
@@ -21,7 +21,7 @@ SQL_DEFAULTS = {
 def open_session(name: str = "lendloom") -> SparkSession:
     """The cluster's session, with this library's defaults wherever the cluster sets nothing."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

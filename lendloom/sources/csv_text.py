@@ -30,16 +30,22 @@ def _file_columns(blocks: DataFrame) -> list[str]:
 def text_blocks(files: DataFrame, keys: Sequence[str], content: str = "file_text") -> DataFrame:
     """Cut whole files, one per row and identified by ``keys``, into blocks."""
     carried = [column for column in files.columns if column != content]
+    # The header is found on its own, so that a filter on it does not split the whole file again.
+    lines, first = csv.split_records(quote(content)), csv.first_record(quote(content))
     starts = f"sequence(0, greatest(size(_lines) - 2, 0), {BLOCK_RECORDS})"
     block = f"struct(bigint(_at) AS first_row, slice(_lines, _at + 2, {BLOCK_RECORDS}) AS records)"
     return (
-        files.selectExpr(*carried, f"{csv.split_records(quote(content))} AS _lines")
-        .withColumn("header", F.expr(csv.column_names("get(_lines, 0)")))
+        files.selectExpr(*carried, *named({"_lines": lines, "_first": first}))
+        .withColumn("header", F.expr(csv.column_names("_first")))
         .selectExpr(*carried, "header", f"inline(transform({starts}, _at -> {block}))")
         .repartition(*keys, "first_row")
     )
 
 
+def lower_headers(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("header", F.expr("transform(header, _name -> lower(_name))"))
+
+
 def records(blocks: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """One row per record: ``header``, ``row_ord``, the raw ``record`` and its ``fields``.
 
@@ -47,7 +53,8 @@ def records(blocks: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """
     carried = [*_file_columns(blocks), "header"]
     explode = "posexplode_outer" if keep_empty_files else "posexplode"
-    return blocks.selectExpr(*carried, "first_row", f"{explode}(records) AS (_at, record)").selectExpr(
+    rows = blocks.selectExpr(*carried, "first_row", f"{explode}(records) AS (_at, record)")
+    return rows.selectExpr(
         *carried, "first_row + _at AS row_ord", "record", f"{csv.split_fields('record')} AS fields"
     )
 
@@ -80,8 +87,7 @@ def typed_records(blocks: DataFrame, schema: StructType) -> DataFrame:
     reason = f"""IF(size(fields) = size(header),
         concat('missing or unfit value in ', {unfit}),
         concat(size(fields), ' fields instead of ', size(header)))"""
-    lowered = blocks.withColumn("header", F.expr("transform(header, _name -> lower(_name))"))
-    checked = named_fields(lowered, [name.lower() for name in schema.names])
+    checked = named_fields(lower_headers(blocks), [name.lower() for name in schema.names])
     return checked.withColumn("reason", F.expr(reason)).selectExpr(
         *_file_columns(blocks),
         "row_ord",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendloom.sources import files
+from lendloom.sources.tables import small_table
 
 _VERSION = "table_version"
 
@@ -30,12 +31,19 @@ class KeyedTable:
     changes have piled up, the next batch writes the full table, which keeps reads short.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        max_changes: int = 16,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.schema = schema
         self.max_changes = max_changes
-        self._schema: StructType | None = None
 
     def versions(self) -> list[Version]:
         markers = files.list_names(self.spark, f"{self.path}/_versions")
@@ -43,7 +51,10 @@ class KeyedTable:
         return [Version(int(number), kind == "full", batch) for number, kind, batch in parts]
 
     def read(self) -> DataFrame:
+        """The current rows. Before the first batch there are none, if the schema is known."""
         live = _live(self.versions())
+        if not live and self.schema:
+            return small_table(self.spark, [], self.schema.toDDL())
         if not live:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         full, *changes = live
@@ -80,7 +91,7 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(self._folder(number))
         kind = "full" if is_full or not versions else "changes"
         files.write_bytes(self.spark, f"{self.path}/_versions/{number:09}.{kind}.{batch}", b"")
-        self._schema = rows.schema if kind == "full" else self._schema
+        self.schema = rows.schema if kind == "full" else self.schema
         return True
 
     def _folder(self, number: int) -> str:
@@ -88,8 +99,8 @@ class KeyedTable:
 
     def _read(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
-        if self._schema:
-            reader = reader.schema(self._schema)
+        if self.schema:
+            reader = reader.schema(self.schema)
         return reader.parquet(*(self._folder(version.number) for version in versions))
 
 

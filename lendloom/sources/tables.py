@@ -29,9 +29,10 @@ def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema: StructType | str, **options: str
 ) -> DataFrame:
-    """The table as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` size batches."""
+    """The table as a stream of its files; options like ``maxBytesPerTrigger`` size the batches."""
+    reader = spark.readStream.schema(schema).options(**options)
     # The file source accepts a single file only through a pattern, hence the braces.
-    return spark.readStream.schema(schema).options(**options).parquet(f"{folder}/{{{name}}}.parquet")
+    return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -26,8 +26,12 @@ class SparseColumnDropper(Estimator):
 
     def _fit(self, dataset: DataFrame) -> KeptColumnsModel:
         profile = null_counts(dataset).collect()
-        sparse = {c.column_name for c in profile if is_sparse(c.null_count, c.n_rows, self.threshold)}
-        dropped = sparse.intersection(columns_of(dataset, "numeric"))
+        numeric = columns_of(dataset, "numeric")
+        dropped = {
+            name
+            for name, n_rows, null_count, _ in profile
+            if name in numeric and is_sparse(null_count, n_rows, self.threshold)
+        }
         kept = [column for column in dataset.columns if column not in dropped]
         return KeptColumnsModel(kept, {c.column_name: c.null_ratio for c in profile})
 
@@ -43,11 +47,12 @@ class KeptColumnsModel(FittedStage):
     def report(self, spark: SparkSession) -> DataFrame:
         """Every fitted column with its share of missing values and its position afterwards."""
         positions = {column: index for index, column in enumerate(self.kept)}
-        return small_table(
-            spark,
-            ((c, share, c not in positions, positions.get(c)) for c, share in self.null_ratios.items()),
-            "column_name string, null_ratio double, is_dropped boolean, new_index int",
+        rows = (
+            (column, null_ratio, column not in positions, positions.get(column))
+            for column, null_ratio in self.null_ratios.items()
         )
+        ddl = "column_name string, null_ratio double, is_dropped boolean, new_index int"
+        return small_table(spark, rows, ddl)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.kept)

@@ -58,7 +58,7 @@ def append_to(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
 
 def upsert_into(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Upsert the keys that each batch changed in a streaming aggregate."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys)
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys, aggregate.schema)
     writer = _writer(aggregate, "update", folder).foreachBatch(_once(table.upsert))
     return StreamJob(table.spark, writer, table.read, has_large_state=True)
 
@@ -70,7 +70,7 @@ def publish(
     finish: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> StreamJob:
     """Replace a small table after each batch with ``finish`` of the whole running aggregate."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys)
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys, finish(aggregate).schema)
     write = _once(lambda rows, batch: table.replace(finish(rows), batch))
     writer = _writer(aggregate, "complete", folder).foreachBatch(write)
     return StreamJob(table.spark, writer, table.read)

@@ -37,7 +37,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     layout = [(field.name, _kind(field.type)) for field in actual.schema]
     assert layout == [(field.name, _kind(field.type)) for field in expected.schema]
     assert len(actual) == len(expected)
-    order = [(name, "ascending") for name, kind in layout if not kind.startswith(("list", "double"))]
+    exact = (name for name, kind in layout if not kind.startswith(("list", "double")))
+    order = [(name, "ascending") for name in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, kind in layout:
         got, wanted = actual[name], expected[name]
