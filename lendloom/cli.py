@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.model.recipe import Recipe
 from lendloom.plans import default_risk, exports, training, training_table, validation
-from lendloom.plans.schemas import APPLICATIONS, HISTORIES, NEW_APPLICATIONS, SOURCE_TABLES
+from lendloom.plans.schemas import HISTORIES, NEW_APPLICATIONS, SOURCE_TABLES
 from lendloom.session import open_session
 from lendloom.sources.deliveries import BUNDLE_NAME
 from lendloom.sources.folders import read_archive_folder, read_export_folder
-from lendloom.sources.tables import read_table, read_tables, write_table
+from lendloom.sources.tables import read_tables, write_table
 
 REPORT_ROWS = 100
 
@@ -33,10 +33,8 @@ _RECIPE_OPTIONS = {
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn zipped CSV deliveries into feature, label and catalog files."""
-    is_table = options.source.endswith(".parquet")
-    read = spark.read.parquet if is_table else lambda folder: read_archive_folder(spark, folder)
     written = training_table.prepare_training_files(
-        read(options.source),
+        _files(spark, options.source, read_archive_folder),
         options.output,
         literal=options.layout == "literal",
         bundle_name=options.bundle_name,
@@ -55,14 +53,14 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _train_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train the classifier on keyless feature, label and catalog files."""
-    files = _export_files(spark, options.source)
+    files = _files(spark, options.source, read_export_folder)
     trained = training.train_from_exports(files, options.output, _recipe(options), options.resume)
     return trained.model.training_history(spark)
 
 
 def _check_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the keyless exports whose labels or catalogs do not fit their features."""
-    report = exports.validate_training_files(_export_files(spark, options.source))
+    report = exports.validate_training_files(_files(spark, options.source, read_export_folder))
     return write_table(report, options.output).where("NOT is_valid")
 
 
@@ -88,16 +86,15 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score new applicants with the model that 'fit' saved."""
-    tables = read_tables(spark, options.source, HISTORIES)
-    tables[APPLICATIONS] = read_table(spark, options.source, NEW_APPLICATIONS)
+    tables = read_tables(spark, options.source, [NEW_APPLICATIONS, *HISTORIES])
     scores = default_risk.score_applicants(tables, options.model, options.output)
     return scores.groupBy("prediction").count()
 
 
-def _export_files(spark: SparkSession, source: str) -> DataFrame:
-    if source.endswith(".parquet"):
-        return spark.read.parquet(source)
-    return read_export_folder(spark, source)
+def _files(
+    spark: SparkSession, source: str, read_folder: Callable[[SparkSession, str], DataFrame]
+) -> DataFrame:
+    return spark.read.parquet(source) if source.endswith(".parquet") else read_folder(spark, source)
 
 
 def _recipe(options: argparse.Namespace) -> Recipe:
@@ -108,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendloom", description="Loan default jobs on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add(name: str, run, source: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, source: str) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.add_argument("source", help=source)
         job.add_argument("output", help="folder to write to; earlier results in it are replaced")

@@ -1,7 +1,8 @@
 """The CSV dialect of delivered files. Arguments are SQL expressions.
 
 Commas separate fields. Double quotes may enclose commas and line breaks and are doubled inside.
-Backslashes and spaces are plain text. Lines end in LF or CRLF, and empty lines are no records.
+Backslashes and spaces are plain text. Lines end in LF or CRLF, and empty lines are no records. An
+integer is an optional sign and digits; a number may add a fraction and an exponent.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 _ENCLOSED = r'\A"((?:[^"]++|"")*+)"?'
 _INTEGER = r"\A[+-]?[0-9]++\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
 # Inferred column types, from the narrowest to the widest.
 TYPES = ("bigint", "double", "string")

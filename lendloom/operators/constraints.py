@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.scalars import quote
-from lendloom.operators.joins import lookup_join
+from lendloom.operators.joins import INTEGER_BYTES, lookup_join
 from lendloom.sources.tables import materialize
 
-# A generous size for one integer in a broadcast hash table.
-_FIELD_BYTES = 32
-
 
 def violations(df: DataFrame, condition: Column | str) -> DataFrame:
     """The rows for which the condition is true."""
@@ -50,5 +47,5 @@ def _as_json(df: DataFrame) -> Column:
 
 def _rows_of(df: DataFrame, keys: Sequence[str], offenders: DataFrame) -> DataFrame:
     stored = materialize(offenders.withColumn("_offends", F.lit(True)), "offending-keys")
-    n_bytes = stored.count() * len(stored.columns) * _FIELD_BYTES
+    n_bytes = stored.count() * len(stored.columns) * INTEGER_BYTES
     return lookup_join(df, stored, keys, n_bytes).where("_offends")

@@ -13,6 +13,9 @@ from lendloom.sources.tables import materialize
 
 BROADCAST_BYTES = 32 << 20
 
+# A generous size for one integer in a broadcast hash table.
+INTEGER_BYTES = 32
+
 # The commonest keys are each spread over this many tasks. Any other key holds under 1/HOT_KEYS of
 # the rows, and so does each share of a key that holds all of them.
 HOT_KEYS = 1_000

@@ -121,9 +121,11 @@ def melt(df: DataFrame, keep: Sequence[str], values: Iterable[str], value_type:
     The array gets a projection of its own. Fused with the code that follows, as in ``unpivot``, a
     hundred columns make a method too long for the JVM to compile, and that runs at half the speed.
     """
-    kept = [quote(column) for column in keep]
+    kept, values = [quote(column) for column in keep], list(values)
     packed = df.selectExpr(*kept, f"{array(values, value_type)} AS _values")
-    return packed.selectExpr(*kept, "posexplode(_values) AS (position, value)")
+    # The inner form would make Spark build every array twice more, to see that it is not empty.
+    explode = "posexplode_outer" if values else "posexplode"
+    return packed.selectExpr(*kept, f"{explode}(_values) AS (position, value)")
 
 
 def stack(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:

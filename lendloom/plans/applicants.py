@@ -12,10 +12,18 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendloom.functions.aggregates import ROW_COUNT, latest, mean, recency_mean, total
 from lendloom.functions.scalars import named, quote, ratio
-from lendloom.operators.joins import attach_all, latest_through, lookup_join, suffixed_names
+from lendloom.operators.joins import (
+    BROADCAST_BYTES,
+    INTEGER_BYTES,
+    attach_all,
+    latest_through,
+    lookup_join,
+    suffixed_names,
+)
 from lendloom.operators.profiling import table_shapes
 from lendloom.operators.projections import columns_of, pack
 from lendloom.operators.rollups import group_mode, roll_up
@@ -26,9 +34,11 @@ from lendloom.plans.schemas import (
     BUREAU_BALANCE,
     CARDS,
     CREDIT,
+    HISTORIES,
     IDS,
     INSTALLMENTS,
     MONTHS,
+    NEW_APPLICATIONS,
     POS_CASH,
     PREVIOUS,
     ROW_ORD,
@@ -79,15 +89,14 @@ class ApplicantFeatures:
     applications: DataFrame
     stage_widths: dict[str, int]
     packs: dict[str, list[str]]
+    checked_rows: int | None = None
 
     def write(self, path: str) -> ApplicantFeatures:
         """Store the table and check that every join kept the applicant count."""
-        stored = replace(self, frame=write_table(self.frame, path))
-        stored.checked_row_count()
-        return stored
+        return replace(self, frame=write_table(self.frame, path)).checked()
 
-    def checked_row_count(self) -> int:
-        """The number of rows after every stage.
+    def checked(self) -> ApplicantFeatures:
+        """Fail unless every stage has as many rows as the application table.
 
         A left join can add rows but never lose one, so if the last stage has as many rows as the
         first, so has each one between. Unlike counters inside the job, that holds after retries.
@@ -96,10 +105,10 @@ class ApplicantFeatures:
         counts = {row.table_name: row.n_rows for row in table_shapes(frames).collect()}
         if counts["before"] != counts["after"]:
             raise ValueError(f"joins turned {counts['before']} applicants into {counts['after']}")
-        return counts["after"]
+        return replace(self, checked_rows=counts["after"])
 
     def stage_shapes(self) -> DataFrame:
-        n_rows = self.checked_row_count()
+        n_rows = self.checked_rows or self.checked().checked_rows
         rows = ((stage, n_rows, width) for stage, width in self.stage_widths.items())
         ddl = "stage_name string, n_rows bigint, n_cols int"
         return small_table(self.frame.sparkSession, rows, ddl)
@@ -109,6 +118,37 @@ class ApplicantFeatures:
         return pack(self.frame, self.packs)
 
 
+@dataclass(frozen=True)
+class HistoryFeatures:
+    """All history columns, one row per applicant. ``stage_widths`` counts them stage by stage."""
+
+    frame: DataFrame
+    columns: list[str]
+    stage_widths: dict[str, int]
+    packs: dict[str, list[str]]
+    position: Sequence[str]
+
+    def attach_to(self, applications: DataFrame, unique: bool = True) -> ApplicantFeatures:
+        """Join the wide application rows last, so that they are shuffled and copied only once.
+
+        Unless their ids are ``unique``, the join guards against one id filling much of the table.
+        """
+        if unique:
+            joined = applications.repartition(APPLICANT).join(self.frame, APPLICANT, "left")
+        else:
+            joined = lookup_join(applications, self.frame, [APPLICANT])
+        own = {column: quote(column) for column in applications.columns}
+        own |= {c: f"nanvl({quote(c)}, NULL)" for c in columns_of(applications, "floating")}
+        own |= {name: ratio(*operands) for name, operands in RATIOS.items()}
+        n_own = len(own.keys() - set(self.position))
+        return ApplicantFeatures(
+            joined.selectExpr(*named(own), *map(quote, self.columns)),
+            applications,
+            {stage: n_own + width for stage, width in {"ratios": 0, **self.stage_widths}.items()},
+            application_packs(applications, self.position) | self.packs,
+        )
+
+
 def application_packs(
     applications: DataFrame, position: Sequence[str] = ()
 ) -> dict[str, list[str]]:
@@ -123,35 +163,49 @@ def measures(history: DataFrame, exclude: Sequence[str] = (*IDS, ROW_ORD)) -> li
     return columns_of(history, "numeric", exclude)
 
 
-def applicant_features(
-    tables: Tables,
-    literal: bool = False,
-    position: Sequence[str] = (ROW_ORD,),
-    unique_applicants: bool = True,
-) -> ApplicantFeatures:
-    """Attach ratios and rolled-up histories to every row of the application table.
+def applicant_features(tables: Tables, literal: bool = False) -> ApplicantFeatures:
+    """Attach ratios and rolled-up histories to every row of the application table."""
+    return history_features(tables, literal).attach_to(tables[APPLICATIONS])
+
+
+def labelled_and_new_features(
+    tables: Tables, path: str
+) -> tuple[ApplicantFeatures, ApplicantFeatures]:
+    """Both application tables' features, from one roll-up of the histories stored at ``path``."""
+    labelled, new = tables[APPLICATIONS], tables[NEW_APPLICATIONS]
+    everyone = labelled.unionByName(new, allowMissingColumns=True)
+    histories = history_features({**tables, APPLICATIONS: everyone})
+    stored = replace(histories, frame=write_table(histories.frame, path))
+    return stored.attach_to(labelled), stored.attach_to(new)
+
 
-    Each history is aggregated once, whatever number of column groups it feeds. The narrow results
-    are joined on the partitioning they already have, and the wide application rows are joined last,
-    so they are shuffled once. ``position`` names the columns that order a history's rows, which
-    breaks ties between equal months. Without ``unique_applicants`` the last join guards against one
-    id filling much of the application table.
+def new_applicant_features(tables: Tables) -> ApplicantFeatures:
+    """The new applicants' features. If they are few, other people's history is skipped early."""
+    new = tables[NEW_APPLICATIONS]
+    if new.count() * INTEGER_BYTES <= BROADCAST_BYTES:
+        ids = F.broadcast(new.select(APPLICANT))
+        linked = (name for name in HISTORIES if APPLICANT in tables[name].columns)
+        tables = {**tables, **{t: tables[t].join(ids, APPLICANT, "left_semi") for t in linked}}
+    return applicant_features({**tables, APPLICATIONS: new})
+
+
+def history_features(
+    tables: Tables, literal: bool = False, position: Sequence[str] = (ROW_ORD,)
+) -> HistoryFeatures:
+    """Roll the six histories up for the applicants of the application table.
+
+    Each history is aggregated once, whatever number of column groups it feeds, and the results are
+    joined on the partitioning they already have. ``position`` names the columns that order a
+    history's rows, which breaks ties between equal months.
     """
     applications = tables[APPLICATIONS]
-    outputs = {column: quote(column) for column in applications.columns}
-    outputs |= {c: f"nanvl({quote(c)}, NULL)" for c in columns_of(applications, "floating")}
-    outputs |= {name: ratio(*operands) for name, operands in RATIOS.items()}
-    packs = application_packs(applications, position)
-    n_position = len(set(position).intersection(outputs))
-    widths = {"ratios": len(outputs) - n_position}
-
     rolled_up, groups = _column_groups(tables, literal, position)
-    by_source: dict[str, dict[str, str]] = {}
+    attached, widths, packs, by_source = [], {}, {}, {}
     for group in groups:
-        names = suffixed_names(outputs, list(group.columns), group.suffix)
+        names = suffixed_names(applications.columns + attached, list(group.columns), group.suffix)
         by_source.setdefault(group.source, {}).update(zip(names, group.columns.values()))
-        outputs |= {name: quote(name) for name in names}
-        widths[group.stage] = len(outputs) - n_position
+        attached += names
+        widths[group.stage] = len(attached)
         if group.packed_as:
             packs[group.packed_as] = [n for n, c in zip(names, group.columns) if c not in IDS]
 
@@ -162,12 +216,8 @@ def applicant_features(
         else roll_up(tables[source], APPLICANT, columns)
         for source, columns in sorted(by_source.items(), key=lambda item: len(item[1]))
     )
-    histories = attach_all(applications.select(APPLICANT).distinct(), APPLICANT, rollups)
-    if unique_applicants:
-        joined = applications.join(histories, APPLICANT, "left")
-    else:
-        joined = lookup_join(applications, histories, [APPLICANT])
-    return ApplicantFeatures(joined.selectExpr(*named(outputs)), applications, widths, packs)
+    frame = attach_all(applications.select(APPLICANT).distinct(), APPLICANT, rollups)
+    return HistoryFeatures(frame, attached, widths, packs, position)
 
 
 def _column_groups(

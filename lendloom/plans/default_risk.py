@@ -13,7 +13,12 @@ from lendloom.model.training import NetworkClassifier
 from lendloom.operators.metrics import SCORE, classification_metrics
 from lendloom.operators.projections import fill_nulls, require_columns
 from lendloom.operators.sampling import SPLIT, TEST, TRAIN, train_val_test_split
-from lendloom.plans.applicants import Tables, applicant_features
+from lendloom.plans.applicants import (
+    ApplicantFeatures,
+    Tables,
+    applicant_features,
+    new_applicant_features,
+)
 from lendloom.plans.schemas import APPLICANT, TARGET
 from lendloom.plans.training import applicant_roles
 from lendloom.plans.training_table import NO_HISTORY
@@ -51,11 +56,16 @@ def train_default_risk(
 ) -> tuple[DefaultRiskModel, DataFrame]:
     """Build features, split, train, evaluate and save; returns the model and everyone's scores.
 
-    Kept columns, vocabularies and scaling all come from the train rows alone. The folder receives
-    ``model``, ``checkpoints``, ``history``, ``scores``, the held-out ``test`` rows and their
-    ``test_metrics``.
+    The folder receives ``model``, ``checkpoints``, ``history``, ``scores``, the held-out ``test``
+    rows and their ``test_metrics``.
     """
-    wide = applicant_features(tables)
+    return train_on_features(applicant_features(tables), folder, recipe, resume)
+
+
+def train_on_features(
+    wide: ApplicantFeatures, folder: str, recipe: Recipe = Recipe(), resume: bool = False
+) -> tuple[DefaultRiskModel, DataFrame]:
+    """Kept columns, vocabularies and scaling all come from the train rows alone."""
     spark, history_texts = wide.frame.sparkSession, wide.packs["previous_texts"]
     with files.scratch_folder(spark, "applicants") as scratch:
         stored = wide.write(f"{scratch}/wide").frame
@@ -87,6 +97,6 @@ def _score_and_evaluate(model: DefaultRiskModel, rows: DataFrame, folder: str) -
 
 
 def score_applicants(tables: Tables, model_path: str, path: str) -> DataFrame:
-    """Score the rows of the application table with a saved model, and write the scores."""
-    scored = DefaultRiskModel.load(model_path).transform(applicant_features(tables).frame)
+    """Score the new applicants with a saved model, and write the scores."""
+    scored = DefaultRiskModel.load(model_path).transform(new_applicant_features(tables).frame)
     return write_table(scored.select(APPLICANT, SCORE, "prediction"), path)

@@ -12,8 +12,22 @@ from lendloom.functions.scalars import array, quote
 from lendloom.operators.joins import attach_labels
 from lendloom.operators.profiling import table_shapes
 from lendloom.operators.projections import one_hot_label, split_label, split_metadata
-from lendloom.plans.applicants import ApplicantFeatures, Tables, applicant_features
-from lendloom.plans.schemas import APPLICANT, CREDIT, HOUR, IDS, LOAN, MEMBER_SCHEMAS, TARGET
+from lendloom.plans.applicants import (
+    ApplicantFeatures,
+    Tables,
+    applicant_features,
+    history_features,
+)
+from lendloom.plans.schemas import (
+    APPLICANT,
+    APPLICATIONS,
+    CREDIT,
+    HOUR,
+    IDS,
+    LOAN,
+    MEMBER_SCHEMAS,
+    TARGET,
+)
 from lendloom.session import run_together
 from lendloom.sources import files
 from lendloom.sources.csv_files import sink_csv
@@ -71,21 +85,19 @@ def loan_preprocessor(
     )
 
 
-def fit_preprocessing(tables: Tables, path: str, literal: bool = False) -> PreprocessorModel:
+def fit_preprocessing(
+    wide: ApplicantFeatures, path: str, literal: bool = False
+) -> PreprocessorModel:
     """Fit the preprocessing on all labelled applicants and save it, replacing an earlier one."""
-    wide = applicant_features(tables, literal)
     with files.scratch_folder(wide.frame.sparkSession, "applicants") as scratch:
         fitted = loan_preprocessor(wide, literal=literal).fit(wide.write(f"{scratch}/wide").frame)
     fitted.save(path)
     return fitted
 
 
-def prepare_applicants(
-    tables: Tables, fitted: PreprocessorModel, path: str, literal: bool = False
-) -> DataFrame:
+def prepare_applicants(wide: ApplicantFeatures, fitted: PreprocessorModel, path: str) -> DataFrame:
     """Write the matrix of later applicants in the training layout; nothing is fitted on them."""
-    wide = applicant_features(tables, literal).frame
-    return write_table(fitted.transform(wide.drop(TARGET, LOAN, CREDIT)), path)
+    return write_table(fitted.transform(wide.frame.drop(TARGET, LOAN, CREDIT)), path)
 
 
 def training_table(tables: Tables, folder: str, literal: bool = False) -> TrainingTable:
@@ -113,7 +125,7 @@ def prepare_training_files(
     tables = {name: store.table(name).drop("origin") for name in store.members}
     loaded = table_shapes({name: df.drop(*POSITION) for name, df in tables.items()})
     write_table(loaded, f"{folder}/reports/table_shapes")
-    wide = applicant_features(tables, literal, POSITION, unique_applicants=False)
+    wide = history_features(tables, literal, POSITION).attach_to(tables[APPLICATIONS], unique=False)
     return _write_training_table(wide, (*POSITION, APPLICANT), literal, folder, sink_csv)
 
 

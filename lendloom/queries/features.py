@@ -12,9 +12,8 @@ from lendloom.plans import applicants
 from lendloom.plans import training_table as matrix
 from lendloom.plans.feature_stores import ApplicantStore
 from lendloom.plans.schemas import APPLICANT, HOUR, IDS, NEW_APPLICATIONS, SOURCE_TABLES, TARGET
-from lendloom.queries.inputs import for_new_applicants
 from lendloom.session import run_together
-from lendloom.sources.files import new_folder
+from lendloom.sources.files import new_folder, scratch_folder
 from lendloom.sources.tables import read_tables
 from lendloom.stages import catalog
 from lendloom.stages.preprocessor import PreprocessorModel
@@ -70,8 +69,9 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What preprocessing does to each feature, read back from its saved state."""
+    wide = applicants.applicant_features(read_tables(spark, data_dir, SOURCE_TABLES))
     path = new_folder(spark, "preprocessing")
-    matrix.fit_preprocessing(read_tables(spark, data_dir, SOURCE_TABLES), path)
+    matrix.fit_preprocessing(wide, path)
     return PreprocessorModel.load(path).describe(spark)
 
 
@@ -79,9 +79,11 @@ def transform_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled applicants prepared with the saved preprocessing of the labelled ones."""
     tables = read_tables(spark, data_dir, [*SOURCE_TABLES, NEW_APPLICATIONS])
     folder = new_folder(spark, "new-applicants")
-    matrix.fit_preprocessing(tables, f"{folder}/preprocessing")
-    fitted = PreprocessorModel.load(f"{folder}/preprocessing")
-    rows = matrix.prepare_applicants(for_new_applicants(tables), fitted, f"{folder}/features")
+    with scratch_folder(spark, "histories") as scratch:
+        labelled, new = applicants.labelled_and_new_features(tables, f"{scratch}/histories")
+        matrix.fit_preprocessing(labelled, f"{folder}/preprocessing")
+        fitted = PreprocessorModel.load(f"{folder}/preprocessing")
+        rows = matrix.prepare_applicants(new, fitted, f"{folder}/features")
     return matrix.pack_features(rows, [APPLICANT], fitted)
 
 
@@ -89,7 +91,8 @@ def upsert_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored wide table after the newly arrived applicants have been merged into it."""
     tables = read_tables(spark, data_dir, [*SOURCE_TABLES, NEW_APPLICATIONS])
     store = ApplicantStore(spark, new_folder(spark, "applicant-store"))
-    labelled = applicants.applicant_features(tables)
-    store.load(labelled.frame, "labelled")
-    store.merge(applicants.applicant_features(for_new_applicants(tables)).frame, "new")
+    with scratch_folder(spark, "histories") as scratch:
+        labelled, new = applicants.labelled_and_new_features(tables, f"{scratch}/histories")
+        store.load(labelled.frame, "labelled")
+        store.merge(new.frame, "new")
     return pack(store.read(), labelled.packs)

@@ -25,11 +25,6 @@ def cohorts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return labelled, stack({"train": labelled, "new": new}, "cohort")
 
 
-def for_new_applicants(tables: Tables) -> Tables:
-    """The same histories, with the unlabelled applicants as the application table."""
-    return {**tables, APPLICATIONS: tables[NEW_APPLICATIONS]}
-
-
 def per_table(tables: Tables, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return stack({name: report(df) for name, df in tables.items()}, "table_name")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.functions.scalars import MISSING_LABEL
@@ -56,9 +55,12 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category codes of old and new applicants, scaled so that the old span 0 to 1."""
     labelled, everyone = cohorts(spark, data_dir)
     columns = [c for c in applicant_roles(labelled).categorical if c not in UNSCALED_CODES]
-    fitted = Pipeline(stages=[LabelEncoder(), MinMaxScaler(columns)]).fit(labelled.select(columns))
-    fitted.save(new_folder(spark, "minmax-scaler"))
-    return fitted.transform(everyone.select("cohort", APPLICANT, *columns))
+    encoder = LabelEncoder().fit(labelled.select(columns))
+    scaler = MinMaxScaler(columns).fit(encoder.transform(labelled.select(columns)))
+    folder = new_folder(spark, "minmax-scaler")
+    encoder.save(f"{folder}/labels")
+    scaler.save(f"{folder}/ranges")
+    return scaler.transform(encoder.transform(everyone.select("cohort", APPLICANT, *columns)))
 
 
 def vocabulary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

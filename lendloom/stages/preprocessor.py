@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from lendloom.functions.scalars import label, named, number, quote, zero_filled
 from lendloom.operators.profiling import SPARSE_THRESHOLD, is_sparse
-from lendloom.operators.projections import columns_of, require_columns, with_expressions
+from lendloom.operators.projections import (
+    columns_of,
+    require_columns,
+    select_by_type,
+    with_expressions,
+)
 from lendloom.session import run_together
 from lendloom.sources.tables import small_table
 from lendloom.stages.base import FittedStage
@@ -63,13 +68,17 @@ class Preprocessor(Estimator):
         features = [column for column in dataset.columns if column not in self.passthrough]
         text = columns_of(dataset, "text", self.passthrough)
         require_columns(dataset, (column for column in features if column not in text), "numeric")
-        # A text's length is missing just where the text is, so one scan counts the nulls of both.
-        numeric = with_expressions(dataset, {c: f"octet_length({quote(c)})" for c in text})
-        labelled = _with_missing_labels(dataset, self.missing_labels)
-        statistics, vocabulary = run_together(
-            dataset.sparkSession,
-            [lambda: measure(numeric, features), lambda: Vocabulary.fit(labelled, text)],
-        )
+
+        def numbers() -> dict[str, Statistics]:
+            # A text's length is missing just where the text is, so one scan counts all nulls.
+            lengths = {column: f"octet_length({quote(column)})" for column in text}
+            return measure(with_expressions(dataset, lengths), features)
+
+        def labels() -> Vocabulary:
+            labelled = _with_missing_labels(select_by_type(dataset, "text"), self.missing_labels)
+            return Vocabulary.fit(labelled, text)
+
+        statistics, vocabulary = run_together(dataset.sparkSession, [numbers, labels])
         rules = [self._rule(c, statistics[c], vocabulary.sizes.get(c)) for c in features]
         return PreprocessorModel(rules, vocabulary, self.missing_labels)
 

@@ -45,10 +45,8 @@ def integer(field, bits=64):
 
 
 def number(field):
-    try:
-        return float(field) if field and set(field) <= set("0123456789+-.eE") else None
-    except ValueError:
-        return None
+    is_number = field and re.fullmatch(r"[+-]?\d+(\.\d+)?([eE][+-]?\d+)?", field, re.ASCII)
+    return float(field) if is_number else None
 
 
 def column_type(fields):

@@ -20,8 +20,9 @@ ODD_FILES = [
     "a\n1\nNA\n\n2.5",
     '\ufeff,"b,1",\r\n1,"x ""y""\r\nz",\\\r\n\r\n"2", padded ,"NA"\r\n',
     "a,b\n1\n1,2,too long\n3,4\n3,4\n",
-    "big,real,hex,word,blank\n9223372036854775808,1.0,0x1p3,Infinity,\n+1,-.5e3,1d, 1,\n",
+    "big,real,hex,word,blank\n9223372036854775808,1.0,0x1p3,Infinity,\n+1,-0.5e3,1d, 1,\n",
     'a,b\n5" disk,x\n"closed"tail,""\n',
+    "no whole part,no fraction\n.5,5.\n",
     "only,header",
     "",
 ]
