@@ -61,13 +61,13 @@ def _train_exports(spark: SparkSession, options: argparse.Namespace) -> DataFram
 def _check_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the keyless exports whose labels or catalogs do not fit their features."""
     report = exports.validate_training_files(_files(spark, options.source, read_export_folder))
-    return write_table(report, options.output).where("NOT is_valid")
+    return write_table(report, f"{options.output}/export_checks").where("NOT is_valid")
 
 
 def _check_tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write and count the rows of the loan tables that break the feature job's assumptions."""
     tables = read_tables(spark, options.source, [*SOURCE_TABLES, NEW_APPLICATIONS])
-    return validation.validate_source_tables(tables, options.output)
+    return validation.validate_source_tables(tables, f"{options.output}/failing_rows")
 
 
 def _matrix(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,7 +87,7 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score new applicants with the model that 'fit' saved."""
     tables = read_tables(spark, options.source, [NEW_APPLICATIONS, *HISTORIES])
-    scores = default_risk.score_applicants(tables, options.model, options.output)
+    scores = default_risk.score_applicants(tables, options.model, f"{options.output}/new_scores")
     return scores.groupBy("prediction").count()
 
 

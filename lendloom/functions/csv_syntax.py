@@ -54,7 +54,10 @@ def column_names(header: str) -> str:
 
 
 def unless_missing(field: str) -> str:
-    return f"IF({field} IN ({', '.join(map(text, MISSING_TOKENS))}), NULL, {field})"
+    """The field, or null for a missing token. Most fields are ruled out by their length alone."""
+    is_short = f"octet_length({field}) <= {max(map(len, MISSING_TOKENS))}"
+    is_token = f"{field} IN ({', '.join(map(text, MISSING_TOKENS))})"
+    return f"IF({is_short} AND {is_token}, NULL, {field})"
 
 
 def is_number(field: str) -> str:

@@ -24,6 +24,9 @@ ADAM_EPSILON = 1e-7
 # The weight penalty covers this many layers, counted from the input.
 PENALIZED_LAYERS = 2
 
+# Far beyond where any unit saturates, and keeps infinite inputs from cancelling into NaN.
+INPUT_LIMIT = 1e15
+
 # Rows scored at a time: few enough for the intermediate matrices to stay in the processor's cache.
 PREDICT_ROWS = 200
 
@@ -126,7 +129,7 @@ def _indicators(weights: Weights, numbers: np.ndarray, codes: np.ndarray) -> np.
     """The numbers, then one indicator per known category; the code -1 sets none."""
     starts = np.cumsum([numbers.shape[1], *map(len, weights.embeddings)])
     x = np.zeros((len(numbers), starts[-1]), weights.layers[0].kernel.dtype)
-    x[:, : starts[0]] = numbers
+    np.clip(numbers, -INPUT_LIMIT, INPUT_LIMIT, out=x[:, : starts[0]])
     rows, features = np.nonzero(codes >= 0)
     x[rows, starts[features] + codes[rows, features]] = 1.0
     return x

@@ -51,13 +51,18 @@ def attach_labels(features: DataFrame, labels: DataFrame, keys: Sequence[str]) -
 
 
 def lookup_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], right_bytes: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    right_bytes: int | None = None,
+    deal_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """A left join that stays balanced when a few keys hold most rows of ``left``.
 
     ``right`` is unique by ``on``. It is broadcast if its measured size, ``right_bytes``, allows.
     Otherwise the rows of each common key are dealt out over several tasks, in proportion to the
-    key's share, and only those keys' rows of ``right`` are replicated.
+    key's share, and only those keys' rows of ``right`` are replicated. Rows are dealt by a hash of
+    the ``deal_by`` columns, by default of all, so a repeated task deals them alike.
     """
     on = list(on)
     if right_bytes is not None and right_bytes <= BROADCAST_BYTES:
@@ -69,9 +74,8 @@ def lookup_join(
     shares = F.coalesce("_shares", F.lit(1))
     # Rows without a key match nothing, so they may go anywhere.
     spread = F.when(F.expr(" OR ".join(f"{quote(key)} IS NULL" for key in on)), HOT_KEYS)
-    dealt = left.join(F.broadcast(hot), on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*map(quote, left.columns)), spread.otherwise(shares))
-    )
+    salt = F.pmod(F.xxhash64(*map(quote, deal_by or left.columns)), spread.otherwise(shares))
+    dealt = left.join(F.broadcast(hot), on, "left").withColumn("_salt", salt)
     replicated = right.join(F.broadcast(hot), on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), shares - 1))
     )

@@ -136,7 +136,7 @@ class HistoryFeatures:
         if unique:
             joined = applications.repartition(APPLICANT).join(self.frame, APPLICANT, "left")
         else:
-            joined = lookup_join(applications, self.frame, [APPLICANT])
+            joined = lookup_join(applications, self.frame, [APPLICANT], deal_by=self.position)
         own = {column: quote(column) for column in applications.columns}
         own |= {c: f"nanvl({quote(c)}, NULL)" for c in columns_of(applications, "floating")}
         own |= {name: ratio(*operands) for name, operands in RATIOS.items()}

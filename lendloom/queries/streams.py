@@ -21,14 +21,17 @@ from lendloom.sources.files import new_folder
 from lendloom.sources.tables import read_tables, stream_table
 from lendloom.streaming import archives, features, monitoring
 
+# A long backlog is worked off in several batches, so that a stop loses only the last.
+_BATCH_SIZE = {"maxBytesPerTrigger": str(1 << 40)}
+
 
 def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_table(spark, data_dir, table, table_schema(table))
+    return stream_table(spark, data_dir, table, table_schema(table), **_BATCH_SIZE)
 
 
 def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the records of arriving archives; returns the counts per archive and member."""
-    arriving = stream_table(spark, data_dir, ARCHIVES, ARCHIVE_SCHEMA)
+    arriving = stream_table(spark, data_dir, ARCHIVES, ARCHIVE_SCHEMA, **_BATCH_SIZE)
     landing = archives.land_archives(arriving, new_folder(spark, "landing")).catch_up()
     return archives.landing_summary(landing)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendloom.functions import csv_syntax as csv
-from lendloom.functions.scalars import named, quote, texts
+from lendloom.functions.scalars import array, named, quote, texts
 from lendloom.sources.tables import MAX_COLUMNS, collect_bounded
 
 BLOCK_RECORDS = 5_000
@@ -62,7 +62,8 @@ def records(blocks: DataFrame, keep_empty_files: bool = False) -> DataFrame:
 def named_fields(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     """``records`` plus ``values``: the fields under the given names, null if absent or missing."""
     slots = f"transform({texts(names)}, _name -> int(array_position(header, _name)) - 1)"
-    picked = "transform(_slots, _slot -> get(fields, _slot))"
+    # Spelled out, because Spark would move the split into a lambda and repeat it for every name.
+    picked = array((f"get(fields, _slots[{i}])" for i in range(len(names))), "STRING")
     values = f"transform({picked}, _field -> {csv.unless_missing('_field')})"
     rows = records(blocks.withColumn("_slots", F.expr(slots)))
     return rows.withColumn("values", F.expr(values)).drop("_slots")

@@ -2,40 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lendloom.session import configured
 from lendloom.sources.keyed_table import KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Every partition keeps a state store, and a few hundred rows of state do not need thousands.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream wired to its table. ``read`` gives the table's current contents at any time."""
+    """A stream wired to its table. ``read`` gives the table's current contents at any time.
+
+    ``settings`` hold for this stream alone, which copies the session when it starts.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    has_large_state: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start, or restart from the checkpoint, with a trigger like ``processingTime='1 hour'``.
-
-        State that grows with the keys is kept off the heap, unless the session names a state store.
-        """
-        writer = self.writer.trigger(**trigger or {"processingTime": "0 seconds"})
-        if not self.has_large_state or self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ON_DISK)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
+        """Start or restart from the checkpoint, with a trigger like ``processingTime='1 hour'``."""
+        with configured(self.spark, self.settings):
+            return self.writer.trigger(**trigger or {"processingTime": "0 seconds"}).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the table."""
@@ -57,10 +55,14 @@ def append_to(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
 
 
 def upsert_into(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
-    """Upsert the keys that each batch changed in a streaming aggregate."""
+    """Upsert the keys that each batch changed in a streaming aggregate.
+
+    Its state grows with the keys and is kept off the heap, unless the session names a state store.
+    """
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys, aggregate.schema)
     writer = _writer(aggregate, "update", folder).foreachBatch(_once(table.upsert))
-    return StreamJob(table.spark, writer, table.read, has_large_state=True)
+    store = table.spark.conf.get(_STATE_STORE, _ON_DISK)
+    return StreamJob(table.spark, writer, table.read, {_STATE_STORE: store})
 
 
 def publish(
@@ -73,7 +75,7 @@ def publish(
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys, finish(aggregate).schema)
     write = _once(lambda rows, batch: table.replace(finish(rows), batch))
     writer = _writer(aggregate, "complete", folder).foreachBatch(write)
-    return StreamJob(table.spark, writer, table.read)
+    return StreamJob(table.spark, writer, table.read, _SMALL_STATE)
 
 
 def _once(commit: Callable[[DataFrame, str], bool]) -> Callable[[DataFrame, int], None]:

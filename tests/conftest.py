@@ -3,11 +3,11 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import Phase
-from hypothesis import settings as hypothesis_settings
+from hypothesis import Phase, settings
 from pyspark.sql import SparkSession
 
 from lendloom.plans.schemas import NEW_APPLICATIONS, SOURCE_TABLES
+from lendloom.session import configured
 from lendloom.sources.tables import small_table
 from tests.support import data_dir
 
@@ -15,10 +15,10 @@ from tests.support import data_dir
 ODD_LABELS = [None, "", "NULL", " padded ", "it's ${x}", 'a,"b"\\\n', "Ｚ", "🚚", "NO_HISTORY"]
 
 # Shrinking a failing example would take thousands of Spark jobs.
-hypothesis_settings.register_profile(
+settings.register_profile(
     "spark", deadline=None, database=None, derandomize=True, phases=[Phase.generate]
 )
-hypothesis_settings.load_profile("spark")
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -44,29 +44,14 @@ def table(spark):
 
 
 @pytest.fixture
-def settings(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def like_a_cluster(settings):
+def like_a_cluster(spark):
     """Keep small test data in many partitions and out of automatic broadcasts."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with configured(spark, settings):
+        yield
 
 
 def _roughen(rows, schema, chance):

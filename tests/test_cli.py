@@ -31,18 +31,18 @@ def test_from_a_folder_of_archives_to_a_model(spark, tmp_path):
 
 def test_from_a_folder_of_exports_to_a_model(spark, tmp_path):
     inbox = unpack("export_files", tmp_path / "inbox")
-    main(["check-exports", inbox, f"{tmp_path}/report"])
+    main(["check-exports", inbox, f"{tmp_path}/run"])
     main(["train-exports", inbox, f"{tmp_path}/run", "--max-epochs", "2"])
-    (report,) = spark.read.parquet(f"{tmp_path}/report").collect()
+    (report,) = spark.read.parquet(f"{tmp_path}/run/export_checks").collect()
     held_out = spark.read.csv(f"{tmp_path}/run/test", header=True).count()
     used = spark.read.parquet(f"{tmp_path}/run/history").where("epoch = 2").collect()
     assert held_out + sum(entry.n_rows for entry in used) == report.n_labels
 
 
 def test_from_tables_to_scores(spark, rough_dir, tmp_path, capsys):
-    main(["check-tables", rough_dir, f"{tmp_path}/failing"])
+    main(["check-tables", rough_dir, f"{tmp_path}/run"])
     assert "bad_label" in capsys.readouterr().out
     main(["fit", rough_dir, f"{tmp_path}/run", "--max-epochs", "1"])
     assert "auc" in capsys.readouterr().out
-    main(["score", rough_dir, f"{tmp_path}/scores", "--model", f"{tmp_path}/run/model"])
-    assert spark.read.parquet(f"{tmp_path}/scores").where("probability > 0").count() == 16
+    main(["score", rough_dir, f"{tmp_path}/run", "--model", f"{tmp_path}/run/model"])
+    assert spark.read.parquet(f"{tmp_path}/run/new_scores").where("probability > 0").count() == 16

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lendloom.operators import ordering, sampling
 from lendloom.queries import sampling as queries
+from lendloom.session import configured
 from tests.support import rows
 
 
@@ -39,7 +40,7 @@ def test_stable_split_moves_nobody_when_rows_arrive(spark):
     assert shares == pytest.approx({"train": 0.64, "val": 0.16, "test": 0.2}, abs=0.015)
 
 
-def test_every_epoch_is_a_fresh_permutation_cut_into_batches(spark, settings):
+def test_every_epoch_is_a_fresh_permutation_cut_into_batches(spark):
     def shuffled(df):
         batches = sampling.shuffle_batches(df, ["id"], epochs=(1, 2))
         return np.array(rows(batches.select("epoch", "id", "row_no", "batch_id")))
@@ -50,8 +51,8 @@ def test_every_epoch_is_a_fresh_permutation_cut_into_batches(spark, settings):
         assert list(np.bincount(epoch[:, 3])) == [250, 250, 250, 210]
     correlations = np.corrcoef([first[:, 1], first[:, 2], second[:, 2]])
     assert np.abs(correlations - np.eye(3)).max() < 0.12
-    settings({"spark.sql.shuffle.partitions": "3"})
-    assert (shuffled(spark.range(960).repartition(5)) == both.reshape(-1, 4)).all()
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert (shuffled(spark.range(960).repartition(5)) == both.reshape(-1, 4)).all()
 
 
 def test_unshuffled_batches_follow_the_keys(spark):

@@ -128,3 +128,13 @@ def test_damaged_archives_land_nothing(spark, table, tmp_path):
         (2, "altered.zip", "", False, 0, 0),
     ]
     assert rows(landing.where("status = 'ragged'").select("row_ord", "fields")) == [(2, ["3"])]
+
+
+def test_state_per_key_is_kept_on_disk_without_changing_the_session(spark, rough_dir, tmp_path):
+    inbox = Inbox(spark, rough_dir, "bureau_balance", tmp_path)
+    inbox.deliver(0)
+    query = features.latest_credit_status(inbox.stream, f"{tmp_path}/job").start(availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
