@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from lendloom.functions.scalars import array, quote, scaled
 from lendloom.model.arithmetic import Shape
 from lendloom.model.recipe import Recipe
+from lendloom.operators.profiling import is_sparse
 from lendloom.operators.projections import require_columns
 from lendloom.session import run_together
-from lendloom.stages.scaling import Scaling, StandardScaler
+from lendloom.stages.scaling import Scaling, measure
 from lendloom.stages.vocabulary import Vocabulary
 
 # Every task holds the whole network, so its size is checked before it is collected or broadcast.
@@ -24,13 +25,18 @@ NUMBERS, CODES = "_numbers", "_codes"
 
 @dataclass(frozen=True)
 class Roles:
-    """The part each column plays. ``keys`` identify a row, and the ``label`` 1 is positive."""
+    """The part each column plays. ``keys`` identify a row, and the ``label`` 1 is positive.
+
+    Continuous columns enter as they are unless ``standardize``, which also leaves out those that
+    are missing in more than ``sparse_threshold`` of the training rows.
+    """
 
     keys: Sequence[str]
     label: str
     continuous: Sequence[str]
     categorical: Sequence[str]
     standardize: bool = True
+    sparse_threshold: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -43,9 +49,13 @@ class InputLayer:
     @classmethod
     def fit(cls, train: DataFrame, roles: Roles) -> InputLayer:
         def scalings() -> dict[str, Scaling]:
-            if roles.standardize:
-                return StandardScaler(roles.continuous).fit(train).scalings
-            return dict.fromkeys(roles.continuous, Scaling())
+            if not roles.standardize:
+                return dict.fromkeys(roles.continuous, Scaling())
+            return {
+                feature: found.standard()
+                for feature, found in measure(train, roles.continuous).items()
+                if not is_sparse(found.null_count, found.n_rows, roles.sparse_threshold)
+            }
 
         def vocabulary() -> Vocabulary:
             return Vocabulary.fit(train, roles.categorical).in_memory(MAX_LABELS)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions import scalars, scores
@@ -71,16 +71,20 @@ def score_histogram(
 
 def histogram_metrics(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``n_pos``, ``log_loss``, ``accuracy`` and ``auc`` from a ``score_histogram``."""
-    # A window here spans one row per bin, however many rows were scored.
-    outranked = F.sum("n_neg").over(Window.partitionBy(*by).orderBy("bin")) - F.col("n_neg") / 2
+    # The list has one entry per bin, however many rows were scored. Ties count as half a win.
+    wins = """aggregate(
+        sort_array(collect_list(struct(bin, n_pos, n_neg))),
+        struct(0D AS below, 0D AS wins),
+        (s, b) -> struct(s.below + b.n_neg, s.wins + b.n_pos * (s.below + b.n_neg / 2))
+    ).wins"""
     return _aggregate(
-        histogram.withColumn("outranked", outranked),
+        histogram,
         by,
         "coalesce(sum(n_pos + n_neg), 0) AS n_rows",
         "coalesce(sum(n_pos), 0) AS n_pos",
         "try_divide(sum(loss_sum), sum(n_pos + n_neg)) AS log_loss",
         "try_divide(sum(n_correct), sum(n_pos + n_neg)) AS accuracy",
-        "try_divide(sum(n_pos * outranked), double(sum(n_pos)) * sum(n_neg)) AS auc",
+        f"try_divide({wins}, double(sum(n_pos)) * sum(n_neg)) AS auc",
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.scalars import array, present, quote, texts
-from lendloom.operators.projections import columns_of, melt, nan_to_null, stack
+from lendloom.operators.projections import columns_of, melt, stack, without_nan
 from lendloom.sources.tables import small_table
 
 SPARSE_THRESHOLD = 0.8
@@ -36,10 +36,9 @@ def table_shapes(tables: Mapping[str, DataFrame], name_column: str = "table_name
 
 def null_counts(df: DataFrame) -> DataFrame:
     """``n_rows``, ``null_count`` and ``null_ratio`` of every column; NaN counts as null."""
-    filled = array((f"count({quote(column)})" for column in df.columns), "BIGINT")
+    filled = array((f"count({value})" for value in without_nan(df).values()), "BIGINT")
     return (
-        nan_to_null(df)
-        .selectExpr("count(*) AS n_rows", f"{filled} AS filled")
+        df.selectExpr("count(*) AS n_rows", f"{filled} AS filled")
         .selectExpr("n_rows", "posexplode_outer(filled) AS (position, n_filled)")
         .selectExpr(
             f"{texts(df.columns)}[position] AS column_name",
@@ -99,9 +98,10 @@ def approx_distinct_counts(df: DataFrame, precision: int = 14) -> DataFrame:
 
     The standard error is ``1.04 / sqrt(2 ** precision)``, 0.8% by default. Missing is one value.
     """
-    sketches = (f"hll_sketch_agg(xxhash64({quote(c)}), {int(precision)})" for c in df.columns)
+    values = without_nan(df).values()
+    sketches = (f"hll_sketch_agg(xxhash64({value}), {int(precision)})" for value in values)
     counts = (
-        _sketch_by_tasks(nan_to_null(df), array(sketches, "BINARY"))
+        _sketch_by_tasks(df, array(sketches, "BINARY"))
         .selectExpr("n_rows", "posexplode_outer(sketch) AS (position, sketch)")
         .groupBy("position")
         .agg(

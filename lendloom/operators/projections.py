@@ -38,8 +38,14 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
     return df.selectExpr(*({column: quote(column) for column in df.columns} | written).values())
 
 
+def without_nan(df: DataFrame) -> dict[str, str]:
+    """An expression for every column that keeps its type and reads NaN as null."""
+    cleaned = {column: f"nanvl({quote(column)}, NULL)" for column in columns_of(df, "floating")}
+    return {column: quote(column) for column in df.columns} | cleaned
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
-    return with_expressions(df, {c: f"nanvl({quote(c)}, NULL)" for c in columns_of(df, "floating")})
+    return df.selectExpr(*named(without_nan(df)))
 
 
 def ratio_features(df: DataFrame, ratios: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -24,7 +24,7 @@ SPLIT = "split"
 # Each histogram pass settles this many bits of a cut-off and returns at most 2 ** 13 rows for it.
 _BITS_PER_PASS = 13
 
-# A shuffle is numbered in at most this many hash ranges, all epochs together.
+# A shuffle broadcasts the start of each hash range; all epochs together have at most this many.
 _MAX_RANGES = 1 << 18
 
 

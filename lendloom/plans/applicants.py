@@ -25,7 +25,7 @@ from lendloom.operators.joins import (
     suffixed_names,
 )
 from lendloom.operators.profiling import table_shapes
-from lendloom.operators.projections import columns_of, pack
+from lendloom.operators.projections import columns_of, pack, without_nan
 from lendloom.operators.rollups import group_mode, roll_up
 from lendloom.plans.schemas import (
     APPLICANT,
@@ -137,9 +137,8 @@ class HistoryFeatures:
             joined = applications.repartition(APPLICANT).join(self.frame, APPLICANT, "left")
         else:
             joined = lookup_join(applications, self.frame, [APPLICANT], deal_by=self.position)
-        own = {column: quote(column) for column in applications.columns}
-        own |= {c: f"nanvl({quote(c)}, NULL)" for c in columns_of(applications, "floating")}
-        own |= {name: ratio(*operands) for name, operands in RATIOS.items()}
+        ratios = {name: ratio(*operands) for name, operands in RATIOS.items()}
+        own = without_nan(applications) | ratios
         n_own = len(own.keys() - set(self.position))
         return ApplicantFeatures(
             joined.selectExpr(*named(own), *map(quote, self.columns)),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from lendloom.model.network import NetworkModel
 from lendloom.model.recipe import Recipe
 from lendloom.model.training import NetworkClassifier
 from lendloom.operators.metrics import SCORE, classification_metrics
+from lendloom.operators.profiling import SPARSE_THRESHOLD
 from lendloom.operators.projections import fill_nulls, require_columns
-from lendloom.operators.sampling import SPLIT, TEST, TRAIN, train_val_test_split
+from lendloom.operators.sampling import SPLIT, TEST, train_val_test_split
 from lendloom.plans.applicants import (
     ApplicantFeatures,
     Tables,
@@ -26,25 +28,27 @@ from lendloom.session import run_together
 from lendloom.sources import files
 from lendloom.sources.tables import write_table
 from lendloom.stages.base import FittedStage
-from lendloom.stages.sparse import SparseColumnDropper
 
 
 class DefaultRiskModel(FittedStage):
-    """Scores wide applicant rows: the kept columns, and the network with its labels and scaling."""
+    """Scores wide applicant rows. The network holds the kept columns, labels and scaling.
 
-    def __init__(self, kept: Sequence[str], history_texts: Sequence[str], network: NetworkModel):
+    A null in one of the ``history_texts`` means that there were no earlier applications.
+    """
+
+    def __init__(self, history_texts: Sequence[str], network: NetworkModel):
         super().__init__()
-        self.kept = list(kept)
         self.history_texts = list(history_texts)
         self.network = network
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, self.kept)
+        inputs = self.network.inputs
+        require_columns(dataset, [*inputs.scalings, *inputs.vocabulary.sizes])
         return self.network.transform(fill_nulls(dataset, NO_HISTORY, self.history_texts))
 
     def _save_state(self, spark: SparkSession, path: str) -> dict:
         self.network.save(f"{path}/network")
-        return {"kept": self.kept, "history_texts": self.history_texts}
+        return {"history_texts": self.history_texts}
 
     @classmethod
     def _load_state(cls, spark: SparkSession, path: str, state: dict) -> DefaultRiskModel:
@@ -70,11 +74,10 @@ def train_on_features(
     with files.scratch_folder(spark, "applicants") as scratch:
         stored = wide.write(f"{scratch}/wide").frame
         rows = train_val_test_split(stored, [APPLICANT], seed=recipe.seed)
-        dense = SparseColumnDropper().fit(rows.where(F.col(SPLIT) == TRAIN)).transform(rows)
-        roles = applicant_roles(dense)
+        roles = replace(applicant_roles(rows), sparse_threshold=SPARSE_THRESHOLD)
         classifier = NetworkClassifier(roles, f"{folder}/checkpoints", recipe, resume=resume)
-        network = classifier.fit(fill_nulls(dense, NO_HISTORY, history_texts))
-        model = DefaultRiskModel([*roles.continuous, *roles.categorical], history_texts, network)
+        network = classifier.fit(fill_nulls(rows, NO_HISTORY, history_texts))
+        model = DefaultRiskModel(history_texts, network)
         scores, *_ = run_together(
             spark,
             [

@@ -17,7 +17,7 @@ from lendloom.operators.joins import attach_labels
 from lendloom.operators.projections import cast_int
 from lendloom.operators.sampling import SPLIT
 from lendloom.plans.schemas import ROW_ORD, TARGET
-from lendloom.sources.csv_text import named_fields, text_blocks
+from lendloom.sources.csv_text import cut_files, named_fields, text_blocks
 from lendloom.sources.tables import MAX_COLUMNS, collect_bounded
 
 EXPORT = "export_id"
@@ -115,19 +115,14 @@ def listed_features(files: DataFrame) -> tuple[list[str], list[str]]:
 def _sizes_and_layouts(files: DataFrame) -> DataFrame:
     """Per export: ``n_features`` and ``n_labels`` records, and the feature file's ``layout``."""
     is_features, is_labels = f"file_name = '{FEATURES_FILE}'", f"file_name = '{LABELS_FILE}'"
-    names = _without_index(csv.column_names("get(lines, 0)"))
+    names = f"transform({_without_index('header')}, h -> replace(h, ' ', '_'))"
     return (
-        files.selectExpr(*FILE_KEYS, f"{csv.split_records('file_text')} AS lines")
-        .selectExpr(
-            *FILE_KEYS,
-            "greatest(size(lines) - 1, 0) AS n_records",
-            f"IF({is_features}, transform({names}, h -> replace(h, ' ', '_')), array()) AS layout",
-        )
+        cut_files(files)
         .groupBy(EXPORT)
         .agg(
-            F.expr(f"sum(IF({is_features}, n_records, 0)) AS n_features"),
-            F.expr(f"sum(IF({is_labels}, n_records, 0)) AS n_labels"),
-            F.expr("max(layout) AS layout"),
+            F.expr(f"sum(IF({is_features}, size(records), 0)) AS n_features"),
+            F.expr(f"sum(IF({is_labels}, size(records), 0)) AS n_labels"),
+            F.expr(f"max(IF({is_features}, {names}, array())) AS layout"),
         )
     )
 

@@ -9,14 +9,17 @@ split, checked and typed by many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendloom.functions import csv_syntax as csv
-from lendloom.functions.scalars import array, named, quote, texts
+from lendloom.functions.scalars import array, named, texts
+from lendloom.sources.record_runs import BLOCK_FIELDS, as_text, blocks_of, open_in_place
 from lendloom.sources.tables import MAX_COLUMNS, collect_bounded
 
 BLOCK_RECORDS = 5_000
@@ -27,21 +30,46 @@ def _file_columns(blocks: DataFrame) -> list[str]:
     return [column for column in blocks.columns if column not in BLOCK_COLUMNS]
 
 
-def text_blocks(files: DataFrame, keys: Sequence[str], content: str = "file_text") -> DataFrame:
-    """Cut whole files, one per row and identified by ``keys``, into blocks."""
-    carried = [column for column in files.columns if column != content]
+def text_blocks(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The blocks of files identified by ``keys``, spread evenly over the tasks."""
+    return cut_files(files).repartition(*keys, "first_row")
+
+
+def cut_files(files: DataFrame) -> DataFrame:
+    """Cut files into blocks. A file is a row with its ``file_text``, or else a ``file_path``."""
+    if "file_path" not in files.columns:
+        return _cut_texts(files)
+    small = files.where("file_path IS NULL").drop("file_path")
+    large = files.where("file_path IS NOT NULL").drop("file_text")
+    return _cut_texts(small).unionByName(_cut_in_place(large))
+
+
+def _cut_texts(files: DataFrame) -> DataFrame:
+    carried = [column for column in files.columns if column != "file_text"]
     # The header is found on its own, so that a filter on it does not split the whole file again.
-    lines, first = csv.split_records(quote(content)), csv.first_record(quote(content))
+    lines, first = csv.split_records("file_text"), csv.first_record("file_text")
     starts = f"sequence(0, greatest(size(_lines) - 2, 0), {BLOCK_RECORDS})"
     block = f"struct(bigint(_at) AS first_row, slice(_lines, _at + 2, {BLOCK_RECORDS}) AS records)"
     return (
         files.selectExpr(*carried, *named({"_lines": lines, "_first": first}))
         .withColumn("header", F.expr(csv.column_names("_first")))
         .selectExpr(*carried, "header", f"inline(transform({starts}, _at -> {block}))")
-        .repartition(*keys, "first_row")
     )
 
 
+def _cut_in_place(files: DataFrame) -> DataFrame:
+    schema = pa.schema([*to_arrow_schema(files.drop("file_path").schema), *BLOCK_FIELDS])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            with as_text(open_in_place(file["file_path"])) as text:
+                for block in blocks_of(text):
+                    yield pa.RecordBatch.from_pylist([file | block], schema)
+
+    blocks = files.mapInArrow(cut, from_arrow_schema(schema))
+    return blocks.withColumn("header", F.expr(csv.column_names("header")))
+
+
 def lower_headers(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("header", F.expr("transform(header, _name -> lower(_name))"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendloom.sources.files import qualified
 
-# Larger archives are opened in place by the task that inflates them.
+# A larger file is given by its path, and the task that needs it reads it piece by piece.
 MAX_CELL_BYTES = 128 << 20
 
 
@@ -32,16 +32,20 @@ def _folder_number(relative: Column) -> Column:
     )
 
 
+def _content_or_path(files: DataFrame, number: str, content: str) -> DataFrame:
+    is_small = F.col("length") <= MAX_CELL_BYTES
+    small = files.where(is_small).selectExpr(number, "file_name", content)
+    large = files.where(~is_small).selectExpr(number, "file_name", "_metadata.file_path")
+    return small.unionByName(large, allowMissingColumns=True)
+
+
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ZIP file: ``delivery_id``, ``file_name``, ``file_bytes`` and ``file_path``."""
+    """One row per ZIP file: ``delivery_id``, ``file_name``, and ``file_bytes`` or ``file_path``."""
     files = _listed(spark, folder, "*.zip", "delivery_id")
-    key = ["delivery_id", "file_name"]
-    small = files.where(F.col("length") <= MAX_CELL_BYTES).selectExpr(*key, "content AS file_bytes")
-    large = files.where(F.col("length") > MAX_CELL_BYTES).selectExpr(*key, "_metadata.file_path")
-    return small.unionByName(large, allowMissingColumns=True)
+    return _content_or_path(files, "delivery_id", "content AS file_bytes")
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file: ``export_id``, ``file_name`` and ``file_text``."""
+    """One row per CSV file: ``export_id``, ``file_name``, and ``file_text`` or ``file_path``."""
     files = _listed(spark, folder, "*.csv", "export_id")
-    return files.selectExpr("export_id", "file_name", "string(content) AS file_text")
+    return _content_or_path(files, "export_id", "string(content) AS file_text")

@@ -114,10 +114,12 @@ def test_one_large_member_is_parsed_by_many_tasks(table, schemas, tmp_path, like
     assert good.where("id = row_ord AND x = id + 0.5").distinct().count() == good.count() == 250_000
 
 
-def test_undeclared_columns_get_inferred_types(table, schemas):
-    archive = table(ARCHIVE_SCHEMA, (1, "any.zip", zipped({"A.csv": "NOTE,ID,N\nhi,oops,3"})))
+def test_undeclared_columns_get_inferred_types_and_may_be_missing(table, schemas, tmp_path):
+    archive = table(ARCHIVE_SCHEMA, (1, "A.csv.zip", zipped({"A.csv": "NOTE,ID,N\nhi,x,3\n,y,NA"})))
     found = delivered_schemas(archive, schemas)
-    assert found == {**schemas, "A.csv": StructType.fromDDL("note string, id bigint, n bigint")}
+    assert found == {**schemas, "A.csv": StructType.fromDDL("note string, id bigint, n double")}
+    good = scan_zip_csv(archive, "A.csv", None, str(tmp_path))
+    assert rows(good) == [(1, 0, "hi", "x", 3.0), (1, 1, None, "y", None)]
 
 
 @pytest.mark.parametrize("cell_bytes", [1 << 20, 0], ids=["as bytes", "opened in place"])

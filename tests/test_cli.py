@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 
 from lendloom.cli import main
 from lendloom.model.network import NetworkModel
+from lendloom.plans.default_risk import DefaultRiskModel
 from tests.support import data_dir, rows
 
 
@@ -44,5 +45,8 @@ def test_from_tables_to_scores(spark, rough_dir, tmp_path, capsys):
     assert "bad_label" in capsys.readouterr().out
     main(["fit", rough_dir, f"{tmp_path}/run", "--max-epochs", "1"])
     assert "auc" in capsys.readouterr().out
+    inputs = DefaultRiskModel.load(f"{tmp_path}/run/model").network.inputs
+    assert "amt_credit" in inputs.scalings and "rate_interest_primary" not in inputs.scalings
+    assert "NO_HISTORY" in inputs.vocabulary.listed["name_portfolio"]
     main(["score", rough_dir, f"{tmp_path}/run", "--model", f"{tmp_path}/run/model"])
     assert spark.read.parquet(f"{tmp_path}/run/new_scores").where("probability > 0").count() == 16

@@ -1,13 +1,14 @@
 import csv
 import io
 import struct
+from itertools import chain
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from lendloom.sources import archives, csv_text
+from lendloom.sources import csv_text, record_runs
 from lendloom.sources.csv_files import sink_csv
 from tests import by_hand
 from tests.support import rows
@@ -56,11 +57,11 @@ def test_arbitrary_text_is_read_like_the_standard_library_does(table, texts):
 @given(TEXTS, st.integers(1, 9))
 def test_records_do_not_depend_on_where_a_member_is_cut(text, size):
     def records():
-        return [r for run in archives._record_runs(io.StringIO(text, newline="")) for r in run]
+        return list(chain.from_iterable(record_runs.record_runs(io.StringIO(text, newline=""))))
 
     whole = records()
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(archives, "BLOCK_CHARACTERS", size)
+        patch.setattr(record_runs, "BLOCK_CHARACTERS", size)
         assert records() == whole
 
 

@@ -4,6 +4,7 @@ from pyspark.errors import SparkRuntimeException
 
 from lendloom.plans import exports
 from lendloom.queries import files as queries
+from lendloom.sources import folders
 from tests import by_hand
 from tests.support import data_dir, rows
 
@@ -128,3 +129,14 @@ def test_catalogs_cannot_list_the_label_as_a_feature(table):
         (2, "categorical.csv", "feature\nBOTH\nBOTH\n"),
     )
     assert exports.listed_features(files) == (["x"], ["both"])
+
+
+def test_files_too_large_for_a_cell_are_read_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_CELL_BYTES", 100)
+    (tmp_path / "features.csv").write_text("X\n" + "".join(f"{i}\n" for i in range(200_000)))
+    (tmp_path / "labels.csv").write_text("0,1\n0,1\n1,0\n")
+    files = folders.read_export_folder(spark, str(tmp_path))
+    assert rows(exports.validate_training_files(files)) == [(0, 200_000, 2, 0, 1, False)]
+    loaded = exports.load_training_files(files, ["x"], [])
+    assert loaded.where("x = row_ord").count() == 200_000
+    assert rows(loaded.where("target IS NOT NULL")) == [(0, 0, 0.0, 1), (0, 1, 1.0, 0)]
