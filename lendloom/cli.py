@@ -127,8 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     ):
         job.add_argument("--resume", action="store_true", help="continue from the last checkpoint")
         for name, kind in _RECIPE_OPTIONS.items():
-            flag = f"--{name.replace('_', '-')}"
-            job.add_argument(flag, type=kind, default=getattr(Recipe, name), help="%(default)s")
+            flag, default = f"--{name.replace('_', '-')}", getattr(Recipe, name)
+            job.add_argument(flag, type=kind, default=default, help=f"default: {default}")
     score = add("score", _score, _TABLES_HELP)
     score.add_argument("--model", required=True, help="the 'model' folder in the output of 'fit'")
     add("check-tables", _check_tables, _TABLES_HELP)

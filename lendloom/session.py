@@ -46,6 +46,9 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that the tail of one leaves no executor idle."""
+    actions = list(actions)
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
