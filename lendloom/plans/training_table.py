@@ -31,7 +31,13 @@ from lendloom.plans.schemas import (
 from lendloom.session import run_together
 from lendloom.sources import files
 from lendloom.sources.csv_files import sink_csv
-from lendloom.sources.deliveries import BUNDLE_NAME, POSITION, DeliveryStore, delivered_schemas
+from lendloom.sources.deliveries import (
+    BUNDLE_NAME,
+    POSITION,
+    REJECTED,
+    DeliveryStore,
+    delivered_schemas,
+)
 from lendloom.sources.tables import write_table
 from lendloom.stages.catalog import export_catalogs
 from lendloom.stages.preprocessor import DROPPED, Preprocessor, PreprocessorModel
@@ -124,7 +130,15 @@ def prepare_training_files(
     store.ingest(archives)
     tables = {name: store.table(name).drop("origin") for name in store.members}
     loaded = table_shapes({name: df.drop(*POSITION) for name, df in tables.items()})
-    write_table(loaded, f"{folder}/reports/table_shapes")
+    n_rejected, _ = run_together(
+        store.spark,
+        [
+            store.deliveries().where(f"origin = '{REJECTED}'").count,
+            lambda: write_table(loaded, f"{folder}/reports/table_shapes"),
+        ],
+    )
+    if n_rejected:
+        log.warning("%d deliveries were rejected; see %s/deliveries", n_rejected, store.path)
     wide = history_features(tables, literal, POSITION).attach_to(tables[APPLICATIONS], unique=False)
     return _write_training_table(wide, (*POSITION, APPLICANT), literal, folder, sink_csv)
 

@@ -22,7 +22,8 @@ ROWS_PER_FILE = 250_000
 def sink_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the export at ``path`` and return what it then holds.
 
-    Every part file has the header. Null, NaN and empty text become an empty field.
+    Every part file has the header. Null, NaN and empty text become an empty field. An empty line
+    is no record, so a table with missing values needs a second column, such as its key.
     """
     writer = nan_to_null(df).write.mode("overwrite")
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)

@@ -99,6 +99,17 @@ def test_restart_loads_the_remaining_deliveries_once(
         assert store.table("a").count() == 3
 
 
+def test_a_rejected_delivery_is_loaded_once_it_is_whole(spark, table, schemas, tmp_path):
+    members = {"A.csv": "ID,X\n1,2", "b.csv": "ID\n3"}
+    singles = [(1, f"{name}.zip", zipped({name: text})) for name, text in members.items()]
+    store = DeliveryStore(spark, str(tmp_path), schemas)
+    store.ingest(table(ARCHIVE_SCHEMA, singles[0]))
+    assert store.deliveries().first().origin == "rejected"
+    store.ingest(table(ARCHIVE_SCHEMA, *singles))
+    assert rows(store.deliveries()) == [(1, "single", None)]
+    assert rows(store.ledger()) == [(1, "a", "single", 1, 0, 0), (1, "b", "single", 1, 0, 0)]
+
+
 def test_single_member_scan_reports_what_it_leaves_out(spark, schemas, odd_archives, tmp_path):
     good = scan_zip_csv(odd_archives, "A.csv", schemas["A.csv"], str(tmp_path))
     assert rows(good) == [(1, 0, 1, None), (1, 2, 3, 4.0), (2, 0, 1, None), (2, 2, 3, 4.0)]
@@ -127,11 +138,12 @@ def test_archives_are_read_from_folders(spark, schemas, tmp_path, monkeypatch, c
     monkeypatch.setattr(folders, "MAX_CELL_BYTES", cell_bytes)
     inbox = tmp_path / "in box"
     (inbox / "12").mkdir(parents=True)
-    (inbox / "A.csv.zip").write_bytes(zipped({"A.csv": "ID,X\n1,2"}))
-    (inbox / "12" / "A.csv.zip").write_bytes(zipped({"A.csv": "ID,X\n3,4"}))
-    found = folders.read_archive_folder(spark, str(inbox))
-    good = scan_zip_csv(found, "A.csv", schemas["A.csv"], str(tmp_path / "out"))
-    assert rows(good) == [(0, 0, 1, 2.0), (12, 0, 3, 4.0)]
+    (inbox / "bundle.zip").write_bytes(zipped({"A.csv": "ID,X\n1,2", "b.csv": "ID\n5"}))
+    (inbox / "12" / "bundle.zip").write_bytes(zipped({"A.csv": "ID,X\n3,4", "b.csv": "ID"}))
+    store = DeliveryStore(spark, str(tmp_path / "out"), schemas)
+    store.ingest(folders.read_archive_folder(spark, str(inbox)))
+    assert rows(store.table("a")) == [(0, 0, "bundle", 1, 2.0), (12, 0, "bundle", 3, 4.0)]
+    assert rows(store.table("b")) == [(0, 0, "bundle", 5)]
 
 
 def test_ingest_counts_match_counting_by_hand(spark, folder, archives):
