@@ -31,10 +31,12 @@ def _unmarked(content: str) -> str:
 
 
 def split_records(content: str) -> str:
+    """All raw records of a file's text, the header among them."""
     return f"regexp_extract_all({_unmarked(content)}, {text(RECORD)}, 0)"
 
 
 def first_record(content: str) -> str:
+    """The raw header record, or null for a file without records."""
     return f"nullif(regexp_extract({_unmarked(content)}, {text(RECORD)}, 0), '')"
 
 

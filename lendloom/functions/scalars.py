@@ -33,10 +33,12 @@ def array(items: Iterable[str], element_type: str) -> str:
 
 
 def texts(values: Iterable[str]) -> str:
+    """An array literal of strings."""
     return array(map(text, values), "STRING")
 
 
 def named(expressions: Mapping[str, str]) -> list[str]:
+    """``{name: expression}`` as arguments for ``selectExpr``."""
     return [f"{expression} AS {quote(name)}" for name, expression in expressions.items()]
 
 
@@ -46,6 +48,7 @@ def present(column: str) -> str:
 
 
 def zero_filled(column: str) -> str:
+    """The column as a double, with null and NaN as 0."""
     return f"coalesce({present(column)}, 0D)"
 
 
@@ -55,6 +58,7 @@ def ratio(numerator: str, divisor: str) -> str:
 
 
 def scaled(column: str, shift: float, divisor: float) -> str:
+    """``(x - shift) / divisor`` of the zero-filled column."""
     return f"({zero_filled(column)} - {number(shift)}) / {number(divisor)}"
 
 

@@ -11,11 +11,13 @@ DECISION_THRESHOLD = 0.5
 
 
 def cross_entropy(score: str, is_positive: str) -> str:
+    """The negative logarithm of the chance that the score gave to what happened."""
     clipped = f"least(greatest({score}, {number(EPSILON)}), {number(1 - EPSILON)})"
     return f"IF({score} IS NULL, NULL, -ln(IF({is_positive}, {clipped}, 1D - {clipped})))"
 
 
 def is_flagged(score: str, threshold: float = DECISION_THRESHOLD) -> str:
+    """Whether the score predicts the positive class."""
     return f"({score} > {number(threshold)})"
 
 
@@ -25,6 +27,7 @@ def score_bin(score: str, thresholds: int = THRESHOLDS) -> str:
 
 
 def threshold_value(index: str, thresholds: int = THRESHOLDS) -> str:
+    """Evenly spaced from 0 to 1, the two outer ones widened to take in every score."""
     last = thresholds - 1
     return (
         f"CASE {index} WHEN 0 THEN {number(-EPSILON)} WHEN {last} THEN {number(1 + EPSILON)} "

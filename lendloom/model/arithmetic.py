@@ -170,44 +170,61 @@ def predict(
 
 
 def squared_weights(weights: Weights) -> float:
+    """What ``Recipe.l2`` multiplies to give the penalty."""
     return float(sum(np.square(layer.kernel).sum() for layer in weights.layers[:PENALIZED_LAYERS]))
 
 
+class _Trace(NamedTuple):
+    """What the backward pass needs to know about a hidden layer's forward pass."""
+
+    inputs: np.ndarray
+    activated: np.ndarray
+    normalized: np.ndarray
+    inverse_deviation: np.ndarray
+    dropout_mask: np.ndarray | float
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    return np.ones(len(matrix), matrix.dtype) @ matrix
+
+
+def _normalize(layer: Layer, activated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Normalize by the batch's own statistics, and move the stored ones toward them."""
+    mean = _column_sums(activated) / len(activated)
+    centred = activated - mean
+    variance = _column_sums(np.square(centred)) / len(activated)
+    layer.moving_mean[:] += (1.0 - NORM_MOMENTUM) * (mean - layer.moving_mean)
+    layer.moving_variance[:] += (1.0 - NORM_MOMENTUM) * (variance - layer.moving_variance)
+    inverse_deviation = 1.0 / np.sqrt(variance + NORM_EPSILON)
+    return centred * inverse_deviation, inverse_deviation
+
+
 def backpropagate(
     weights: Weights, gradient: Weights, recipe: Recipe, batch: Rows, random: np.random.Generator
 ) -> np.ndarray:
     """Fill ``gradient`` for one batch, update the moving statistics and return the scores."""
     activate, slope = ACTIVATIONS[recipe.activation]
     *hidden, output = weights.layers
-    x = _indicators(weights, batch.numbers, batch.codes)
-    kernels, ones, trail = _kernels(weights), np.ones(len(x), x.dtype), []
+    x, kernels, traces = _indicators(weights, batch.numbers, batch.codes), _kernels(weights), []
     for layer, kernel, rate in zip(hidden, kernels, recipe.dropout):
         a = activate(x @ kernel + layer.bias)
-        mean = ones @ a / len(a)
-        normal = a - mean
-        variance = ones @ np.square(normal) / len(a)
-        layer.moving_mean[:] += (1.0 - NORM_MOMENTUM) * (mean - layer.moving_mean)
-        layer.moving_variance[:] += (1.0 - NORM_MOMENTUM) * (variance - layer.moving_variance)
-        scale = 1.0 / np.sqrt(variance + NORM_EPSILON)
-        normal *= scale
-        keep = (random.random(a.shape, a.dtype) >= rate) / a.dtype.type(1 - rate) if rate else 1.0
-        trail.append((x, a, normal, scale, keep))
-        x = (layer.gamma * normal + layer.beta) * keep
+        mask = (random.random(a.shape, a.dtype) >= rate) / a.dtype.type(1 - rate) if rate else 1.0
+        traces.append(_Trace(x, a, *_normalize(layer, a), mask))
+        x = (layer.gamma * traces[-1].normalized + layer.beta) * mask
     scores = _sigmoid(x @ kernels[-1] + output.bias)
 
+    # From the output down, delta is the loss's slope in a layer's sums and x is that layer's input.
     delta = (scores - batch.labels[:, None]) / len(scores)
-    by_kernel = x.T @ delta
-    for index in reversed(range(len(hidden))):
+    for index, trace in reversed(list(enumerate(traces))):
         into, above = gradient.layers[index : index + 2]
-        above.kernel[:], above.bias[:] = by_kernel, ones @ delta
-        x, a, normal, scale, keep = trail[index]
-        delta = np.dot(delta, weights.layers[index + 1].kernel.T) * keep
-        into.beta[:], into.gamma[:] = ones @ delta, ones @ (delta * normal)
-        delta -= into.beta / len(a) + normal * (into.gamma / len(a))
-        delta *= hidden[index].gamma * scale * slope(a)
-        by_kernel = x.T @ delta
-    gradient.layers[0].bias[:] = ones @ delta
-    _split_input_gradient(weights, gradient, by_kernel)
+        above.kernel[:], above.bias[:] = x.T @ delta, _column_sums(delta)
+        delta = np.dot(delta, kernels[index + 1].T) * trace.dropout_mask
+        into.beta[:], into.gamma[:] = _column_sums(delta), _column_sums(delta * trace.normalized)
+        delta -= into.beta / len(delta) + trace.normalized * (into.gamma / len(delta))
+        delta *= hidden[index].gamma * trace.inverse_deviation * slope(trace.activated)
+        x = trace.inputs
+    gradient.layers[0].bias[:] = _column_sums(delta)
+    _split_input_gradient(weights, gradient, x.T @ delta)
     for layer, into in zip(weights.layers[:PENALIZED_LAYERS], gradient.layers):
         into.kernel[:] += 2.0 * recipe.l2 * layer.kernel
     return scores[:, 0]

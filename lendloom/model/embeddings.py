@@ -45,24 +45,21 @@ def assemble_features(df: DataFrame, keys: Sequence[str], inputs: DataFrame) ->
     """Each row's ``input_vector``: scaled numbers and embeddings, all in their slots."""
     layout = input_layout(inputs)
     require_columns(df, (slot.feature for slot in layout))
-    pieces, embedded = [], {}
-    for is_categorical, slots in groupby(layout, key=lambda slot: slot.kind == CATEGORICAL):
-        if not is_categorical:
-            pieces.append(array((scaled(s.feature, s.center, s.spread) for s in slots), "DOUBLE"))
-            continue
-        for slot in slots:
-            embedded[f"_piece_{len(pieces)}"] = slot
-            pieces.append(label(slot.feature))
-    names = [f"_piece_{index}" for index in range(len(pieces))]
-    rows = df.selectExpr(*map(quote, keys), *named(dict(zip(names, pieces))))
+    # A piece of the vector is a run of adjacent numbers, or a label that its embedding replaces.
+    pieces, embedded = {}, {}
+    for is_categorical, run in groupby(layout, key=lambda slot: slot.kind == CATEGORICAL):
+        slots = {f"_slot_{slot.first_slot}": slot for slot in run}
+        if is_categorical:
+            embedded |= slots
+            pieces |= {name: label(slot.feature) for name, slot in slots.items()}
+        else:
+            numbers = (scaled(slot.feature, slot.center, slot.spread) for slot in slots.values())
+            pieces[next(iter(slots))] = array(numbers, "DOUBLE")
+    rows, parts = df.selectExpr(*map(quote, keys), *named(pieces)), {name: name for name in pieces}
     for name, slot in embedded.items():
         entries = inputs.where(F.col("feature") == slot.feature)
         vectors = entries.selectExpr(f"category AS {name}", f"embedding AS {name}_vector")
-        rows = lookup_join(rows, vectors, [name], slot.n_bytes)
-    parts = (
-        f"coalesce({name}_vector, array_repeat(0D, {embedded[name].width}))"
-        if name in embedded
-        else name
-        for name in names
-    )
-    return rows.selectExpr(*map(quote, keys), f"concat({', '.join(parts)}) AS input_vector")
+        rows = lookup_join(rows, vectors, [name], slot.n_bytes, deal_by=keys)
+        parts[name] = f"coalesce({name}_vector, array_repeat(0D, {slot.width}))"
+    vector = f"concat({', '.join(parts.values())}) AS input_vector"
+    return rows.selectExpr(*map(quote, keys), vector)

@@ -18,7 +18,7 @@ from lendloom.stages.vocabulary import Vocabulary
 
 # Every task holds the whole network, so its size is checked before it is collected or broadcast.
 MAX_VALUES = 4_000_000
-MAX_LABELS = 100_000
+MAX_LABELS = 20_000
 
 NUMBERS, CODES = "_numbers", "_codes"
 

@@ -40,6 +40,7 @@ class Measurement(NamedTuple):
 
 
 def val_losses(history: Sequence[Measurement]) -> list[float]:
+    """The validation losses of epochs 1, 2, and so on."""
     return [entry.loss for entry in history if entry.split == VAL and entry.epoch > 0]
 
 

@@ -123,6 +123,7 @@ def _fill_layer(layer: Layer, units: list[Row]) -> None:
 def inputs_table(
     spark: SparkSession, inputs: InputLayer, shape: Shape, values: np.ndarray
 ) -> DataFrame:
+    """The ``model_inputs`` table, with all numbers before all embeddings."""
     scalings = enumerate(inputs.scalings.items())
     rows = [(feature, "", CONTINUOUS, slot, *scaling, []) for slot, (feature, scaling) in scalings]
     slot = len(rows)
@@ -135,6 +136,7 @@ def inputs_table(
 
 
 def units_table(spark: SparkSession, shape: Shape, values: np.ndarray) -> DataFrame:
+    """The ``model_units`` table, with layers counted from 1 and units from 0."""
     rows = (
         (layer_no, unit_no, *unit)
         for layer_no, (kernel, *vectors) in enumerate(shape.unpack(values).layers, start=1)

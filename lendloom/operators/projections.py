@@ -27,6 +27,7 @@ def columns_of(df: DataFrame, kind: str, exclude: Iterable[str] = ()) -> list[st
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], kind: str | None = None) -> None:
+    """Fail, naming the absent ones, unless the rows have these columns of this kind."""
     available = set(columns_of(df, kind) if kind else df.columns)
     if absent := [column for column in columns if column not in available]:
         raise ValueError(f"the rows lack {kind or 'needed'} columns: {', '.join(absent)}")
@@ -45,6 +46,7 @@ def without_nan(df: DataFrame) -> dict[str, str]:
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
+    """Make NaN a null, which Spark's counts and means then skip."""
     return df.selectExpr(*named(without_nan(df)))
 
 

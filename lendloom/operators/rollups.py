@@ -53,7 +53,8 @@ def latest_per_key(
 ) -> DataFrame:
     """The row with the largest ``order`` per key; a tie goes to the smallest ``tiebreak``."""
     columns = [column for column in df.columns if column != key] if columns is None else columns
-    return nan_to_null(roll_up(df, key, latest(columns, order, tiebreak)))
+    dated = df.where(f"{quote(order)} IS NOT NULL")
+    return nan_to_null(roll_up(dated, key, latest(columns, order, tiebreak)))
 
 
 def group_mode(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -151,6 +151,7 @@ class HistoryFeatures:
 def application_packs(
     applications: DataFrame, position: Sequence[str] = ()
 ) -> dict[str, list[str]]:
+    """The application's own feature columns, grouped into numbers and texts for ``pack``."""
     return {
         "application_numbers": columns_of(applications, "numeric", (APPLICANT, TARGET, *position)),
         "application_texts": columns_of(applications, "text"),

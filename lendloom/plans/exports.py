@@ -52,6 +52,7 @@ CONTINUOUS_FEATURES = (
 
 
 def file_blocks(files: DataFrame, *names: str) -> DataFrame:
+    """The record blocks of all files with one of these names."""
     return text_blocks(files.where(F.col("file_name").isin(*names)), FILE_KEYS)
 
 
@@ -79,6 +80,7 @@ def read_numbers(files: DataFrame, file_name: str, columns: Sequence[str]) -> Da
 
 
 def read_labels(files: DataFrame) -> DataFrame:
+    """The ``target`` at every position of every label file."""
     labels = read_numbers(files, LABELS_FILE, [POSITIVE_COLUMN])
     return cast_int(labels.withColumnRenamed(POSITIVE_COLUMN, TARGET), [TARGET])
 

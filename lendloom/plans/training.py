@@ -22,7 +22,7 @@ from lendloom.plans import exports
 from lendloom.plans.schemas import APPLICANT, HOUR, TARGET
 from lendloom.session import run_together
 from lendloom.sources.csv_files import read_csv_export, sink_csv
-from lendloom.sources.deliveries import POSITION
+from lendloom.sources.delivery_store import POSITION
 from lendloom.sources.tables import small_table, write_table
 from lendloom.stages.catalog import KINDS, read_catalogs
 
@@ -51,6 +51,7 @@ def applicant_roles(rows: DataFrame) -> Roles:
 
 
 def save_run(spark: SparkSession, model: NetworkModel, folder: str) -> None:
+    """Write ``model`` and ``history`` into the folder."""
     run_together(
         spark,
         [
@@ -61,6 +62,7 @@ def save_run(spark: SparkSession, model: NetworkModel, folder: str) -> None:
 
 
 def export_test_split(rows: DataFrame, folder: str) -> None:
+    """Replace ``<folder>/test`` with the full held-out rows as CSV."""
     sink_csv(rows.where(F.col(SPLIT) == TEST).drop(SPLIT), f"{folder}/test")
 
 

@@ -31,13 +31,8 @@ from lendloom.plans.schemas import (
 from lendloom.session import run_together
 from lendloom.sources import files
 from lendloom.sources.csv_files import sink_csv
-from lendloom.sources.deliveries import (
-    BUNDLE_NAME,
-    POSITION,
-    REJECTED,
-    DeliveryStore,
-    delivered_schemas,
-)
+from lendloom.sources.deliveries import BUNDLE_NAME, REJECTED, delivered_schemas
+from lendloom.sources.delivery_store import POSITION, DeliveryStore
 from lendloom.sources.tables import write_table
 from lendloom.stages.catalog import export_catalogs
 from lendloom.stages.preprocessor import DROPPED, Preprocessor, PreprocessorModel
@@ -83,6 +78,7 @@ def pack_features(matrix: DataFrame, keys: Sequence[str], fitted: PreprocessorMo
 def loan_preprocessor(
     wide: ApplicantFeatures, keys: Sequence[str] = (APPLICANT,), literal: bool = False
 ) -> Preprocessor:
+    """The preprocessing of the wide table in either layout; ids and label are no features."""
     return Preprocessor(
         passthrough=(*keys, *IDS, TARGET),
         categorical=(HOUR,),

@@ -26,6 +26,7 @@ def cohorts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def per_table(tables: Tables, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same report on every table, stacked under ``table_name``."""
     return stack({name: report(df) for name, df in tables.items()}, "table_name")
 
 

@@ -23,11 +23,13 @@ BLOCK_FIELDS = [
 
 
 def open_in_place(uri: str) -> BinaryIO:
+    """A seekable stream over a file on any of PyArrow's file systems."""
     system, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
     return system.open_input_file(path)
 
 
 def as_text(content: BinaryIO) -> TextIO:
+    """UTF-8 text without its byte order mark and with its line ends untouched."""
     return io.TextIOWrapper(content, encoding="utf-8-sig", newline="")
 
 

@@ -22,6 +22,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The named tables in the given order; their schemas are read side by side."""
     tables = run_together(spark, (partial(read_table, spark, folder, name) for name in names))
     return dict(zip(names, tables))
 

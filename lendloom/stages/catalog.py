@@ -19,6 +19,7 @@ CONTINUOUS, CATEGORICAL = KINDS = ("continuous", "categorical")
 def catalog_of(
     spark: SparkSession, features: Sequence[str], categorical: Collection[str]
 ) -> DataFrame:
+    """One row per ``feature``, with its ``column_index`` and ``kind``."""
     rows = (
         (feature, index, CATEGORICAL if feature in categorical else CONTINUOUS)
         for index, feature in enumerate(features)

@@ -44,6 +44,7 @@ class Statistics(NamedTuple):
 
 
 def measure(df: DataFrame, columns: Sequence[str]) -> dict[str, Statistics]:
+    """Collect the statistics of the columns, one small record each."""
     found = {feature: values for feature, *values in column_statistics(df, columns).collect()}
     return {column: Statistics(*found.get(column, ())) for column in columns}
 

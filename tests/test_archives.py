@@ -13,7 +13,8 @@ from lendloom.queries import files as queries
 from lendloom.queries.streams import stream_ingest_archives
 from lendloom.sources import files, folders
 from lendloom.sources.archives import ARCHIVE_SCHEMA, unpack_archives
-from lendloom.sources.deliveries import DeliveryStore, delivered_schemas, scan_zip_csv, table_name
+from lendloom.sources.deliveries import delivered_schemas, scan_zip_csv
+from lendloom.sources.delivery_store import DeliveryStore, table_name
 from tests import by_hand
 from tests.by_hand import zipped
 from tests.support import assert_matches_sql, data_dir, rows
