@@ -82,7 +82,8 @@ def read_numbers(files: DataFrame, file_name: str, columns: Sequence[str]) -> Da
 def read_labels(files: DataFrame) -> DataFrame:
     """The ``target`` at every position of every label file."""
     labels = read_numbers(files, LABELS_FILE, [POSITIVE_COLUMN])
-    return cast_int(labels.withColumnRenamed(POSITIVE_COLUMN, TARGET), [TARGET])
+    # Spark would take the labels to be as small as their compressed files, and broadcast them.
+    return cast_int(labels.withColumnRenamed(POSITIVE_COLUMN, TARGET), [TARGET]).hint("merge")
 
 
 def load_training_files(

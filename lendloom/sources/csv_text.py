@@ -70,6 +70,14 @@ def _cut_in_place(files: DataFrame) -> DataFrame:
     return blocks.withColumn("header", F.expr(csv.column_names("header")))
 
 
+def store_blocks(blocks: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write blocks to a new folder for several readers, and return them from there."""
+    # A reader holds thousands of rows at once unless their row group ends sooner.
+    small_groups = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.max": 100}
+    blocks.write.options(**small_groups).partitionBy(*partition_by).parquet(path)
+    return blocks.sparkSession.read.schema(blocks.schema).parquet(path)
+
+
 def lower_headers(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("header", F.expr("transform(header, _name -> lower(_name))"))
 
@@ -182,8 +190,10 @@ def scan_csv_cells(files: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(column_no, data_type))).data_type AS _types"))
     )
+    # The size of compressed text says little about either side, so neither may be broadcast.
+    typed_files = files.join(types.hint("shuffle_hash"), list(keys))
     return (
-        cells(text_blocks(files.join(types, list(keys)), keys), pad_short=True)
+        cells(text_blocks(typed_files, keys), pad_short=True)
         .where("row_ord IS NOT NULL")
         .withColumn("data_type", F.expr("_types[column_no]"))
         .selectExpr(

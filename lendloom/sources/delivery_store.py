@@ -15,6 +15,7 @@ from lendloom.operators.projections import stack
 from lendloom.session import run_together
 from lendloom.sources import files
 from lendloom.sources.archives import one_task_per_large_member, unpack_archives
+from lendloom.sources.csv_text import store_blocks
 from lendloom.sources.deliveries import (
     BUNDLE,
     BUNDLE_NAME,
@@ -137,8 +138,7 @@ class DeliveryStore:
         )
         wanted = with_expected_members(chosen, self.members.values(), self.bundle_name)
         blocks = unpack_archives(one_task_per_large_member(wanted))
-        blocks.write.partitionBy("member_name").parquet(path)
-        return self.spark.read.schema(blocks.schema).parquet(path).withColumn("origin", origin)
+        return store_blocks(blocks, path, ["member_name"]).withColumn("origin", origin)
 
     def _count(self, origins: DataFrame, batch: int) -> DataFrame:
         keys = ["delivery_id", "table_name"]

@@ -53,6 +53,12 @@ def test_fitted_steps_apply_without_any_shuffle(spark, rough_dir, plan, query):
     assert "Exchange" not in plan(query(spark, rough_dir))
 
 
+@pytest.mark.parametrize("query", [files.load_training_files, files.scan_csv])
+def test_rows_unpacked_from_small_files_are_never_broadcast(spark, capsys, query):
+    query(spark, data_dir("sf0.001")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_csv_text_is_parsed_without_python_and_filtered_at_the_scan(spark, plan):
     found = plan(files.load_training_files(spark, data_dir("sf0.001")))
     assert "EqualTo(file_name,features.csv)" in found
