@@ -61,7 +61,7 @@ def _train_exports(spark: SparkSession, options: argparse.Namespace) -> DataFram
 def _check_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the keyless exports whose labels or catalogs do not fit their features."""
     report = exports.validate_training_files(_files(spark, options.source, read_export_folder))
-    return write_table(report, f"{options.output}/export_checks").where("NOT is_valid")
+    return write_table(report, f"{options.output}/export_report").where("NOT is_valid")
 
 
 def _check_tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -34,7 +34,7 @@ from lendloom.sources.tables import small_table, write_table
 Check = tuple[str, str, Callable[[DataFrame], DataFrame]]
 
 
-def _checks(tables: Tables) -> list[Check]:
+def _assumptions(tables: Tables) -> list[Check]:
     labelled, new = (tables[name].select(APPLICANT) for name in (APPLICATIONS, NEW_APPLICATIONS))
     no_applicant = partial(orphans, key=APPLICANT, parents=labelled.union(new))
     month_twice = partial(repeated_keys, keys=[LOAN, MONTHS], order=ROW_ORD)
@@ -57,7 +57,7 @@ def _checks(tables: Tables) -> list[Check]:
 def validate_source_tables(tables: Tables, path: str) -> DataFrame:
     """Write all failing rows to ``path`` and return ``n_rows`` and ``n_failed`` for every check."""
     spark = tables[APPLICATIONS].sparkSession
-    checks = _checks(tables)
+    checks = _assumptions(tables)
 
     def failing(table: str, name: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = find(tables[table])

@@ -15,7 +15,6 @@ T = TypeVar("T")
 DEFAULTS = {
     # The JVM interprets longer methods instead of compiling them, which wide tables would trigger.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 

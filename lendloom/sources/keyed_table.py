@@ -44,11 +44,15 @@ class KeyedTable:
         self.keys = list(keys)
         self.schema = schema
         self.max_changes = max_changes
+        self._versions: list[Version] = []
 
     def versions(self) -> list[Version]:
-        markers = files.list_names(self.spark, f"{self.path}/_versions")
-        parts = (marker.split(".", 2) for marker in markers)
-        return [Version(int(number), kind == "full", batch) for number, kind, batch in parts]
+        """All marked versions. A long-running stream has many, so they are listed only on news."""
+        if files.exists(self.spark, self._folder(len(self._versions))):
+            markers = files.list_names(self.spark, f"{self.path}/_versions")
+            parts = (marker.split(".", 2) for marker in markers)
+            self._versions = [Version(int(n), kind == "full", batch) for n, kind, batch in parts]
+        return self._versions
 
     def read(self) -> DataFrame:
         """The current rows. Before the first batch there are none, if the schema is known."""
@@ -91,6 +95,7 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(self._folder(number))
         kind = "full" if is_full or not versions else "changes"
         files.write_bytes(self.spark, f"{self.path}/_versions/{number:09}.{kind}.{batch}", b"")
+        self._versions = [*versions, Version(number, kind == "full", batch)]
         self.schema = rows.schema if kind == "full" else self.schema
         return True
 

@@ -118,6 +118,21 @@ def test_single_member_scan_reports_what_it_leaves_out(spark, schemas, odd_archi
     assert spark.read.parquet(f"{tmp_path}/records/verdict=bad").count() == 2
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_no_cut_or_altered_byte_fails_the_job_or_changes_a_record(table, method):
+    # Every way of cutting or corrupting one byte of a made-up archive.
+    whole = zipped({"A.csv": "ID,X\n" + "1,2\n" * 30}, method)
+    spoiled = [whole[:at] for at in range(len(whole))] + [
+        whole[:at] + bytes([whole[at] ^ bits]) + whole[at + 1 :]
+        for at in range(len(whole))
+        for bits in (1, 4, 8, 255)
+    ]
+    archives = table(ARCHIVE_SCHEMA, *((i, "a.zip", content) for i, content in enumerate(spoiled)))
+    blocks = unpack_archives(archives.selectExpr("*", "array('A.csv') AS members")).collect()
+    assert len(blocks) == len(spoiled)
+    assert all(block.damage or block.records == ["1,2"] * 30 for block in blocks)
+
+
 def test_one_large_member_is_parsed_by_many_tasks(table, schemas, tmp_path, like_a_cluster):
     text = "ID,X\n" + "".join(f"{i},{i}.5\n" for i in range(250_000))
     archive = table(ARCHIVE_SCHEMA, (1, "A.csv.zip", zipped({"A.csv": text})))

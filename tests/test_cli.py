@@ -34,7 +34,7 @@ def test_from_a_folder_of_exports_to_a_model(spark, tmp_path):
     inbox = unpack("export_files", tmp_path / "inbox")
     main(["check-exports", inbox, f"{tmp_path}/run"])
     main(["train-exports", inbox, f"{tmp_path}/run", "--max-epochs", "2"])
-    (report,) = spark.read.parquet(f"{tmp_path}/run/export_checks").collect()
+    (report,) = spark.read.parquet(f"{tmp_path}/run/export_report").collect()
     held_out = spark.read.csv(f"{tmp_path}/run/test", header=True).count()
     used = spark.read.parquet(f"{tmp_path}/run/history").where("epoch = 2").collect()
     assert held_out + sum(entry.n_rows for entry in used) == report.n_labels

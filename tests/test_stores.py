@@ -23,6 +23,8 @@ def test_later_batches_win_also_across_full_rewrites(spark, table, tmp_path):
     assert not reopened.upsert(table(PAIRS, (0, "replayed")), "1")
     assert dict(reopened.read().collect()) == expected
     assert len(reopened.superseded_folders()) == 3
+    assert reopened.replace(table(PAIRS, (9, "alone")), "5")
+    assert rows(stored.read()) == [(9, "alone")]
 
 
 def test_a_stop_during_a_write_leaves_the_previous_version(spark, table, tmp_path, monkeypatch):
