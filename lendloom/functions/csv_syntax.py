@@ -30,9 +30,15 @@ def _unmarked(content: str) -> str:
     return f"IF(startswith({content}, {text(BYTE_ORDER_MARK)}), substr({content}, 2), {content})"
 
 
-def split_records(content: str) -> str:
-    """All raw records of a file's text, the header among them."""
-    return f"regexp_extract_all({_unmarked(content)}, {text(RECORD)}, 0)"
+def split_runs(content: str, n_records: int) -> str:
+    """A file's text in pieces of ``n_records`` whole records each, counting the header as one."""
+    run = rf"(?:{RECORD}(?:\r?\n)*+){{1,{n_records}}}+"
+    return f"regexp_extract_all({_unmarked(content)}, {text(run)}, 0)"
+
+
+def split_records(run: str) -> str:
+    """The raw records in a piece of ``split_runs``."""
+    return f"regexp_extract_all({run}, {text(RECORD)}, 0)"
 
 
 def first_record(content: str) -> str:

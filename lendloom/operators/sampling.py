@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lendloom.functions.scalars import array, seeded_hash
 from lendloom.operators.ordering import with_total_before
+from lendloom.session import shuffle_partitions
 
 TRAIN, VAL, TEST = "train", "val", "test"
 SPLIT = "split"
@@ -110,7 +111,7 @@ def shuffle_batches(
 
 def _number_at_random(df: DataFrame, keys: Sequence[str], n_epochs: int, seed: int) -> DataFrame:
     """Number each epoch's rows in hash order. Hashes are uniform, so ranges need no sample."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(df.sparkSession)
     ranges = max(2, min(16 * partitions, _MAX_RANGES // max(n_epochs, 1)))
     rows = df.withColumn("_draw", F.expr(seeded_hash(["epoch", *keys], seed)))
     rows = rows.withColumn("_range", F.shiftright("_draw", 65 - ranges.bit_length()))

@@ -17,7 +17,7 @@ from lendloom.operators.joins import attach_labels
 from lendloom.operators.projections import cast_int
 from lendloom.operators.sampling import SPLIT
 from lendloom.plans.schemas import ROW_ORD, TARGET
-from lendloom.sources.csv_text import cut_files, named_fields, text_blocks
+from lendloom.sources.csv_text import named_fields, text_blocks
 from lendloom.sources.tables import MAX_COLUMNS, collect_bounded
 
 EXPORT = "export_id"
@@ -68,11 +68,11 @@ def read_numbers(files: DataFrame, file_name: str, columns: Sequence[str]) -> Da
     """The named columns of one kind of file, found by cleaned header; non-numbers are null."""
     real = f"transform({_without_index('header')}, h -> {_clean('h')})"
     complaint = f"concat('cleaned column names collide in ', file_name, ' of export ', {EXPORT})"
-    # As a filter, the check runs for every file, whichever columns a consumer goes on to use.
+    # As a filter, the check runs on every file's first block, whichever columns are used later.
     is_unambiguous = f"assert_true(size(array_distinct({real})) = size({real}), {complaint})"
     blocks = (
         file_blocks(files, file_name)
-        .where(f"{is_unambiguous} IS NULL")
+        .where(f"first_row > 0 OR {is_unambiguous} IS NULL")
         .withColumn("header", F.expr(f"transform(header, h -> {_clean('h')})"))
     )
     values = {column: csv.to_number(f"values[{i}]") for i, column in enumerate(columns)}
@@ -120,7 +120,7 @@ def _sizes_and_layouts(files: DataFrame) -> DataFrame:
     is_features, is_labels = f"file_name = '{FEATURES_FILE}'", f"file_name = '{LABELS_FILE}'"
     names = f"transform({_without_index('header')}, h -> replace(h, ' ', '_'))"
     return (
-        cut_files(files)
+        text_blocks(files, FILE_KEYS)
         .groupBy(EXPORT)
         .agg(
             F.expr(f"sum(IF({is_features}, size(records), 0)) AS n_features"),

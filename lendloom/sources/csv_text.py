@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from lendloom.functions import csv_syntax as csv
 from lendloom.functions.scalars import array, named, texts
+from lendloom.session import shuffle_partitions
 from lendloom.sources.record_runs import BLOCK_FIELDS, as_text, blocks_of, open_in_place
 from lendloom.sources.tables import MAX_COLUMNS, collect_bounded
 
@@ -31,33 +32,34 @@ def _file_columns(blocks: DataFrame) -> list[str]:
 
 
 def text_blocks(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The blocks of files identified by ``keys``, spread evenly over the tasks."""
-    return cut_files(files).repartition(*keys, "first_row")
-
-
-def cut_files(files: DataFrame) -> DataFrame:
-    """Cut files into blocks. A file is a row with its ``file_text``, or else a ``file_path``."""
+    """Cut files into blocks. A file is a row with ``keys`` and ``file_text`` or ``file_path``."""
     if "file_path" not in files.columns:
-        return _cut_texts(files)
+        return _cut_texts(files, keys)
     small = files.where("file_path IS NULL").drop("file_path")
     large = files.where("file_path IS NOT NULL").drop("file_text")
-    return _cut_texts(small).unionByName(_cut_in_place(large))
+    return _cut_texts(small, keys).unionByName(_cut_in_place(large, keys))
 
 
-def _cut_texts(files: DataFrame) -> DataFrame:
+def _cut_texts(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Runs stay plain text until after the shuffle; as records they take several times the room."""
     carried = [column for column in files.columns if column != "file_text"]
-    # The header is found on its own, so that a filter on it does not split the whole file again.
-    lines, first = csv.split_records("file_text"), csv.first_record("file_text")
-    starts = f"sequence(0, greatest(size(_lines) - 2, 0), {BLOCK_RECORDS})"
-    block = f"struct(bigint(_at) AS first_row, slice(_lines, _at + 2, {BLOCK_RECORDS}) AS records)"
+    runs = f"posexplode_outer({csv.split_runs('file_text', BLOCK_RECORDS)}) AS (_run_no, _run)"
+    data_records = f"slice({csv.split_records('_run')}, IF(_run_no = 0, 2, 1), {BLOCK_RECORDS})"
     return (
-        files.selectExpr(*carried, *named({"_lines": lines, "_first": first}))
-        .withColumn("header", F.expr(csv.column_names("_first")))
-        .selectExpr(*carried, "header", f"inline(transform({starts}, _at -> {block}))")
+        files.withColumn("_first", F.expr(csv.first_record("file_text")))
+        .selectExpr(*carried, "_first", runs)
+        # Text can compress a hundredfold, so its size must not decide the number of tasks.
+        .repartition(shuffle_partitions(files.sparkSession), *keys, "_run_no")
+        .selectExpr(
+            *carried,
+            f"{csv.column_names('_first')} AS header",
+            f"greatest(_run_no * {BLOCK_RECORDS}L - 1, 0) AS first_row",
+            f"coalesce({data_records}, array()) AS records",
+        )
     )
 
 
-def _cut_in_place(files: DataFrame) -> DataFrame:
+def _cut_in_place(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     schema = pa.schema([*to_arrow_schema(files.drop("file_path").schema), *BLOCK_FIELDS])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +68,7 @@ def _cut_in_place(files: DataFrame) -> DataFrame:
                 for block in blocks_of(text):
                     yield pa.RecordBatch.from_pylist([file | block], schema)
 
-    blocks = files.mapInArrow(cut, from_arrow_schema(schema))
+    blocks = files.mapInArrow(cut, from_arrow_schema(schema)).repartition(*keys, "first_row")
     return blocks.withColumn("header", F.expr(csv.column_names("header")))
 
 
@@ -88,8 +90,10 @@ def records(blocks: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     With ``keep_empty_files``, a file without records gives one row whose record is null.
     """
     carried = [*_file_columns(blocks), "header"]
-    explode = "posexplode_outer" if keep_empty_files else "posexplode"
-    rows = blocks.selectExpr(*carried, "first_row", f"{explode}(records) AS (_at, record)")
+    # The inner form would make Spark split every block early, to see that it is not empty.
+    rows = blocks.selectExpr(*carried, "first_row", "posexplode_outer(records) AS (_at, record)")
+    if not keep_empty_files:
+        rows = rows.where("record IS NOT NULL")
     return rows.selectExpr(
         *carried, "first_row + _at AS row_ord", "record", f"{csv.split_fields('record')} AS fields"
     )
