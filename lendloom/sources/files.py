@@ -75,9 +75,10 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/lendloom/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """A path that no other run uses, by default in the shared folder."""
+    parent = within or f"{shared_folder(spark)}/lendloom"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -11,11 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendloom.session import run_together
-from lendloom.sources.files import new_folder
+from lendloom.sources.files import new_folder, scratch_folder
 
 # Lists of column names that come from the data are collected only up to this length.
 MAX_COLUMNS = 10_000
 
+_SCRATCH = "lendloom.scratchFolder"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -44,7 +47,31 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute once into the shared folder, where the rows outlive any executor."""
-    return write_table(df, new_folder(df.sparkSession, purpose))
+    return write_table(df, _table_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Whatever ``materialize`` stores during the block, in any of its threads, ends with it."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH)
+    with scratch_folder(spark, purpose) as scratch:
+        context.setLocalProperty(_SCRATCH, scratch)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH, outer)
+
+
+def keep_only_result(spark: SparkSession, purpose: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a job, and remove the tables that it stored on the way."""
+    path = _table_folder(spark, purpose)
+    with temporary_tables(spark, f"{purpose}-steps"):
+        return write_table(job(), path)
+
+
+def _table_folder(spark: SparkSession, purpose: str) -> str:
+    return new_folder(spark, purpose, within=spark.sparkContext.getLocalProperty(_SCRATCH))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
