@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,12 @@ def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def sort_rows(values: np.ndarray, bounds: np.ndarray) -> None:
+    """Sort each row in place."""
+    for start, stop in pairwise(bounds.tolist()):
+        values[start:stop].sort()
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True where any of the columns differs from its previous item, and at the first item."""
     changed = np.zeros(len(columns[0]), bool)
@@ -68,6 +75,10 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_structs(**fields: np.ndarray | pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def as_binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
@@ -95,6 +106,12 @@ def code_points(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return points, bounds_of(np.fromiter(map(len, strings), np.int64, len(strings)))
 
 
+def decoded(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``code_points`` of a column of UTF-8 binaries."""
+    data, bounds = flat_bytes(words)
+    return code_points([data.tobytes().decode()])[0], bounds_of(data & 0xC0 != 0x80)[bounds]
+
+
 def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct values, and the place of each value among them."""
     encoded = values.dictionary_encode()

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from lendloom.llm.arrays import (
     as_binaries,
     as_lists,
+    as_structs,
     bounds_of,
     code_points,
+    decoded,
     distinct,
     flat_bytes,
     flat_lists,
-    row_sums,
     slices_within,
 )
 from lendloom.llm.piece_lattice import NO_PIECE, Lattice, best_path, merged_path
@@ -64,9 +65,8 @@ class PieceCodec:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         model = self.model
-        data, bounds = flat_bytes(words)
-        bounds = bounds_of(data & 0xC0 != 0x80)[bounds]
-        text = np.insert(code_points([data.tobytes().decode()])[0], bounds[1:], self.separator)
+        letters, bounds = decoded(words)
+        text = np.insert(letters, bounds[1:], self.separator)
         bounds = bounds + np.arange(len(bounds))
         lattice = Lattice.of(text, *self.spelling)
         start = (merged_path if model.merges_pairs else best_path)(lattice, model.scores)
@@ -103,35 +103,46 @@ class PieceCodec:
             ids, bounds = ids[kept[:-1]], bounds_of(kept[:-1])[bounds]
         return as_lists(ids, bounds)
 
-    def decode_batch(self, lists: pa.Array) -> pa.Array:
+    def _decode_chunk(self, lists: pa.Array) -> pa.Array:
         bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.model.processor.unk_id())
         data, id_bounds = flat_bytes(self.surfaces.take(ids))
-        bounds, filled = id_bounds[bounds], row_sums(np.diff(id_bounds), bounds) > 0
+        bounds = id_bounds[bounds]
         # The space that encoding put before a text belongs to its first piece that has any bytes.
-        starts = bounds[:-1].copy()
-        starts[filled] += self.loses_space[ids[np.searchsorted(id_bounds, starts[filled], "right") - 1]]
+        starts, filled = bounds[:-1].copy(), np.diff(bounds) > 0
+        first_piece = ids[np.searchsorted(id_bounds, starts[filled], "right") - 1]
+        starts[filled] += self.loses_space[first_piece]
         view = memoryview(data)
         spans = zip(starts.tolist(), bounds[1:].tolist())
         return pa.array([str(view[a:b], "utf-8", "replace") for a, b in spans], pa.string())
 
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        chunks = slices_within(lists.value_lengths().fill_null(0).to_numpy(), DECODE_IDS)
+        return pa.concat_arrays([self._decode_chunk(lists[rows]) for rows in chunks])
+
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without begin or end tokens; none for a null or empty text."""
         return text_function(self.encode_batch, "array<int>", CHUNK_BYTES)(text)
 
+    def encode_verified(self, text: Column | str) -> Column:
+        """A struct of ``ids`` and ``round_trip``, whether they decode to the text again."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_batch(texts)
+            unchanged = pc.equal(self.decode_batch(ids), texts.fill_null(""))
+            return as_structs(ids=ids, round_trip=unchanged)
+
+        returns = "ids array<int>, round_trip boolean"
+        return text_function(there_and_back, returns, CHUNK_BYTES)(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids; empty for a null or empty list.
 
         Control tokens vanish, null and out-of-range ids read as the unknown token, and bytes that
         are no UTF-8 become U+FFFD.
         """
-
-        def in_chunks(lists: pa.Array) -> pa.Array:
-            chunks = slices_within(lists.value_lengths().fill_null(0).to_numpy(), DECODE_IDS)
-            return pa.concat_arrays([self.decode_batch(lists[rows]) for rows in chunks])
-
-        return F.arrow_udf(in_chunks, "string")(column(ids).cast("array<int>"))
+        return F.arrow_udf(self.decode_batch, "string")(column(ids).cast("array<int>"))
 
 
 def encode_pieces(

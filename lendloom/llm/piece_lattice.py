@@ -1,4 +1,4 @@
-"""All occurrences of a vocabulary's pieces in a text, and the paths that tokenizers take in them."""
+"""All occurrences of a vocabulary's pieces in a text, and the paths that tokenizers take."""
 
 from __future__ import annotations
 
@@ -39,7 +39,8 @@ def find_occurrences(
         keys, lowest, left = rank, piece_rank, lengths[piece] - depth
         for offset in range(depth, depth + step):
             keys = keys << bits | spelled[offset:][suffixes]
-            lowest = lowest << bits | wanted[piece_bounds[piece] + offset] * (offset < lengths[piece])
+            within_piece = offset < lengths[piece]
+            lowest = lowest << bits | wanted[piece_bounds[piece] + offset] * within_piece
         order = np.argsort(keys)
         keys, suffixes = keys[order], suffixes[order]
         first = np.searchsorted(keys, lowest)
@@ -160,7 +161,7 @@ def merged_path(lattice: Lattice, scores: np.ndarray) -> np.ndarray:
     stop = start + 1
 
     def pair_rank(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        piece = lattice.piece_at(start[left], np.maximum(stop[right] - start[left], 0))
+        piece = lattice.piece_at(start[left], stop[right] - start[left])
         return ranks[np.minimum(piece, len(scores))]
 
     rank = ranks[np.minimum(lattice.piece_at(start, 2), len(scores))]
@@ -168,7 +169,8 @@ def merged_path(lattice: Lattice, scores: np.ndarray) -> np.ndarray:
         firsts = np.cumsum(n_tokens) - n_tokens
         best = np.minimum.reduceat(rank << 32 | np.arange(len(rank)), firsts)
         merging = best >> 32 != NO_PIECE
-        left, first, last = best[merging] & 0xFFFFFFFF, firsts[merging], (firsts + n_tokens - 1)[merging]
+        left = best[merging] & 0xFFFFFFFF
+        first, last = firsts[merging], (firsts + n_tokens - 1)[merging]
         opens[start[left + 1]], stop[left], rank[left] = False, stop[left + 1], NO_PIECE
         followed, preceded = left[left + 1 < last], left[left > first]
         rank[followed] = pair_rank(followed, followed + 2)

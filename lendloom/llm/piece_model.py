@@ -60,7 +60,7 @@ class PieceModel:
         )
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or np.isin(kinds, (_USER_DEFINED, _UNUSED)).any():
-            raise ValueError("only BPE and unigram models without user-defined pieces are supported")
+            raise ValueError("the model must be BPE or unigram, without user-defined pieces")
         processor = SentencePieceProcessor(model_proto=content)
         ids = np.flatnonzero(kinds == _NORMAL)
         scores = np.array(processor.get_score(ids.tolist()))
@@ -71,7 +71,8 @@ class PieceModel:
         byte_pieces = [f"<0x{byte:02X}>" for byte in range(256)] if _BYTE in kinds else []
         byte_ids = np.array([processor.piece_to_id(piece) for piece in byte_pieces], np.int32)
         adds_space = bool(normalizer.get(_DUMMY_PREFIX, 1))
-        return cls(processor, pieces, ids[order], scores[order], byte_ids, model_type == _BPE, adds_space)
+        is_bpe = model_type == _BPE
+        return cls(processor, pieces, ids[order], scores[order], byte_ids, is_bpe, adds_space)
 
     def surfaces(self) -> list[bytes]:
         """The bytes that each id decodes to."""

@@ -46,8 +46,8 @@ def _in_fold(n_folds: int, fold: int) -> Column:
 
 
 def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +60,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings found for every twentieth one."""
-    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, k=20)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +77,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
-    codec = PieceCodec(tokenizer_file(PIECE_MODEL))
-    encoded = read_table(spark, data_dir, "documents").withColumn("ids", codec.encode("text"))
-    round_trip = codec.decode("ids") == F.coalesce("text", F.lit(""))
-    n_tokens = F.size("ids").cast("long")
-    return encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
+    encoded = PieceCodec(tokenizer_file(PIECE_MODEL)).encode_verified("text").alias("encoded")
+    rows = read_table(spark, data_dir, "documents").select("doc_id", encoded)
+    return rows.selectExpr("doc_id", "encoded.*", "bigint(size(encoded.ids)) AS n_tokens")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
