@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.llm.arrays import as_lists, distinct, row_sums
+from lendloom.llm.arrays import as_lists, as_structs, distinct, row_sums
 from lendloom.llm.texts import text_chunks, text_function
 from lendloom.sources.tables import materialize
 
@@ -122,9 +122,9 @@ def _head_sums(lookup: TermValues, head: DataFrame) -> Callable[[Column], Column
         at = np.flatnonzero(rare[place])
         row = np.searchsorted(bounds, at, "right") - 1
         pairs, times = np.unique(row << 32 | place[at], return_counts=True)
-        rest = pa.StructArray.from_arrays([found.take(pairs & 0xFFFFFFFF), times], ["term", "times"])
+        rest = as_structs(term=found.take(pairs & 0xFFFFFFFF), times=times)
         fields["rest"] = as_lists(rest, np.searchsorted(pairs >> 32, np.arange(len(bounds))))
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return as_structs(**fields)
 
     sums = ", ".join(f"{name} double" for name in values)
     rest = f"array<struct<term {splitter.term_type}, times bigint>>"
@@ -155,8 +155,9 @@ def sum_terms(
     stored = materialize(partial.withColumn("row_no", F.monotonically_increasing_id()), "term-sums")
     result = stored.withColumns({name: F.col(name).dropFields("rest") for name in lookups})
     for name, (_, table, values) in lookups.items():
-        rest = stored.select("row_no", F.inline(f"{name}.rest")).join(table.where(~heads[name]), "term")
-        sums = rest.groupBy("row_no").agg(*(F.sum(F.col("times") * F.col(v)).alias(v) for v in values))
+        rest = stored.select("row_no", F.inline(f"{name}.rest"))
+        valued = rest.join(table.where(~heads[name]), "term").groupBy("row_no")
+        sums = valued.agg(*(F.sum(F.col("times") * F.col(v)).alias(v) for v in values))
         totals = [(F.col(name)[v] + F.coalesce(v, F.lit(0))).alias(v) for v in values]
         result = result.join(sums, "row_no", "left")
         result = result.withColumn(name, F.struct(f"{name}.n_terms", *totals)).drop(*values)

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from lendloom.llm.arrays import as_binaries
 from lendloom.llm.term_tables import HEAD_TERMS, Splitter, TermValues, count_terms, sum_terms
 from lendloom.llm.texts import Texts, column
-from lendloom.sources.tables import materialize
+from lendloom.sources.tables import keep_only_result, materialize
 
 # Holds every kind of boundary at which texts are cut, to test that a tokenizer respects them.
 _PROBE = "It's the  end, isn't it?\n\nYes... (a+b)=12 \tof the day's work.\r\n e.g. naïve café! "
@@ -91,11 +91,14 @@ def count_tokens(
     def pieces(pre_tokens: pa.Array) -> pa.Array:
         return pa.array(_piece_counts(tokenizer, pre_tokens), pa.int64())
 
-    table = count_terms(docs, text, splitter).select("term", "n", pieces("term").alias("pieces"))
-    lookup = TermValues(splitter, materialize(table, "pre-tokens"), ["pieces"])
-    carried = F.struct(
-        column(id_column).alias("doc_id"),
-        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-    )
-    sums = sum_terms(docs, text, carried, {"counted": lookup}, head_terms)
-    return sums.select("carried.*", F.col("counted.pieces").cast("long").alias("n_tokens"))
+    n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+    carried = F.struct(column(id_column).alias("doc_id"), n_bytes.alias("n_bytes"))
+
+    def job() -> DataFrame:
+        counts = count_terms(docs, text, splitter)
+        table = materialize(counts.select("term", "n", pieces("term").alias("pieces")), "pieces")
+        lookups = {"counted": TermValues(splitter, table, ["pieces"])}
+        sums = sum_terms(docs, text, carried, lookups, head_terms)
+        return sums.select("carried.*", F.col("counted.pieces").cast("long").alias("n_tokens"))
+
+    return keep_only_result(docs.sparkSession, "token-counts", job)
