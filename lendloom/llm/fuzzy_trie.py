@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 
-from lendloom.llm.arrays import bounds_of, code_points, flat_bytes, owners
+from lendloom.llm.arrays import decoded, owners
 
 MAX_EDITS = 2
 
@@ -61,15 +61,15 @@ class LexiconTrie:
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's nearest term and its distance, the earlier term on a tie; -1 for no term."""
-        data, bounds = flat_bytes(words)
-        letters, bounds = code_points([data.tobytes().decode()])[0], bounds_of(data & 0xC0 != 0x80)[bounds]
+        letters, bounds = decoded(words)
         lengths, word_of = np.diff(bounds), owners(bounds)
         bit = np.uint64(2) << (np.arange(len(letters)) - bounds[word_of]).astype(np.uint64)
         masks: dict[int, np.ndarray] = {}
 
         def mask(letter: int) -> np.ndarray:
             if letter not in masks:
-                masks[letter], at = np.zeros(len(words), np.uint64), np.flatnonzero(letters == letter)
+                at = np.flatnonzero(letters == letter)
+                masks[letter] = np.zeros(len(words), np.uint64)
                 np.add.at(masks[letter], word_of[at], bit[at])
             return masks[letter]
 

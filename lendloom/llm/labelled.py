@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.llm.texts import column
-from lendloom.sources.tables import materialize
+from lendloom.sources.tables import materialize, temporary_tables
 
 
+@contextmanager
 def labelled_texts(
     docs: DataFrame,
     labels: DataFrame,
@@ -16,16 +20,18 @@ def labelled_texts(
     max_rows: int,
     id_column: str,
     text_column: str,
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Store ``text``, boolean ``label`` and a hash ``draw`` for up to ``max_rows`` labelled ids.
 
     Labels other than 0 and 1 are ignored, and an id with both counts as 1. An id that repeats in
     ``docs`` gives one row. The ids are drawn first and broadcast, so unlabelled texts stay put.
+    The sample, and whatever is stored while it is open, ends with the block.
     """
     key, label = column(id_column).alias("key"), column(label_column).try_cast("double")
     known = labels.where(label.isin(0, 1)).groupBy(key).agg(F.max(label == 1).alias("label"))
     present = known.join(docs.select(key), "key", "left_semi").withColumn("draw", F.xxhash64("key"))
-    drawn = materialize(present.orderBy("draw", "key").limit(max_rows), "labelled-ids")
     texts = docs.select(key, column(text_column).cast("string").alias("text"))
-    once = texts.join(F.broadcast(drawn), "key").groupBy("key", "draw", "label")
-    return materialize(once.agg(F.max("text").alias("text")).drop("key"), "labelled-texts")
+    with temporary_tables(docs.sparkSession, "labelled"):
+        drawn = materialize(present.orderBy("draw", "key").limit(max_rows), "ids")
+        once = texts.join(F.broadcast(drawn), "key").groupBy("key", "draw", "label")
+        yield materialize(once.agg(F.max("text").alias("text")).drop("key"), "texts")

@@ -44,7 +44,7 @@ def fit_perceptron(
     learning_rate: float = 0.01,
     seed: int = 0,
 ) -> Perceptron:
-    """Adam on the cross-entropy to ``targets``, one distribution per row, with an L2 ``penalty``."""
+    """Adam on the cross-entropy to ``targets``, a distribution per row, plus L2 ``penalty``."""
     chance = np.random.default_rng(seed)
     inputs, targets = inputs.astype(np.float32), targets.astype(np.float32)
     layers = []

@@ -75,12 +75,15 @@ def fit_quality(
     def pool(texts: pa.Array) -> pa.Array:
         return as_lists(vectors.pool(texts).ravel(), np.arange(len(texts) + 1) * width)
 
-    sample = labelled_texts(docs, labels, label_column, max_labelled_rows, id_column, text_column)
-    rows = sample.withColumn("text", text_function(pool, "array<double>")("text")).toArrow().sort_by("draw")
+    with labelled_texts(
+        docs, labels, label_column, max_labelled_rows, id_column, text_column
+    ) as sample:
+        features = text_function(pool, "array<double>")("text").alias("pooled")
+        rows = sample.select("draw", "label", features).toArrow().sort_by("draw")
     if not len(rows):
         undecided = Perceptron(np.zeros((width, 1)), np.zeros(1), np.zeros((1, 2)), np.zeros(2))
         return QualityModel(vectors, np.zeros(width), 1.0, undecided, 1.0)
-    pooled, label = as_matrix(rows["text"], width), rows["label"].to_numpy().astype(np.int64)
+    pooled, label = as_matrix(rows["pooled"], width), rows["label"].to_numpy().astype(np.int64)
     calibrating = np.arange(1, len(label) + 1) % CALIBRATION_EVERY == 0
     centre = pooled.mean(axis=0)
     spread = max(float((pooled - centre).std()), 0.01)

@@ -56,7 +56,8 @@ def _followed(words: Words) -> np.ndarray:
 def _index_entries(seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The dimensions and signs of all index vectors, one row per nonzero."""
     chance, band = np.random.default_rng(seed), WIDTH // NONZEROS
-    dimensions = chance.integers(band, size=(NONZEROS, N_SLOTS)) + band * np.arange(NONZEROS)[:, None]
+    within_band = chance.integers(band, size=(NONZEROS, N_SLOTS))
+    dimensions = within_band + band * np.arange(NONZEROS)[:, None]
     return dimensions, chance.choice([-1.0, 1.0], (NONZEROS, N_SLOTS))
 
 

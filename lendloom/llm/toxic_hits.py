@@ -91,7 +91,8 @@ def find_hits(texts: pa.Array, trie: LexiconTrie) -> Hits:
     at = np.flatnonzero((term >= 0)[place])
     row = np.searchsorted(words.bounds, at, "right") - 1
     offsets = np.arange(-WINDOW, WINDOW + 1)
-    window = np.clip(at[:, None] + offsets, words.bounds[row, None], words.bounds[row + 1, None] - 1)
+    first, last = words.bounds[row, None], words.bounds[row + 1, None] - 1
+    window = np.clip(at[:, None] + offsets, first, last)
 
     def near(cues: list[str], within: np.ndarray) -> np.ndarray:
         listed = pc.is_in(found, pa.array(cues).cast(found.type)).to_numpy(zero_copy_only=False)

@@ -40,8 +40,10 @@ def _words_once(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _suspects(sample: DataFrame, limit: int) -> pa.Table:
     """Words of two or more toxic texts that are at least as often in toxic texts as in others."""
     counts = count_terms(sample, F.col("text"), Splitter(_words_once), F.col("label"))
-    likely = counts.where(f"n_marked >= 2 AND 2 * n_marked >= n AND length(term) <= {MAX_TERM_LENGTH}")
-    return likely.orderBy(F.desc(F.col("n_marked") / (F.col("n") + DOUBT)), "term").limit(limit).toArrow()
+    likely = counts.where("n_marked >= 2 AND 2 * n_marked >= n")
+    short = likely.where(F.length("term") <= MAX_TERM_LENGTH)
+    precision = F.col("n_marked") / (F.col("n") + DOUBT)
+    return short.orderBy(F.desc(precision), "term").limit(limit).toArrow()
 
 
 def _blame(toxic_texts: DataFrame, strength: np.ndarray) -> np.ndarray:
@@ -55,7 +57,8 @@ def _blame(toxic_texts: DataFrame, strength: np.ndarray) -> np.ndarray:
             blame = np.bincount(suspect, np.ceil(part * 1e6)).astype(np.int64)
             yield pa.record_batch({"suspect": np.flatnonzero(blame), "blame": blame[blame > 0]})
 
-    sums = toxic_texts.mapInArrow(share, "suspect bigint, blame bigint").groupBy("suspect").sum("blame")
+    shares = toxic_texts.mapInArrow(share, "suspect bigint, blame bigint")
+    sums = shares.groupBy("suspect").sum("blame")
     return np.bincount(*sums.toArrow().columns, len(strength)) / 1e6
 
 

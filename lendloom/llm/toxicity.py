@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.llm.arrays import as_lists, flat_lists, owners
+from lendloom.llm.arrays import as_lists, as_structs, flat_lists, owners
 from lendloom.llm.fuzzy_trie import MAX_EDITS, LexiconTrie
 from lendloom.llm.labelled import labelled_texts
 from lendloom.llm.texts import text_function
@@ -81,32 +81,14 @@ def _stored_hits(sample: DataFrame, trie: LexiconTrie) -> DataFrame:
     def hits_of(texts: pa.Array) -> pa.Array:
         hits = find_hits(texts, trie)
         bounds = np.searchsorted(hits.row, np.arange(len(texts) + 1))
-        fields = [as_lists(hits.cue, bounds), as_lists(hits.weight, bounds), hits.n_words]
-        return pa.StructArray.from_arrays(fields, ["cues", "weights", "n_words"])
+        cues, weights = as_lists(hits.cue, bounds), as_lists(hits.weight, bounds)
+        return as_structs(cues=cues, weights=weights, n_words=hits.n_words)
 
     found = text_function(hits_of, "cues array<bigint>, weights array<double>, n_words bigint")
     return materialize(sample.select("draw", "label", found("text").alias("hits")), "toxic-hits")
 
 
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    label_column: str = "toxic",
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    known_terms: Sequence[str] = (),
-    max_terms: int = 2_000,
-    max_labelled_rows: int = 30_000,
-) -> ToxicityModel:
-    """Learn a lexicon and its weights from ``max_labelled_rows`` documents at most.
-
-    The lexicon holds ``known_terms`` and up to ``max_terms`` learned ones. ``labels`` marks toxic
-    documents with 1 and others with 0; see ``labelled_texts`` for other values and repeated ids.
-    Only texts enter the model. Without labelled rows, only ``known_terms`` raise a score.
-    """
-    sample = labelled_texts(docs, labels, label_column, max_labelled_rows, id_column, text_column)
-    terms = [term.lower() for term in known_terms] + learn_lexicon(sample, max_terms)
-    trie = LexiconTrie(list(dict.fromkeys(terms)))
+def _weigh_cues(sample: DataFrame, trie: LexiconTrie) -> ToxicityModel:
     stored, cues = _stored_hits(sample, trie), np.arange(len(trie.terms) * (MAX_EDITS + 1))
     shown = stored.select("label", F.explode(F.array_distinct("hits.cues")).alias("cue"))
     cue, *counts = shown.groupBy("cue").agg(F.count("*"), F.count_if("label")).toArrow().columns
@@ -115,7 +97,8 @@ def fit_toxicity(
     @F.arrow_udf("array<double>")
     def as_if_unseen(found: pa.Array, label: pa.Array) -> pa.Array:
         """A text's features with its own label taken out of the counts."""
-        (cue, bounds), (weight, _) = flat_lists(found.field("cues")), flat_lists(found.field("weights"))
+        cue, bounds = flat_lists(found.field("cues"))
+        weight = flat_lists(found.field("weights"))[0]
         hits = Hits(owners(bounds), cue, weight, found.field("n_words").to_numpy())
         own = label.to_numpy(zero_copy_only=False)[hits.row]
         features = _features(hits, _evidence(cue, n_texts[cue] - 1, n_toxic[cue] - own))
@@ -127,6 +110,29 @@ def fit_toxicity(
     return ToxicityModel(trie, _evidence(cues, n_texts, n_toxic), curve)
 
 
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    label_column: str = "toxic",
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    known_terms: Sequence[str] = (),
+    max_terms: int = 2_000,
+    max_labelled_rows: int = 30_000,
+) -> ToxicityModel:
+    """Learn a lexicon and its weights from ``max_labelled_rows`` documents at most.
+
+    The lexicon holds ``known_terms`` and up to ``max_terms`` learned ones. ``labels`` marks toxic
+    documents with 1 and others with 0; see ``labelled_texts`` for other values and repeated ids.
+    Only texts enter the model. Without labelled rows, only ``known_terms`` raise a score.
+    """
+    with labelled_texts(
+        docs, labels, label_column, max_labelled_rows, id_column, text_column
+    ) as sample:
+        terms = [term.lower() for term in known_terms] + learn_lexicon(sample, max_terms)
+        return _weigh_cues(sample, LexiconTrie(list(dict.fromkeys(terms))))
+
+
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, text_column: str = "text", output_column: str = "score"
 ) -> DataFrame:
