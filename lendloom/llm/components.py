@@ -29,17 +29,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     executor repeats one step at most. A hub's neighbours are reduced by a partial aggregate, and
     joins are between stored tables, where adaptive execution splits a hub's partition.
     """
-    ends = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
+    ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("node", "root")
     links = materialize(ends.where("node != root").distinct(), "links")
     while True:
-        both_ways = links.union(links.select("root", "node")).toDF("node", "other")
-        around = both_ways.groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("n"))
+        both_ways = links.union(links.select("root", "node")).groupBy("node")
+        around = both_ways.agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
         # In a forest of stars, a node with a smaller neighbour has no other one.
-        inner = materialize(around.where("lowest < node AND n > 1"), "inner-nodes")
+        inner = materialize(around.where("lowest < node AND degree > 1"), "inner-nodes")
         if inner.isEmpty():
             return links
         lowered = links.join(inner.withColumnRenamed("node", "root"), "root", "left")
-        large = materialize(lowered.select("node", F.coalesce("lowest", "root").alias("root")), "links")
+        large = materialize(lowered.selectExpr("node", "coalesce(lowest, root) AS root"), "links")
         lowest = materialize(large.groupBy("node").agg(F.min("root").alias("lowest")), "links")
         siblings = large.join(lowest, "node").where("root != lowest").select("root", "lowest")
         links = materialize(lowest.union(siblings).toDF("node", "root").distinct(), "links")

@@ -9,6 +9,7 @@ the rows that hold such a key. Tiles return spanning stars, never pairs.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from lendloom.llm.components import connected_components
 from lendloom.llm.incidence import describe_sets, linkable_rows
 from lendloom.llm.texts import column
 from lendloom.llm.tiles import LINKS_SCHEMA, tile_links
-from lendloom.sources.tables import materialize
+from lendloom.sources.tables import keep_only_result, materialize
 
 # A block holds about this many rows; a row with more keys than this counts as several.
 BLOCK_ROWS = 1024
@@ -40,7 +41,7 @@ def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
 
 def _holders(rows: DataFrame) -> DataFrame:
     """For each leading ``key`` and ``block``, the ``nodes`` there that hold it."""
-    leading = F.explode(F.slice("keys", 1, F.col("n_leading"))).alias("key")
+    leading = F.explode(F.slice("keys", 1, F.col("n_leading").cast("int"))).alias("key")
     entries = rows.select("node", "block", "settled", leading)
     return entries.groupBy("key", "block", "settled").agg(F.collect_list("node").alias("nodes"))
 
@@ -63,61 +64,55 @@ def _multiply(rows: DataFrame, meetings: DataFrame, threshold: Fraction) -> Data
     return tiles.groupBy("low", "high").applyInArrow(links, LINKS_SCHEMA)
 
 
-def _all_links(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every tile that can hold a link, but for those within one ``settled`` component."""
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Every meeting of two blocks that can yield a link, but for those of one ``settled`` group."""
     holders = materialize(_holders(rows), "holders")
-    others = holders.select("key", F.col("block").alias("other"), F.col("settled").alias("theirs"))
-    # Unsettled blocks stand for themselves, so only different names have anything to compare.
-    mine, theirs = F.coalesce("settled", "block"), F.coalesce("theirs", "other")
-    parties = others.select("key", theirs.alias("party")).distinct()
-    wanted = holders.join(parties, "key").where(mine != F.col("party"))
-    return _multiply(rows, wanted.join(others.withColumn("party", theirs), ["key", "party"]), threshold)
+    # An unsettled block is a party of its own, and only different parties have to meet.
+    party = F.coalesce("settled", "block")
+    others = holders.select("key", party.alias("party"), F.col("block").alias("other"))
+    wanted = holders.join(others.drop("other").distinct(), "key").where(party != F.col("party"))
+    return wanted.join(others, ["key", "party"]).select("block", "other", "nodes")
 
 
-def _early_links(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """A linear number of tiles: each block meets itself and the first block of its family."""
-    first = materialize(rows.groupBy("family").agg(F.min("block").alias("first")), "first-blocks")
+def _early_meetings(rows: DataFrame) -> DataFrame:
+    """A linear number: each block meets the first of its family, and the first ones each other."""
+    first = materialize(rows.groupBy("family").agg(F.min("block").alias("other")), "first-blocks")
     blocks = rows.groupBy("family", "block").agg(F.collect_list("node").alias("nodes"))
-    later = blocks.join(first, "family").where("block != first")
-    outward = later.select("block", F.col("first").alias("other"), "nodes")
+    outward = blocks.join(first, "family").where("block != other").drop("family")
     back = outward.select("other", "block").toDF("block", "other").join(blocks, "block")
-    return _multiply(rows, outward.unionByName(back.drop("family")), threshold)
+    among_first = _meetings(rows.join(first.selectExpr("other AS block"), "block", "left_semi"))
+    return outward.unionByName(back.drop("family")).unionByName(among_first)
 
 
 def _link_nodes(
     rows: DataFrame, threshold: Fraction, block_rows: int, count_links: bool
 ) -> DataFrame:
     """``node``, ``root`` and ``n_links`` from enough tiles to connect all that is linked."""
-    unsettled = F.lit(None).cast("long")
-    blocks = _in_blocks(rows.withColumn("settled", unsettled), block_rows)
+    blocks = _in_blocks(rows.withColumn("settled", F.lit(None).cast("long")), block_rows)
     crowded = blocks.where("shares > 1")
     if count_links or crowded.isEmpty():
-        return _all_links(blocks, threshold)
+        return _multiply(blocks, _meetings(blocks), threshold)
     # A large group of near copies is connected after a few tiles, which makes its others needless.
-    early = connected_components(_early_links(crowded, threshold).select("node", "root"))
+    early_links = _multiply(crowded, _early_meetings(crowded), threshold)
+    early = connected_components(early_links.select("node", "root"))
     loads = early.join(rows, "node").groupBy("root").agg(F.sum(_load()).alias("load"))
     large = materialize(loads.where(F.col("load") > block_rows / 2).select("root"), "settled")
     settled = early.join(large, "root").select("node", F.col("root").alias("settled"))
-    regrouped = rows.join(settled, "node", "left").withColumn("family", F.coalesce("settled", "family"))
-    late = _all_links(_in_blocks(regrouped, block_rows), threshold)
-    return late.unionByName(early, allowMissingColumns=True)
+    regrouped = rows.join(settled, "node", "left")
+    blocks = _in_blocks(regrouped.withColumn("family", F.coalesce("settled", "family")), block_rows)
+    late_links = _multiply(blocks, _meetings(blocks), threshold)
+    return late_links.unionByName(early, allowMissingColumns=True)
 
 
 def _grouped(
-    docs: DataFrame,
-    text: Column,
-    carried: Column,
-    width: int,
-    threshold: float,
-    block_rows: int,
-    count_links: bool,
+    texts: DataFrame, width: int, threshold: float, block_rows: int, count_links: bool
 ) -> DataFrame:
-    """Per document: ``carried``, ``size``, the smallest ``carried`` of its group as ``first``."""
+    """For each row of ``text`` and ``carried``: its ``size`` and its group's ``first`` carried."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and the width positive")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    described = describe_sets(docs, text, carried, width)
-    rows = linkable_rows(docs, text, described, width, exact)
+    described = describe_sets(texts, F.col("text"), F.col("carried"), width)
+    rows = linkable_rows(texts, F.col("text"), described, width, exact)
     links = _link_nodes(rows, exact, block_rows, count_links)
     members = described.where("size > 0").drop("hot")
     if count_links:
@@ -129,8 +124,9 @@ def _grouped(
     roots = connected_components(links.select("node", "root"))
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = materialize(members.groupBy("root").agg(F.min("carried").alias("first")), "firsts")
-    wordless = described.where("size = 0").select("carried", "size", F.col("carried").alias("first"))
-    return members.join(firsts, "root").unionByName(wordless, allowMissingColumns=True)
+    wordless = described.where("size = 0").selectExpr("carried", "size", "carried AS first")
+    grouped = members.join(firsts, "root").drop("node", "root")
+    return grouped.unionByName(wordless, allowMissingColumns=True)
 
 
 def jaccard_join(
@@ -153,9 +149,9 @@ def jaccard_join(
     their own rows. A null id is linked like any other but names no component. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    text, doc_id = column(text_column), column(id_column)
-    groups = _grouped(docs, text, doc_id, width, threshold, block_rows, count_links)
-    return groups.select(
+    texts = docs.select(column(text_column), column(id_column)).toDF("text", "carried")
+    job = partial(_grouped, texts, width, threshold, block_rows, count_links)
+    return keep_only_result(docs.sparkSession, "near-duplicates", job).select(
         F.col("carried").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("first").alias("component_id"),
@@ -176,8 +172,10 @@ def drop_near_duplicates(
     and rows that repeat both id and text stay once. Other wordless rows all stay.
     """
     text, doc_id = column(text_column), column(id_column)
-    identity = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.xxhash64(text).alias("text"))
-    groups = _grouped(docs, text, identity, width, threshold, BLOCK_ROWS, count_links=False)
+    identity = F.struct(doc_id.isNull(), doc_id.alias("id"), F.xxhash64(text))
+    texts = docs.select(text, identity).toDF("text", "carried")
+    job = partial(_grouped, texts, width, threshold, BLOCK_ROWS, count_links=False)
+    groups = keep_only_result(docs.sparkSession, "near-duplicates", job)
     dropped = groups.where("carried != first").select("carried")
     rows = docs.select(identity.alias("carried"), F.struct("*").alias("doc"))
     in_turn = Window.partitionBy("carried").orderBy(F.xxhash64(F.col("doc").cast("string")))
