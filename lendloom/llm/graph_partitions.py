@@ -60,7 +60,8 @@ def balanced_parts(
         pulls, strength = np.unique(node * n_parts + part[other], return_counts=True)
         mover, wish = np.divmod(pulls, n_parts)
         gain = strength - np.bincount(mover, strength * (wish == part[mover]), n)[mover]
-        asking = np.flatnonzero((gain >= 0) & (wish != part[mover]) & (chance.random(n) < 0.5)[mover])
+        awake = chance.random(n) < 0.5
+        asking = np.flatnonzero((gain >= 0) & (wish != part[mover]) & awake[mover])
         asking = asking[np.argsort(chance.random(len(asking)) - gain[asking])]
         asking = asking[_queue_places(mover[asking]) == 0]
         mover, wish, sizes = mover[asking], wish[asking], np.bincount(part, minlength=n_parts)

@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.arrays import as_lists, bounds_of, run_bounds
 from lendloom.llm.texts import column
-from lendloom.llm.vectors import best_hits, finite_doubles, pack, search_cells, store_vectors, unpack
+from lendloom.llm.vectors import (
+    Vectors,
+    best_hits,
+    finite_doubles,
+    pack,
+    search_cells,
+    store_vectors,
+    unpack,
+)
+from lendloom.sources.tables import keep_only_result
 
 # A shard holds about this many components, and a block of queries as many.
 SHARD_COMPONENTS = 1 << 19
@@ -122,6 +131,32 @@ def _indexes(shards: DataFrame, width: int) -> DataFrame:
     return shards.mapInArrow(build, f"shard bigint, rows struct<{_INDEX_SCHEMA}>")
 
 
+def _search(vectors: Vectors, k: int, shard_components: int) -> DataFrame:
+    table, n_rows, n_queries, width = vectors
+    n_shards = n_rows * width // shard_components + 1
+    to_fill_cores = -(-table.sparkSession.sparkContext.defaultParallelism // n_shards)
+    n_blocks = max(n_queries * width // shard_components + 1, 2 * to_fill_cores)
+
+    def dealt(rows: DataFrame, key: str, n: int, name: str) -> DataFrame:
+        return pack(rows.withColumn(key, F.pmod(F.xxhash64("vec_id"), n)), [key], name)
+
+    def to_each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1)))
+
+    indexes = _indexes(dealt(table, "shard", n_shards, "rows"), width)
+    queries = dealt(table.where("is_query"), "block", n_blocks, "queries")
+    cells = indexes.withColumn("block", to_each(n_blocks)).join(
+        queries.withColumn("shard", to_each(n_shards)), ["shard", "block"]
+    )
+
+    def search(block: pa.Scalar, rows: pa.Scalar) -> pa.RecordBatch:
+        index = ImpactIndex(*(rows[name].values.to_numpy() for name in ImpactIndex._fields))
+        return index.search(*unpack(block, width), k)
+
+    cells = cells.withColumn("cell", F.struct("shard", "block"))
+    return search_cells(cells, n_shards * n_blocks, search, "bigint", k)
+
+
 def exact_top_k(
     vectors: DataFrame,
     is_query: Column,
@@ -143,26 +178,9 @@ def exact_top_k(
     an empty table gives an empty result.
     """
     integers = _integers(column(vector_column), scale)
-    table, n_rows, n_queries, width = store_vectors(vectors, column(id_column), integers, is_query)
-    n_shards = n_rows * width // shard_components + 1
-    to_fill_cores = -(-table.sparkSession.sparkContext.defaultParallelism // n_shards)
-    n_blocks = max(n_queries * width // shard_components + 1, 2 * to_fill_cores)
-
-    def dealt(rows: DataFrame, key: str, n: int, name: str) -> DataFrame:
-        return pack(rows.withColumn(key, F.pmod(F.xxhash64("vec_id"), n)), [key], name)
-
-    def to_each(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1)))
 
-    indexes = _indexes(dealt(table, "shard", n_shards, "rows"), width)
-    queries = dealt(table.where("is_query"), "block", n_blocks, "queries")
-    cells = indexes.withColumn("block", to_each(n_blocks)).join(
-        queries.withColumn("shard", to_each(n_shards)), ["shard", "block"]
-    )
+    def job() -> DataFrame:
+        stored = store_vectors(vectors, column(id_column), integers, is_query)
+        return _search(stored, k, shard_components)
 
-    def search(block: pa.Scalar, rows: pa.Scalar) -> pa.RecordBatch:
-        index = ImpactIndex(*(rows[name].values.to_numpy() for name in ImpactIndex._fields))
-        return index.search(*unpack(block, width), k)
-
-    cells = cells.withColumn("cell", F.struct("shard", "block"))
-    return search_cells(cells, n_shards * n_blocks, search, "bigint", k)
+    return keep_only_result(vectors.sparkSession, "top-k", job)

@@ -7,6 +7,7 @@ query visits its several most probable ones, where the rows are ranked by the ex
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendloom.llm.arrays import as_lists
+from lendloom.llm.arrays import as_lists, bounds_of
 from lendloom.llm.graph_partitions import balanced_parts, neighbour_graph
 from lendloom.llm.perceptron import Perceptron, fit_perceptron
 from lendloom.llm.texts import column
@@ -30,9 +31,12 @@ from lendloom.llm.vectors import (
     store_vectors,
     unpack,
 )
-from lendloom.sources.tables import materialize
+from lendloom.sources.tables import keep_only_result, materialize, small_table
+
+log = logging.getLogger(__name__)
 
 _QUERIES_PER_STEP = 256
+_RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -72,12 +76,16 @@ class Router(NamedTuple):
         """For each vector, all partitions from the most probable down."""
         return np.argsort(-self.network.logits(_directions(matrix)), axis=1, kind="stable")
 
-    def most_probable(self, vector: str, n: int) -> Column:
+    def most_probable(self, n: int, sizes: np.ndarray | None = None, enough: int = 0) -> Column:
+        """A ``vector``'s first ``n`` partitions, and more until their ``sizes`` are ``enough``."""
+
         def route(vectors: pa.Array) -> pa.Array:
-            best = self.ranking(as_matrix(vectors, len(self.network.hidden_weights)))[:, :n]
-            return as_lists(best.ravel(), np.arange(len(best) + 1) * best.shape[1])
+            ranking = self.ranking(as_matrix(vectors, len(self.network.hidden_weights)))
+            held = np.zeros_like(ranking) if sizes is None else sizes[ranking]
+            probed = (np.arange(self.n_partitions) < n) | (held.cumsum(axis=1) - held < enough)
+            return as_lists(ranking[probed], bounds_of(probed.sum(axis=1)))
 
-        return F.arrow_udf(route, "array<bigint>")(vector)
+        return F.arrow_udf(route, "array<bigint>")("vector")
 
 
 def _sample(rows: DataFrame, n: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +96,8 @@ def _sample(rows: DataFrame, n: int, width: int, seed: int) -> tuple[np.ndarray,
 def fit_router(vectors: Vectors, settings: IndexSettings) -> Router:
     """Teach a network the share of each sample vector's neighbours that lies in each part."""
     points = _sample(vectors.table, settings.sample_rows, vectors.width, settings.seed)[1]
-    n_parts = settings.n_partitions or max(1, min(round(vectors.n_rows**0.5 / 3), len(points) // 16))
+    by_size = min(round(vectors.n_rows**0.5 / 3), len(points) // 16)
+    n_parts = settings.n_partitions or max(1, by_size)
     scaled = (points / np.abs(points).max()).astype(np.float32)
     neighbours = neighbour_graph(scaled, settings.graph_degree)
     part = balanced_parts(scaled, neighbours, n_parts, seed=settings.seed)
@@ -122,7 +131,9 @@ def nearest_rows(
     return pa.concat_batches(found)
 
 
-def recall_by_probes(vectors: Vectors, router: Router, k: int, settings: IndexSettings) -> np.ndarray:
+def recall_by_probes(
+    vectors: Vectors, router: Router, k: int, settings: IndexSettings
+) -> np.ndarray:
     """The share of the audit queries' true neighbours that 1, 2, ... probes find."""
     queries = vectors.table.where("is_query")
     query_ids, audited = _sample(queries, settings.audit_queries, vectors.width, settings.seed + 1)
@@ -148,22 +159,41 @@ def recall_by_probes(vectors: Vectors, router: Router, k: int, settings: IndexSe
     return found / found[-1]
 
 
-def _cells(vectors: Vectors, router: Router, n_probes: int, block_rows: int) -> tuple[DataFrame, int]:
-    """Each block of a partition's rows beside each block of the queries that probe it."""
-
-    def blocks(rows: DataFrame, n: int, name: str) -> tuple[DataFrame, np.ndarray]:
-        routed = materialize(rows.withColumn("parts", router.most_probable("vector", n)), "routed")
-        placed = routed.select("vec_id", "vector", F.explode("parts").alias("part"))
-        counts = placed.groupBy("part").count().toArrow()
-        sizes = np.bincount(counts["part"], counts["count"], router.n_partitions)
-        shares = np.ceil(sizes / block_rows).astype(np.int64)
-        share = F.pmod(F.xxhash64("vec_id"), F.lit(shares)[F.col("part").cast("int")])
-        return pack(placed.withColumn(f"{name}_share", share), ["part", f"{name}_share"], name), shares
+def _blocks(
+    rows: DataFrame, parts: Column, n_partitions: int, block_rows: int, name: str
+) -> tuple[DataFrame, np.ndarray]:
+    """Pack each row into a block of each of its ``parts``; also counts each partition's rows."""
+    routed = materialize(rows.withColumn("to", parts), "routed")
+    placed = routed.select("vec_id", "vector", F.explode("to").alias("part"))
+    counts = placed.groupBy("part").count().toArrow()
+    sizes = np.bincount(counts["part"], counts["count"], n_partitions)
+    shares = np.ceil(sizes / block_rows).astype(np.int64)
+    share = F.pmod(F.xxhash64("vec_id"), F.lit(shares)[F.col("part").cast("int")])
+    return pack(placed.withColumn(f"{name}_share", share), ["part", f"{name}_share"], name), sizes
+
+
+def _search(vectors: Vectors, k: int, settings: IndexSettings) -> DataFrame:
+    """Every block of a partition's rows meets every block of the queries that probe it."""
+    table, n_rows, n_queries, width = vectors
+    if n_rows < 2 or not n_queries:
+        return small_table(table.sparkSession, [], _RESULT)
+    router, n_probes = fit_router(vectors, settings), settings.n_probes
+    if not n_probes:
+        recalls = recall_by_probes(vectors, router, k, settings)
+        n_probes = 1 + int(np.searchsorted(recalls, settings.recall))
+        log.info("%d of %d partitions: recall %.3f", n_probes, len(recalls), recalls[n_probes - 1])
+
+    def rerank(queries: pa.Scalar, rows: pa.Scalar) -> pa.RecordBatch:
+        return nearest_rows(*unpack(queries, width), *unpack(rows, width), k)
 
-    rows, row_shares = blocks(vectors.table, 1, "rows")
-    queries, query_shares = blocks(vectors.table.where("is_query"), n_probes, "queries")
+    layout = router.n_partitions, settings.block_rows
+    rows, sizes = _blocks(table, router.most_probable(1), *layout, "rows")
+    probes = router.most_probable(n_probes, sizes, enough=k + 1)
+    queries, visits = _blocks(table.where("is_query"), probes, *layout, "queries")
+    n_cells = int(np.ceil(sizes / settings.block_rows) @ np.ceil(visits / settings.block_rows))
     cell = F.struct("part", "rows_share", "queries_share")
-    return rows.join(queries, "part").withColumn("cell", cell), int(row_shares @ query_shares)
+    cells = rows.join(queries, "part").withColumn("cell", cell)
+    return search_cells(cells, n_cells, rerank, "double", k)
 
 
 def nearest_neighbours(
@@ -185,16 +215,8 @@ def nearest_neighbours(
     """
     doubles = finite_doubles(column(vector_column))
     usable = F.when(F.exists(doubles, lambda x: x != 0), doubles)
-    stored = store_vectors(vectors, column(id_column), usable, is_query)
-    if stored.n_rows < 2 or not stored.n_queries:
-        layout = "query_id bigint, rank int, vec_id bigint, score double"
-        return vectors.sparkSession.createDataFrame([], layout)
-    router, width = fit_router(stored, settings), stored.width
-    n_probes = settings.n_probes or 1 + int(
-        np.searchsorted(recall_by_probes(stored, router, k, settings), settings.recall)
-    )
-
-    def search(queries: pa.Scalar, rows: pa.Scalar) -> pa.RecordBatch:
-        return nearest_rows(*unpack(queries, width), *unpack(rows, width), k)
 
-    return search_cells(*_cells(stored, router, n_probes, settings.block_rows), search, "double", k)
+    def job() -> DataFrame:
+        return _search(store_vectors(vectors, column(id_column), usable, is_query), k, settings)
+
+    return keep_only_result(vectors.sparkSession, "neighbours", job)

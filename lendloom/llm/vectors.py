@@ -60,12 +60,14 @@ def unpack(block: pa.ListScalar, width: int) -> tuple[np.ndarray, np.ndarray]:
     return ids.to_numpy(), as_matrix(vectors, width)
 
 
-def best_hits(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> pa.RecordBatch:
+def best_hits(
+    query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int
+) -> pa.RecordBatch:
     """The ``k`` highest scores of each query, ties to the smaller id."""
     order = np.lexsort((vec_id, -score, query_id))
     bounds = run_bounds(query_id[order])
     kept = order[ranges(bounds[:-1], np.minimum(np.diff(bounds), k))]
-    return pa.record_batch({"query_id": query_id[kept], "vec_id": vec_id[kept], "score": score[kept]})
+    return pa.record_batch({"query_id": query_id, "vec_id": vec_id, "score": score}).take(kept)
 
 
 def search_cells(
@@ -84,7 +86,8 @@ def search_cells(
         for batch in batches:
             yield from map(search, batch["queries"], batch["rows"])
 
-    n_tasks = max(min(n_cells, 2 * cells.sparkSession.sparkContext.defaultParallelism), n_cells // 16, 1)
+    n_cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_cells, 2 * n_cores), n_cells // 16, 1)
     spread = cells.repartition(n_tasks, "cell").select("queries", "rows")
     found = spread.mapInArrow(hits, f"query_id bigint, vec_id bigint, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
