@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from enum import IntFlag, auto
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,9 @@ class Place(IntFlag):
     LIST_ITEM = auto()
 
 
+_ANY_CHROME = int(Place.CHROME | Place.CHROME_NAME)
+
+
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
@@ -39,7 +43,9 @@ _UNSEEN = _names(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video"
 )
-_CHROME_ROLES = _names("alert alertdialog banner complementary contentinfo dialog navigation search")
+_CHROME_ROLES = _names(
+    "alert alertdialog banner complementary contentinfo dialog navigation search"
+)
 _PLACE_OF_TAG = {
     "article": Place.ARTICLE,
     "main": Place.MAIN,
@@ -54,16 +60,18 @@ _PLACE_OF_TAG = {
 _CONTENT_WORDS = _names("article body content entry main post prose story text")
 _CHROME_WORDS = _names(
     "ad ads adsense advert advertisement advertising alert aside banner bottom breadcrumb "
-    "breadcrumbs comment comments consent cookie cookies copyright disclaimer discussion foot footer "
-    "gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply share sharing side sidebar signup "
-    "social sponsor sponsored subscribe tags teaser toolbar topbar widget"
+    "breadcrumbs comment comments consent cookie cookies copyright disclaimer discussion foot "
+    "footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo recommended related replies reply share sharing side sidebar "
+    "signup social sponsor sponsored subscribe tags teaser toolbar topbar widget"
 )
 
 # Class names such as "has-sidebar" describe the layout around an element, not the element.
 _LAYOUT_STATE = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+_BLOCK_KINDS = (Place.TITLE, Place.HEADING, Place.PARAGRAPH, Place.LIST_ITEM)
+
 FEATURES = (
     "words",
     "link_density",
@@ -71,8 +79,8 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "outside_marked_content",
-    *(place.name.lower() for place in Place),
+    "standing",
+    *(kind.name.lower() for kind in _BLOCK_KINDS),
 )
 
 
@@ -88,6 +96,7 @@ class _Open(NamedTuple):
     place: int
     linked: bool
     unseen: bool
+    first_block: int
 
 
 def _place_within(outer: int, tag: str, attributes: dict[str, str | None]) -> int:
@@ -116,7 +125,8 @@ class _Flattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.stack = [_Open("", 0, False, False)]
+        self.stack = [_Open("", 0, False, False, 0)]
+        self.chrome: list[tuple[_Open, int]] = []
         self.n_open: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked_words = 0
@@ -124,7 +134,8 @@ class _Flattener(HTMLParser):
     def end_block(self) -> None:
         if words := "".join(self.pieces).split():
             density = min(1.0, self.linked_words / len(words))
-            self.blocks.append(Block(" ".join(words), len(words), density, self.stack[-1].place))
+            place = self.stack[-1].place & ~_ANY_CHROME
+            self.blocks.append(Block(" ".join(words), len(words), density, place))
         self.pieces, self.linked_words = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -143,9 +154,10 @@ class _Flattener(HTMLParser):
         outer, attributes = self.stack[-1], dict(attrs)
         style = (attributes.get("style") or "").replace(" ", "").lower()
         unseen = outer.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style
-        place = _place_within(outer.place, tag, attributes) if breaks else outer.place
+        inherited = outer.place & ~_ANY_CHROME
+        place = _place_within(inherited, tag, attributes) if breaks else inherited
         linked = outer.linked or tag == "a" and "href" in attributes
-        self.stack.append(_Open(tag, place, linked, unseen))
+        self.stack.append(_Open(tag, place, linked, unseen, len(self.blocks)))
         self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -153,6 +165,8 @@ class _Flattener(HTMLParser):
             inner = self.stack[-1]
             if inner.tag not in _INLINE and not inner.unseen:
                 self.end_block()
+            if inner.place & _ANY_CHROME:
+                self.chrome.append((inner, len(self.blocks)))
             self.n_open[self.stack.pop().tag] -= 1
             if inner.tag == tag:
                 break
@@ -168,26 +182,51 @@ class _Flattener(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
+def _mark_chrome(blocks: list[Block], elements: list[tuple[_Open, int]]) -> list[Block]:
+    """Pass each element's chrome flags to its blocks, which end before the given index.
+
+    Some sites wrap the whole page in a form or in a ``div`` named after its sidebar. Such a wrapper
+    holds most of the words and the title, or all of the words, and is no chrome.
+    """
+    words = list(accumulate((block.words for block in blocks), initial=0))
+    titles = list(accumulate((block.place & Place.TITLE.value for block in blocks), initial=0))
+    flags = np.zeros(len(blocks), np.uint8)
+    for (tag, place, *_, first), stop in elements:
+        held = words[stop] - words[first]
+        wraps = held == words[-1] or 2 * held > words[-1] and titles[stop] > titles[first]
+        if not wraps or place & Place.CHROME and tag != "form":
+            flags[first:stop] |= place & _ANY_CHROME
+    return [block._replace(place=block.place | flag) for block, flag in zip(blocks, flags.tolist())]
+
+
 def text_blocks(html: str | None) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     parser = _Flattener()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.blocks
+    still_open = ((element, len(parser.blocks)) for element in parser.stack)
+    return _mark_chrome(parser.blocks, [*parser.chrome, *still_open])
+
+
+def _standing(unlinked_words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """1 inside the content that a page marks, -1 outside it, 0 if it marks none; -2 in chrome.
+
+    The most specific marker counts that holds the title or a fair part of the prose.
+    """
+    in_chrome = places & _ANY_CHROME > 0
+    prose, titles = unlinked_words * ~in_chrome, (places & int(Place.TITLE) > 0) & ~in_chrome
+    for marker in (Place.ARTICLE, Place.MAIN, Place.CONTENT_NAME):
+        inside = places & int(marker) > 0
+        if prose[inside].sum() > prose.sum() / 4 or titles[inside].any():
+            return np.select([in_chrome, inside], [-2, 1], -1)
+    return np.where(in_chrome, -2, 0)
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of ``FEATURES`` for each block of one page."""
-    shallow = np.zeros((len(blocks) + 2, 2))
-    shallow[1:-1] = np.reshape([(block.words, block.link_density) for block in blocks], (-1, 2))
+    shallow = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
     places = np.array([block.place for block in blocks], np.int64)
-    flags = places[:, None] >> np.arange(len(Place)) & 1
-    prose = shallow[1:-1, 0] * (1 - shallow[1:-1, 1]) * (places & int(Place.CHROME | Place.CHROME_NAME) == 0)
-    # The most specific marker counts that holds a fair part of the prose; teasers do not.
-    outside = np.zeros(len(blocks), bool)
-    for marker in (Place.CONTENT_NAME, Place.MAIN, Place.ARTICLE):
-        inside = places & int(marker) > 0
-        if prose[inside].sum() > prose.sum() / 4 or (inside & (places & int(Place.TITLE) > 0)).any():
-            outside = ~inside
-    return np.column_stack([shallow[1:-1], shallow[:-2], shallow[2:], outside, flags])
+    standing = _standing(shallow[1:-1, 0] * (1 - shallow[1:-1, 1]), places)
+    kinds = places[:, None] & np.array(_BLOCK_KINDS) > 0
+    return np.column_stack([shallow[1:-1], shallow[:-2], shallow[2:], standing, kinds])

@@ -16,6 +16,7 @@ _STYLES = ("landmarks", "names", "bare")
 class _PageWriter:
     def __init__(self, chance: random.Random, style: str):
         self.chance, self.style, self.serial = chance, style, count()
+        self.clutter = chance.choice([0.2, 1.0, 1.0])
         self.content: list[str] = []
 
     def words(self, fewest: int, most: int) -> str:
@@ -25,22 +26,24 @@ class _PageWriter:
     def box(self, landmark: str, name: str, inner: str) -> str:
         if self.style == "landmarks" and landmark != "div":
             return f"<{landmark}>{inner}</{landmark}>"
-        return f"<div>{inner}</div>" if self.style == "bare" else f'<div class="{name}">{inner}</div>'
+        attributes = "" if self.style == "bare" else f' class="{name}"'
+        return f"<div{attributes}>{inner}</div>"
 
     def maybe(self, share: float, html: str) -> str:
-        return html if self.chance.random() < share else ""
+        return html if self.chance.random() < share * self.clutter else ""
 
     def line(self, text: str) -> str:
         return self.chance.choice([text, f"<p>{text}</p>"])
 
     def links(self, most_words: int) -> str:
-        links = [f'<a href="/">{self.words(1, most_words)}</a>' for _ in range(self.chance.randint(2, 6))]
+        n_links = self.chance.randint(2, 6)
+        links = [f'<a href="/">{self.words(1, most_words)}</a>' for _ in range(n_links)]
         as_list = "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
         return self.chance.choice([as_list, f"<div>{' | '.join(links)}</div>"])
 
     def kept(self, tag: str, fewest: int, most: int) -> str:
         text = self.words(fewest, most)
-        link = self.maybe(0.2 * (tag == "p" and text.count(" ") > 3), " " + self.words(1, 4))
+        link = self.maybe(0.25 * (text.count(" ") > 3), " " + self.words(1, 4))
         self.content.append(text + link)
         return f'<{tag}>{text}<a href="/">{link}</a></{tag}>'
 
@@ -52,8 +55,8 @@ class _PageWriter:
         return self.box("div", name, self.line(self.words(3, 50) + self.maybe(0.5, link)))
 
     def article(self) -> str:
-        parts = [self.kept("h1", 1, 16)] if self.chance.random() < 0.85 else []
-        paragraph = self.chance.choice(["p", "p", "p", "div"])
+        title = self.kept("h1", 1, 16) if self.chance.random() < 0.85 else ""
+        parts, paragraph = [], self.chance.choice(["p", "p", "p", "div"])
         for _ in range(self.chance.randint(1, 9)):
             kind = self.chance.random()
             if kind < 0.12:
@@ -61,25 +64,34 @@ class _PageWriter:
             elif kind < 0.2:
                 parts.append(f"<ul>{''.join(self.kept('li', 1, 25) for _ in range(3))}</ul>")
             elif kind < 0.24 and self.style != "bare":
-                parts.append(f"<table><tr>{''.join(self.kept('td', 1, 8) for _ in range(3))}</table>")
+                cells = "".join(self.kept("td", 1, 8) for _ in range(3))
+                parts.append(f"<table><tr>{cells}</tr></table>")
             elif kind < 0.3:
                 parts.append(self.aside("ad"))
             parts.append(self.kept(paragraph, *self.chance.choice([(1, 30), (15, 200), (30, 200)])))
         parts.append(self.maybe(0.2, self.box("footer", "share", self.links(2))))
         parts.append(self.maybe(0.1, self.links(8)))
-        return self.box("article", "post", "".join(parts))
+        above, inside = (title, "") if self.chance.random() < 0.2 else ("", title)
+        landmark = self.chance.choice(["article", "article", "main"])
+        return above + self.box(landmark, "post", inside + "".join(parts))
 
     def comments(self) -> str:
         remarks = (
-            f'<div><a href="/">{self.words(1, 2)}</a></div><div>{self.line(self.words(3, 90))}</div>'
+            f'<div><a href="/">{self.words(1, 2)}</a></div>{self.line(self.words(3, 90))}'
             for _ in range(self.chance.randint(1, 4))
         )
         return self.box("div", "comments", f"<h3>{self.words(1, 3)}</h3>{''.join(remarks)}")
 
     def page(self) -> str:
         named = self.style != "bare"
-        site = self.chance.choice(["<div>{}</div>", '<h1><a href="/">{}</a></h1>']).format(self.words(1, 4))
+        site = self.words(1, 4)
+        site = self.chance.choice(
+            [f"<div>{site}</div>", f'<h1><a href="/">{site}</a></h1>', f"<h1>{site}</h1>" * named]
+        )
         blurb = self.maybe(0.5 * named, f"<p>{self.words(8, 80)}</p>")
+        sidebar = f"<h3>{self.words(1, 3)}</h3>{blurb}{self.links(9)}"
+        footer = self.maybe(0.6, self.links(2))
+        footer += self.line(self.words(2, 80)) if named else self.words(3, 16)
         before = [
             self.maybe(0.4, self.aside("cookie-notice")),
             self.maybe(0.7, self.box("header", "site-header", site)),
@@ -90,9 +102,9 @@ class _PageWriter:
         after = [
             self.maybe(0.3 * named, f"<div>{self.line(self.words(3, 120))}</div>"),
             self.maybe(0.4 * named, self.comments()),
-            self.maybe(0.5, self.box("aside", "sidebar", f"<h3>{self.words(1, 3)}</h3>{blurb}{self.links(9)}")),
+            self.maybe(0.5, self.box("aside", "sidebar", sidebar)),
             self.maybe(0.2, f"<form>{self.line(self.words(2, 25))}<input></form>"),
-            self.maybe(0.9, self.box("footer", "footer", self.maybe(0.6, self.links(2)) + self.words(3, 16))),
+            self.maybe(0.9, self.box("footer", "footer", footer)),
         ]
         return f"<html><body>{''.join(before)}{self.article()}{''.join(after)}</body></html>"
 

@@ -24,11 +24,11 @@ def _fit(pages: Iterable[tuple[str | None, str | None]]) -> Tree:
         blocks, content = text_blocks(html), set((text or "").split(BLOCK_SEPARATOR))
         features.append(block_features(blocks))
         labels += [block.text in content for block in blocks]
-    return fit_tree(np.concatenate(features), np.array(labels, bool), max_depth=9, min_leaf=8)
+    return fit_tree(np.concatenate(features), np.array(labels, bool), max_depth=8, min_leaf=10)
 
 
 def fit_block_classifier(labelled: DataFrame, max_pages: int = 2_000) -> Tree:
-    """Learn which blocks are content from up to ``max_pages`` rows of ``html`` and main ``text``."""
+    """Learn which blocks are content from up to ``max_pages`` rows of ``html`` and ``text``."""
     pages = labelled.select("html", "text")
     return _fit(pages.orderBy(F.xxhash64("html", "text")).limit(max_pages).collect())
 
@@ -55,7 +55,7 @@ def extract_main_text(
         blocks = [text_blocks(page) for page in html.to_pylist()]
         kept = tree.predict(np.concatenate([block_features(page) for page in blocks]))
         by_page = np.split(kept, np.cumsum([len(page) for page in blocks])[:-1])
-        texts = (compress((block.text for block in page), keep) for page, keep in zip(blocks, by_page))
+        texts = ((block.text for block in content) for content in map(compress, blocks, by_page))
         return pa.array(map(BLOCK_SEPARATOR.join, texts), pa.string())
 
     return pages.withColumn(output_column, text_function(extract, "string")(html_column))
