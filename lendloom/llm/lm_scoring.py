@@ -16,7 +16,7 @@ from lendloom.llm.context_tree import code_lengths
 from lendloom.llm.term_tables import HEAD_TERMS, Splitter, TermValues, count_terms, sum_terms
 from lendloom.llm.texts import Texts, column, sliding_octets
 from lendloom.session import run_together
-from lendloom.sources.tables import materialize
+from lendloom.sources.tables import keep_only_result, materialize
 
 # The byte that ends a text, and that fills the context before its start. No word holds it.
 END = b"\n"
@@ -45,30 +45,9 @@ def _grams(values: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
     return pa.array(grams.view(np.int64)), bounds_of(n_coded)
 
 
-def score_documents(
-    docs: DataFrame,
-    training: Column,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    depth: int = 4,
-    head_terms: int = HEAD_TERMS,
+def _scores(
+    docs: DataFrame, doc_id: Column, text: Column, training: Column, depth: int, head_terms: int
 ) -> DataFrame:
-    """Score every text by models counted from all rows where ``training`` is true.
-
-    A-Z is lower-cased, and a text's tokens are its words and one end. The result has ``doc_id``,
-    ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` and:
-
-    - ``base_score``: the log10 probability under an add-one unigram model;
-    - ``score``: the log10 probability under context-tree weighting with ``depth`` context bytes,
-      which reach across words;
-    - ``n_bytes`` and ``bits_per_byte``: the coded bytes and their mean code length.
-
-    A null or empty text is the end token alone, and long texts are scored whole. A null
-    ``training`` means held out; with no training rows every byte costs 8 bits. Repeated rows are
-    counted and scored each, null ids are kept, other columns are ignored, and an empty table gives
-    an empty result.
-    """
-    text, training = column(text_column), F.coalesce(training, F.lit(False))
     by_word, by_gram = Splitter(_words), Splitter(partial(_grams, depth=depth), "bigint")
 
     def counted(splitter: Splitter) -> DataFrame:
@@ -92,7 +71,7 @@ def score_documents(
         "words": TermValues(by_word, words, ["known", "log_count"]),
         "grams": TermValues(by_gram, grams, ["bits"]),
     }
-    carried = F.struct(column(id_column).alias("doc_id"), (~training).alias("held_out"))
+    carried = F.struct(doc_id.alias("doc_id"), (~training).alias("held_out"))
     n_tokens, bits = F.col("words.n_terms") + 1, F.col("grams.bits")
     log_counts = F.col("words.log_count") + math.log10(n_ends + 1)
     return sum_terms(docs, text, carried, lookups, head_terms).select(
@@ -105,3 +84,31 @@ def score_documents(
         F.col("grams.n_terms").alias("n_bytes"),
         (bits / F.col("grams.n_terms")).alias("bits_per_byte"),
     )
+
+
+def score_documents(
+    docs: DataFrame,
+    training: Column,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    depth: int = 4,
+    head_terms: int = HEAD_TERMS,
+) -> DataFrame:
+    """Score every text by models counted from all rows where ``training`` is true.
+
+    A-Z is lower-cased, and a text's tokens are its words and one end. The result has ``doc_id``,
+    ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` and:
+
+    - ``base_score``: the log10 probability under an add-one unigram model;
+    - ``score``: the log10 probability under context-tree weighting with ``depth`` context bytes,
+      which reach across words;
+    - ``n_bytes`` and ``bits_per_byte``: the coded bytes and their mean code length.
+
+    A null or empty text is the end token alone, and long texts are scored whole. A null
+    ``training`` means held out; with no training rows every byte costs 8 bits. Repeated rows are
+    counted and scored each, null ids are kept, other columns are ignored, and an empty table gives
+    an empty result.
+    """
+    columns = column(id_column), column(text_column), F.coalesce(training, F.lit(False))
+    job = partial(_scores, docs, *columns, depth, head_terms)
+    return keep_only_result(docs.sparkSession, "lm-scores", job)
