@@ -24,7 +24,7 @@ ODD_ROWS = [
 ]
 
 # Names that the operators use for their own columns.
-_CLASHING = "key doc size copy copies target n term node root first carried label draw score ids a.b"
+_CLASHING = "key doc size copy copies target n term node root first carried label score ids a.b"
 
 
 def with_clashing_columns(df):

@@ -76,8 +76,8 @@ def test_odd_pages_have_defined_texts(table):
     extracted = extract_main_text(
         with_clashing_columns(table("i int, html string", *pages)), output_column="score"
     )
-    whole = "\n\n".join([PROSE] * 5000)
-    assert rows(extracted.select("i", "score")) == [(1, ""), (2, ""), (2, ""), (3, whole), (None, "")]
+    expected = [(1, ""), (2, ""), (2, ""), (3, "\n\n".join([PROSE] * 5000)), (None, "")]
+    assert rows(extracted.select("i", "score")) == expected
     assert extract_main_text(table("html string")).collect() == []
 
 

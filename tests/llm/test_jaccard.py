@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lendloom.llm import incidence, jaccard, queries, tiles
+from lendloom.llm import incidence, jaccard, queries, queries_sql, tiles
 from lendloom.llm.components import connected_components, local_roots
 from lendloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.llm.samples import DOCS, ODD_ROWS, in_order, words
-from tests.support import data_dir, rows
+from tests.support import assert_matches_sql, data_dir, rows
 
 
 def brute_force(docs, width=5, threshold=Fraction(3, 4)):
@@ -97,9 +97,10 @@ def test_an_empty_table_has_no_groups(no_docs):
     assert jaccard_join(no_docs).collect() == []
 
 
-def test_stored_documents_match_all_pairs(spark, stored):
-    expected = [row[:3] for row in brute_force(stored("documents", "sf0.001").collect())]
-    assert rows(queries.near_duplicate_groups(spark, data_dir("sf0.001"))) == expected
+def test_stored_documents_match_their_sql(spark):
+    folder = data_dir("sf0.01")
+    groups = queries.near_duplicate_groups(spark, folder)
+    assert_matches_sql(groups, queries_sql.NEAR_DUPLICATE_GROUPS_SQL, folder)
 
 
 def test_sparse_and_dense_columns_add_up_to_the_overlap(monkeypatch):

@@ -28,7 +28,9 @@ def weighted(events, depth):
         own *= (seen[bit] + 0.5) / (sum(seen) + 1)
         seen[bit] += 1
         children[context[:1]].append((context[1:], bit))
-    return (own + math.prod(weighted(e, depth - 1) for e in children.values())) / 2 if depth else own
+    if not depth:
+        return own
+    return (own + math.prod(weighted(below, depth - 1) for below in children.values())) / 2
 
 
 @pytest.mark.parametrize(("depth", "head_terms"), [(2, 1000), (4, 5)])

@@ -15,7 +15,8 @@ from tests.support import data_dir, rows, shuffled_columns
 )
 def test_what_a_full_source_cannot_take_is_shared_again(table, total, expected):
     sources = [("a", 10, 3), ("b", 100, 2), ("c", 1000, 1), ("d", 0, 5)]
-    targets = source_targets(table("source string, source_size int, weight int", *sources), total, 2)
+    weighted = table("source string, source_size int, weight int", *sources)
+    targets = source_targets(weighted, total, max_rate=2)
     assert [row[-1] for row in rows(targets)] == pytest.approx(expected)
 
 

@@ -39,7 +39,7 @@ def test_a_tokenizer_whose_tokens_cross_spaces_is_refused():
 def test_odd_rows_count_like_the_library_whatever_is_broadcast(odd_docs, path, head_terms):
     library = load_tokenizer(path)
     assert rows(count_tokens(odd_docs, path, head_terms=head_terms)) == in_order(
-        (doc_id, len((text or "").encode()), len(ids(library, text))) for doc_id, text, _ in ODD_ROWS
+        (i, len((text or "").encode()), len(ids(library, text))) for i, text, _ in ODD_ROWS
     )
 
 

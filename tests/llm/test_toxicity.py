@@ -8,7 +8,7 @@ from lendloom.llm.fuzzy_trie import LexiconTrie, allowed_edits
 from lendloom.llm.toxic_hits import ADDRESSED, QUOTED, REPORTED, find_hits
 from lendloom.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.samples import DOCS, LONG_TEXT, ODD_ROWS
-from tests.support import data_dir, physical_plan, rows
+from tests.support import data_dir, physical_plan
 
 # All insults in this module are made up for the tests.
 LABELS = "doc_id bigint, toxic int"
@@ -56,7 +56,7 @@ def test_context_separates_quotation_from_abuse(text, weight):
 
 
 def test_a_learned_lexicon_catches_misspellings_but_not_everyday_words(table):
-    insults = [f"note{n} about that {word} next door" for n in range(20) for word in ("moron", "loser")]
+    insults = [f"note{n} about that {w} next door" for n in range(20) for w in ("moron", "loser")]
     copied = "moron " + " ".join(f"bystander{n}" for n in range(40))
     harmless = [f"note{n} about that closer shop next door" for n in range(200)]
     texts = [*insults, *[copied] * 30, *harmless]
@@ -67,7 +67,8 @@ def test_a_learned_lexicon_catches_misspellings_but_not_everyday_words(table):
     toxic = ["you m0ron", "a mooron, a total moronn", f"{LONG_TEXT} moron loser"]
     clean = ["come closer", "bystander3 waits", 'The word "moron" is rude.']
     scored = score_toxicity(table("text string", *zip(toxic + clean)), model)
-    assert rows(scored.where(f"score >= {queries.DECISION_THRESHOLD}").drop("score")) == sorted(zip(toxic))
+    flagged = scored.where(f"score >= {queries.DECISION_THRESHOLD}").collect()
+    assert [row.text for row in flagged] == toxic
 
 
 def test_held_out_documents_are_classified_well(spark, stored):

@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendloom.llm import queries
+from lendloom.llm import queries, queries_sql
 from lendloom.llm.graph_partitions import IMBALANCE, balanced_parts, neighbour_graph
 from lendloom.llm.impact_search import ImpactIndex, exact_top_k
 from lendloom.llm.learned_partitions import IndexSettings, nearest_neighbours
 from tests.llm.samples import with_clashing_columns
-from tests.support import data_dir, rows
+from tests.support import assert_matches_sql, data_dir, rows
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -36,7 +36,8 @@ def integers(vectors):
 
 
 def recall(found, expected):
-    return len({(q, v, s) for q, _, v, s in found} & {(q, v, s) for q, _, v, s in expected}) / len(expected)
+    hits = {(query, hit, score) for query, _, hit, score in found}
+    return np.mean([(query, hit, score) in hits for query, _, hit, score in expected])
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +104,7 @@ def test_stored_embeddings_have_the_exact_top(spark, stored):
     vectors = dict(stored("embeddings", "sf0.1").select("vec_id", "embedding").collect())
     found = queries.exact_neighbours(spark, data_dir("sf0.1"))
     assert rows(found) == brute_force(integers(vectors), 100, 10)
+    assert_matches_sql(found, queries_sql.HIGHEST_PRODUCTS_SQL, data_dir("sf0.1"))
 
 
 @pytest.mark.parametrize("scale", [3, 200, 10**8])
