@@ -24,9 +24,6 @@ ADAM_EPSILON = 1e-7
 # The weight penalty covers this many layers, counted from the input.
 PENALIZED_LAYERS = 2
 
-# Far beyond where any unit saturates, and keeps infinite inputs from cancelling into NaN.
-INPUT_LIMIT = 1e15
-
 # Rows scored at a time: few enough for the intermediate matrices to stay in the processor's cache.
 PREDICT_ROWS = 200
 
@@ -87,6 +84,16 @@ class Shape:
     def size(self) -> int:
         return sum(rows * columns for rows, columns in self._matrices())
 
+    def within(self, recipe: Recipe) -> Shape:
+        """This shape, or an error if the network and one batch of indicators are too large."""
+        held = self.size + recipe.batch_size * sum(labels for labels, _ in self.embeddings)
+        if held > recipe.max_values:
+            raise ValueError(
+                f"a task would hold {held} values, which exceeds max_values; raise that, lower "
+                "max_embedding_width or leave out columns with very many labels"
+            )
+        return self
+
     def _matrices(self) -> list[tuple[int, int]]:
         fan_ins = (self.n_inputs, *self.units)
         vectors = len(Layer._fields) - 1
@@ -129,12 +136,24 @@ def _indicators(weights: Weights, numbers: np.ndarray, codes: np.ndarray) -> np.
     """The numbers, then one indicator per known category; the code -1 sets none."""
     starts = np.cumsum([numbers.shape[1], *map(len, weights.embeddings)])
     x = np.zeros((len(numbers), starts[-1]), weights.layers[0].kernel.dtype)
-    np.clip(numbers, -INPUT_LIMIT, INPUT_LIMIT, out=x[:, : starts[0]])
+    # Infinities become the largest finite numbers, which cannot cancel into NaN.
+    np.clip(numbers, np.finfo(x.dtype).min, np.finfo(x.dtype).max, out=x[:, : starts[0]])
     rows, features = np.nonzero(codes >= 0)
     x[rows, starts[features] + codes[rows, features]] = 1.0
     return x
 
 
+def _product(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+    """``x @ kernel``, saturating only where the result or its square would overflow."""
+    ceiling = np.sqrt(np.finfo(x.dtype).max) / 1024
+    with np.errstate(over="ignore", invalid="ignore"):
+        product = x @ kernel
+        if np.abs(product).max() < ceiling:
+            return product
+        scale = np.maximum(np.abs(x).max(axis=1, keepdims=True) / ceiling, 1)
+        return np.clip(x / scale @ kernel * scale, -ceiling, ceiling)
+
+
 def _tail_blocks(matrix: np.ndarray, heights: list[int]) -> list[np.ndarray]:
     """The leading rows of a matrix, followed by its last rows in blocks of the given heights."""
     edges = [0, *accumulate(heights, initial=len(matrix) - sum(heights))]
@@ -162,7 +181,7 @@ def predict(
         rows = slice(start, start + PREDICT_ROWS)
         x = _indicators(weights, numbers[rows], codes[rows])
         for layer, kernel in zip(hidden, kernels):
-            x = activate(x @ kernel + layer.bias) - layer.moving_mean
+            x = activate(_product(x, kernel) + layer.bias) - layer.moving_mean
             x *= layer.gamma / np.sqrt(layer.moving_variance + NORM_EPSILON)
             x += layer.beta
         scores[rows] = _sigmoid(x @ kernels[-1] + output.bias)[:, 0]
@@ -188,13 +207,13 @@ def _column_sums(matrix: np.ndarray) -> np.ndarray:
     return np.ones(len(matrix), matrix.dtype) @ matrix
 
 
-def _normalize(layer: Layer, activated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Normalize by the batch's own statistics, and move the stored ones toward them."""
+def _normalize(layer: Layer, activated: np.ndarray, pace: float) -> tuple[np.ndarray, np.ndarray]:
+    """Normalize by the batch's own statistics, and move the stored ones toward them by ``pace``."""
     mean = _column_sums(activated) / len(activated)
     centred = activated - mean
     variance = _column_sums(np.square(centred)) / len(activated)
-    layer.moving_mean[:] += (1.0 - NORM_MOMENTUM) * (mean - layer.moving_mean)
-    layer.moving_variance[:] += (1.0 - NORM_MOMENTUM) * (variance - layer.moving_variance)
+    layer.moving_mean[:] += pace * (mean - layer.moving_mean)
+    layer.moving_variance[:] += pace * (variance - layer.moving_variance)
     inverse_deviation = 1.0 / np.sqrt(variance + NORM_EPSILON)
     return centred * inverse_deviation, inverse_deviation
 
@@ -206,10 +225,12 @@ def backpropagate(
     activate, slope = ACTIVATIONS[recipe.activation]
     *hidden, output = weights.layers
     x, kernels, traces = _indicators(weights, batch.numbers, batch.codes), _kernels(weights), []
+    # Every shard takes such a step at once, so the statistics age by the rows of all of them.
+    pace = 1.0 - NORM_MOMENTUM ** (recipe.shards * len(x) / recipe.batch_size)
     for layer, kernel, rate in zip(hidden, kernels, recipe.dropout):
-        a = activate(x @ kernel + layer.bias)
+        a = activate(_product(x, kernel) + layer.bias)
         mask = (random.random(a.shape, a.dtype) >= rate) / a.dtype.type(1 - rate) if rate else 1.0
-        traces.append(_Trace(x, a, *_normalize(layer, a), mask))
+        traces.append(_Trace(x, a, *_normalize(layer, a, pace), mask))
         x = (layer.gamma * traces[-1].normalized + layer.beta) * mask
     scores = _sigmoid(x @ kernels[-1] + output.bias)
 

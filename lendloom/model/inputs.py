@@ -16,10 +16,6 @@ from lendloom.session import run_together
 from lendloom.stages.scaling import Scaling, measure
 from lendloom.stages.vocabulary import Vocabulary
 
-# Every task holds the whole network, so its size is checked before it is collected or broadcast.
-MAX_VALUES = 4_000_000
-MAX_LABELS = 20_000
-
 NUMBERS, CODES = "_numbers", "_codes"
 
 
@@ -58,7 +54,7 @@ class InputLayer:
             }
 
         def vocabulary() -> Vocabulary:
-            return Vocabulary.fit(train, roles.categorical).in_memory(MAX_LABELS)
+            return Vocabulary.fit(train, roles.categorical)
 
         return cls(*run_together(train.sparkSession, [scalings, vocabulary]))
 
@@ -74,13 +70,12 @@ class InputLayer:
         """The network that a recipe builds on these inputs."""
         widest, sizes = recipe.max_embedding_width, self.vocabulary.sizes.values()
         embeddings = tuple((size, min(size, widest or size)) for size in sizes)
-        shape = Shape(len(self.scalings), embeddings, (*recipe.hidden, 1))
-        if shape.size > MAX_VALUES:
-            raise ValueError(
-                f"the network would have {shape.size} values, more than {MAX_VALUES}; "
-                "lower max_embedding_width or leave out columns with very many labels"
-            )
-        return shape
+        return Shape(len(self.scalings), embeddings, (*recipe.hidden, 1)).within(recipe)
+
+    def in_memory(self) -> InputLayer:
+        """With all labels collected; ``shape`` checks beforehand that they are few enough."""
+        labels = self.vocabulary.in_memory(sum(self.vocabulary.sizes.values()))
+        return InputLayer(self.scalings, labels)
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Append the scaled numbers and the category codes, -1 if unknown, as two arrays."""

@@ -67,7 +67,7 @@ class NetworkModel(FittedStage):
         cls, inputs: DataFrame, units: DataFrame, recipe: Recipe = Recipe()
     ) -> NetworkModel:
         """The network in two model tables. They name no activation or penalty; the recipe does."""
-        layer, shape, values = tables.from_tables(inputs, units)
+        layer, shape, values = tables.from_tables(inputs, units, recipe)
         hidden = shape.units[:-1]
         dropout = (*recipe.dropout, *[0.0] * len(hidden))[: len(hidden)]
         return cls(layer, shape, values, replace(recipe, hidden=hidden, dropout=dropout))

@@ -15,6 +15,10 @@ class Recipe:
     Each hidden layer is dense, then activated, batch-normalized and dropped out at its rate.
     ``l2`` weighs the squared kernels of the first two layers in the loss. An embedding is as wide
     as its vocabulary unless ``max_embedding_width`` is smaller.
+
+    ``shards`` is the number of tasks that train side by side; give a large job one per core. The
+    model depends on it, and on nothing else about the cluster. Every task holds the whole network,
+    so one beyond ``max_values`` is refused. Allow a task about 100 bytes of memory per value.
     """
 
     hidden: tuple[int, ...] = (80, 80, 40)
@@ -27,6 +31,8 @@ class Recipe:
     min_delta: float = 0.01
     patience: int = 5
     max_embedding_width: int | None = None
+    shards: int = 4
+    max_values: int = 20_000_000
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -38,8 +44,8 @@ class Recipe:
             raise ValueError("dropout rates must lie in [0, 1)")
         if self.activation not in ("sigmoid", "relu", "tanh"):
             raise ValueError(f"unknown activation {self.activation!r}")
-        if min(self.batch_size, self.max_epochs, self.patience) < 1:
-            raise ValueError("batch_size, max_epochs and patience must be positive")
+        if min(self.batch_size, self.max_epochs, self.patience, self.shards) < 1:
+            raise ValueError("batch_size, max_epochs, patience and shards must be positive")
 
 
 class Decision(NamedTuple):

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.model.arithmetic import Layer, Shape
-from lendloom.model.inputs import MAX_LABELS, MAX_VALUES, InputLayer
+from lendloom.model.inputs import InputLayer
+from lendloom.model.recipe import Recipe
 from lendloom.session import run_together
 from lendloom.sources.tables import MAX_COLUMNS, collect_bounded, small_table
 from lendloom.stages.catalog import CATEGORICAL, CONTINUOUS, KINDS
@@ -62,7 +63,9 @@ def input_layout(inputs: DataFrame) -> list[Row]:
     return layout
 
 
-def from_tables(inputs: DataFrame, units: DataFrame) -> tuple[InputLayer, Shape, np.ndarray]:
+def from_tables(
+    inputs: DataFrame, units: DataFrame, recipe: Recipe
+) -> tuple[InputLayer, Shape, np.ndarray]:
     """Load a network, after checking on the executors that it is small and that its sizes fit."""
     spark = inputs.sparkSession
     sizing = [lambda: input_layout(inputs), lambda: _layer_sizes(units)]
@@ -73,13 +76,11 @@ def from_tables(inputs: DataFrame, units: DataFrame) -> tuple[InputLayer, Shape,
         len(continuous),
         tuple((slot.n_labels, slot.width) for slot in categorical),
         tuple(layer.n_units for layer in layers),
-    )
+    ).within(recipe)
     _require(shape.units[-1:] == (1,), "the last layer must have one unit")
     for layer, fan_in in zip(layers, (shape.n_inputs, *shape.units)):
         fits = layer.fewest == layer.most == fan_in
         _require(fits, f"layer {layer.layer_no} must have {fan_in} weights per unit")
-    if shape.size > MAX_VALUES or sum(slot.n_labels for slot in categorical) > MAX_LABELS:
-        raise ValueError(f"the saved model exceeds {MAX_VALUES} values or {MAX_LABELS} labels")
 
     input_rows, unit_rows = run_together(spark, [inputs.collect, units.collect])
     entries = {slot.feature: {} for slot in layout}

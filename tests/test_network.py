@@ -4,6 +4,7 @@ import pytest
 
 from lendloom.model import embeddings, tables
 from lendloom.model.network import NetworkModel
+from lendloom.model.recipe import Recipe
 from lendloom.operators import joins
 from tests.support import rows
 
@@ -28,9 +29,9 @@ def applicants(table):
 
 @pytest.fixture
 def load(table):
-    def from_rows(inputs=INPUTS, units=UNITS):
+    def from_rows(inputs=INPUTS, units=UNITS, recipe=Recipe()):
         saved = table(tables.INPUTS_SCHEMA, *inputs), table(tables.UNITS_SCHEMA, *units)
-        return NetworkModel.from_tables(*saved)
+        return NetworkModel.from_tables(*saved, recipe)
 
     return from_rows
 
@@ -48,6 +49,13 @@ def test_scores_follow_the_saved_slots_and_survive_saving(load, applicants, tmp_
             assert row.prediction == (row.probability > 0.5)
 
 
+@pytest.mark.parametrize("x", [1e16, 1e20, 1e300])
+def test_huge_finite_inputs_follow_the_formula(load, table, x):
+    inputs = [(name, "", "continuous", slot, 0.0, 1.0, []) for slot, name in enumerate("abc")]
+    scored = load(inputs).transform(table("a double, b double, c double", (-9 * x, 0.0, x)))
+    assert scored.first().probability == pytest.approx(by_hand([-900, 0, 100]), rel=1e-12)
+
+
 def test_extreme_numbers_still_give_a_probability(load, table):
     extremes = table("x double, colour string", (1e308, "red"), (-math.inf, "red"), (math.inf, ""))
     assert all(0 <= row.probability <= 1 for row in load().transform(extremes).collect())
@@ -80,10 +88,9 @@ def test_tables_that_do_not_fit_together_are_refused(load, inputs, units, compla
         load(inputs, units)
 
 
-def test_a_model_too_large_to_broadcast_is_not_collected(load, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_VALUES", 10)
+def test_a_model_too_large_to_broadcast_is_not_collected(load):
     with pytest.raises(ValueError, match="exceeds"):
-        load()
+        load(recipe=Recipe(max_values=10))
 
 
 def test_rows_without_a_feature_are_refused(load, applicants):
