@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.scalars import quote
-from lendloom.operators.joins import INTEGER_BYTES, lookup_join
+from lendloom.operators.joins import BROADCAST_BYTES, INTEGER_BYTES, lookup_join
 from lendloom.sources.tables import materialize
 
 
@@ -25,7 +25,7 @@ def violations(df: DataFrame, condition: Column | str) -> DataFrame:
 def orphans(df: DataFrame, key: str, parents: DataFrame) -> DataFrame:
     """The rows that have an integer ``key`` which none of the parents has."""
     unknown = df.select(key).distinct().join(parents.select(key).distinct(), key, "left_anti")
-    return _rows_of(df, [key], unknown).select(_as_json(df), F.expr("1L AS n_failed"))
+    return _rows_of(df, [key], unknown).select(_as_json(df), F.expr("_copies AS n_failed"))
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:
@@ -35,8 +35,8 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], order: str | None = None)
     return (
         _rows_of(df, keys, per_key.where("_n > 1").drop("_n"))
         .groupBy(_as_json(df), (rank == F.col("_first")).cast("int").alias("_spared"))
-        .count()
-        .selectExpr("record", "count - _spared AS n_failed")
+        .agg(F.sum("_copies").alias("_copies"))
+        .selectExpr("record", "_copies - _spared AS n_failed")
         .where("n_failed > 0")
     )
 
@@ -46,6 +46,12 @@ def _as_json(df: DataFrame) -> Column:
 
 
 def _rows_of(df: DataFrame, keys: Sequence[str], offenders: DataFrame) -> DataFrame:
+    """The offenders' rows, each standing for ``_copies`` identical ones."""
     stored = materialize(offenders.withColumn("_offends", F.lit(True)), "offending-keys")
     n_bytes = stored.count() * len(stored.columns) * INTEGER_BYTES
-    return lookup_join(df, stored, keys, n_bytes).where("_offends")
+    if n_bytes <= BROADCAST_BYTES:
+        rows = df.withColumn("_copies", F.expr("1L"))
+    else:
+        # No salt can tell exact copies apart, so they are counted before they are shuffled.
+        rows = df.groupBy(*map(quote, df.columns)).agg(F.count("*").alias("_copies"))
+    return lookup_join(rows, stored, keys, n_bytes).where("_offends")

@@ -29,7 +29,7 @@ from lendloom.plans.schemas import (
     TARGET,
 )
 from lendloom.session import run_together
-from lendloom.sources.tables import small_table, write_table
+from lendloom.sources.tables import small_table, temporary_tables, write_table
 
 Check = tuple[str, str, Callable[[DataFrame], DataFrame]]
 
@@ -63,8 +63,9 @@ def validate_source_tables(tables: Tables, path: str) -> DataFrame:
         rows = find(tables[table])
         return rows.selectExpr(f"'{table}' AS table_name", f"'{name}' AS check_name", "*")
 
-    found = run_together(spark, (partial(failing, *check) for check in checks))
-    written = write_table(reduce(lambda top, rest: top.union(rest), found), path)
+    with temporary_tables(spark, "validation"):
+        found = run_together(spark, (partial(failing, *check) for check in checks))
+        written = write_table(reduce(lambda top, rest: top.union(rest), found), path)
     counts = written.groupBy("table_name", "check_name").agg(F.sum("n_failed").alias("n_failed"))
     return (
         small_table(spark, (check[:2] for check in checks), "table_name string, check_name string")

@@ -63,10 +63,13 @@ class Vocabulary:
                 "category",
             )
         )
-        head = distinct.limit(MAX_LISTED + 1).collect()
-        if len(head) <= MAX_LISTED:
-            return cls.of(_grouped(columns, sorted(head)))
-        ranked = with_total_before(distinct, distinct.columns, F.lit(1), "code")
+        try:
+            head = distinct.cache().limit(MAX_LISTED + 1).collect()
+            if len(head) <= MAX_LISTED:
+                return cls.of(_grouped(columns, sorted(head)))
+            ranked = with_total_before(distinct, distinct.columns, F.lit(1), "code")
+        finally:
+            distinct.unpersist()
         starts = dict(ranked.groupBy("feature").agg(F.min("code")).collect())
         start = f"map_from_arrays({texts(starts)}, {array(map(str, starts.values()), 'BIGINT')})"
         table = ranked.selectExpr("feature", "category", f"code - {start}[feature] AS code")

@@ -50,7 +50,8 @@ def test_lookup_join_spreads_a_dominant_key_and_loses_nothing(spark, like_a_clus
 
 @pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
 def test_constraints_return_the_failing_rows(table, monkeypatch, limit):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    for module in (joins, constraints):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", limit)
     ordered = table("k bigint, ord bigint", (1, 5), (1, 3), (1, 4), (2, 1))
     assert rows(constraints.repeated_keys(ordered, ["k"], "ord")) == [
         ('{"k":1,"ord":4}', 1),
@@ -60,3 +61,19 @@ def test_constraints_return_the_failing_rows(table, monkeypatch, limit):
     assert rows(constraints.repeated_keys(copies, ["k"])) == [('{"k":1}', 2)]
     parents = copies.where("k = 1")
     assert rows(constraints.orphans(ordered, "k", parents)) == [('{"k":2,"ord":1}', 1)]
+
+
+def test_a_much_copied_row_does_not_crowd_one_task(spark, monkeypatch, like_a_cluster):
+    joined = []
+
+    def salted(left, right, on, _):
+        joined.append(joins.lookup_join(left, right, on))
+        return joined[-1]
+
+    monkeypatch.setattr(constraints, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(constraints, "lookup_join", salted)
+    copies = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS k")
+    assert rows(constraints.repeated_keys(copies, ["k"])) == [('{"k":0}', 2999)]
+    tasks = joined[0].groupBy(F.spark_partition_id())
+    loads = tasks.agg(F.count("*").alias("n"), F.max("_offends"))
+    assert max(load.n for load in loads.collect()) < 6000 / 8 * 1.4
