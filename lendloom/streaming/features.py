@@ -19,8 +19,8 @@ from lendloom.plans.schemas import (
     PREVIOUS,
     ROW_ORD,
 )
-from lendloom.sources.tables import write_table
-from lendloom.streaming.sinks import StreamJob, append_to, upsert_into
+from lendloom.sources.ranged_table import RangedTable
+from lendloom.streaming.sinks import StreamJob, append_each, upsert_into
 
 ENRICHMENTS = {
     PREVIOUS: PREVIOUS_TOTALS,
@@ -52,10 +52,11 @@ def latest_credit_status(reports: DataFrame, folder: str) -> StreamJob:
 def enrich_applications(applications: DataFrame, histories: Tables, folder: str) -> StreamJob:
     """Append each application with its loan-to-income ratio and a digest of its histories.
 
-    The histories are rolled up and stored when the job is set up, not again for every batch.
+    The histories are rolled up and stored by ranges of applicants when the job is set up. A batch
+    reads only the ranges in which applications arrived.
     """
     rollups = (roll_up(histories[t], APPLICANT, columns) for t, columns in ENRICHMENTS.items())
     digest = reduce(lambda left, right: left.join(right, APPLICANT, "full"), rollups)
-    stored = write_table(digest, f"{folder}/history_digest")
+    stored = RangedTable.write(digest, APPLICANT, f"{folder}/history_digest")
     ratios = ratio_features(applications, RATIOS).select(APPLICANT, "loan_income_ratio")
-    return append_to(ratios.join(stored, APPLICANT, "left"), folder)
+    return append_each(ratios, stored.attach_to, folder)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lendloom.session import configured
+from lendloom.sources import files
 from lendloom.sources.keyed_table import KeyedTable
+from lendloom.sources.tables import small_table, write_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,6 +56,28 @@ def append_to(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
+def append_each(
+    rows: DataFrame, finish: Callable[[DataFrame], DataFrame], folder: str
+) -> StreamJob:
+    """Append ``finish`` of every batch, for steps that have to look at the batch before they plan.
+
+    A batch replaces a folder of its own and then marks it, so a repeated batch doubles nothing.
+    """
+    spark, table, markers = rows.sparkSession, f"{folder}/table", f"{folder}/finished"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not files.exists(spark, f"{markers}/{batch_id}"):
+            write_table(finish(batch), f"{table}/{batch_id}")
+            files.write_bytes(spark, f"{markers}/{batch_id}", b"")
+
+    def read() -> DataFrame:
+        if finished := files.list_names(spark, markers):
+            return spark.read.parquet(*(f"{table}/{batch_id}" for batch_id in finished))
+        return finish(small_table(spark, [], rows.schema.toDDL()))
+
+    return StreamJob(spark, _writer(rows, "append", folder).foreachBatch(write), read)
+
+
 def upsert_into(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Upsert the keys that each batch changed in a streaming aggregate.
 

@@ -13,6 +13,7 @@ from lendloom.queries import streams_sql
 from lendloom.queries.inputs import outside_forecasts
 from lendloom.sources import files
 from lendloom.sources.archives import ARCHIVE_SCHEMA
+from lendloom.sources.ranged_table import RangedTable
 from lendloom.sources.tables import read_tables, stream_table
 from lendloom.streaming import archives, features, monitoring
 from tests.by_hand import zipped
@@ -102,6 +103,18 @@ def test_appends_continue_after_a_restart(spark, rough_dir, tmp_path, job, sql):
     assert_matches_sql(job(inbox.stream, f"{tmp_path}/job", rough_dir).catch_up(), sql, rough_dir)
 
 
+def test_a_small_batch_reads_only_its_part_of_the_digest(spark, table, tmp_path, like_a_cluster):
+    stored = RangedTable.write(spark.range(8000).selectExpr("id", "-id AS v"), "id", str(tmp_path))
+    # All files but those of the first and last range are made unreadable for the test.
+    for file in tmp_path.glob("key_range=[1-6]/*.parquet"):
+        file.write_bytes(b"spoiled")
+    batch = table("id bigint", (-1,), (3,), (3,), (7999,), (9000,), (None,))
+    assert len(stored.starts) == 8
+    assert rows(stored.rows_for(batch)) == [(3, -3), (7999, -7999)]
+    assert [v for _, v in rows(stored.attach_to(batch))] == [None, -3, -3, -7999, None, None]
+    assert stored.attach_to(batch.limit(0)).isEmpty()
+
+
 def test_a_stream_without_arrivals_gives_an_empty_table(spark, rough_dir, tmp_path):
     inbox = Inbox(spark, rough_dir, "bureau_balance", tmp_path)
     statuses = features.latest_credit_status(inbox.stream, f"{tmp_path}/job").catch_up()
