@@ -9,8 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.model.recipe import Recipe
-from lendloom.plans import default_risk, exports, training, training_table, validation
-from lendloom.plans.schemas import HISTORIES, NEW_APPLICATIONS, SOURCE_TABLES
+from lendloom.plans import (
+    default_risk,
+    exports,
+    prepared_files,
+    training,
+    training_table,
+    validation,
+)
+from lendloom.plans.schemas import HISTORIES, NEW_APPLICATIONS, SOURCE_TABLES, FileNames
 from lendloom.session import open_session
 from lendloom.sources.deliveries import BUNDLE_NAME
 from lendloom.sources.folders import read_archive_folder, read_export_folder
@@ -27,40 +34,45 @@ _RECIPE_OPTIONS = {
     "batch_size": int,
     "max_epochs": int,
     "max_embedding_width": int,
+    "shards": int,
+    "max_values": int,
     "seed": int,
 }
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn zipped CSV deliveries into feature, label and catalog files."""
-    written = training_table.prepare_training_files(
+    declared = prepared_files.prepare_training_files
+    prepare = prepared_files.prepare_from_inferred_columns if options.infer_columns else declared
+    written = prepare(
         _files(spark, options.source, read_archive_folder),
         options.output,
         literal=options.layout == "literal",
         bundle_name=options.bundle_name,
-        infer_columns=options.infer_columns,
+        names=_file_names(options),
     )
     return written.preprocessing.dropped(spark)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train the classifier on the files that 'prepare' wrote."""
-    trained = training.train_from_prepared(
-        spark, options.source, options.output, _recipe(options), options.resume
-    )
+    settings = _recipe(options), options.resume, _file_names(options), options.truncate_codes
+    trained = training.train_from_prepared(spark, options.source, options.output, *settings)
     return trained.model.training_history(spark)
 
 
 def _train_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train the classifier on keyless feature, label and catalog files."""
     files = _files(spark, options.source, read_export_folder)
-    trained = training.train_from_exports(files, options.output, _recipe(options), options.resume)
+    settings = _recipe(options), options.resume, _file_names(options)
+    trained = training.train_from_exports(files, options.output, *settings)
     return trained.model.training_history(spark)
 
 
 def _check_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the keyless exports whose labels or catalogs do not fit their features."""
-    report = exports.validate_training_files(_files(spark, options.source, read_export_folder))
+    files = _files(spark, options.source, read_export_folder)
+    report = exports.validate_training_files(files, _file_names(options))
     return write_table(report, f"{options.output}/export_report").where("NOT is_valid")
 
 
@@ -101,6 +113,16 @@ def _recipe(options: argparse.Namespace) -> Recipe:
     return Recipe(**{name: getattr(options, name) for name in _RECIPE_OPTIONS})
 
 
+def _file_names(options: argparse.Namespace) -> FileNames:
+    return FileNames(*(getattr(options, f"{role}_file") for role in FileNames._fields))
+
+
+def _add_file_names(defaults: FileNames, *jobs: argparse.ArgumentParser) -> None:
+    for job in jobs:
+        for role, name in defaults._asdict().items():
+            job.add_argument(f"--{role}-file", default=name, help=f"default: {name}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendloom", description="Loan default jobs on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -120,11 +142,10 @@ def _parser() -> argparse.ArgumentParser:
     matrix = add("matrix", _matrix, _TABLES_HELP)
     for job, layout in ((prepare, "literal"), (matrix, "corrected")):
         job.add_argument("--layout", choices=("literal", "corrected"), default=layout)
-    for job in (
-        add("train", _train, "the output folder of 'prepare'"),
-        add("train-exports", _train_exports, _FILES_HELP.format("CSV")),
-        add("fit", _fit, _TABLES_HELP),
-    ):
+    train = add("train", _train, "the output folder of 'prepare'")
+    train.add_argument("--truncate-codes", action="store_true", help="cut scaled codes to 0 or 1")
+    train_exports = add("train-exports", _train_exports, _FILES_HELP.format("CSV"))
+    for job in (train, train_exports, add("fit", _fit, _TABLES_HELP)):
         job.add_argument("--resume", action="store_true", help="continue from the last checkpoint")
         for name, kind in _RECIPE_OPTIONS.items():
             flag, default = f"--{name.replace('_', '-')}", getattr(Recipe, name)
@@ -132,7 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     score = add("score", _score, _TABLES_HELP)
     score.add_argument("--model", required=True, help="the 'model' folder in the output of 'fit'")
     add("check-tables", _check_tables, _TABLES_HELP)
-    add("check-exports", _check_exports, _FILES_HELP.format("CSV"))
+    check_exports = add("check-exports", _check_exports, _FILES_HELP.format("CSV"))
+    _add_file_names(training_table.PREPARED_NAMES, prepare, train)
+    _add_file_names(exports.EXPORT_NAMES, train_exports, check_exports)
     return parser
 
 

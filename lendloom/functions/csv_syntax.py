@@ -12,8 +12,6 @@ from lendloom.functions.scalars import text
 # Fields that stand for a missing value, quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan")
 
-BYTE_ORDER_MARK = "\ufeff"
-
 # These patterns mean the same in Java and Python. Possessive quantifiers keep matching linear.
 _QUOTED = r'"(?:[^"]++|"")*+"?'
 RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
@@ -26,26 +24,6 @@ _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 TYPES = ("bigint", "double", "string")
 
 
-def _unmarked(content: str) -> str:
-    return f"IF(startswith({content}, {text(BYTE_ORDER_MARK)}), substr({content}, 2), {content})"
-
-
-def split_runs(content: str, n_records: int) -> str:
-    """A file's text in pieces of ``n_records`` whole records each, counting the header as one."""
-    run = rf"(?:{RECORD}(?:\r?\n)*+){{1,{n_records}}}+"
-    return f"regexp_extract_all({_unmarked(content)}, {text(run)}, 0)"
-
-
-def split_records(run: str) -> str:
-    """The raw records in a piece of ``split_runs``."""
-    return f"regexp_extract_all({run}, {text(RECORD)}, 0)"
-
-
-def first_record(content: str) -> str:
-    """The raw header record, or null for a file without records."""
-    return f"nullif(regexp_extract({_unmarked(content)}, {text(RECORD)}, 0), '')"
-
-
 def split_fields(record: str) -> str:
     """A record's unquoted fields. Records without quotes, nearly all, skip the pattern matching."""
     raw = f"regexp_extract_all(concat(',', {record}), {text(_FIELD)}, 1)"
@@ -55,10 +33,20 @@ def split_fields(record: str) -> str:
     return f"""IF(contains({record}, '"'), {fields}, split({record}, ',', -1))"""
 
 
+def header_fields(header: str) -> str:
+    """The fields of a header record; none if the file has no header."""
+    return f"coalesce({split_fields(header)}, array())"
+
+
+def plain_name(name: str) -> str:
+    """A column name in lower case, with underscores for spaces."""
+    return f"lower(replace({name}, ' ', '_'))"
+
+
 def column_names(header: str) -> str:
     """The names in a header record, a blank one being called 'Unnamed: <position>'."""
     name = "IF(_name = '', concat('Unnamed: ', _position), _name)"
-    return f"coalesce(transform({split_fields(header)}, (_name, _position) -> {name}), array())"
+    return f"transform({header_fields(header)}, (_name, _position) -> {name})"
 
 
 def unless_missing(field: str) -> str:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.functions.scalars import quote
@@ -45,6 +45,20 @@ def attach_all(parents: DataFrame, key: str, rollups: Iterable[DataFrame]) -> Da
     return parents
 
 
+def attach_traced(
+    parents: DataFrame, key: str, rollups: Mapping[int, DataFrame], made_by: str
+) -> DataFrame:
+    """``attach_all`` for roll-ups numbered from 1, noting in ``made_by`` which join made each row.
+
+    That is 0 for a parent's own row, and else the highest roll-up that gave it a surplus match.
+    """
+    is_surplus = F.row_number().over(Window.partitionBy(key).orderBy(key)) > 1
+    marks = {number: f"{made_by}_{number}" for number in rollups}
+    marked = (df.withColumn(marks[n], F.when(is_surplus, n)) for n, df in rollups.items())
+    joined = attach_all(parents, key, marked)
+    return joined.withColumn(made_by, F.greatest(F.lit(0), *marks.values())).drop(*marks.values())
+
+
 def attach_labels(features: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every feature row its label, or null. For keyless files the key is the position."""
     return features.join(labels, list(keys), "left")

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.aggregates import ROW_COUNT, latest, mean, recency_mean, total
-from lendloom.functions.scalars import named, quote, ratio
+from lendloom.functions.scalars import named, quote, ratio, text
 from lendloom.operators.joins import (
     BROADCAST_BYTES,
     INTEGER_BYTES,
     attach_all,
+    attach_traced,
     latest_through,
     lookup_join,
     suffixed_names,
@@ -44,7 +45,7 @@ from lendloom.plans.schemas import (
     ROW_ORD,
     TARGET,
 )
-from lendloom.sources.tables import small_table, write_table
+from lendloom.sources.tables import write_table
 from lendloom.stages.vocabulary import Vocabulary
 
 Tables = Mapping[str, DataFrame]
@@ -65,6 +66,7 @@ COUNT_COLUMNS = {
 }
 
 _PREVIOUS_MODES = "previous_modes"
+_MADE_BY = "_made_by_stage"
 
 
 class Group(NamedTuple):
@@ -83,35 +85,45 @@ class Group(NamedTuple):
 
 @dataclass(frozen=True)
 class ApplicantFeatures:
-    """The wide table as a lazy ``frame``, with what is known about its layout."""
+    """The wide table as a lazy ``frame``, with what is known about its layout.
 
-    frame: DataFrame
+    ``rows`` is the same table, plus the stage that made each row if the joins were traced.
+    """
+
+    rows: DataFrame
     applications: DataFrame
     stage_widths: dict[str, int]
     packs: dict[str, list[str]]
-    checked_rows: int | None = None
 
-    def write(self, path: str) -> ApplicantFeatures:
-        """Store the table and check that every join kept the applicant count."""
-        return replace(self, frame=write_table(self.frame, path)).checked()
+    @property
+    def frame(self) -> DataFrame:
+        return self.rows.drop(_MADE_BY)
 
-    def checked(self) -> ApplicantFeatures:
-        """Fail unless every stage has as many rows as the application table.
+    def write(self, path: str) -> ApplicantFeatures:
+        """Store the table, and fail unless every join kept the applicant count.
 
-        A left join can add rows but never lose one, so if the last stage has as many rows as the
-        first, so has each one between. Unlike counters inside the job, that holds after retries.
+        A left join can add rows but never lose one, so comparing the two ends covers all joins.
         """
-        frames = {"before": self.applications, "after": self.frame}
+        stored = replace(self, rows=write_table(self.rows, path))
+        frames = {"before": self.applications, "after": stored.rows}
         counts = {row.table_name: row.n_rows for row in table_shapes(frames).collect()}
         if counts["before"] != counts["after"]:
             raise ValueError(f"joins turned {counts['before']} applicants into {counts['after']}")
-        return replace(self, checked_rows=counts["after"])
+        return stored
 
     def stage_shapes(self) -> DataFrame:
-        n_rows = self.checked_rows or self.checked().checked_rows
-        rows = ((stage, n_rows, width) for stage, width in self.stage_widths.items())
-        ddl = "stage_name string, n_rows bigint, n_cols int"
-        return small_table(self.frame.sparkSession, rows, ddl)
+        """Rows and columns after each stage of traced joins, from one run of them.
+
+        The rows after a stage are those that it or an earlier one made. Unlike counters inside the
+        job, that stays exact when tasks are repeated.
+        """
+        shapes = (
+            f"struct({text(stage)} AS stage_name, count_if({_MADE_BY} <= {number}) AS n_rows, "
+            f"{width} AS n_cols)"
+            for number, (stage, width) in enumerate(self.stage_widths.items())
+        )
+        counted = self.rows.selectExpr(f"array({', '.join(shapes)}) AS shapes")
+        return counted.select(F.inline("shapes"))
 
     def packed(self) -> DataFrame:
         """The table with its long runs of columns as arrays."""
@@ -140,8 +152,9 @@ class HistoryFeatures:
         ratios = {name: ratio(*operands) for name, operands in RATIOS.items()}
         own = without_nan(applications) | ratios
         n_own = len(own.keys() - set(self.position))
+        made_by = [f"coalesce({_MADE_BY}, 0) AS {_MADE_BY}"] * (_MADE_BY in joined.columns)
         return ApplicantFeatures(
-            joined.selectExpr(*named(own), *map(quote, self.columns)),
+            joined.selectExpr(*named(own), *map(quote, self.columns), *made_by),
             applications,
             {stage: n_own + width for stage, width in {"ratios": 0, **self.stage_widths}.items()},
             application_packs(applications, self.position) | self.packs,
@@ -163,9 +176,11 @@ def measures(history: DataFrame, exclude: Sequence[str] = (*IDS, ROW_ORD)) -> li
     return columns_of(history, "numeric", exclude)
 
 
-def applicant_features(tables: Tables, literal: bool = False) -> ApplicantFeatures:
+def applicant_features(
+    tables: Tables, literal: bool = False, traced: bool = False
+) -> ApplicantFeatures:
     """Attach ratios and rolled-up histories to every row of the application table."""
-    return history_features(tables, literal).attach_to(tables[APPLICATIONS])
+    return history_features(tables, literal, traced=traced).attach_to(tables[APPLICATIONS])
 
 
 def labelled_and_new_features(
@@ -190,33 +205,43 @@ def new_applicant_features(tables: Tables) -> ApplicantFeatures:
 
 
 def history_features(
-    tables: Tables, literal: bool = False, position: Sequence[str] = (ROW_ORD,)
+    tables: Tables,
+    literal: bool = False,
+    position: Sequence[str] = (ROW_ORD,),
+    traced: bool = False,
 ) -> HistoryFeatures:
     """Roll the six histories up for the applicants of the application table.
 
     Each history is aggregated once, whatever number of column groups it feeds, and the results are
     joined on the partitioning they already have. ``position`` names the columns that order a
-    history's rows, which breaks ties between equal months.
+    history's rows, which breaks ties between equal months. ``traced`` allows ``stage_shapes``.
     """
     applications = tables[APPLICATIONS]
     rolled_up, groups = _column_groups(tables, literal, position)
-    attached, widths, packs, by_source = [], {}, {}, {}
+    own = applications.columns + suffixed_names(applications.columns, list(RATIOS), "")
+    attached, widths, packs, by_source, joined_in = [], {}, {}, {}, {}
     for group in groups:
-        names = suffixed_names(applications.columns + attached, list(group.columns), group.suffix)
+        names = suffixed_names(own + attached, list(group.columns), group.suffix)
         by_source.setdefault(group.source, {}).update(zip(names, group.columns.values()))
         attached += names
         widths[group.stage] = len(attached)
+        joined_in.setdefault(group.source, len(widths))
         if group.packed_as:
             packs[group.packed_as] = [n for n, c in zip(names, group.columns) if c not in IDS]
 
     # Every join copies the columns gathered so far, so the narrowest roll-ups go first.
-    rollups = (
-        rolled_up[source].selectExpr(APPLICANT, *named(columns))
+    rollups = {
+        joined_in[source]: rolled_up[source].selectExpr(APPLICANT, *named(columns))
         if source in rolled_up
         else roll_up(tables[source], APPLICANT, columns)
         for source, columns in sorted(by_source.items(), key=lambda item: len(item[1]))
-    )
-    frame = attach_all(applications.select(APPLICANT).distinct(), APPLICANT, rollups)
+        if columns
+    }
+    parents = applications.select(APPLICANT).distinct()
+    if traced:
+        frame = attach_traced(parents, APPLICANT, rollups, _MADE_BY)
+    else:
+        frame = attach_all(parents, APPLICANT, rollups.values())
     return HistoryFeatures(frame, attached, widths, packs, position)
 
 
@@ -238,9 +263,7 @@ def _column_groups(
         return latest(columns_of(tables[table], "text"), MONTHS, position)
 
     modes, usual = _previous_modes(tables[PREVIOUS], literal)
-    balance = tables[BUREAU_BALANCE]
-    reports = latest_through(tables[BUREAU], balance, APPLICANT, CREDIT, MONTHS, position, literal)
-    reported = {MONTHS: f"double({MONTHS})"} | {c: quote(c) for c in columns_of(balance, "text")}
+    reports, reported = _bureau_reports(tables, literal, position)
     return {_PREVIOUS_MODES: modes, BUREAU_BALANCE: reports}, [
         Group("previous_numeric", PREVIOUS, PREVIOUS_TOTALS),
         Group("previous_numeric", PREVIOUS, means(PREVIOUS), "_pavg", "previous_means"),
@@ -255,11 +278,27 @@ def _column_groups(
     ]
 
 
+def _bureau_reports(
+    tables: Tables, literal: bool, position: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Each applicant's matched bureau report, and its month and all its other columns."""
+    balance = tables[BUREAU_BALANCE]
+    others = balance.drop(CREDIT, MONTHS, *position).columns
+    # Numbered, because a report may have a column that is named like the applicant's key.
+    slots = {column: f"_reported_{number}" for number, column in enumerate(others)}
+    renamed = named({slot: quote(column) for column, slot in slots.items()})
+    history = balance.selectExpr(CREDIT, MONTHS, *position, *renamed)
+    reports = latest_through(tables[BUREAU], history, APPLICANT, CREDIT, MONTHS, position, literal)
+    return reports, {MONTHS: f"double({MONTHS})"} | slots
+
+
 def _previous_modes(previous: DataFrame, literal: bool) -> tuple[DataFrame, dict[str, str]]:
-    text = columns_of(previous, "text")
-    modes = group_mode(previous, APPLICANT, text)
+    categories = columns_of(previous, "text")
+    if not categories:
+        return previous, {}
+    modes = group_mode(previous, APPLICANT, categories)
     if not literal:
-        return modes, {column: quote(column) for column in text}
+        return modes, {column: quote(column) for column in categories}
     # Codes rise with their labels, so coding the modes equals taking the modes of the codes.
-    modes, codes = Vocabulary.fit(previous, text).codes(modes)
+    modes, codes = Vocabulary.fit(previous, categories).codes(modes)
     return modes, {column: f"string({code})" for column, code in codes.items()}

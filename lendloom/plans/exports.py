@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions import csv_syntax as csv
-from lendloom.functions.scalars import named
+from lendloom.functions.scalars import named, text
 from lendloom.operators.joins import attach_labels
 from lendloom.operators.projections import cast_int
 from lendloom.operators.sampling import SPLIT
-from lendloom.plans.schemas import ROW_ORD, TARGET
+from lendloom.plans.schemas import ROW_ORD, TARGET, FileNames
 from lendloom.sources.csv_text import named_fields, text_blocks
 from lendloom.sources.tables import MAX_COLUMNS, collect_bounded
 
@@ -24,8 +24,7 @@ EXPORT = "export_id"
 FILE_KEYS = (EXPORT, "file_name")
 RECORD_KEYS = (EXPORT, ROW_ORD)
 
-FEATURES_FILE, LABELS_FILE = "features.csv", "labels.csv"
-CONTINUOUS_FILE, CATEGORICAL_FILE = CATALOG_FILES = ("continuous.csv", "categorical.csv")
+EXPORT_NAMES = FileNames("features.csv", "labels.csv", "continuous.csv", "categorical.csv")
 
 # The label file's indicator of default, and the header of a row index exported by mistake.
 POSITIVE_COLUMN = "1"
@@ -51,37 +50,33 @@ CONTINUOUS_FEATURES = (
 )
 
 
-def file_blocks(files: DataFrame, *names: str) -> DataFrame:
+def file_blocks(files: DataFrame, *names: str, name_blanks: bool = False) -> DataFrame:
     """The record blocks of all files with one of these names."""
-    return text_blocks(files.where(F.col("file_name").isin(*names)), FILE_KEYS)
-
-
-def _clean(name: str) -> str:
-    return f"lower(replace({name}, ' ', '_'))"
+    return text_blocks(files.where(F.col("file_name").isin(*names)), FILE_KEYS, name_blanks)
 
 
 def _without_index(names: str) -> str:
-    return f"filter({names}, (h, i) -> h NOT IN ('{INDEX_COLUMN}', concat('Unnamed: ', i)))"
+    return f"filter({names}, h -> h NOT IN ('', '{INDEX_COLUMN}'))"
 
 
 def read_numbers(files: DataFrame, file_name: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of one kind of file, found by cleaned header; non-numbers are null."""
-    real = f"transform({_without_index('header')}, h -> {_clean('h')})"
+    real = f"transform({_without_index('header')}, h -> {csv.plain_name('h')})"
     complaint = f"concat('cleaned column names collide in ', file_name, ' of export ', {EXPORT})"
     # As a filter, the check runs on every file's first block, whichever columns are used later.
     is_unambiguous = f"assert_true(size(array_distinct({real})) = size({real}), {complaint})"
     blocks = (
         file_blocks(files, file_name)
         .where(f"first_row > 0 OR {is_unambiguous} IS NULL")
-        .withColumn("header", F.expr(f"transform(header, h -> {_clean('h')})"))
+        .withColumn("header", F.expr(f"transform(header, h -> {csv.plain_name('h')})"))
     )
     values = {column: csv.to_number(f"values[{i}]") for i, column in enumerate(columns)}
     return named_fields(blocks, columns).selectExpr(*RECORD_KEYS, *named(values))
 
 
-def read_labels(files: DataFrame) -> DataFrame:
+def read_labels(files: DataFrame, names: FileNames = EXPORT_NAMES) -> DataFrame:
     """The ``target`` at every position of every label file."""
-    labels = read_numbers(files, LABELS_FILE, [POSITIVE_COLUMN])
+    labels = read_numbers(files, names.labels, [POSITIVE_COLUMN])
     # Spark would take the labels to be as small as their compressed files, and broadcast them.
     return cast_int(labels.withColumnRenamed(POSITIVE_COLUMN, TARGET), [TARGET]).hint("merge")
 
@@ -90,59 +85,64 @@ def load_training_files(
     files: DataFrame,
     continuous: Sequence[str] = CONTINUOUS_FEATURES,
     categorical: Sequence[str] = CATEGORICAL_FEATURES,
+    names: FileNames = EXPORT_NAMES,
 ) -> DataFrame:
     """One row per feature record, with categoricals truncated and ``target`` attached by position.
 
     The job fails if two columns of a file have the same name once cleaned.
     """
-    features = read_numbers(files, FEATURES_FILE, [*categorical, *continuous])
-    return attach_labels(cast_int(features, categorical), read_labels(files), RECORD_KEYS)
+    features = read_numbers(files, names.features, list(dict.fromkeys([*categorical, *continuous])))
+    return attach_labels(cast_int(features, categorical), read_labels(files, names), RECORD_KEYS)
 
 
-def _catalog_entries(files: DataFrame) -> DataFrame:
-    rows = named_fields(file_blocks(files, *CATALOG_FILES), ["feature", "column_index"])
+def _catalog_entries(files: DataFrame, names: FileNames) -> DataFrame:
+    blocks = file_blocks(files, names.continuous, names.categorical)
+    rows = named_fields(blocks, ["feature", "column_index"])
     return rows.selectExpr(*FILE_KEYS, "values[0] AS feature", "values[1] AS column_index")
 
 
-def listed_features(files: DataFrame) -> tuple[list[str], list[str]]:
-    """The continuous and the categorical features of all catalogs; one in both is categorical."""
-    entries = _catalog_entries(files).selectExpr("file_name", f"{_clean('feature')} AS feature")
-    listed = {name: set() for name in CATALOG_FILES}
-    for file_name, feature in collect_bounded(entries.distinct(), MAX_COLUMNS, "listed features"):
+def listed_features(
+    files: DataFrame, names: FileNames = EXPORT_NAMES
+) -> tuple[list[str], list[str]]:
+    """The continuous and the categorical features of all catalogs. A feature may be both."""
+    plain = f"{csv.plain_name('feature')} AS feature"
+    entries = _catalog_entries(files, names).selectExpr("file_name", plain).distinct()
+    listed = {names.continuous: [], names.categorical: []}
+    for file_name, feature in collect_bounded(entries, MAX_COLUMNS, "listed features"):
         if feature not in (None, TARGET, SPLIT, *RECORD_KEYS):
-            listed[file_name].add(feature)
-    categorical = listed[CATEGORICAL_FILE]
-    return sorted(listed[CONTINUOUS_FILE] - categorical), sorted(categorical)
+            listed[file_name].append(feature)
+    return sorted(listed[names.continuous]), sorted(listed[names.categorical])
 
 
-def _sizes_and_layouts(files: DataFrame) -> DataFrame:
+def _sizes_and_layouts(files: DataFrame, names: FileNames) -> DataFrame:
     """Per export: ``n_features`` and ``n_labels`` records, and the feature file's ``layout``."""
-    is_features, is_labels = f"file_name = '{FEATURES_FILE}'", f"file_name = '{LABELS_FILE}'"
-    names = f"transform({_without_index('header')}, h -> replace(h, ' ', '_'))"
+    is_features, is_labels = (f"file_name = {text(n)}" for n in (names.features, names.labels))
+    layout = f"transform({_without_index('header')}, h -> replace(h, ' ', '_'))"
     return (
-        text_blocks(files, FILE_KEYS)
+        text_blocks(files, FILE_KEYS, name_blanks=False)
         .groupBy(EXPORT)
         .agg(
             F.expr(f"sum(IF({is_features}, size(records), 0)) AS n_features"),
             F.expr(f"sum(IF({is_labels}, size(records), 0)) AS n_labels"),
-            F.expr(f"max(IF({is_features}, {names}, array())) AS layout"),
+            F.expr(f"max(IF({is_features}, {layout}, array())) AS layout"),
         )
     )
 
 
-def validate_training_files(files: DataFrame) -> DataFrame:
+def validate_training_files(files: DataFrame, names: FileNames = EXPORT_NAMES) -> DataFrame:
     """Per export: whether labels line up with features and the catalogs describe the columns.
 
     Columns and catalog entries meet by grouping, first on name and position and then on name alone.
     """
     columns = (
-        _sizes_and_layouts(files)
+        _sizes_and_layouts(files, names)
         .selectExpr(EXPORT, "n_features", "n_labels", "posexplode_outer(layout) AS (at, feature)")
         .selectExpr("* EXCEPT (at)", "string(at) AS position", "at >= 0 AS is_column")
     )
     # '5' and '+5' are the same position; anything that is no integer stays as written.
     position = f"coalesce(string({csv.to_integer('column_index')}), column_index) AS position"
-    entries = _catalog_entries(files).selectExpr(EXPORT, "feature", position, "true AS is_entry")
+    entries = _catalog_entries(files, names)
+    entries = entries.selectExpr(EXPORT, "feature", position, "true AS is_entry")
     sizes = [F.max(size).alias(size) for size in ("n_features", "n_labels")]
     is_valid = "n_features > 0 AND n_features = n_labels AND n_misplaced + n_unlisted = 0"
     return (

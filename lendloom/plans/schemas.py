@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 APPLICANT, LOAN, CREDIT = IDS = ("sk_id_curr", "sk_id_prev", "sk_id_bureau")
@@ -25,6 +27,15 @@ SOURCE_TABLES = (APPLICATIONS, *HISTORIES)
 _TYPES = {"": DoubleType(), "id": LongType(), "int": IntegerType(), "text": StringType()}
 
 
+class FileNames(NamedTuple):
+    """What the four files that pass from preprocessing to training are called."""
+
+    features: str
+    labels: str
+    continuous: str
+    categorical: str
+
+
 def _schema(columns: str) -> StructType:
     """Columns written as ``name`` for a double, else ``name:id``, ``name:int`` or ``name:text``."""
     parts = (column.partition(":") for column in columns.split())

@@ -9,17 +9,19 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.functions.scalars import quote
+from lendloom.functions.scalars import array, quote
 from lendloom.model.inputs import Roles
 from lendloom.model.network import NetworkModel
 from lendloom.model.recipe import Recipe
 from lendloom.model.training import NetworkClassifier
 from lendloom.operators.joins import attach_labels
 from lendloom.operators.metrics import SCORE
-from lendloom.operators.projections import columns_of
+from lendloom.operators.projections import cast_int, columns_of
 from lendloom.operators.sampling import SPLIT, TEST, TRAIN, VAL, train_val_test_split
 from lendloom.plans import exports
-from lendloom.plans.schemas import APPLICANT, HOUR, TARGET
+from lendloom.plans.prepared_files import prepare_training_files
+from lendloom.plans.schemas import APPLICANT, HOUR, TARGET, FileNames
+from lendloom.plans.training_table import PREPARED_NAMES
 from lendloom.session import run_together
 from lendloom.sources.csv_files import read_csv_export, sink_csv
 from lendloom.sources.delivery_store import POSITION
@@ -41,6 +43,13 @@ class Trained:
     def scores(self) -> DataFrame:
         return self.model.transform(self.rows).select(*self.keys, SPLIT, TARGET, SCORE)
 
+    def scores_with_features(self) -> DataFrame:
+        """``scores``, with all other columns of a numeric matrix as the array ``features``."""
+        described = [*self.keys, SPLIT, TARGET]
+        features = array(map(quote, self.rows.drop(*described).columns), "DOUBLE")
+        scored = self.model.transform(self.rows.withColumn("_features", F.expr(features)))
+        return scored.selectExpr(*described, "_features AS features", SCORE)
+
 
 def applicant_roles(rows: DataFrame) -> Roles:
     """Text columns and the hour are embedded; other numbers but key and label are continuous."""
@@ -135,14 +144,19 @@ def continue_training(
 
 
 def train_from_exports(
-    files: DataFrame, folder: str, recipe: Recipe = Recipe(), resume: bool = False
+    files: DataFrame,
+    folder: str,
+    recipe: Recipe = Recipe(),
+    resume: bool = False,
+    names: FileNames = exports.EXPORT_NAMES,
 ) -> Trained:
     """Train on keyless CSV exports, with the features that their catalogs list.
 
-    Records without a label are left out and listed in ``<folder>/unlabelled``.
+    A feature in both catalogs enters both ways, truncated. Records without a label are left out
+    and listed in ``<folder>/unlabelled``.
     """
-    continuous, categorical = exports.listed_features(files)
-    loaded = exports.load_training_files(files, continuous, categorical)
+    continuous, categorical = exports.listed_features(files, names)
+    loaded = exports.load_training_files(files, continuous, categorical, names)
     records = write_table(loaded, f"{folder}/records")
     unlabelled = records.where(F.col(TARGET).isNull()).select(*exports.RECORD_KEYS)
     write_table(unlabelled, f"{folder}/unlabelled")
@@ -151,28 +165,46 @@ def train_from_exports(
 
 
 def train_from_prepared(
-    spark: SparkSession, prepared: str, folder: str, recipe: Recipe = Recipe(), resume: bool = False
+    spark: SparkSession,
+    prepared: str,
+    folder: str,
+    recipe: Recipe = Recipe(),
+    resume: bool = False,
+    names: FileNames = PREPARED_NAMES,
+    truncate_codes: bool = False,
 ) -> Trained:
-    """Train on the CSV files that ``prepare_training_files`` wrote to the folder ``prepared``.
+    """Train on the four CSV files that ``prepare_training_files`` wrote to the folder ``prepared``.
 
-    Every distinct scaled code is a category. Truncating them, as for keyless exports, would merge
-    all categories of a column but its last.
+    Every distinct scaled code is a category. ``truncate_codes`` truncates them as for keyless
+    exports, which merges all categories of a scaled column but its last.
     """
-    keys = [*POSITION, APPLICANT]
+    keys, paths = [*POSITION, APPLICANT], FileNames(*(f"{prepared}/{name}" for name in names))
 
-    def read(name: str, columns: Sequence[str]) -> DataFrame:
+    def read(path: str, columns: Sequence[str]) -> DataFrame:
         fields = [*(f"{key} bigint" for key in keys), *(f"{quote(c)} double" for c in columns)]
-        return read_csv_export(spark, f"{prepared}/{name}", ", ".join(fields))
+        return read_csv_export(spark, path, ", ".join(fields))
 
-    kinds = read_catalogs(spark, f"{prepared}/catalog")
-    labels = read("labels", ["label_0", "label_1"]).selectExpr(*keys, f"int(label_1) AS {TARGET}")
-    labelled = attach_labels(read("features", list(kinds)), labels, keys)
-    records = write_table(labelled, f"{folder}/records")
+    kinds = read_catalogs(spark, paths.continuous, paths.categorical)
     continuous, categorical = ([f for f in kinds if kinds[f] == kind] for kind in KINDS)
+    features = cast_int(read(paths.features, list(kinds)), categorical if truncate_codes else [])
+    labels = read(paths.labels, ["label_0", "label_1"])
+    targets = labels.selectExpr(*keys, f"bigint(label_1) AS {TARGET}")
+    records = write_table(attach_labels(features, targets, keys), f"{folder}/records")
     roles = Roles(keys, TARGET, continuous, categorical, standardize=False)
     return _train_on_matrix(records, roles, folder, recipe, resume)
 
 
+def train_from_archives(
+    archives: DataFrame, folder: str, recipe: Recipe = Recipe(), names: FileNames = PREPARED_NAMES
+) -> Trained:
+    """The long-standing workflow in one call: write the literal training files to
+    ``<folder>/prepared``, then train on those files alone, with truncated codes.
+    """
+    spark, prepared = archives.sparkSession, f"{folder}/prepared"
+    prepare_training_files(archives, prepared, names=names)
+    return train_from_prepared(spark, prepared, folder, recipe, names=names, truncate_codes=True)
+
+
 def _train_on_matrix(
     matrix: DataFrame, roles: Roles, folder: str, recipe: Recipe, resume: bool
 ) -> Trained:

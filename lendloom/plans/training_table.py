@@ -1,4 +1,4 @@
-"""The preprocessing job: from the loan tables, or their zipped deliveries, to a feature matrix."""
+"""The preprocessing job: from the wide applicant table to a feature matrix and its labels."""
 
 from __future__ import annotations
 
@@ -8,46 +8,37 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lendloom.functions.scalars import array, quote
-from lendloom.operators.joins import attach_labels
-from lendloom.operators.profiling import table_shapes
-from lendloom.operators.projections import one_hot_label, split_label, split_metadata
-from lendloom.plans.applicants import (
-    ApplicantFeatures,
-    Tables,
-    applicant_features,
-    history_features,
-)
-from lendloom.plans.schemas import (
-    APPLICANT,
-    APPLICATIONS,
-    CREDIT,
-    HOUR,
-    IDS,
-    LOAN,
-    MEMBER_SCHEMAS,
-    TARGET,
+from lendloom.functions.scalars import array, quote, texts
+from lendloom.operators.projections import (
+    columns_of,
+    melt,
+    one_hot_label,
+    split_label,
+    split_metadata,
 )
+from lendloom.plans.applicants import ApplicantFeatures, Tables, applicant_features
+from lendloom.plans.schemas import APPLICANT, CREDIT, IDS, LOAN, TARGET, FileNames
 from lendloom.session import run_together
 from lendloom.sources import files
-from lendloom.sources.csv_files import sink_csv
-from lendloom.sources.deliveries import BUNDLE_NAME, REJECTED, delivered_schemas
-from lendloom.sources.delivery_store import POSITION, DeliveryStore
 from lendloom.sources.tables import write_table
-from lendloom.stages.catalog import export_catalogs
-from lendloom.stages.preprocessor import DROPPED, Preprocessor, PreprocessorModel
+from lendloom.stages.catalog import CATEGORICAL, CONTINUOUS, export_catalogs
+from lendloom.stages.preprocessor import DROPPED, STANDARD, Preprocessor, PreprocessorModel
 
 log = logging.getLogger(__name__)
 
-# Text columns whose codes enter the matrix unscaled.
-UNSCALED_CODES = (
-    "name_contract_type",
-    "code_gender",
-    "flag_own_car",
-    "flag_own_realty",
-    "emergencystate_mode",
-    "flag_last_appl_per_contract",
-)
+PREPARED_NAMES = FileNames("features", "labels", "catalog/continuous", "catalog/categorical")
+
+# The categorical features whose codes are scaled onto 0 to 1, in matrix order. All other text
+# features enter the matrix as plain codes.
+SCALED_CODES = """
+    name_type_suite name_income_type name_education_type name_family_status name_housing_type
+    occupation_type weekday_appr_process_start hour_appr_process_start organization_type
+    fondkapremont_mode housetype_mode wallsmaterial_mode name_contract_type_bavg
+    weekday_appr_process_start_bavg name_cash_loan_purpose name_contract_status name_payment_type
+    code_reject_reason name_type_suite_bavg name_client_type name_goods_category name_portfolio
+    name_product_type channel_type name_seller_industry name_yield_group product_combination
+    name_contract_status_ccavg status name_contract_status_cavg
+""".split()
 
 # Tells an applicant without earlier applications from one whose usual value is missing.
 NO_HISTORY = "NO_HISTORY"
@@ -55,18 +46,28 @@ NO_HISTORY = "NO_HISTORY"
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """The written feature matrix and one-hot labels, and the preprocessing that made them."""
+    """The stored ``matrix`` of keys, label and features, and the preprocessing that made it."""
 
-    features: DataFrame
-    labels: DataFrame
+    matrix: DataFrame
     keys: Sequence[str]
     preprocessing: PreprocessorModel
 
     def packed(self) -> DataFrame:
         """Keys, label indicators and the ``features`` array."""
-        matrix = pack_features(self.features, self.keys, self.preprocessing)
-        labelled = attach_labels(matrix, self.labels, self.keys)
-        return labelled.select(*self.labels.columns, "features")
+        rows = pack_features(self.matrix, [*self.keys, TARGET], self.preprocessing)
+        labelled = one_hot_label(rows, TARGET)
+        return labelled.select(*labelled.drop("features").columns, "features")
+
+    def cells(self) -> DataFrame:
+        """One row per matrix row and kept ``feature``, with its ``kind`` and ``value``."""
+        features, continuous = self.preprocessing.features(), self.preprocessing.features(STANDARD)
+        kinds = (CONTINUOUS if feature in continuous else CATEGORICAL for feature in features)
+        return melt(self.matrix, self.keys, map(quote, features), "DOUBLE").selectExpr(
+            *self.keys,
+            f"{texts(features)}[position] AS feature",
+            f"{texts(kinds)}[position] AS kind",
+            "value",
+        )
 
 
 def pack_features(matrix: DataFrame, keys: Sequence[str], fitted: PreprocessorModel) -> DataFrame:
@@ -81,8 +82,8 @@ def loan_preprocessor(
     """The preprocessing of the wide table in either layout; ids and label are no features."""
     return Preprocessor(
         passthrough=(*keys, *IDS, TARGET),
-        categorical=(HOUR,),
-        keep_codes=UNSCALED_CODES,
+        categorical=SCALED_CODES,
+        keep_codes=columns_of(wide.frame, "text", SCALED_CODES),
         missing_labels={} if literal else dict.fromkeys(wide.packs["previous_texts"], NO_HISTORY),
     )
 
@@ -104,66 +105,42 @@ def prepare_applicants(wide: ApplicantFeatures, fitted: PreprocessorModel, path:
 
 def training_table(tables: Tables, folder: str, literal: bool = False) -> TrainingTable:
     """Write the keyed matrix and labels as Parquet, with catalogs, reports and fitted state."""
-    wide = applicant_features(tables, literal)
-    return _write_training_table(wide, (APPLICANT,), literal, folder, write_table)
+    wide = applicant_features(tables, literal, traced=True)
+    return write_training_table(wide, (APPLICANT,), literal, folder, write_table)
 
 
-def prepare_training_files(
-    archives: DataFrame,
-    folder: str,
-    literal: bool = True,
-    bundle_name: str = BUNDLE_NAME,
-    infer_columns: bool = False,
-) -> TrainingTable:
-    """The whole job, from zipped deliveries to feature, label and catalog files in CSV.
-
-    The typed tables, bad records and rejected deliveries are kept in ``<folder>/tables``. A rerun
-    loads only deliveries that are not there yet, and writes all other outputs afresh. With
-    ``infer_columns``, an extra pass finds the columns that the files really have.
-    """
-    schemas = delivered_schemas(archives, MEMBER_SCHEMAS) if infer_columns else MEMBER_SCHEMAS
-    store = DeliveryStore(archives.sparkSession, f"{folder}/tables", schemas, bundle_name)
-    store.ingest(archives)
-    tables = {name: store.table(name).drop("origin") for name in store.members}
-    loaded = table_shapes({name: df.drop(*POSITION) for name, df in tables.items()})
-    n_rejected, _ = run_together(
-        store.spark,
-        [
-            store.deliveries().where(f"origin = '{REJECTED}'").count,
-            lambda: write_table(loaded, f"{folder}/reports/table_shapes"),
-        ],
-    )
-    if n_rejected:
-        log.warning("%d deliveries were rejected; see %s/deliveries", n_rejected, store.path)
-    wide = history_features(tables, literal, POSITION).attach_to(tables[APPLICATIONS], unique=False)
-    return _write_training_table(wide, (*POSITION, APPLICANT), literal, folder, sink_csv)
-
-
-def _write_training_table(
+def write_training_table(
     wide: ApplicantFeatures,
     keys: Sequence[str],
     literal: bool,
     folder: str,
     sink: Callable[[DataFrame, str], DataFrame],
+    names: FileNames = PREPARED_NAMES,
 ) -> TrainingTable:
-    spark = wide.frame.sparkSession
+    """Preprocess a traced wide table once, with its label attached, into ``<folder>/matrix``.
+
+    The features and labels that ``sink`` writes are projections of it, so nothing joins them again.
+    """
+    spark, paths = wide.frame.sparkSession, FileNames(*(f"{folder}/{name}" for name in names))
     with files.scratch_folder(spark, "applicants") as scratch:
         wide = wide.write(f"{scratch}/wide")
         ids = [column for column in IDS if column in wide.frame.columns]
-        metadata, rest = split_metadata(wide.frame, ids, keys)
-        raw, targets = split_label(rest, TARGET, keys)
+        metadata, raw = split_metadata(wide.frame, ids, keys)
         fitted = loan_preprocessor(wide, keys, literal).fit(raw)
         log.info("dropped as sparse: %s", ", ".join(fitted.features(DROPPED)) or "nothing")
-        features, labels, *_ = run_together(
+        matrix, *_ = run_together(
             spark,
             [
-                lambda: sink(fitted.transform(raw), f"{folder}/features"),
-                lambda: sink(one_hot_label(targets, TARGET), f"{folder}/labels"),
+                lambda: write_table(fitted.transform(raw), f"{folder}/matrix"),
                 lambda: write_table(metadata, f"{folder}/metadata"),
-                lambda: export_catalogs(fitted.catalog(spark), f"{folder}/catalog"),
+                lambda: export_catalogs(fitted.catalog(spark), paths.continuous, paths.categorical),
                 lambda: write_table(fitted.dropped(spark), f"{folder}/reports/dropped_columns"),
                 lambda: write_table(wide.stage_shapes(), f"{folder}/reports/stage_shapes"),
                 lambda: fitted.save(f"{folder}/preprocessing"),
             ],
         )
-    return TrainingTable(features, labels, keys, fitted)
+    features, targets = split_label(matrix, TARGET, keys)
+    labels = one_hot_label(targets, TARGET)
+    writes = [lambda: sink(features, paths.features), lambda: sink(labels, paths.labels)]
+    run_together(spark, writes)
+    return TrainingTable(matrix, keys, fitted)

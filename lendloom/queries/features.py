@@ -34,7 +34,7 @@ def applicant_features_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of every input table, and of the wide table after each stage."""
     tables = read_tables(spark, data_dir, SOURCE_TABLES)
-    stages = applicants.applicant_features(tables).stage_shapes()
+    stages = applicants.applicant_features(tables, traced=True).stage_shapes()
     return profiling.table_shapes(tables, "stage_name").unionByName(stages)
 
 
@@ -59,7 +59,7 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     def listing(layout: str) -> DataFrame:
         wide = applicants.applicant_features(tables, literal=layout == "literal")
         features = catalog.feature_catalog(wide.frame.drop(TARGET, *IDS), declared=[HOUR])
-        catalog.export_catalogs(features, f"{folder}/{layout}")
+        catalog.export_catalogs(features, *(f"{folder}/{layout}/{kind}" for kind in catalog.KINDS))
         return features
 
     layouts = ("corrected", "literal")

@@ -21,7 +21,7 @@ from lendloom.plans.schemas import (
     TARGET,
 )
 from lendloom.plans.training import applicant_roles
-from lendloom.plans.training_table import UNSCALED_CODES
+from lendloom.plans.training_table import SCALED_CODES
 from lendloom.queries.inputs import cohorts
 from lendloom.session import run_together
 from lendloom.sources.files import new_folder
@@ -54,7 +54,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category codes of old and new applicants, scaled so that the old span 0 to 1."""
     labelled, everyone = cohorts(spark, data_dir)
-    columns = [c for c in applicant_roles(labelled).categorical if c not in UNSCALED_CODES]
+    columns = [c for c in applicant_roles(labelled).categorical if c in SCALED_CODES]
     encoder = LabelEncoder().fit(labelled.select(columns))
     scaler = MinMaxScaler(columns).fit(encoder.transform(labelled.select(columns)))
     folder = new_folder(spark, "minmax-scaler")

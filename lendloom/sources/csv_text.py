@@ -10,6 +10,8 @@ split, checked and typed by many tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,11 +21,12 @@ from pyspark.sql.types import StructType
 
 from lendloom.functions import csv_syntax as csv
 from lendloom.functions.scalars import array, named, texts
+from lendloom.operators.joins import INTEGER_BYTES, lookup_join
 from lendloom.session import shuffle_partitions
-from lendloom.sources.record_runs import BLOCK_FIELDS, as_text, blocks_of, open_in_place
-from lendloom.sources.tables import MAX_COLUMNS, collect_bounded
+from lendloom.sources.files import new_folder
+from lendloom.sources.record_runs import BLOCK_FIELDS, as_text, blocks_of, in_batches, open_in_place
+from lendloom.sources.tables import MAX_COLUMNS, collect_bounded, materialize
 
-BLOCK_RECORDS = 5_000
 BLOCK_COLUMNS = ("header", "first_row", "records")
 
 
@@ -31,45 +34,36 @@ def _file_columns(blocks: DataFrame) -> list[str]:
     return [column for column in blocks.columns if column not in BLOCK_COLUMNS]
 
 
-def text_blocks(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut files into blocks. A file is a row with ``keys`` and ``file_text`` or ``file_path``."""
-    if "file_path" not in files.columns:
-        return _cut_texts(files, keys)
-    small = files.where("file_path IS NULL").drop("file_path")
-    large = files.where("file_path IS NOT NULL").drop("file_text")
-    return _cut_texts(small, keys).unionByName(_cut_in_place(large, keys))
+def text_blocks(files: DataFrame, keys: Sequence[str], name_blanks: bool = True) -> DataFrame:
+    """Cut files into blocks. A file is a row with ``keys`` and ``file_text`` or ``file_path``.
 
+    A task reads a file in bounded pieces; bytes that are no UTF-8 become U+FFFD. Blank header
+    fields are called 'Unnamed: <position>', or stay empty without ``name_blanks``.
+    """
+    carried = to_arrow_schema(files.drop("file_text", "file_path").schema)
+    schema = pa.schema([*carried, *BLOCK_FIELDS])
+
+    def blocks(batch: pa.RecordBatch) -> Iterator[dict]:
+        for row, file in enumerate(batch.select(carried.names).to_pylist()):
+            with as_text(_open(batch, row), errors="replace") as text:
+                yield from (file | block for block in blocks_of(text))
 
-def _cut_texts(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Runs stay plain text until after the shuffle; as records they take several times the room."""
-    carried = [column for column in files.columns if column != "file_text"]
-    runs = f"posexplode_outer({csv.split_runs('file_text', BLOCK_RECORDS)}) AS (_run_no, _run)"
-    data_records = f"slice({csv.split_records('_run')}, IF(_run_no = 0, 2, 1), {BLOCK_RECORDS})"
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(chain.from_iterable(map(blocks, batches)), schema)
+
+    names = csv.column_names("header") if name_blanks else csv.header_fields("header")
     return (
-        files.withColumn("_first", F.expr(csv.first_record("file_text")))
-        .selectExpr(*carried, "_first", runs)
+        files.mapInArrow(cut, from_arrow_schema(schema))
         # Text can compress a hundredfold, so its size must not decide the number of tasks.
-        .repartition(shuffle_partitions(files.sparkSession), *keys, "_run_no")
-        .selectExpr(
-            *carried,
-            f"{csv.column_names('_first')} AS header",
-            f"greatest(_run_no * {BLOCK_RECORDS}L - 1, 0) AS first_row",
-            f"coalesce({data_records}, array()) AS records",
-        )
+        .repartition(shuffle_partitions(files.sparkSession), *keys, "first_row")
+        .withColumn("header", F.expr(names))
     )
 
 
-def _cut_in_place(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    schema = pa.schema([*to_arrow_schema(files.drop("file_path").schema), *BLOCK_FIELDS])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            with as_text(open_in_place(file["file_path"])) as text:
-                for block in blocks_of(text):
-                    yield pa.RecordBatch.from_pylist([file | block], schema)
-
-    blocks = files.mapInArrow(cut, from_arrow_schema(schema)).repartition(*keys, "first_row")
-    return blocks.withColumn("header", F.expr(csv.column_names("header")))
+def _open(files: pa.RecordBatch, row: int) -> BinaryIO:
+    if "file_path" in files.schema.names:
+        return open_in_place(files["file_path"][row].as_py())
+    return pa.BufferReader(files["file_text"][row].as_buffer() or b"")
 
 
 def store_blocks(blocks: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -186,18 +180,17 @@ def infer_types(blocks: DataFrame, by: Sequence[str], pad_short: bool) -> DataFr
 def scan_csv_cells(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Files of any layouts as one long table of cells, typed per file and column.
 
-    The types are joined to the files, one row to one row, rather than to the far more numerous
-    cells, so no cell is ever shuffled.
+    The files are read and cut once, into stored blocks. The types are joined to the blocks rather
+    than to the far more numerous cells, so no cell is ever shuffled.
     """
-    types = (
-        infer_types(text_blocks(files, keys), [*keys, "column_no"], pad_short=True)
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(column_no, data_type))).data_type AS _types"))
-    )
-    # The size of compressed text says little about either side, so neither may be broadcast.
-    typed_files = files.join(types.hint("shuffle_hash"), list(keys))
+    blocks = store_blocks(text_blocks(files, keys), new_folder(files.sparkSession, "csv-blocks"))
+    by_column = infer_types(blocks, [*keys, "column_no"], pad_short=True)
+    in_order = F.expr("sort_array(collect_list(struct(column_no, data_type))).data_type AS _types")
+    types = materialize(by_column.groupBy(*keys).agg(in_order), "csv-types")
+    row_bytes = F.octet_length(F.concat_ws("", *keys)) + (F.size("_types") + 1) * INTEGER_BYTES
+    n_bytes = types.agg(F.sum(row_bytes)).first()[0] or 0
     return (
-        cells(text_blocks(typed_files, keys), pad_short=True)
+        cells(lookup_join(blocks, types, keys, n_bytes, deal_by=["first_row"]), pad_short=True)
         .where("row_ord IS NOT NULL")
         .withColumn("data_type", F.expr("_types[column_no]"))
         .selectExpr(

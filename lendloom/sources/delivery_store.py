@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -10,30 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendloom.functions.csv_syntax import column_names
 from lendloom.functions.scalars import texts
 from lendloom.operators.projections import stack
 from lendloom.session import run_together
 from lendloom.sources import files
-from lendloom.sources.archives import one_task_per_large_member, unpack_archives
-from lendloom.sources.csv_text import store_blocks
+from lendloom.sources.archives import spread_blocks
 from lendloom.sources.deliveries import (
-    BUNDLE,
+    BATCH_DELIVERIES,
     BUNDLE_NAME,
     REJECTED,
-    SINGLE,
-    choose_origins,
+    id_ranges,
     land_records,
     landed_ddl,
-    with_expected_members,
+    of_deliveries,
+    stage_deliveries,
 )
 from lendloom.sources.tables import small_table, write_table
 
 # The columns that order the records of a table.
 POSITION = ("delivery_id", "row_ord")
 
-# A long ingest is committed in batches of about this many archive bytes.
-BATCH_BYTES = 1 << 40
-
 _ORIGINS = "delivery_id bigint, origin string, reason string"
 _VERDICTS = (
     "delivery_id bigint, row_ord bigint, n_missing int, reason string, record string, "
@@ -73,18 +69,27 @@ class DeliveryStore:
         members = {table_name(member): member for member in schemas}
         self.members = {name: members[name] for name in only or members}
 
-    def ingest(self, archives: DataFrame, batch_bytes: int = BATCH_BYTES) -> None:
+    def ingest(self, archives: DataFrame, batch_size: int = BATCH_DELIVERIES) -> None:
         """Load the deliveries that are not loaded yet; rejected ones get another chance."""
+        pending = archives.select("delivery_id").distinct()
         if is_restart := self._n_batches() > 0:
             loaded = self.deliveries().where(F.col("origin") != REJECTED)
-            archives = archives.join(loaded, "delivery_id", "left_anti")
-        chosen = choose_origins(archives, list(self.schemas), self.bundle_name)
-        if is_restart:
-            chosen = chosen.join(self.deliveries(), ["delivery_id", "origin"], "left_anti")
-        with files.scratch_folder(self.spark, "ingest") as scratch:
-            origins = write_table(chosen, f"{scratch}/origins")
-            for in_batch in _id_ranges(origins, batch_bytes):
-                self._load(archives.where(in_batch), origins.where(in_batch).drop("n_bytes"))
+            pending = pending.join(loaded, "delivery_id", "left_anti")
+        for ids in id_ranges(pending, batch_size):
+            batch = archives.where(ids)
+            with files.scratch_folder(self.spark, "ingest") as scratch:
+                origins, blocks = stage_deliveries(
+                    of_deliveries(batch, pending.where(ids)) if is_restart else batch,
+                    list(self.schemas),
+                    set(self.members.values()),
+                    self.bundle_name,
+                    scratch,
+                )
+                if is_restart:
+                    news = origins.join(self.deliveries(), ["delivery_id", "origin"], "left_anti")
+                    origins = write_table(news, f"{scratch}/news")
+                if not (is_restart and origins.isEmpty()):
+                    self._load(origins, blocks)
 
     def table(self, name: str) -> DataFrame:
         """The good records of one table, with ``delivery_id``, ``row_ord`` and ``origin``."""
@@ -104,6 +109,10 @@ class DeliveryStore:
         """Per delivery and table: good records, bad ones, and missing fields in the good ones."""
         return self._current(self._read("ledger", _LEDGER))
 
+    def undeclared_columns(self) -> DataFrame:
+        """The ``member_name`` and ``column_name`` of delivered columns that no schema declares."""
+        return self._read("undeclared", "member_name string, column_name string").distinct()
+
     def _current(self, entries: DataFrame) -> DataFrame:
         """Leave out the rejections of deliveries that a later batch has loaded."""
         if self._n_batches() < 2:
@@ -112,33 +121,25 @@ class DeliveryStore:
         rejected = entries.where(F.col("origin") == REJECTED)
         return loaded.unionByName(rejected.join(loaded, "delivery_id", "left_anti"))
 
-    def _load(self, archives: DataFrame, origins: DataFrame) -> None:
+    def _load(self, origins: DataFrame, blocks: DataFrame) -> None:
         batch = self._n_batches()
 
-        def land(staged: DataFrame, name: str) -> None:
-            own = staged.where(F.col("member_name") == self.members[name])
+        def land(name: str) -> None:
+            own = spread_blocks(blocks.where(F.col("member_name") == self.members[name]))
             land_records(own, self.schemas[self.members[name]], self._folder(name, batch))
 
-        with files.scratch_folder(self.spark, "blocks") as scratch:
-            staged = self._stage_blocks(archives, origins, f"{scratch}/blocks")
-            landings = [partial(land, staged, name) for name in self.members]
-            listing = partial(write_table, origins, self._folder("deliveries", batch))
-            run_together(self.spark, [*landings, listing])
+        reports = {"deliveries": origins, "undeclared": self._undeclared(blocks)}
+        writes = (partial(write_table, df, self._folder(n, batch)) for n, df in reports.items())
+        run_together(self.spark, [*(partial(land, name) for name in self.members), *writes])
         write_table(self._count(origins, batch), self._folder("ledger", batch))
         files.write_bytes(self.spark, f"{self.path}/_batches/{batch}", b"")
 
-    def _stage_blocks(self, archives: DataFrame, origins: DataFrame, path: str) -> DataFrame:
-        """Stored by member, so that a bundle is inflated once and not once for each table."""
-        origin = F.when(F.col("file_name") == self.bundle_name, BUNDLE).otherwise(SINGLE)
-        names = [self.bundle_name, *(f"{member}.zip" for member in self.members.values())]
-        chosen = (
-            archives.where(F.col("file_name").isin(names))
-            .withColumn("origin", origin)
-            .join(origins, ["delivery_id", "origin"], "left_semi")
-        )
-        wanted = with_expected_members(chosen, self.members.values(), self.bundle_name)
-        blocks = unpack_archives(one_task_per_large_member(wanted))
-        return store_blocks(blocks, path, ["member_name"]).withColumn("origin", origin)
+    def _undeclared(self, blocks: DataFrame) -> DataFrame:
+        declared = [f"{m}/{f.name.lower()}" for m, fields in self.schemas.items() for f in fields]
+        headers = blocks.where("first_row = 0").select("member_name", "header").distinct()
+        names = headers.withColumn("column_name", F.explode(F.expr(column_names("header"))))
+        is_declared = F.expr("concat(member_name, '/', lower(column_name))").isin(declared)
+        return names.where(~is_declared).drop("header")
 
     def _count(self, origins: DataFrame, batch: int) -> DataFrame:
         keys = ["delivery_id", "table_name"]
@@ -172,18 +173,3 @@ class DeliveryStore:
             return small_table(self.spark, [], ddl)
         rows = self.spark.read.schema(f"{ddl}, batch int").parquet(f"{self.path}/{name}")
         return rows.where(f"batch >= {batch or 0} AND batch < {n_batches}").drop("batch")
-
-
-def _id_ranges(origins: DataFrame, batch_bytes: int) -> list[str]:
-    """Conditions that cut the deliveries into ranges of ids, which a clustered table can prune."""
-    (n_bytes,) = origins.selectExpr("sum(n_bytes)").first()
-    if n_bytes is None:
-        return []
-    n_parts = math.ceil(n_bytes / batch_bytes)
-    if n_parts < 2:
-        return ["true"]
-    shares = [part / n_parts for part in range(1, n_parts)]
-    cuts = sorted(set(origins.agg(F.percentile_approx("delivery_id", shares)).first()[0]))
-    lower = ["true", *(f"delivery_id > {cut}" for cut in cuts)]
-    upper = [*(f"delivery_id <= {cut}" for cut in cuts), "true"]
-    return [f"{above} AND {below}" for above, below in zip(lower, upper)]

@@ -1,6 +1,8 @@
 """Folders of delivered files as the DataFrames that the archive and CSV readers take.
 
 Files lie either directly in the given folder, which is then number 0, or in numbered subfolders.
+A file of any size is given by its path, and the task that needs it reads it piece by piece through
+PyArrow's file systems. For a store that only Hadoop reaches, pass a table of file contents instead.
 """
 
 from __future__ import annotations
@@ -10,17 +12,13 @@ from pyspark.sql import functions as F
 
 from lendloom.sources.files import qualified
 
-# A larger file is given by its path, and the task that needs it reads it piece by piece.
-MAX_CELL_BYTES = 128 << 20
-
 
 def _listed(spark: SparkSession, folder: str, pattern: str, number: str) -> DataFrame:
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     relative = F.substr("path", F.lit(len(qualified(spark, folder)) + 2))
-    return files.withColumns(
-        {number: _folder_number(relative), "file_name": F.substring_index("path", "/", -1)}
-    )
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return files.select(_folder_number(relative).alias(number), name, "_metadata.file_path")
 
 
 def _folder_number(relative: Column) -> Column:
@@ -32,20 +30,11 @@ def _folder_number(relative: Column) -> Column:
     )
 
 
-def _content_or_path(files: DataFrame, number: str, content: str) -> DataFrame:
-    is_small = F.col("length") <= MAX_CELL_BYTES
-    small = files.where(is_small).selectExpr(number, "file_name", content)
-    large = files.where(~is_small).selectExpr(number, "file_name", "_metadata.file_path")
-    return small.unionByName(large, allowMissingColumns=True)
-
-
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ZIP file: ``delivery_id``, ``file_name``, and ``file_bytes`` or ``file_path``."""
-    files = _listed(spark, folder, "*.zip", "delivery_id")
-    return _content_or_path(files, "delivery_id", "content AS file_bytes")
+    """One row per ZIP file: ``delivery_id``, ``file_name`` and ``file_path``."""
+    return _listed(spark, folder, "*.zip", "delivery_id")
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file: ``export_id``, ``file_name``, and ``file_text`` or ``file_path``."""
-    files = _listed(spark, folder, "*.csv", "export_id")
-    return _content_or_path(files, "export_id", "string(content) AS file_text")
+    """One row per CSV file: ``export_id``, ``file_name`` and ``file_path``."""
+    return _listed(spark, folder, "*.csv", "export_id")

@@ -1,10 +1,10 @@
-"""Cut CSV text that is too large to hold into runs of whole records, inside a task."""
+"""Cut CSV text of any size into runs of whole records, a bounded piece at a time."""
 
 from __future__ import annotations
 
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO, TextIO
 
 import pyarrow as pa
@@ -28,9 +28,9 @@ def open_in_place(uri: str) -> BinaryIO:
     return system.open_input_file(path)
 
 
-def as_text(content: BinaryIO) -> TextIO:
+def as_text(content: BinaryIO, errors: str = "strict") -> TextIO:
     """UTF-8 text without its byte order mark and with its line ends untouched."""
-    return io.TextIOWrapper(content, encoding="utf-8-sig", newline="")
+    return io.TextIOWrapper(content, encoding="utf-8-sig", errors=errors, newline="")
 
 
 def record_runs(text: TextIO) -> Iterator[list[str]]:
@@ -54,3 +54,15 @@ def blocks_of(text: TextIO) -> Iterator[dict]:
     for records in runs:
         yield {"header": header, "first_row": first_row, "records": records}
         first_row += len(records)
+
+
+def in_batches(blocks: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Blocks as Arrow batches; those of small files share one."""
+    waiting, size = [], 0
+    for block in blocks:
+        waiting.append({name: block.get(name) for name in schema.names})
+        size += 64 + sum(map(len, block.get("records", ())))
+        if size >= BLOCK_CHARACTERS:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, size = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)

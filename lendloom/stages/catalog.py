@@ -41,16 +41,15 @@ def feature_catalog(
     return catalog_of(features.sparkSession, kept, {*text, *declared})
 
 
-def export_catalogs(catalog: DataFrame, folder: str) -> None:
-    """Replace ``<folder>/continuous`` and ``<folder>/categorical`` with headered CSV."""
-    for kind in KINDS:
-        entries = catalog.where(F.col("kind") == kind).select("feature", "column_index")
-        sink_csv(entries, f"{folder}/{kind}")
+def export_catalogs(catalog: DataFrame, continuous: str, categorical: str) -> None:
+    """Replace the headered CSV at the two paths by the features of either kind."""
+    for kind, path in zip(KINDS, (continuous, categorical)):
+        sink_csv(catalog.where(F.col("kind") == kind).select("feature", "column_index"), path)
 
 
-def read_catalogs(spark: SparkSession, folder: str) -> dict[str, str]:
+def read_catalogs(spark: SparkSession, continuous: str, categorical: str) -> dict[str, str]:
     """The kind of every feature that ``export_catalogs`` listed, in matrix order."""
-    ddl = "feature string, column_index int"
-    catalogs = {kind: read_csv_export(spark, f"{folder}/{kind}", ddl) for kind in KINDS}
+    ddl, paths = "feature string, column_index int", zip(KINDS, (continuous, categorical))
+    catalogs = {kind: read_csv_export(spark, path, ddl) for kind, path in paths}
     entries = collect_bounded(stack(catalogs, "kind"), MAX_COLUMNS, "listed features")
     return {e.feature: e.kind for e in sorted(entries, key=lambda entry: entry.column_index)}

@@ -20,11 +20,9 @@ def land_archives(archives: DataFrame, folder: str) -> StreamJob:
     all four together. A member's first row carries its ``header``. An archive with any damaged CSV
     member lands nothing.
     """
-    blocks = unpack_archives(archives, whole_only=True)
-    reportable = blocks.where("damage IS NOT NULL OR member_name IS NOT NULL")
     status = f"""CASE WHEN damage IS NOT NULL THEN '{UNREADABLE}' WHEN record IS NULL THEN '{EMPTY}'
         WHEN size(fields) = size(header) THEN '{LANDED}' ELSE '{RAGGED}' END"""
-    landing = records(reportable, keep_empty_files=True).selectExpr(
+    landing = records(unpack_archives(archives), keep_empty_files=True).selectExpr(
         "delivery_id",
         "file_name",
         "coalesce(member_name, '') AS member_name",

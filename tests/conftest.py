@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from lendloom.plans.schemas import NEW_APPLICATIONS, SOURCE_TABLES
 from lendloom.session import configured
+from lendloom.sources.files import shared_folder
 from lendloom.sources.tables import small_table
 from tests.support import data_dir
 
@@ -43,6 +45,19 @@ def table(spark):
     return lambda ddl, *rows: small_table(spark, rows, ddl)
 
 
+@pytest.fixture
+def outputs(spark):
+    """Find the one folder that a query has made for some purpose during the test."""
+    shared = Path(shared_folder(spark)) / "lendloom"
+    earlier = set(shared.glob("*"))
+
+    def find(purpose):
+        (folder,) = set(shared.glob(f"{purpose}-{'?' * 32}")) - earlier
+        return folder
+
+    return find
+
+
 @pytest.fixture
 def like_a_cluster(spark):
     """Keep small test data in many partitions and out of automatic broadcasts."""

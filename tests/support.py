@@ -1,6 +1,9 @@
 """Helpers that several test modules share."""
 
+import io
 import os
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -28,6 +31,17 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def shuffled_columns(df: DataFrame) -> str:
+    """The inputs of all exchanges in the plan."""
+    return " ".join(re.findall(r"^\(\d+\) Exchange\nInput (.*)", physical_plan(df), re.MULTILINE))
+
+
 def _kind(data_type: pa.DataType) -> str:
     return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)
 

@@ -3,12 +3,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from lendloom.operators.rollups import roll_up
 from lendloom.plans import applicants
 from lendloom.plans.schemas import APPLICATIONS, IDS, NEW_APPLICATIONS, SOURCE_TABLES
 from lendloom.plans.training_table import training_table
 from lendloom.sources.tables import read_tables
-from lendloom.stages.catalog import read_catalogs
-from tests.support import assert_same_table, data_dir, rows
+from lendloom.stages.catalog import KINDS, read_catalogs
+from tests.support import assert_same_table, data_dir, physical_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +25,26 @@ def test_a_join_that_multiplies_applicants_fails_the_job(tables, tmp_path):
         doubled.attach_to(tables[APPLICATIONS]).write(str(tmp_path / "wide"))
 
 
+def test_stage_shapes_show_the_stage_at_which_a_key_is_doubled(tables, monkeypatch):
+    everyone = tables[APPLICATIONS].join(tables["bureau"], "sk_id_curr", "left_semi")
+    (doubled,) = everyone.select("sk_id_curr").first()
+
+    def faulty_roll_up(history, key, aggregates):
+        rolled_up = roll_up(history, key, aggregates)
+        again = rolled_up.where(F.col(key) == doubled)
+        return rolled_up.union(again) if history is tables["bureau"] else rolled_up
+
+    monkeypatch.setattr(applicants, "roll_up", faulty_roll_up)
+    shapes = applicants.applicant_features(tables, traced=True).stage_shapes().collect()
+    assert [shape.n_rows for shape in shapes] == [100] * 4 + [101] * 5
+    assert shapes[4].stage_name == "bureau_means"
+
+
+def test_stage_shapes_run_every_join(tables, like_a_cluster):
+    plan = physical_plan(applicants.applicant_features(tables, traced=True).stage_shapes())
+    assert plan.count("Join type: LeftOuter") == 8
+
+
 def test_applications_that_repeat_an_id_each_get_its_history(tables):
     copies = F.expr("explode(sequence(1, IF(target = 2, 60, 1)))")
     repeated = tables[APPLICATIONS].withColumn("row_ord", copies)
@@ -42,8 +63,12 @@ def test_skipping_other_peoples_history_changes_no_feature(tables):
 def test_literal_matrix_has_the_established_two_hundred_columns(spark, tmp_path):
     stored = read_tables(spark, data_dir("sf0.01"), SOURCE_TABLES)
     written = training_table(stored, str(tmp_path), literal=True)
-    kinds = read_catalogs(spark, f"{tmp_path}/catalog")
-    assert written.features.columns == ["sk_id_curr", *kinds]
+    kinds = read_catalogs(spark, *(f"{tmp_path}/catalog/{kind}" for kind in KINDS))
+    features, labels = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("features", "labels"))
+    assert features.columns == ["sk_id_curr", *kinds]
+    assert rows(features) == rows(written.matrix.drop("target"))
+    assert rows(labels) == rows(written.packed().drop("features"))
+    assert "Exchange" not in physical_plan(written.packed())
     assert (len(kinds), list(kinds.values()).count("categorical")) == (200, 36)
     group_starts = {
         120: "loan_income_ratio",

@@ -11,13 +11,14 @@ from lendloom.plans.schemas import MEMBER_SCHEMAS
 from lendloom.queries import features_sql
 from lendloom.queries import files as queries
 from lendloom.queries.streams import stream_ingest_archives
+from lendloom.sources import archives as archive_reader
 from lendloom.sources import files, folders
-from lendloom.sources.archives import ARCHIVE_SCHEMA, unpack_archives
-from lendloom.sources.deliveries import delivered_schemas, scan_zip_csv
+from lendloom.sources.archives import ARCHIVE_SCHEMA, stage_archives, unpack_archives
+from lendloom.sources.deliveries import scan_zip_csv
 from lendloom.sources.delivery_store import DeliveryStore, table_name
 from tests import by_hand
 from tests.by_hand import zipped
-from tests.support import assert_matches_sql, data_dir, rows
+from tests.support import assert_matches_sql, data_dir, rows, shuffled_columns
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +92,7 @@ def test_restart_loads_the_remaining_deliveries_once(
     store = DeliveryStore(spark, str(tmp_path), schemas)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "write_bytes", stop_before_second_marker)
-        store.ingest(odd_archives, batch_bytes=100)
+        store.ingest(odd_archives, batch_size=1)
     assert rows(store.ledger()) == LEDGER[:2]
     assert store.table("a").count() == 2
     for _ in range(2):
@@ -119,7 +120,7 @@ def test_single_member_scan_reports_what_it_leaves_out(spark, schemas, odd_archi
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
-def test_no_cut_or_altered_byte_fails_the_job_or_changes_a_record(table, method):
+def test_no_cut_or_altered_byte_fails_the_job_or_changes_a_record(table, method, tmp_path):
     # Every way of cutting or corrupting one byte of a made-up archive.
     whole = zipped({"A.csv": "ID,X\n" + "1,2\n" * 30}, method)
     spoiled = [whole[:at] for at in range(len(whole))] + [
@@ -128,9 +129,51 @@ def test_no_cut_or_altered_byte_fails_the_job_or_changes_a_record(table, method)
         for bits in (1, 4, 8, 255)
     ]
     archives = table(ARCHIVE_SCHEMA, *((i, "a.zip", content) for i, content in enumerate(spoiled)))
-    blocks = unpack_archives(archives.selectExpr("*", "array('A.csv') AS members")).collect()
+    archives = archives.selectExpr("*", "array('A.csv') AS members")
+    blocks = unpack_archives(archives).collect()
     assert len(blocks) == len(spoiled)
     assert all(block.damage or block.records == ["1,2"] * 30 for block in blocks)
+    staged = stage_archives(archives, f"{tmp_path}/blocks").intact_blocks()
+    intact = sorted((block.delivery_id, block.records) for block in blocks if not block.damage)
+    assert rows(staged.select("delivery_id", "records")) == intact
+
+
+def test_blocks_before_a_late_checksum_failure_are_not_loaded(spark, table, schemas, tmp_path):
+    # A made-up member of several blocks, altered on purpose in its last record.
+    text = "ID,X\n" + "1,2\n" * 600_000 + "777,7\n"
+    altered = zipped({"A.csv": text}, zipfile.ZIP_STORED).replace(b"777,7", b"888,8")
+    bundle, b = zipped({"A.csv": "ID,X\n5,6", "b.csv": "ID"}), zipped({"b.csv": "ID\n1"})
+    delivered = {"A.csv.zip": altered, "b.csv.zip": b, "bundle.zip": bundle}
+    archives = table(ARCHIVE_SCHEMA, *((1, *file) for file in delivered.items()))
+    store = DeliveryStore(spark, f"{tmp_path}/store", schemas)
+    store.ingest(archives)
+    assert (rows(store.table("a")), rows(store.table("b"))) == ([(1, 0, "bundle", 5, 6.0)], [])
+    assert scan_zip_csv(archives, "A.csv", schemas["A.csv"], f"{tmp_path}/scan").isEmpty()
+
+
+def test_members_are_inflated_once_and_archives_never_shuffled(
+    spark, schemas, odd_archives, tmp_path, monkeypatch, like_a_cluster
+):
+    log = tmp_path / "opened"
+    as_text, store_blocks = archive_reader.as_text, archive_reader.store_blocks
+
+    def logged(member):
+        with log.open("a") as lines:
+            print(member.name, file=lines)
+        return as_text(member)
+
+    def unshuffled(blocks, *arguments):
+        assert "file_bytes" not in shuffled_columns(blocks)
+        return store_blocks(blocks, *arguments)
+
+    monkeypatch.setattr(archive_reader, "as_text", logged)
+    monkeypatch.setattr(archive_reader, "store_blocks", unshuffled)
+    store = DeliveryStore(spark, f"{tmp_path}/store", schemas)
+    store.ingest(odd_archives.where("delivery_id = 1"))
+    assert sorted(log.read_text().split()) == ["A.csv", "b.csv"]
+    # The second delivery needs its bundle too, and the first is not opened again.
+    store.ingest(odd_archives.where("delivery_id <= 2"))
+    assert sorted(log.read_text().split()) == ["A.csv"] * 3 + ["b.csv"] * 3
 
 
 def test_one_large_member_is_parsed_by_many_tasks(table, schemas, tmp_path, like_a_cluster):
@@ -141,17 +184,16 @@ def test_one_large_member_is_parsed_by_many_tasks(table, schemas, tmp_path, like
     assert good.where("id = row_ord AND x = id + 0.5").distinct().count() == good.count() == 250_000
 
 
-def test_undeclared_columns_get_inferred_types_and_may_be_missing(table, schemas, tmp_path):
+def test_undeclared_columns_get_inferred_types_and_may_be_missing(spark, table, schemas, tmp_path):
     archive = table(ARCHIVE_SCHEMA, (1, "A.csv.zip", zipped({"A.csv": "NOTE,ID,N\nhi,x,3\n,y,NA"})))
-    found = delivered_schemas(archive, schemas)
-    assert found == {**schemas, "A.csv": StructType.fromDDL("note string, id bigint, n double")}
+    store = DeliveryStore(spark, f"{tmp_path}/store", {"A.csv": schemas["A.csv"]})
+    store.ingest(archive)
+    assert rows(store.undeclared_columns()) == [("A.csv", "N"), ("A.csv", "NOTE")]
     good = scan_zip_csv(archive, "A.csv", None, str(tmp_path))
     assert rows(good) == [(1, 0, "hi", "x", 3.0), (1, 1, None, "y", None)]
 
 
-@pytest.mark.parametrize("cell_bytes", [1 << 20, 0], ids=["as bytes", "opened in place"])
-def test_archives_are_read_from_folders(spark, schemas, tmp_path, monkeypatch, cell_bytes):
-    monkeypatch.setattr(folders, "MAX_CELL_BYTES", cell_bytes)
+def test_archives_are_read_from_folders(spark, schemas, tmp_path):
     inbox = tmp_path / "in box"
     (inbox / "12").mkdir(parents=True)
     (inbox / "bundle.zip").write_bytes(zipped({"A.csv": "ID,X\n1,2", "b.csv": "ID\n5"}))

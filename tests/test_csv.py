@@ -35,9 +35,9 @@ def scanned(table, texts):
     return rows(csv_text.scan_csv_cells(table(FILES, *files), KEYS)), expected
 
 
-@pytest.mark.parametrize("block", [5000, 1], ids=["whole files", "one record per block"])
+@pytest.mark.parametrize("block", [5000, 1], ids=["whole files", "tiny blocks"])
 def test_odd_files_are_read_like_the_standard_library_does(table, monkeypatch, block):
-    monkeypatch.setattr(csv_text, "BLOCK_RECORDS", block)
+    monkeypatch.setattr(record_runs, "BLOCK_CHARACTERS", block)
     actual, expected = scanned(table, ODD_FILES)
     assert actual == expected
 

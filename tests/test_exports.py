@@ -2,7 +2,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from lendloom.model.recipe import Recipe
 from lendloom.plans import exports
+from lendloom.plans.schemas import FileNames
+from lendloom.plans.training import train_from_exports
 from lendloom.queries import files as queries
 from lendloom.sources import folders
 from tests import by_hand
@@ -74,7 +77,7 @@ def test_validation_matches_checking_by_hand(spark, folder, handed_over):
         header, records = files["features.csv"]
         n_labels = len(files.get("labels.csv", ([], []))[1])
         layout = dict(enumerate(h.replace(" ", "_") for h in header if h != "Unnamed: 0"))
-        entries = {tuple(entry) for name in exports.CATALOG_FILES for entry in files[name][1]}
+        entries = {tuple(entry) for name in exports.EXPORT_NAMES[2:] for entry in files[name][1]}
         misplaced = sum(layout.get(by_hand.integer(index)) != name for name, index in entries)
         unlisted = sum(name not in dict(entries) for name in layout.values())
         is_valid = 0 < len(records) == n_labels and not misplaced + unlisted
@@ -128,11 +131,39 @@ def test_catalogs_cannot_list_the_label_as_a_feature(table):
         (1, "continuous.csv", "feature\nX\nTARGET\nBOTH\n"),
         (2, "categorical.csv", "feature\nBOTH\nBOTH\n"),
     )
-    assert exports.listed_features(files) == (["x"], ["both"])
+    assert exports.listed_features(files) == (["both", "x"], ["both"])
 
 
-def test_files_too_large_for_a_cell_are_read_in_place(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "MAX_CELL_BYTES", 100)
+def test_a_column_that_is_really_called_unnamed_is_no_index(table):
+    files = table(
+        FILES,
+        (1, "features.csv", "A,Unnamed: 1,C\n1,2,3\n"),
+        (1, "labels.csv", "0,1\n1,0\n"),
+        (1, "continuous.csv", "feature,column_index\nA,0\nUnnamed:_1,1\nC,2\n"),
+    )
+    assert rows(exports.validate_training_files(files)) == [(1, 1, 1, 0, 0, True)]
+
+
+def test_training_takes_other_file_names_and_a_feature_both_ways(spark, table, tmp_path):
+    names = FileNames("x.csv", "y.csv", "numbers.csv", "codes.csv")
+    contents = ["BOTH\n" + "2.75\n" * 11, "0,1\n" + "1,0\n" * 10, *["feature\nBOTH\n"] * 2]
+    files = table(FILES, *((1, *file) for file in zip(names, contents)))
+    trained = train_from_exports(files, str(tmp_path), Recipe(max_epochs=1), names=names)
+    assert list(trained.model.inputs.scalings) == ["both"]
+    assert trained.model.inputs.vocabulary.listed == {"both": ["2"]}
+    assert trained.model.inputs.encode(trained.rows).first()[-2:] == ([2.0], [0])
+    assert rows(spark.read.parquet(f"{tmp_path}/unlabelled")) == [(1, 10)]
+
+
+@pytest.mark.parametrize("n_records", [1, 300_000])
+def test_a_stray_byte_reads_alike_in_a_file_of_any_size(spark, tmp_path, n_records):
+    # Made up for the test: the last record is Latin-1, not UTF-8.
+    (tmp_path / "features.csv").write_bytes(b"X\n" + b"plain\n" * n_records + b"caf\xe9\n")
+    blocks = exports.file_blocks(folders.read_export_folder(spark, str(tmp_path)), "features.csv")
+    assert blocks.selectExpr("max_by(records, first_row)").first()[0][-1] == "caf\ufffd"
+
+
+def test_files_in_folders_are_read_in_pieces(spark, tmp_path):
     (tmp_path / "features.csv").write_text("X\n" + "".join(f"{i}\n" for i in range(200_000)))
     (tmp_path / "labels.csv").write_text("0,1\n0,1\n1,0\n")
     files = folders.read_export_folder(spark, str(tmp_path))

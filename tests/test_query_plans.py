@@ -7,17 +7,14 @@ import pytest
 from lendloom.plans.applicants import applicant_features
 from lendloom.plans.schemas import SOURCE_TABLES
 from lendloom.queries import files, preprocessing, rollups, sampling
+from lendloom.sources import csv_text
 from lendloom.sources.tables import read_tables
-from tests.support import data_dir
+from tests.support import data_dir, physical_plan, shuffled_columns
 
 
 @pytest.fixture
-def plan(capsys, like_a_cluster):
-    def explain(df):
-        df.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+def plan(like_a_cluster):
+    return physical_plan
 
 
 def count(operator, plan):
@@ -53,13 +50,27 @@ def test_fitted_steps_apply_without_any_shuffle(spark, rough_dir, plan, query):
     assert "Exchange" not in plan(query(spark, rough_dir))
 
 
-@pytest.mark.parametrize("query", [files.load_training_files, files.scan_csv])
-def test_rows_unpacked_from_small_files_are_never_broadcast(spark, capsys, query):
-    query(spark, data_dir("sf0.001")).explain()
-    assert "Broadcast" not in capsys.readouterr().out
+def test_rows_unpacked_from_small_files_are_never_broadcast(spark):
+    assert "Broadcast" not in physical_plan(files.load_training_files(spark, data_dir("sf0.001")))
+
+
+def test_csv_files_are_filtered_at_the_scan_and_only_cut_in_python(spark, plan):
+    loaded = files.load_training_files(spark, data_dir("sf0.001"))
+    assert "EqualTo(file_name,features.csv)" in plan(loaded)
+    assert count("MapInArrow", plan(loaded)) == 2 and "Python" not in plan(loaded)
+    assert "records" in shuffled_columns(loaded) and "file_text" not in shuffled_columns(loaded)
+
+
+def test_cells_come_from_one_scan_of_the_files_and_are_not_shuffled(spark, plan, monkeypatch):
+    stored, store_blocks = [], csv_text.store_blocks
 
+    def recorded(blocks, path):
+        stored.append(blocks)
+        return store_blocks(blocks, path)
 
-def test_csv_text_is_parsed_without_python_and_filtered_at_the_scan(spark, plan):
-    found = plan(files.load_training_files(spark, data_dir("sf0.001")))
-    assert "EqualTo(file_name,features.csv)" in found
-    assert not re.search("Python|Arrow", found)
+    monkeypatch.setattr(csv_text, "store_blocks", recorded)
+    cells = plan(files.scan_csv(spark, data_dir("sf0.001")))
+    (blocks,) = stored
+    assert count("Scan", plan(blocks)) == 1 and "file_text" not in shuffled_columns(blocks)
+    assert "export_files" not in cells and count("Exchange", cells) == 0
+    assert count("BroadcastExchange", cells) == 1 and "BuildRight" in cells

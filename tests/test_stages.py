@@ -97,8 +97,9 @@ def test_preprocessor_equals_the_chain_of_single_stages(patchy, tmp_path):
 def test_catalog_is_the_same_with_and_without_fitting(spark, patchy, tmp_path):
     catalog = feature_catalog(patchy.drop("id"), declared=["hour"])
     assert rows(catalog) == rows(Preprocessor(["id"], ["hour"]).fit(patchy).catalog(spark))
-    export_catalogs(catalog, str(tmp_path))
-    assert list(read_catalogs(spark, str(tmp_path)).items()) == [
+    paths = f"{tmp_path}/continuous", f"{tmp_path}/categorical"
+    export_catalogs(catalog, *paths)
+    assert list(read_catalogs(spark, *paths).items()) == [
         ("four_fifths", "continuous"),
         ("text", "categorical"),
         ("hour", "categorical"),

@@ -5,11 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lendloom.model.network import NetworkModel
 from lendloom.model.recipe import Recipe, early_stopping
 from lendloom.operators.metrics import roc_auc_exact
 from lendloom.operators.sampling import split_sizes
+from lendloom.plans.training import train_on_applications
 from lendloom.queries import files, scoring, training
-from lendloom.sources.tables import read_table
+from lendloom.sources.tables import materialize, read_table
 from tests.support import data_dir, rows
 
 
@@ -27,11 +29,53 @@ def assert_beats_the_outside_score(scores, source, keys):
     assert roc_auc_exact(test).first().auc > floor > 0.5
 
 
-@pytest.mark.parametrize("job", [training.train_classifier, training.default_risk_model])
-def test_held_out_applicants_are_ranked_well(spark, job):
+def test_held_out_applicants_are_ranked_well_and_the_train_loss_falls(spark, outputs):
     folder = data_dir("sf0.1")
     applications = read_table(spark, folder, "application_train")
-    assert_beats_the_outside_score(job(spark, folder), applications, ["sk_id_curr"])
+    scores = training.train_classifier(spark, folder)
+    assert_beats_the_outside_score(scores, applications, ["sk_id_curr"])
+    history = spark.read.parquet(f"{outputs('classifier')}/history").where("split = 'train'")
+    first, *_, last = history.orderBy("epoch").collect()
+    assert last.loss < first.loss
+
+
+def test_sharded_training_keeps_up_with_one_shard_under_the_default_recipe(spark, tmp_path):
+    copies = F.explode(F.sequence(F.col("sk_id_curr") * 5, F.col("sk_id_curr") * 5 + 4))
+    applications = read_table(spark, data_dir("sf0.1"), "application_train")
+    enlarged = materialize(applications.withColumn("sk_id_curr", copies), "enlarged")
+    sharded = train_on_applications(enlarged, f"{tmp_path}/sharded")
+    alone = train_on_applications(enlarged, f"{tmp_path}/alone", Recipe(shards=1))
+    scores = materialize(sharded.scores(), "scores")
+    assert Recipe().shards > 1 and scores.count() == 50_000
+    assert_beats_the_outside_score(scores, enlarged, ["sk_id_curr"])
+    assert abs(scores.selectExpr("avg(probability - target)").first()[0]) < 0.02
+    losses = [run.model.last_measurement("val").log_loss for run in (sharded, alone)]
+    assert losses[0] < 1.15 * losses[1]
+
+
+def test_the_default_model_writes_its_reports_and_ranks_old_and_new_applicants(spark, outputs):
+    folder = data_dir("sf0.1")
+    new = training.score_new_applicants(spark, folder)
+    new = new.join(read_table(spark, folder, "application_new"), "sk_id_curr")
+    assert new.dropna(subset="ext_source_2").corr("probability", "ext_source_2") < 0
+    scores, test, metrics, history = (
+        spark.read.parquet(f"{outputs('default-risk')}/{name}")
+        for name in ("scores", "test", "test_metrics", "history")
+    )
+    applications = read_table(spark, folder, "application_train")
+    assert_beats_the_outside_score(scores, applications, ["sk_id_curr"])
+    held_out = scores.where("split = 'test'").select("sk_id_curr", "target")
+    assert rows(test.select(held_out.columns)) == rows(held_out) and len(test.columns) == 204
+    assert metrics.first().n_rows == 2000
+    assert rows(history.select("split", "n_rows").distinct()) == [("train", 6400), ("val", 1600)]
+
+
+def test_the_best_setting_beats_the_outside_score(spark):
+    folder = data_dir("sf0.1")
+    applications = read_table(spark, folder, "application_train")
+    outside = applications.withColumn("probability", -F.col("ext_source_2"))
+    report = training.compare_network_settings(spark, folder).collect()
+    assert max(row.val_auc for row in report) > roc_auc_exact(outside).first().auc - 0.1
 
 
 def test_held_out_exported_records_are_ranked_well(spark):
@@ -67,11 +111,16 @@ def test_reloaded_model_measures_like_the_last_epoch(spark, rough_dir, history):
         assert (split, metrics) == (entry.split, pytest.approx(entry[2:], rel=1e-9))
 
 
-def test_learned_embeddings_are_as_wide_as_their_vocabularies(spark, rough_dir):
+def test_embeddings_are_trained_and_as_wide_as_their_vocabularies(spark, rough_dir, outputs):
     vectors = training.learned_embeddings(spark, rough_dir).collect()
     sizes = Counter(row.feature for row in vectors)
     assert len(sizes) == 17
     assert all(len(row.embedding) == sizes[row.feature] for row in vectors)
+    model = NetworkModel.load(f"{outputs('embeddings')}/model")
+    assert sorted(vectors) == rows(model.embeddings(spark))
+    model.values = model.shape.initial_values(model.recipe.seed)
+    for learned, initial in zip(sorted(vectors), rows(model.embeddings(spark)), strict=True):
+        assert learned.embedding != pytest.approx(initial[-1], abs=1e-6)
 
 
 def test_the_setting_with_the_lowest_log_loss_is_best(spark, rough_dir, history):
