@@ -23,6 +23,7 @@ from lendloom.llm.vectors import (
     pack,
     search_cells,
     store_vectors,
+    to_each,
     unpack,
 )
 from lendloom.sources.tables import keep_only_result
@@ -140,21 +141,17 @@ def _search(vectors: Vectors, k: int, shard_components: int) -> DataFrame:
     def dealt(rows: DataFrame, key: str, n: int, name: str) -> DataFrame:
         return pack(rows.withColumn(key, F.pmod(F.xxhash64("vec_id"), n)), [key], name)
 
-    def to_each(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1)))
-
     indexes = _indexes(dealt(table, "shard", n_shards, "rows"), width)
     queries = dealt(table.where("is_query"), "block", n_blocks, "queries")
-    cells = indexes.withColumn("block", to_each(n_blocks)).join(
-        queries.withColumn("shard", to_each(n_shards)), ["shard", "block"]
-    )
+    cell = F.struct("shard", "block").alias("cell")
+    indexes = indexes.withColumn("block", to_each(F.lit(n_blocks))).select(cell, "rows")
+    queries = queries.withColumn("shard", to_each(F.lit(n_shards))).select(cell, "queries")
 
     def search(block: pa.Scalar, rows: pa.Scalar) -> pa.RecordBatch:
         index = ImpactIndex(*(rows[name].values.to_numpy() for name in ImpactIndex._fields))
         return index.search(*unpack(block, width), k)
 
-    cells = cells.withColumn("cell", F.struct("shard", "block"))
-    return search_cells(cells, n_shards * n_blocks, search, "bigint", k)
+    return search_cells(queries, indexes, n_shards * n_blocks, search, "bigint", k)
 
 
 def exact_top_k(

@@ -29,6 +29,7 @@ from lendloom.llm.vectors import (
     pack,
     search_cells,
     store_vectors,
+    to_each,
     unpack,
 )
 from lendloom.sources.tables import keep_only_result, materialize, small_table
@@ -104,7 +105,8 @@ def fit_router(vectors: Vectors, settings: IndexSettings) -> Router:
     votes = np.column_stack([part, part[neighbours]])
     shares = np.zeros((len(points), n_parts), np.float32)
     np.add.at(shares, (np.arange(len(points))[:, None], votes), 1 / votes.shape[1])
-    return Router(fit_perceptron(_directions(points), shares, 128, 1_500, seed=settings.seed))
+    steps = 200 + len(points) // 12
+    return Router(fit_perceptron(_directions(points), shares, 128, steps, seed=settings.seed))
 
 
 def nearest_rows(
@@ -159,6 +161,14 @@ def recall_by_probes(
     return found / found[-1]
 
 
+def _n_blocks(sizes: np.ndarray, block_rows: int) -> np.ndarray:
+    return np.ceil(sizes / block_rows).astype(np.int64)
+
+
+def _of_part(values: np.ndarray) -> Column:
+    return F.lit(values)[F.col("part").cast("int")]
+
+
 def _blocks(
     rows: DataFrame, parts: Column, n_partitions: int, block_rows: int, name: str
 ) -> tuple[DataFrame, np.ndarray]:
@@ -167,8 +177,7 @@ def _blocks(
     placed = routed.select("vec_id", "vector", F.explode("to").alias("part"))
     counts = placed.groupBy("part").count().toArrow()
     sizes = np.bincount(counts["part"], counts["count"], n_partitions)
-    shares = np.ceil(sizes / block_rows).astype(np.int64)
-    share = F.pmod(F.xxhash64("vec_id"), F.lit(shares)[F.col("part").cast("int")])
+    share = F.pmod(F.xxhash64("vec_id"), _of_part(_n_blocks(sizes, block_rows)))
     return pack(placed.withColumn(f"{name}_share", share), ["part", f"{name}_share"], name), sizes
 
 
@@ -190,10 +199,12 @@ def _search(vectors: Vectors, k: int, settings: IndexSettings) -> DataFrame:
     rows, sizes = _blocks(table, router.most_probable(1), *layout, "rows")
     probes = router.most_probable(n_probes, sizes, enough=k + 1)
     queries, visits = _blocks(table.where("is_query"), probes, *layout, "queries")
-    n_cells = int(np.ceil(sizes / settings.block_rows) @ np.ceil(visits / settings.block_rows))
-    cell = F.struct("part", "rows_share", "queries_share")
-    cells = rows.join(queries, "part").withColumn("cell", cell)
-    return search_cells(cells, n_cells, rerank, "double", k)
+    row_blocks, query_blocks = (_n_blocks(n, settings.block_rows) for n in (sizes, visits))
+    cell = F.struct("part", "rows_share", "queries_share").alias("cell")
+    rows = rows.withColumn("queries_share", to_each(_of_part(query_blocks))).select(cell, "rows")
+    queries = queries.withColumn("rows_share", to_each(_of_part(row_blocks)))
+    n_cells = int(row_blocks @ query_blocks)
+    return search_cells(queries.select(cell, "queries"), rows, n_cells, rerank, "double", k)
 
 
 def nearest_neighbours(

@@ -70,14 +70,20 @@ def best_hits(
     return pa.record_batch({"query_id": query_id, "vec_id": vec_id, "score": score}).take(kept)
 
 
+def to_each(n: Column) -> Column:
+    """Repeats a block for the numbers below ``n``: once for each block that it has to meet."""
+    return F.explode(F.when(n > 0, F.sequence(F.lit(0).cast("long"), n - 1)))
+
+
 def search_cells(
-    cells: DataFrame,
+    queries: DataFrame,
+    rows: DataFrame,
     n_cells: int,
     search: Callable[[pa.Scalar, pa.Scalar], pa.RecordBatch],
     score_type: str,
     k: int,
 ) -> DataFrame:
-    """Run ``search`` on the ``queries`` and ``rows`` of every ``cell``, and rank all its hits.
+    """Run ``search`` on the blocks of ``queries`` and ``rows`` in each ``cell``; rank all hits.
 
     A cell costs far more time than bytes, so cells are spread over tasks by their number.
     """
@@ -86,9 +92,11 @@ def search_cells(
         for batch in batches:
             yield from map(search, batch["queries"], batch["rows"])
 
-    n_cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(n_cells, 2 * n_cores), n_cells // 16, 1)
-    spread = cells.repartition(n_tasks, "cell").select("queries", "rows")
-    found = spread.mapInArrow(hits, f"query_id bigint, vec_id bigint, score {score_type}")
+    cells = queries.repartition(n_tasks, "cell").hint("merge").join(
+        rows.repartition(n_tasks, "cell"), "cell"
+    )
+    found = cells.mapInArrow(hits, f"query_id bigint, vec_id bigint, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
