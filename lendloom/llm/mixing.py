@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from lendloom.llm.texts import column, word_count
 from lendloom.operators.joins import INTEGER_BYTES, lookup_join
 from lendloom.operators.ordering import with_total_before
-from lendloom.sources.tables import materialize
+from lendloom.sources.tables import keep_only_result, materialize
 
 # Adds a ``weight`` column to a table with one row per ``source`` and its ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -79,6 +80,29 @@ def _closest_trials(sized: DataFrame, trials: int) -> DataFrame:
     return sized.groupBy("key").agg(closest["trial"].alias("trial"))
 
 
+def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Broadcasts the rates if the sources are few, and else salts the large sources."""
+    row_bytes = F.octet_length(F.col("key").cast("string")) + len(rates.columns) * INTEGER_BYTES
+    n_bytes = rates.agg(F.sum(row_bytes)).first()[0] or 0
+    return lookup_join(rows, rates, ["key"], n_bytes, deal_by=["id_hash"])
+
+
+def _rates(
+    rows: DataFrame, weights: Weighting, total: float, max_rate: float, trials: int
+) -> DataFrame:
+    """Per source ``key``: its ``source_size``, ``target``, repetition ``rate`` and ``trial``."""
+    sized = materialize(rows, "sizes")
+    sources = sized.groupBy("key.source").agg(F.sum("size").alias("source_size"))
+    weighted = materialize(weights(sources).select("source", "source_size", "weight"), "sources")
+    rates = source_targets(weighted, total, max_rate).select(
+        F.struct("source").alias("key"),
+        "source_size",
+        "target",
+        F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate"),
+    )
+    return rates.join(_closest_trials(_with_rates(sized, rates), trials), "key")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Weighting,
@@ -113,24 +137,9 @@ def mix_sources(
         size.alias("size"),
         F.xxhash64(F.lit(seed), column(id_column)).alias("id_hash"),
     )
-    sized = materialize(rows.drop("doc"), "sizes")
-    sources = sized.groupBy("key.source").agg(F.sum("size").alias("source_size"))
-    weighted = materialize(weights(sources).select("source", "source_size", "weight"), "sources")
-    rates = source_targets(weighted, total, max_rate).select(
-        F.struct("source").alias("key"),
-        "source_size",
-        "target",
-        F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate"),
-    )
-    name_bytes = F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0))
-    n_bytes = weighted.agg(F.sum(name_bytes + 5 * INTEGER_BYTES)).first()[0] or 0
-
-    def with_rates(left: DataFrame, right: DataFrame) -> DataFrame:
-        return lookup_join(left, right, ["key"], n_bytes, deal_by=["id_hash"])
-
-    seeded = rates.join(_closest_trials(with_rates(sized, rates), trials), "key")
+    job = partial(_rates, rows.drop("doc"), weights, total, max_rate, trials)
+    allotted = _with_rates(rows, keep_only_result(docs.sparkSession, "mixing-rates", job))
     extra = _draw(F.col("id_hash"), F.col("trial")) < F.col("rate") % 1
-    allotted = with_rates(rows, materialize(seeded, "rates"))
     allotted = allotted.withColumn("copies", F.floor("rate") + extra.cast("long"))
     if not keep_unused:
         allotted = allotted.where("copies > 0")
