@@ -7,6 +7,7 @@ the lexicon's trie feeds its letters to all automata at once and leaves the dead
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -21,9 +22,13 @@ MAX_EDITS = 2
 MAX_TERM_LENGTH = 60
 
 
+# A term that ends in this mark is a stem, and matches every word that starts with it.
+STEM_MARK = "*"
+
+
 def allowed_edits(term: str) -> int:
-    """Short terms must be exact: almost every short word is one edit from another."""
-    return (len(term) >= 5) + (len(term) >= 9)
+    """Stems and short terms must be exact: almost every short word is one edit from another."""
+    return 0 if term.endswith(STEM_MARK) else (len(term) >= 5) + (len(term) >= 9)
 
 
 @dataclass
@@ -31,10 +36,10 @@ class _Node:
     """``edits``, ``shortest`` and ``longest`` bound the words that the terms below can match."""
 
     children: dict[int, _Node] = field(default_factory=dict)
-    term: int = -1
+    terms: list[int] = field(default_factory=list)
     edits: int = 0
     shortest: int = MAX_TERM_LENGTH
-    longest: int = 0
+    longest: float = 0
 
 
 def _advance(states: list[np.ndarray], at_letter: np.ndarray) -> list[np.ndarray]:
@@ -51,13 +56,13 @@ class LexiconTrie:
             raise ValueError(f"terms must have 1 to {MAX_TERM_LENGTH} characters")
         self.terms, self.root = list(terms), _Node()
         for number, term in enumerate(terms):
-            node, edits = self.root, allowed_edits(term)
-            for letter in term:
+            node, edits, letters = self.root, allowed_edits(term), term.removesuffix(STEM_MARK)
+            for letter in letters:
                 node = node.children.setdefault(ord(letter), _Node())
                 node.edits = max(node.edits, edits)
-                node.shortest = min(node.shortest, len(term) - edits)
-                node.longest = max(node.longest, len(term) + edits)
-            node.term = number if node.term < 0 else node.term
+                node.shortest = min(node.shortest, len(letters) - edits)
+                node.longest = max(node.longest, len(term) + edits if letters == term else math.inf)
+            node.terms.append(number)
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's nearest term and its distance, the earlier term on a tie; -1 for no term."""
@@ -80,10 +85,12 @@ class LexiconTrie:
         while pending:
             node, alive, states = pending.pop()
             length = lengths[alive]
-            if node.term >= 0:
-                for edits, row in enumerate(states[: allowed_edits(self.terms[node.term]) + 1]):
-                    accepted = alive[row >> length.astype(np.uint64) & 1 > 0]
-                    best[accepted] = np.minimum(best[accepted], edits * n_terms + node.term)
+            for number in node.terms:
+                term = self.terms[number]
+                for edits, row in enumerate(states[: allowed_edits(term) + 1]):
+                    at_end = row >> length.astype(np.uint64) & 1 > 0
+                    accepted = alive[at_end | term.endswith(STEM_MARK)]
+                    best[accepted] = np.minimum(best[accepted], edits * n_terms + number)
             for letter, child in node.children.items():
                 after = _advance(states[: child.edits + 1], mask(letter)[alive])
                 fits = (length >= child.shortest) & (length <= child.longest)

@@ -23,8 +23,8 @@ def labelled_texts(
 ) -> Iterator[DataFrame]:
     """Store ``text``, boolean ``label`` and a hash ``draw`` for up to ``max_rows`` labelled ids.
 
-    Labels other than 0 and 1 are ignored, and an id with both counts as 1. An id that repeats in
-    ``docs`` gives one row. The ids are drawn first and broadcast, so unlabelled texts stay put.
+    Labels other than 0 and 1 are ignored. A repeated id or text gives one row, with the label 1 if
+    any of its rows has that. The ids are drawn first and broadcast, so unlabelled texts stay put.
     The sample, and whatever is stored while it is open, ends with the block.
     """
     key, label = column(id_column).alias("key"), column(label_column).try_cast("double")
@@ -33,5 +33,7 @@ def labelled_texts(
     texts = docs.select(key, column(text_column).cast("string").alias("text"))
     with temporary_tables(docs.sparkSession, "labelled"):
         drawn = materialize(present.orderBy("draw", "key").limit(max_rows), "ids")
-        once = texts.join(F.broadcast(drawn), "key").groupBy("key", "draw", "label")
-        yield materialize(once.agg(F.max("text").alias("text")).drop("key"), "texts")
+        by_id = texts.join(F.broadcast(drawn), "key").groupBy("draw", "label")
+        by_text = by_id.agg(F.max("text").alias("text")).groupBy("text")
+        sample = by_text.agg(F.min("draw").alias("draw"), F.max("label").alias("label"))
+        yield materialize(sample, "texts")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.llm.arrays import as_lists, distinct, flat_lists, owners, row_sums, run_starts
-from lendloom.llm.fuzzy_trie import MAX_TERM_LENGTH
+from lendloom.llm.fuzzy_trie import MAX_TERM_LENGTH, STEM_MARK
 from lendloom.llm.term_tables import Splitter, count_terms
 from lendloom.llm.texts import text_function
 from lendloom.llm.toxic_hits import plain_words
@@ -20,6 +21,11 @@ from lendloom.sources.tables import materialize
 # This many suspects are examined for each term that the lexicon may hold.
 SUSPECTS_PER_TERM = 20
 
+# The start of a word is a stem if so many of its forms are seen, this surely, in toxic texts.
+STEM_LENGTHS = (4, 5, 6, 7)
+STEM_FORMS = 4
+STEM_PRECISION = 0.85
+
 BLAME_PASSES = 6
 
 # Each suspect is imagined in this many clean texts more, which holds back the rarely seen.
@@ -38,12 +44,31 @@ def _words_once(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _suspects(sample: DataFrame, limit: int) -> pa.Table:
-    """Words of two or more toxic texts that are at least as often in toxic texts as in others."""
+    """Words that mostly occur in toxic texts, and stems whose several forms nearly always do."""
     counts = count_terms(sample, F.col("text"), Splitter(_words_once), F.col("label"))
-    likely = counts.where("n_marked >= 2 AND 2 * n_marked >= n")
-    short = likely.where(F.length("term") <= MAX_TERM_LENGTH)
+    counts = materialize(counts.where(F.length("term") <= MAX_TERM_LENGTH), "word-counts")
+    word = F.col("term").cast("string")
+    starts = (F.when(F.length(word) >= n, F.left(word, F.lit(n))) for n in STEM_LENGTHS)
+    stems = (
+        counts.withColumn("start", F.explode(F.array_compact(F.array(*starts))))
+        .groupBy(F.concat("start", F.lit(STEM_MARK)).cast("binary").alias("term"))
+        .agg(F.sum("n"), F.sum("n_marked"), F.expr("count_if(n_marked > 0)"))
+        .toDF("term", "n", "n_marked", "forms")
+        .where((F.col("forms") >= STEM_FORMS) & (F.col("n_marked") >= STEM_PRECISION * F.col("n")))
+    )
+    likely = counts.where("n_marked >= 2 AND 2 * n_marked >= n").union(stems.drop("forms"))
     precision = F.col("n_marked") / (F.col("n") + DOUBT)
-    return short.orderBy(F.desc(precision), "term").limit(limit).toArrow()
+    return likely.orderBy(F.desc(precision), "term").limit(limit).toArrow()
+
+
+def _suspects_in(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    """Per text, the suspects among its words. A word goes by its shortest stem, if it has one."""
+    words, bounds = _words_once(texts)
+    found, place = distinct(words.cast(pa.string()))
+    stems = (pc.utf8_replace_slice(found, n, MAX_TERM_LENGTH, STEM_MARK) for n in STEM_LENGTHS)
+    numbers = (pc.index_in(forms, terms) for forms in (*stems, found))
+    number = pc.coalesce(*numbers).fill_null(-1).to_numpy()[place]
+    return as_lists(number[number >= 0], np.searchsorted(np.flatnonzero(number >= 0), bounds))
 
 
 def _blame(toxic_texts: DataFrame, strength: np.ndarray) -> np.ndarray:
@@ -63,7 +88,7 @@ def _blame(toxic_texts: DataFrame, strength: np.ndarray) -> np.ndarray:
 
 
 def learn_lexicon(sample: DataFrame, max_terms: int) -> list[str]:
-    """Up to ``max_terms`` words that explain the toxic texts of ``sample``, the strongest first.
+    """Up to ``max_terms`` words and stems that explain the toxic texts, the strongest first.
 
     Counting alone would convict every rare word of a toxic text that was copied often. Passing the
     blame around a few times clears such bystanders: they share their texts with stronger suspects.
@@ -71,17 +96,12 @@ def learn_lexicon(sample: DataFrame, max_terms: int) -> list[str]:
     suspects = _suspects(sample, SUSPECTS_PER_TERM * max_terms)
     if not len(suspects):
         return []
-    terms, n_texts = suspects["term"].combine_chunks(), suspects["n"].to_numpy() + DOUBT
-
-    def suspects_in(texts: pa.Array) -> pa.Array:
-        words, bounds = _words_once(texts)
-        number = pc.index_in(words, terms.cast(words.type)).fill_null(-1).to_numpy()
-        return as_lists(number[number >= 0], np.searchsorted(np.flatnonzero(number >= 0), bounds))
-
-    listed = text_function(suspects_in, "array<int>")("text").alias("suspects")
-    toxic_texts = materialize(sample.where("label").select(listed), "suspects")
+    terms = suspects["term"].combine_chunks().cast(pa.string())
+    n_texts = suspects["n"].to_numpy() + DOUBT
+    listed = text_function(partial(_suspects_in, terms=terms), "array<int>")("text")
+    toxic_texts = materialize(sample.where("label").select(listed.alias("suspects")), "suspects")
     strength = suspects["n_marked"].to_numpy() / n_texts
     for _ in range(BLAME_PASSES):
         strength = _blame(toxic_texts, strength) / n_texts
     order = np.argsort(-strength, kind="stable")[: min(max_terms, (strength >= MIN_BLAME).sum())]
-    return [term.decode() for term in terms.take(order).to_pylist()]
+    return terms.take(order).to_pylist()

@@ -57,20 +57,29 @@ def test_context_separates_quotation_from_abuse(text, weight):
 
 def test_a_learned_lexicon_catches_misspellings_but_not_everyday_words(table):
     insults = [f"note{n} about that {w} next door" for n in range(20) for w in ("moron", "loser")]
-    copied = "moron " + " ".join(f"bystander{n}" for n in range(40))
+    copied = "moron " + " ".join(f"{n}bystander" for n in range(40))
     harmless = [f"note{n} about that closer shop next door" for n in range(200)]
-    texts = [*insults, *[copied] * 30, *harmless]
+    texts = [*insults, *(f"{copied} v{n}" for n in range(30)), *harmless]
     docs = table(DOCS, *((i, text, None) for i, text in enumerate(texts)))
     model = fit_toxicity(docs, table(LABELS, *((i, int(i < 70)) for i in range(len(texts)))))
     assert sorted(model.trie.terms) == ["loser", "moron"]
 
     toxic = ["you m0ron", "a mooron, a total moronn", f"{LONG_TEXT} moron loser"]
-    clean = ["come closer", "bystander3 waits", 'The word "moron" is rude.']
+    clean = ["come closer", "3bystander waits", 'The word "moron" is rude.']
     scored = score_toxicity(table("text string", *zip(toxic + clean)), model)
     flagged = scored.where(f"score >= {queries.DECISION_THRESHOLD}").collect()
     assert [row.text for row in flagged] == toxic
 
 
+def test_a_stem_with_many_toxic_forms_catches_unseen_ones(table):
+    texts = [f"a dumb{ending} remark" for ending in ("er", "est", "ass", "bell", "o", "head")]
+    texts += [f"a dump{n} remark" for n in range(50)]
+    docs = table(DOCS, *((i, text, None) for i, text in enumerate(texts)))
+    trie = fit_toxicity(docs, table(LABELS, *((i, int(i < 6)) for i in range(len(texts))))).trie
+    assert trie.terms == ["dumb*"]
+    assert list(trie.match(pa.array(["dumb", "dumb" * 50, "dum", "dumpy"]))[0]) == [0, 0, -1, -1]
+
+
 def test_held_out_documents_are_classified_well(spark, stored):
     scores = queries.toxicity_scores(spark, data_dir("sf0.1"))
     held_out = scores.where("held_out").join(stored("labels", "sf0.1"), "doc_id")
