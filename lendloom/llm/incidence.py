@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.arrays import (
     as_lists,
+    as_structs,
     bounds_of,
     flat_lists,
     owners,
@@ -27,6 +27,7 @@ from lendloom.llm.arrays import (
     run_bounds,
     run_starts,
     scramble,
+    sort_rows,
 )
 from lendloom.llm.texts import Texts, text_chunks, text_function
 from lendloom.sources.tables import materialize
@@ -43,6 +44,11 @@ MAX_HOT_SHINGLES = 200_000
 # An entry's key is the shingle's hash below the bit length of its frequency, so rare sorts first.
 HASH_BITS = 57
 
+_PACKED = "bucket int, nodes array<bigint>, lengths array<int>, values array<bigint>"
+_ROWS = (
+    "node bigint, size bigint, copies bigint, keys array<bigint>, n_leading bigint, family bigint"
+)
+
 
 class ShingleSets(NamedTuple):
     """The sorted distinct shingles of each text, and the node that each set stands for."""
@@ -52,11 +58,11 @@ class ShingleSets(NamedTuple):
     nodes: np.ndarray
 
     def entries(self) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the shingle of every entry, without the texts that repeat a set."""
+        """The node and the shingle of every entry, without the texts that repeat a set."""
         first = np.zeros(len(self.nodes), bool)
         first[np.unique(self.nodes, return_index=True)[1]] = True
         row = owners(self.bounds)
-        return row[first[row]], self.shingles[first[row]]
+        return self.nodes[row[first[row]]], self.shingles[first[row]]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
@@ -73,8 +79,7 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
         hashes += spaced[offset : offset + len(hashes)]
     counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
     shingles, bounds = scramble(hashes[ranges(starts, counts)]).view(np.int64), bounds_of(counts)
-    for start, stop in pairwise(bounds.tolist()):
-        shingles[start:stop].sort()
+    sort_rows(shingles, bounds)
     kept = np.flatnonzero(run_starts(shingles, owners(bounds)))
     shingles, bounds = shingles[kept], np.searchsorted(kept, bounds)
     return ShingleSets(shingles, bounds, row_sums(shingles, bounds))
@@ -88,10 +93,9 @@ def describe_sets(docs: DataFrame, text: Column, carried: Column, width: int) ->
         ordered = np.sort(sets.entries()[1])
         runs = run_bounds(ordered)
         hot = np.flatnonzero(np.diff(runs) >= HOT_IN_CHUNK)
-        counts = pa.StructArray.from_arrays([ordered[runs[hot]], np.diff(runs)[hot]], ["shingle", "n"])
+        counts = as_structs(shingle=ordered[runs[hot]], n=np.diff(runs)[hot])
         on_first_row = as_lists(counts, np.append(0, np.full(len(texts), len(hot))))
-        fields = [sets.nodes, np.diff(sets.bounds), on_first_row]
-        return pa.StructArray.from_arrays(fields, ["node", "size", "hot"])
+        return as_structs(node=sets.nodes, size=np.diff(sets.bounds), hot=on_first_row)
 
     returns = "node bigint, size bigint, hot array<struct<shingle bigint, n bigint>>"
     found = text_function(describe, returns, CHUNK_BYTES)(text)
@@ -104,35 +108,40 @@ def _frequency_if_hot(hot: pa.Table, shingles: np.ndarray) -> np.ndarray:
     return hot["n"].take(place).fill_null(0).to_numpy()
 
 
-def _deal(sets: ShingleSets, hot: pa.Table, n_buckets: int) -> pa.RecordBatch:
-    """A chunk's entries, one row per bucket. A column goes to one bucket unless it is hot."""
-    row, shingle = sets.entries()
-    dealt_by = np.where(_frequency_if_hot(hot, shingle), sets.nodes[row], shingle)
+def _deal(
+    node: np.ndarray, value: np.ndarray, dealt_by: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
+    """Entries in runs of one node, packed into one row for each bucket."""
     bucket = (dealt_by % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(bucket, kind="stable")
-    bucket, row = bucket[order], row[order]
-    buckets, runs = run_bounds(bucket), run_bounds(bucket, row)
+    bucket, node = bucket[order], node[order]
+    buckets, runs = run_bounds(bucket), run_bounds(bucket, node)
     runs_by_bucket = np.searchsorted(runs, buckets)
     return pa.record_batch(
         {
-            "bucket": bucket[buckets[:-1]].astype(np.int64),
-            "nodes": as_lists(sets.nodes[row[runs[:-1]]], runs_by_bucket),
+            "bucket": bucket[buckets[:-1]].astype(np.int32),
+            "nodes": as_lists(node[runs[:-1]], runs_by_bucket),
             "lengths": as_lists(np.diff(runs).astype(np.int32), runs_by_bucket),
-            "shingles": as_lists(shingle[order], buckets),
+            "values": as_lists(value[order], buckets),
         }
     )
 
 
-def _keep_shared(bucket: pa.Table, hot: pa.Table) -> pa.Table:
-    """Count the columns of one bucket, and list by node the keys of those with several entries."""
-    shingle = flat_lists(bucket["shingles"])[0]
+def _unpack(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The node and the value of every entry that ``_deal`` packed."""
+    nodes, lengths, values = (flat_lists(bucket[c])[0] for c in ("nodes", "lengths", "values"))
+    return np.repeat(nodes, lengths), values
+
+
+def _keep_shared(bucket: pa.Table, hot: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Count the columns of one bucket; returns node and key of the entries that are not alone."""
+    node, shingle = _unpack(bucket)
     order = np.argsort(shingle)
     shingle = shingle[order]
     alone = run_starts(shingle)
     alone[:-1] &= alone[1:]
     at = np.searchsorted(shingle[:-1], hot["shingle"])
     alone[at[shingle[at] == hot["shingle"].to_numpy()]] = False
-    node = np.repeat(flat_lists(bucket["nodes"])[0], flat_lists(bucket["lengths"])[0])
     node, shingle = node[order[~alone]], shingle[~alone]
 
     # Copies in different chunks have sent the same entries.
@@ -140,32 +149,26 @@ def _keep_shared(bucket: pa.Table, hot: pa.Table) -> pa.Table:
     order = order[run_starts(node[order], shingle[order])]
     found, place, frequency = np.unique(shingle[order], return_inverse=True, return_counts=True)
     if_hot = _frequency_if_hot(hot, found)
-    rarity = np.frexp(np.where(if_hot, if_hot, frequency) - 1)[1].astype(np.int64)
-    key, shared = rarity << HASH_BITS | found & (1 << HASH_BITS) - 1, rarity[place] > 0
-    node = node[order[shared]]
-    bounds = run_bounds(node)
-    return pa.table({"node": node[bounds[:-1]], "keys": as_lists(key[place[shared]], bounds)})
-
-
-def _shared_entries(texts: DataFrame, described: DataFrame, width: int) -> DataFrame:
-    """``node`` and some of its ``keys``, for all shingles that more than one node has."""
-    context = texts.sparkSession.sparkContext
-    counted = described.select(F.inline("hot")).groupBy("shingle").agg(F.sum("n").alias("n"))
-    hottest = counted.orderBy(F.desc("n"), "shingle").limit(MAX_HOT_SHINGLES)
-    hot = context.broadcast(hottest.toArrow().sort_by("shingle"))
-    n_entries = described.agg(F.sum("size")).first()[0] or 0
-    n_buckets = max(context.defaultParallelism, n_entries // BUCKET_ENTRIES + 1)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            yield _deal(shingle_sets(chunk["text"], width), hot.value, n_buckets)
-
-    def keep_shared(bucket: pa.Table) -> pa.Table:
-        return _keep_shared(bucket, hot.value)
-
-    layout = "bucket bigint, nodes array<bigint>, lengths array<int>, shingles array<bigint>"
-    buckets = texts.mapInArrow(deal, layout).groupBy("bucket")
-    return buckets.applyInArrow(keep_shared, "node bigint, keys array<bigint>")
+    band = np.frexp(np.where(if_hot, if_hot, frequency) - 1)[1].astype(np.int64)
+    key, shared = band << HASH_BITS | found & (1 << HASH_BITS) - 1, band[place] > 0
+    return node[order[shared]], key[place[shared]]
+
+
+def _assemble(entries: pa.Table, sets: pa.Table, threshold: Fraction) -> pa.Table:
+    """Put the keys of each node together again, and keep the rows that have enough."""
+    node, key = _unpack(entries)
+    order, sets = np.argsort(node, kind="stable"), sets.drop_columns("bucket").sort_by("node")
+    bounds = np.append(np.searchsorted(node[order], sets["node"]), len(node))
+    needed = -(-sets["size"].to_numpy() * threshold.numerator // threshold.denominator)
+    linkable = np.diff(bounds) >= needed
+    lengths = np.diff(bounds)[linkable]
+    key, bounds = key[order[ranges(bounds[:-1][linkable], lengths)]], bounds_of(lengths)
+    sort_rows(key, bounds)
+    n_leading = lengths - needed[linkable] + 1
+    bands = run_bounds(owners(bounds), key >> HASH_BITS)
+    family = key[bands[np.searchsorted(bands, bounds[:-1] + n_leading) - 1]]
+    columns = [*sets.filter(linkable).columns, as_lists(key, bounds), n_leading, family]
+    return pa.table(columns, [*sets.column_names, "keys", "n_leading", "family"])
 
 
 def linkable_rows(
@@ -178,17 +181,34 @@ def linkable_rows(
     a common key among their ``n_leading`` rarest. ``family``, the first of the commonest leading
     keys, is the same for most near copies.
     """
-    texts = docs.select(text.cast("string").alias("text"))
-    entries = _shared_entries(texts, described, width).repartition("node")
-    keys = entries.groupBy("node").agg(F.flatten(F.collect_list("keys")).alias("keys"))
-    nodes = described.groupBy("node").agg(F.max("size").alias("size"), F.count("*").alias("copies"))
-    needed = F.expr(f"(size * {threshold.numerator} - 1) DIV {threshold.denominator} + 1")
-    rows = (
-        keys.join(nodes, "node")
-        .withColumn("n_leading", (F.size("keys") - needed + 1).cast("int"))
-        .where("n_leading > 0")
-        .withColumn("keys", F.sort_array("keys"))
-        .withColumn("rarity", F.shiftright(F.element_at("keys", F.col("n_leading")), HASH_BITS))
+    context = docs.sparkSession.sparkContext
+    counted = described.select(F.inline("hot")).groupBy("shingle").agg(F.sum("n").alias("n"))
+    hottest = counted.orderBy(F.desc("n"), "shingle").limit(MAX_HOT_SHINGLES)
+    hot = context.broadcast(hottest.toArrow().sort_by("shingle"))
+    n_entries = described.agg(F.sum("size")).first()[0] or 0
+    n_buckets = max(context.defaultParallelism, n_entries // BUCKET_ENTRIES + 1)
+
+    def by_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            node, shingle = shingle_sets(chunk["text"], width).entries()
+            dealt_by = np.where(_frequency_if_hot(hot.value, shingle), node, shingle)
+            yield _deal(node, shingle, dealt_by, n_buckets)
+
+    def shared_by_row(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(bucket):
+            node, key = _keep_shared(pa.Table.from_batches(batches), hot.value)
+            yield _deal(node, key, node, n_buckets)
+
+    def assemble(entries: pa.Table, sets: pa.Table) -> pa.Table:
+        return _assemble(entries, sets, threshold)
+
+    columns = docs.select(text.cast("string").alias("text")).mapInArrow(by_column, _PACKED)
+    shared = columns.repartitionById(n_buckets, "bucket").mapInArrow(shared_by_row, _PACKED)
+    nodes = (
+        described.where("size > 0")
+        .groupBy("node")
+        .agg(F.max("size").alias("size"), F.count("*").alias("copies"))
+        .withColumn("bucket", F.pmod("node", F.lit(n_buckets)).cast("int"))
     )
-    commonest = F.filter("keys", lambda key: F.shiftright(key, HASH_BITS) == F.col("rarity"))
-    return materialize(rows.withColumn("family", commonest[0]).drop("rarity"), "incidence")
+    rows = shared.groupBy("bucket").cogroup(nodes.groupBy("bucket")).applyInArrow(assemble, _ROWS)
+    return materialize(rows, "incidence")
