@@ -104,7 +104,7 @@ def learn_word_vectors(docs: DataFrame, text: Column, seed: int = 0) -> WordVect
                 neighbour = np.append(slots[first + 1], slots[first])
                 cell = np.roll(neighbour, len(first)) * WIDTH
                 for dimension, sign in zip(dimensions, signs):
-                    np.add.at(sums, cell + dimension[neighbour], sign[neighbour])
+                    sums += np.bincount(cell + dimension[neighbour], sign[neighbour], len(sums))
         sums = sums.reshape(N_SLOTS, WIDTH).astype(np.int64)
         used = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([used, *sums[used].T], ["slot", *names])
