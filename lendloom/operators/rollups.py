@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,10 +64,28 @@ def group_mode(df: DataFrame, key: str, columns: Sequence[str] | None = None) ->
     ``mode`` would hold every label of a key in one in-memory map, which a large key can overflow.
     """
     columns = columns_of(df, "text", [key]) if columns is None else columns
-    labels = melt(df, [key], map(label, columns), "STRING")
-    votes = labels.groupBy(quote(key), "position", "value").agg(F.count("*").alias("_votes"))
     winners = {
         column: f"min(struct(-_votes, value)) FILTER (WHERE position = {position}).value"
         for position, column in enumerate(columns)
     }
-    return roll_up(votes, key, winners)
+    return roll_up(_votes(df, key, map(label, columns), "STRING"), key, winners)
+
+
+def group_mode_of_codes(
+    df: DataFrame, key: str, codes: Mapping[str, str], n_codes: int
+) -> DataFrame:
+    """``group_mode`` for named expressions whose values run from 0 to below ``n_codes``.
+
+    Votes and code fit one integer, so the winners are found by hashing and nothing is sorted.
+    """
+    rank = f"value - _votes * {n_codes}"
+    winners = {
+        name: f"pmod(min({rank}) FILTER (WHERE position = {position}), {n_codes})"
+        for position, name in enumerate(codes)
+    }
+    return roll_up(_votes(df, key, codes.values(), "BIGINT"), key, winners)
+
+
+def _votes(df: DataFrame, key: str, values: Iterable[str], value_type: str) -> DataFrame:
+    cast = melt(df, [key], values, value_type).groupBy(quote(key), "position", "value")
+    return cast.agg(F.count("*").alias("_votes"))

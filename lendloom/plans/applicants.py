@@ -27,7 +27,7 @@ from lendloom.operators.joins import (
 )
 from lendloom.operators.profiling import table_shapes
 from lendloom.operators.projections import columns_of, pack, without_nan
-from lendloom.operators.rollups import group_mode, roll_up
+from lendloom.operators.rollups import group_mode, group_mode_of_codes, roll_up
 from lendloom.plans.schemas import (
     APPLICANT,
     APPLICATIONS,
@@ -296,9 +296,9 @@ def _previous_modes(previous: DataFrame, literal: bool) -> tuple[DataFrame, dict
     categories = columns_of(previous, "text")
     if not categories:
         return previous, {}
-    modes = group_mode(previous, APPLICANT, categories)
     if not literal:
-        return modes, {column: quote(column) for column in categories}
-    # Codes rise with their labels, so coding the modes equals taking the modes of the codes.
-    modes, codes = Vocabulary.fit(previous, categories).codes(modes)
-    return modes, {column: f"string({code})" for column, code in codes.items()}
+        return group_mode(previous, APPLICANT, categories), {c: quote(c) for c in categories}
+    vocabulary = Vocabulary.fit(previous, categories)
+    coded, codes = vocabulary.codes(previous)
+    modes = group_mode_of_codes(coded, APPLICANT, codes, max(vocabulary.sizes.values()) + 1)
+    return modes, {column: f"string({quote(column)})" for column in categories}
