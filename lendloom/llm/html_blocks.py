@@ -39,6 +39,7 @@ _INLINE = _names(
     "picture q rb rp rt ruby s samp small source span strike strong sub sup time tt u var wbr"
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
+_ENDED_BY_SIBLING = _names("dd dt li p td th")
 _UNSEEN = _names(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video"
@@ -149,14 +150,14 @@ class _Flattener(HTMLParser):
         # A block ends an open paragraph, and a link or list item ends an open one of its kind.
         if breaks and self.n_open["p"]:
             self.handle_endtag("p")
-        if tag == "a" or tag == self.stack[-1].tag in ("dd", "dt", "li", "p", "td", "th"):
+        if tag == "a" or (tag in _ENDED_BY_SIBLING and tag == self.stack[-1].tag):
             self.handle_endtag(tag)
         outer, attributes = self.stack[-1], dict(attrs)
         style = (attributes.get("style") or "").replace(" ", "").lower()
         unseen = outer.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style
         inherited = outer.place & ~_ANY_CHROME
         place = _place_within(inherited, tag, attributes) if breaks else inherited
-        linked = outer.linked or tag == "a" and "href" in attributes
+        linked = outer.linked or (tag == "a" and "href" in attributes)
         self.stack.append(_Open(tag, place, linked, unseen, len(self.blocks)))
         self.n_open[tag] += 1
 
@@ -193,8 +194,8 @@ def _mark_chrome(blocks: list[Block], elements: list[tuple[_Open, int]]) -> list
     flags = np.zeros(len(blocks), np.uint8)
     for (tag, place, *_, first), stop in elements:
         held = words[stop] - words[first]
-        wraps = held == words[-1] or 2 * held > words[-1] and titles[stop] > titles[first]
-        if not wraps or place & Place.CHROME and tag != "form":
+        wraps = held == words[-1] or (2 * held > words[-1] and titles[stop] > titles[first])
+        if not wraps or (place & Place.CHROME and tag != "form"):
             flags[first:stop] |= place & _ANY_CHROME
     return [block._replace(place=block.place | flag) for block, flag in zip(blocks, flags.tolist())]
 
