@@ -84,6 +84,24 @@ def _early_meetings(rows: DataFrame) -> DataFrame:
     return outward.unionByName(back.drop("family")).unionByName(among_first)
 
 
+def _settle(rows: DataFrame, early: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
+    """Name the large groups within which no further comparison is needed, and keep them apart.
+
+    Each large ``early`` component is one. Another is all rows with too few keys to be the smaller
+    of a linked pair, such as documents that have no more in common than one long passage.
+    """
+    loads = early.join(rows, "node").groupBy("root").agg(F.sum(_load()).alias("load"))
+    large = materialize(loads.where(F.col("load") > block_rows / 2).select("root"), "settled")
+    share = 2 * threshold / (1 + threshold)
+    too_few = F.size("keys").cast("long") * share.denominator < F.col("size") * share.numerator
+    return rows.join(early.join(large, "root"), "node", "left").withColumns(
+        {
+            "settled": F.coalesce("root", F.when(too_few, 0)),
+            "family": F.coalesce("root", F.xxhash64("family", too_few)),
+        }
+    )
+
+
 def _link_nodes(
     rows: DataFrame, threshold: Fraction, block_rows: int, count_links: bool
 ) -> DataFrame:
@@ -95,11 +113,7 @@ def _link_nodes(
     # A large group of near copies is connected after a few tiles, which makes its others needless.
     early_links = _multiply(crowded, _early_meetings(crowded), threshold)
     early = connected_components(early_links.select("node", "root"))
-    loads = early.join(rows, "node").groupBy("root").agg(F.sum(_load()).alias("load"))
-    large = materialize(loads.where(F.col("load") > block_rows / 2).select("root"), "settled")
-    settled = early.join(large, "root").select("node", F.col("root").alias("settled"))
-    regrouped = rows.join(settled, "node", "left")
-    blocks = _in_blocks(regrouped.withColumn("family", F.coalesce("settled", "family")), block_rows)
+    blocks = _in_blocks(_settle(rows, early, threshold, block_rows), block_rows)
     late_links = _multiply(blocks, _meetings(blocks), threshold)
     return late_links.unionByName(early, allowMissingColumns=True)
 

@@ -62,7 +62,7 @@ def test_other_widths_and_thresholds(table, crowd):
     assert rows(found) == brute_force(crowd, 2, Fraction(9, 10))
 
 
-def test_a_large_group_of_near_copies_costs_a_linear_number_of_tiles(table, monkeypatch):
+def test_near_copies_and_a_common_passage_cost_a_linear_number_of_tiles(table, monkeypatch):
     multiply, n_meetings = jaccard._multiply, []
 
     def counted(blocks, meetings, threshold):
@@ -70,10 +70,13 @@ def test_a_large_group_of_near_copies_costs_a_linear_number_of_tiles(table, monk
         return multiply(blocks, meetings, threshold)
 
     monkeypatch.setattr(jaccard, "_multiply", counted)
-    texts = edited_copies(random.Random(2), 1600, 300, 3)
-    docs = table(DOCS, *((i, f"{text} end{i}", None) for i, text in enumerate(texts)))
+    copies = edited_copies(random.Random(2), 1600, 300, 3)
+    texts = [f"{text} end{i}" for i, text in enumerate(copies)]
+    texts += [" ".join(f"p{n}" if n < 40 else f"{i}x{n}" for n in range(50)) for i in range(1600)]
+    docs = table(DOCS, *((i, text, None) for i, text in enumerate(texts)))
     found = jaccard_join(docs, count_links=False, block_rows=16)
-    assert rows(found.groupBy("component_id").count()) == [(0, 1600)]
+    assert [row[-1] for row in rows(found)] == [0] * 1600 + list(range(1600, 3200))
+    # Either half fills a hundred blocks, which all share keys.
     assert sum(n_meetings) < 100**2 / 5
 
 
