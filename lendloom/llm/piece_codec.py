@@ -29,7 +29,7 @@ from lendloom.llm.piece_lattice import NO_PIECE, Lattice, best_path, merged_path
 from lendloom.llm.piece_model import SPACE, PieceModel
 from lendloom.llm.texts import column, text_function
 
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 3 << 20
 
 # One suffix array covers this many bytes of distinct words, or one word if that is longer.
 INDEX_BYTES = 1 << 18

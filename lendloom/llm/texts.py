@@ -88,7 +88,10 @@ def sliding_octets(data: np.ndarray) -> np.ndarray:
 
 
 def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
-    return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
+    for rows in slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes):
+        yield rows
+        # Arrow's allocator would keep the chunk's memory, where NumPy cannot reuse it.
+        pa.default_memory_pool().release_unused()
 
 
 def text_chunks(
