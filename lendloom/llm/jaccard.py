@@ -25,6 +25,9 @@ from lendloom.sources.tables import keep_only_result, materialize
 BLOCK_ROWS = 1024
 KEYS_PER_ROW = 768
 
+# Up to this many blocks, all tiles of a family cost less than connecting it in a step of its own.
+FEW_BLOCKS = 4
+
 
 def _load() -> Column:
     return F.greatest(F.size("keys") / KEYS_PER_ROW, F.lit(1.0))
@@ -107,7 +110,7 @@ def _link_nodes(
 ) -> DataFrame:
     """``node``, ``root`` and ``n_links`` from enough tiles to connect all that is linked."""
     blocks = _in_blocks(rows.withColumn("settled", F.lit(None).cast("long")), block_rows)
-    crowded = blocks.where("shares > 1")
+    crowded = blocks.where(F.col("shares") > FEW_BLOCKS)
     if count_links or crowded.isEmpty():
         return _multiply(blocks, _meetings(blocks), threshold)
     # A large group of near copies is connected after a few tiles, which makes its others needless.
