@@ -8,8 +8,9 @@ estimate and the product over its children, so the root mixes all context depths
 A *gram* is a byte with its context as one little-endian number: the oldest byte is the lowest. A
 node's key is its decision above its context, so ``key >> 8`` is the key of its parent.
 
-Subtrees below the last two context bytes are independent and are weighed in tasks. The two levels
-above them have at most 65,535 nodes, which are collected.
+The tree is cut two levels above its leaves. The *subtrees* below the cut are independent, and so
+are the 255 *crowns* above it, one for each decision. Both are weighed in tasks, and whatever the
+corpus, neither holds more than the combinations of three bytes.
 """
 
 from __future__ import annotations
@@ -23,8 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUBTREE_DEPTH = 2
-MAX_DEPTH = 6
+from lendloom.sources.tables import materialize
+
+MIN_DEPTH, MAX_DEPTH = 2, 6
+
+# Subtrees are weighed in groups of about this many grams.
+GROUP_GRAMS = 20_000
+
+_ROOTS = "key bigint, zeros double, ones double, below double, group bigint"
+_SHARES = "key bigint, for_zero double, for_one double, rest double"
 
 _LOG_GAMMA_OF_HALVES = np.array([math.inf, *(math.lgamma(n / 2) for n in range(1, 512))])
 
@@ -77,6 +85,11 @@ def _weigh(
         keys, log_children = keys >> 8, log_weighted
 
 
+def _cut(depth: int) -> int:
+    """The depth of the subtrees' roots."""
+    return max(MIN_DEPTH, depth - 2)
+
+
 def _decisions(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, list[_Level]]]:
     """For each of the eight decisions: the bit of every gram, and the levels of their subtrees."""
     gram, seen = grams["term"].to_numpy(), grams["n_marked"].to_numpy()
@@ -84,45 +97,64 @@ def _decisions(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, list[_
     for position in range(8):
         bit, decision = byte >> position & 1, (byte | 256) >> position + 1
         counts = np.array([seen * (1 - bit), seen * bit])
-        levels = _weigh(decision << 8 * depth | context, counts, None, depth - SUBTREE_DEPTH + 1)
+        levels = _weigh(decision << 8 * depth | context, counts, None, depth - _cut(depth) + 1)
         yield bit, list(levels)
 
 
+def _mixed(levels: list[_Level], bit: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """What the levels add to the probability of ``bit``, and the share left to longer contexts."""
+    node, probability, rest = np.arange(len(levels[0].parent_of)), 0.0, 1.0
+    for level in levels:
+        node = level.parent_of[node]
+        probability, rest = level.mix(node, bit, probability), rest * (1 - level.own_share[node])
+    return probability, rest
+
+
+def _crown_shares(roots: DataFrame, cut: int) -> DataFrame:
+    """``_mixed`` for each node just above the cut, from the sums of the ``roots`` below it."""
+
+    def weigh(crown: pa.Table) -> pa.Table:
+        keys, zeros, ones, below = (crown[c].to_numpy() for c in ("key", "zeros", "ones", "below"))
+        levels = list(_weigh(keys, np.array([zeros, ones]), below, cut))
+        (for_zero, rest), (for_one, _) = _mixed(levels, 0), _mixed(levels, 1)
+        return pa.table({"key": keys, "for_zero": for_zero, "for_one": for_one, "rest": rest})
+
+    sums = roots.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below")))
+    crowns = sums.withColumn("decision", F.shiftright("key", 8 * (cut - 1))).groupBy("decision")
+    return crowns.applyInArrow(weigh, _SHARES)
+
+
 def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     """``term``, ``n`` and ``bits``: the code length of each gram's byte after its context.
 
     ``grams`` is a stored table of distinct grams (``term``) with their training counts
-    (``n_marked``). The tree is not updated by what it scores, so the result is order-free. A task
-    holds the grams of a few two-byte contexts, at most ``256 ** (depth - 1)`` for each.
+    (``n_marked``). The tree is not updated by what it scores, so the result is order-free.
     """
-    if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH}")
-    recent = F.shiftright("term", 8 * (depth - SUBTREE_DEPTH)).bitwiseAND(0xFFFF)
-    n_groups = max(grams.sparkSession.sparkContext.defaultParallelism, grams.count() // 20_000)
+    cut = _cut(depth)
+    recent = F.shiftright("term", 8 * (depth - cut)).bitwiseAND((1 << 8 * cut) - 1)
+    n_cores = grams.sparkSession.sparkContext.defaultParallelism
+    n_groups = max(n_cores, grams.count() // GROUP_GRAMS)
     subtrees = grams.withColumn("group", F.pmod(F.xxhash64(recent), n_groups)).groupBy("group")
 
-    def roots(subtree: pa.Table) -> pa.Table:
-        tops = [levels[-1] for _, levels in _decisions(subtree, depth)]
+    def roots_of(group: pa.Table) -> pa.Table:
+        """The roots of a group's subtrees, each under the key of its parent."""
+        tops = [levels[-1] for _, levels in _decisions(group, depth)]
         columns = zip(*((top.keys >> 8, *top.counts, top.log_weighted) for top in tops))
-        return pa.table(list(map(np.concatenate, columns)), ["key", "zeros", "ones", "below"])
-
-    sums = subtrees.applyInArrow(roots, "key bigint, zeros double, ones double, below double")
-    collected = sums.groupBy("key").sum("zeros", "ones", "below").toArrow()
-    keys, zeros, ones, below = (values.to_numpy() for values in collected.columns)
-    crown = list(_weigh(keys, np.array([zeros, ones]), below, SUBTREE_DEPTH))
-
-    def lengths(subtree: pa.Table) -> pa.Table:
-        bits = np.zeros(len(subtree))
-        for bit, levels in _decisions(subtree, depth):
-            node, probability = np.arange(len(bit)), np.full(len(bit), 0.5)
-            for level in levels:
-                node = level.parent_of[node]
-                probability = level.mix(node, bit, probability)
-            key = levels[-1].keys
-            for level in crown:
-                key = key >> 8
-                probability = level.mix(np.searchsorted(level.keys, key)[node], bit, probability)
-            bits -= np.log2(probability)
-        return subtree.select(["term", "n"]).append_column("bits", pa.array(bits))
-
-    return subtrees.applyInArrow(lengths, "term bigint, n bigint, bits double")
+        found = pa.table(list(map(np.concatenate, columns)), ["key", "zeros", "ones", "below"])
+        return found.append_column("group", pa.repeat(group["group"][0], len(found)))
+
+    def lengths(group: pa.Table, shares: pa.Table) -> pa.Table:
+        shares = shares.sort_by("key").select(["key", "for_zero", "for_one", "rest"])
+        keys, for_zero, for_one, rest = (values.to_numpy() for values in shares.columns)
+        bits = np.zeros(len(group))
+        for bit, levels in _decisions(group, depth):
+            above = np.searchsorted(keys, levels[0].keys >> 8 * len(levels))[levels[0].parent_of]
+            from_crown = np.where(bit, for_one[above], for_zero[above])
+            bits -= np.log2(from_crown + rest[above] * _mixed(levels, bit)[0])
+        return group.select(["term", "n"]).append_column("bits", pa.array(bits))
+
+    roots = materialize(subtrees.applyInArrow(roots_of, _ROOTS), "subtree-roots")
+    # A node has at most 256 children, so this join has no hot key.
+    shares = roots.select("group", "key").join(_crown_shares(roots, cut), "key")
+    together = subtrees.cogroup(shares.groupBy("group"))
+    return together.applyInArrow(lengths, "term bigint, n bigint, bits double")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.llm.arrays import bounds_of, row_sums
-from lendloom.llm.context_tree import code_lengths
+from lendloom.llm.context_tree import MAX_DEPTH, MIN_DEPTH, code_lengths
 from lendloom.llm.term_tables import HEAD_TERMS, Splitter, TermValues, count_terms, sum_terms
 from lendloom.llm.texts import Texts, column, sliding_octets
 from lendloom.session import run_together
@@ -91,7 +91,7 @@ def score_documents(
     training: Column,
     id_column: str = "doc_id",
     text_column: str = "text",
-    depth: int = 4,
+    depth: int = 5,
     head_terms: int = HEAD_TERMS,
 ) -> DataFrame:
     """Score every text by models counted from all rows where ``training`` is true.
@@ -109,6 +109,8 @@ def score_documents(
     counted and scored each, null ids are kept, other columns are ignored, and an empty table gives
     an empty result.
     """
+    if not MIN_DEPTH <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from {MIN_DEPTH} to {MAX_DEPTH}")
     columns = column(id_column), column(text_column), F.coalesce(training, F.lit(False))
     job = partial(_scores, docs, *columns, depth, head_terms)
     return keep_only_result(docs.sparkSession, "lm-scores", job)

@@ -6,11 +6,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lendloom.llm import term_tables
+from lendloom.llm import queries, term_tables
 from lendloom.llm.context_tree import log_estimate
 from lendloom.llm.lm_scoring import score_documents
 from tests.llm.samples import DOCS, ODD_ROWS, in_order, words
-from tests.support import rows
+from tests.support import data_dir, rows
 
 
 def coded(text, depth):
@@ -33,7 +33,7 @@ def weighted(events, depth):
     return (own + math.prod(weighted(below, depth - 1) for below in children.values())) / 2
 
 
-@pytest.mark.parametrize(("depth", "head_terms"), [(2, 1000), (4, 5)])
+@pytest.mark.parametrize(("depth", "head_terms"), [(2, 1000), (4, 5), (5, 20), (6, 1000)])
 def test_scores_are_ratios_of_weighted_probabilities(table, depth, head_terms):
     texts = ["the cat sat on the mat", "The hat\tsat é", "a cat", None, "the mat sat", "zebra ü"]
     trained = defaultdict(list)
@@ -52,6 +52,18 @@ def test_scores_are_ratios_of_weighted_probabilities(table, depth, head_terms):
     assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-10)
 
 
+def test_held_out_documents_are_likelier_than_under_the_unigram_model(spark):
+    held_out = queries.language_model_scores(spark, data_dir("sf0.1")).where("held_out")
+    gain = (F.sum("score") - F.sum("base_score")) / F.sum("n_tokens")
+    assert held_out.agg(gain).first()[0] > 0.1
+
+
+@pytest.mark.parametrize("depth", [1, 7])
+def test_depths_out_of_range_are_refused(no_docs, depth):
+    with pytest.raises(ValueError, match="depth"):
+        score_documents(no_docs, F.lit(True), depth=depth)
+
+
 def test_the_estimator_stays_exact_for_large_counts():
     zeros, ones = np.array([0.0, 254, 255, 256, 1e9]), np.array([3.0, 1, 0, 900, 7])
     gain = log_estimate(zeros, ones + 1) - log_estimate(zeros, ones)
