@@ -2,7 +2,8 @@
 
 Each word becomes a Levenshtein automaton, simulated bit-parallel: bit ``i`` of state row ``e`` says
 that the letters read so far are within ``e`` edits of the word's first ``i``. A depth-first walk of
-the lexicon's trie feeds its letters to all automata at once and leaves the dead ones behind.
+the lexicon's trie feeds its letters to all automata at once and leaves the dead ones behind. An
+edit adds, drops or replaces a letter, or swaps two neighbours.
 """
 
 from __future__ import annotations
@@ -42,12 +43,18 @@ class _Node:
     longest: float = 0
 
 
-def _advance(states: list[np.ndarray], at_letter: np.ndarray) -> list[np.ndarray]:
-    """Read one letter; ``at_letter`` has bit ``i`` set where the word's ``i``-th letter is it."""
+def _advance(
+    states: list[np.ndarray], swaps: list[np.ndarray], at_letter: np.ndarray
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Read one letter; ``at_letter`` has bit ``i`` set where the word's ``i``-th letter is it.
+
+    ``swaps[e]`` holds the states of row ``e + 1`` that are reached if this letter completes a swap.
+    """
     after = [states[0] << 1 & at_letter]
-    for fewer, same in zip(states, states[1:]):
-        after.append(same << 1 & at_letter | fewer | (fewer | after[-1]) << 1)
-    return after
+    for fewer, same, begun in zip(states, states[1:], swaps):
+        edited = fewer | (fewer | after[-1]) << 1 | begun & at_letter << 1
+        after.append(same << 1 & at_letter | edited)
+    return after, [fewer << 2 & at_letter for fewer in states[:-1]]
 
 
 class LexiconTrie:
@@ -81,9 +88,10 @@ class LexiconTrie:
         n_terms = max(len(self.terms), 1)
         best = np.full(len(words), (MAX_EDITS + 1) * n_terms)
         start = [np.full(len(words), (2 << edits) - 1, np.uint64) for edits in range(MAX_EDITS + 1)]
-        pending = [(self.root, np.arange(len(words)), start)]
+        no_swaps = [np.zeros(len(words), np.uint64)] * MAX_EDITS
+        pending = [(self.root, np.arange(len(words)), start, no_swaps)]
         while pending:
-            node, alive, states = pending.pop()
+            node, alive, states, swaps = pending.pop()
             length = lengths[alive]
             for number in node.terms:
                 term = self.terms[number]
@@ -92,9 +100,10 @@ class LexiconTrie:
                     accepted = alive[at_end | term.endswith(STEM_MARK)]
                     best[accepted] = np.minimum(best[accepted], edits * n_terms + number)
             for letter, child in node.children.items():
-                after = _advance(states[: child.edits + 1], mask(letter)[alive])
+                after, begun = _advance(states[: child.edits + 1], swaps, mask(letter)[alive])
                 fits = (length >= child.shortest) & (length <= child.longest)
                 if len(kept := np.flatnonzero((after[-1] > 0) & fits)):
-                    pending.append((child, alive[kept], [row[kept] for row in after]))
+                    going_on = ([row[kept] for row in rows] for rows in (after, begun))
+                    pending.append((child, alive[kept], *going_on))
         distance, term = np.divmod(best, n_terms)
         return np.where(distance > MAX_EDITS, -1, term), distance

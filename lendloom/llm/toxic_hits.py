@@ -9,7 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lendloom.llm.arrays import distinct
+from lendloom.llm.arrays import (
+    as_binaries,
+    bounds_of,
+    distinct,
+    flat_bytes,
+    owners,
+    ranges,
+    row_sums,
+    run_bounds,
+)
 from lendloom.llm.fuzzy_trie import MAX_EDITS, LexiconTrie
 from lendloom.llm.texts import Texts, Words
 
@@ -35,9 +44,19 @@ _LETTERS = np.isin(np.arange(256), list((string.ascii_letters + string.digits).e
 _LETTERS[0x80:] = True
 _STAND_INS = np.isin(np.arange(256), list(b"!$*@"))
 
+# Digits and symbols, and the letters that they are made to pass for.
+_LOOK_ALIKES = np.frombuffer(bytes.maketrans(b"013457!$@", b"oieastisa"), np.uint8)
+
+# A letter that comes this often in a row has been stretched.
+_STRETCHED = 3
+
+# A hit's kind is its edit distance, or the next number if the word is disguised.
+DISGUISED = MAX_EDITS + 1
+N_KINDS = DISGUISED + 1
+
 
 class Hits(NamedTuple):
-    """Hit ``i`` lies in text ``row[i]``. Its ``cue`` numbers its term and its edit distance."""
+    """Hit ``i`` lies in text ``row[i]``. Its ``cue`` numbers its term and its kind."""
 
     row: np.ndarray
     cue: np.ndarray
@@ -58,6 +77,34 @@ def plain_words(texts: pa.Array) -> Words:
     return laid_out.words(in_word)
 
 
+def _undisguised(words: pa.Array, stretched_from: int) -> tuple[np.ndarray, pa.Array]:
+    """The places and plain readings of the words that hold look-alikes or stretched letters."""
+    data, bounds = flat_bytes(words)
+    plain = _LOOK_ALIKES[data]
+    runs = run_bounds(plain, owners(bounds))
+    long = np.flatnonzero(np.diff(runs) >= _STRETCHED)
+    kept = np.ones(len(data), bool)
+    kept[ranges(runs[long] + stretched_from, np.diff(runs)[long] - stretched_from)] = False
+    is_number = ~row_sums(data >= ord("a"), bounds)
+    changed = np.flatnonzero(row_sums((plain != data) | ~kept, bounds) & ~is_number)
+    return changed, as_binaries(plain[kept], bounds_of(kept)[bounds]).take(changed)
+
+
+def match_words(words: pa.Array, trie: LexiconTrie) -> tuple[np.ndarray, np.ndarray]:
+    """The term (or -1) and kind of each word as written or, failing that, without its disguise.
+
+    Disguises are a kind of their own, so they still count where near misses are everyday words.
+    """
+    readings = [_undisguised(words, stretched_from) for stretched_from in range(1, _STRETCHED)]
+    word = np.concatenate([np.arange(len(words)), *(places for places, _ in readings)])
+    term, kind = trie.match(pa.concat_arrays([words, *(plain for _, plain in readings)]))
+    kind[len(words) :] = DISGUISED
+    chosen, matched = np.arange(len(words)), np.flatnonzero(term >= 0)
+    found, first = np.unique(word[matched], return_index=True)
+    chosen[found] = matched[first]
+    return term[chosen], kind[chosen]
+
+
 def _opens_quote(before: str) -> bool:
     """Whether the last quotation mark of the line so far starts a quotation."""
     line = before.rpartition("\n")[2]
@@ -84,10 +131,10 @@ def _quoted(words: Words, at: np.ndarray, first: np.ndarray, last: np.ndarray) -
 
 
 def find_hits(texts: pa.Array, trie: LexiconTrie) -> Hits:
-    """All words that spell or misspell a term; each distinct word runs its automaton once."""
+    """All words that spell, misspell or disguise a term; each distinct word is matched once."""
     words = plain_words(texts)
     found, place = distinct(words.values())
-    term, distance = trie.match(found)
+    term, kind = match_words(found, trie)
     at = np.flatnonzero((term >= 0)[place])
     row = np.searchsorted(words.bounds, at, "right") - 1
     offsets = np.arange(-WINDOW, WINDOW + 1)
@@ -102,5 +149,5 @@ def find_hits(texts: pa.Array, trie: LexiconTrie) -> Hits:
     reported = near(REPORTING_WORDS, (offsets < 0) & (offsets >= -NEAR))
     addressed = near(ADDRESSING_WORDS, np.abs(offsets) <= NEAR) & ~quoted
     weight = np.where(addressed, ADDRESSED, QUOTED**quoted * REPORTED**reported)
-    cue = (term * (MAX_EDITS + 1) + distance)[place[at]]
+    cue = (term * N_KINDS + kind)[place[at]]
     return Hits(row, cue, weight, np.diff(words.bounds))

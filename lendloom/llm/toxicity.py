@@ -1,8 +1,8 @@
 """Toxicity scores from a lexicon that tolerates misspellings and looks at each hit's context.
 
 ``fuzzy_trie`` finds the hits and ``toxic_hits`` weighs quotation against abuse. Here each *cue*, a
-term at an edit distance, gets a weight from the labelled texts that show it. So a near miss of a
-term counts only while it is not an everyday word.
+term at an edit distance or in disguise, gets a weight from the labelled texts that show it. So a
+near miss of a term counts only while it is not an everyday word.
 """
 
 from __future__ import annotations
@@ -16,15 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.llm.arrays import as_lists, as_structs, flat_lists, owners
-from lendloom.llm.fuzzy_trie import MAX_EDITS, LexiconTrie
+from lendloom.llm.fuzzy_trie import LexiconTrie
 from lendloom.llm.labelled import labelled_texts
 from lendloom.llm.texts import text_function
-from lendloom.llm.toxic_hits import Hits, find_hits
+from lendloom.llm.toxic_hits import N_KINDS, Hits, find_hits
 from lendloom.llm.toxic_lexicon import learn_lexicon
 from lendloom.sources.tables import materialize
 
-# Before any evidence, the chance that a text is toxic given a hit at 0, 1 or 2 edits.
-PRIOR_PRECISION = np.array([0.8, 0.7, 0.6])
+# Before any evidence, the chance that a text is toxic given a hit at 0, 1 or 2 edits, or disguised.
+PRIOR_PRECISION = np.array([0.8, 0.7, 0.6, 0.7])
 
 # Cues below the first precision count for nothing, and none counts for more than the second.
 PRECISION_RANGE = (0.5, 0.9)
@@ -34,7 +34,7 @@ PRIOR_COEFFICIENTS = np.array([-3.0, 2.0, 1.0])
 
 
 def _evidence(cue: np.ndarray, n_texts: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
-    precision = (n_toxic + PRIOR_PRECISION[cue % (MAX_EDITS + 1)]) / (n_texts + 1)
+    precision = (n_toxic + PRIOR_PRECISION[cue % N_KINDS]) / (n_texts + 1)
     lowest, highest = PRECISION_RANGE
     return -np.log1p(-np.minimum(precision, highest)) * (precision >= lowest)
 
@@ -89,7 +89,7 @@ def _stored_hits(sample: DataFrame, trie: LexiconTrie) -> DataFrame:
 
 
 def _weigh_cues(sample: DataFrame, trie: LexiconTrie) -> ToxicityModel:
-    stored, cues = _stored_hits(sample, trie), np.arange(len(trie.terms) * (MAX_EDITS + 1))
+    stored, cues = _stored_hits(sample, trie), np.arange(len(trie.terms) * N_KINDS)
     shown = stored.select("label", F.explode(F.array_distinct("hits.cues")).alias("cue"))
     cue, *counts = shown.groupBy("cue").agg(F.count("*"), F.count_if("label")).toArrow().columns
     n_texts, n_toxic = (np.bincount(cue, count, len(cues)) for count in counts)

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from lendloom.llm import queries
 from lendloom.llm.fuzzy_trie import LexiconTrie, allowed_edits
-from lendloom.llm.toxic_hits import ADDRESSED, QUOTED, REPORTED, find_hits
+from lendloom.llm.toxic_hits import ADDRESSED, DISGUISED, N_KINDS, QUOTED, REPORTED, find_hits
 from lendloom.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.samples import DOCS, LONG_TEXT, ODD_ROWS
 from tests.support import data_dir, physical_plan
@@ -17,17 +17,20 @@ WORDS = st.lists(st.text("abé", min_size=1, max_size=12), min_size=1, max_size=
 
 
 def edit_distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, letter in enumerate(a, 1):
-        above, row = row, [i]
+    above, row = [], list(range(len(b) + 1))
+    for i, letter in enumerate(a):
+        two_above, above, row = above, row, [i + 1]
         for j, other in enumerate(b):
             row.append(min(row[j] + 1, above[j + 1] + 1, above[j] + (letter != other)))
+            if i and j and (a[i - 1], letter) == (other, b[j - 1]):
+                row[-1] = min(row[-1], two_above[j - 1] + 1)
     return row[-1]
 
 
 @given(WORDS, WORDS)
 def test_automata_find_what_edit_distances_do(terms, words):
-    words = [*words, *(term[1:] + "a" for term in terms), "a" * 200]
+    swapped = [t[:i] + t[i : i + 2][::-1] + t[i + 2 :] for t in terms[:3] for i in range(len(t))]
+    words = [*words, *swapped, *(term[1:] + "a" for term in terms), "a" * 200]
     found = LexiconTrie(terms).match(pa.array(words))
     for word, term, distance in zip(words, *found):
         distances = ((edit_distance(word, t), n) for n, t in enumerate(terms))
@@ -55,6 +58,23 @@ def test_context_separates_quotation_from_abuse(text, weight):
     assert (list(hits.row), list(hits.weight)) == ([1], [pytest.approx(weight)])
 
 
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        ("idiot idoit diiot", [("idiot", 0), ("idiot", 1), ("idiot", 1)]),
+        ("1d107 id!0t 1d10ts", [("idiot", DISGUISED)] * 3),
+        ("iiiidiooooot fooooool f0000l", [("idiot", DISGUISED), *[("fool", DISGUISED)] * 2]),
+        ("t00l", [("tool", DISGUISED)]),
+        ("7001 foal flool fo o ol", []),
+        ("", []),
+    ],
+)
+def test_swapped_stretched_and_look_alike_letters_are_seen_through(text, found):
+    trie = LexiconTrie(["idiot", "fool", "tool"])
+    terms, edits = divmod(find_hits(pa.array([text]), trie).cue, N_KINDS)
+    assert [(trie.terms[term], n) for term, n in zip(terms, edits)] == found
+
+
 def test_a_learned_lexicon_catches_misspellings_but_not_everyday_words(table):
     insults = [f"note{n} about that {w} next door" for n in range(20) for w in ("moron", "loser")]
     copied = "moron " + " ".join(f"{n}bystander" for n in range(40))
@@ -65,6 +85,7 @@ def test_a_learned_lexicon_catches_misspellings_but_not_everyday_words(table):
     assert sorted(model.trie.terms) == ["loser", "moron"]
 
     toxic = ["you m0ron", "a mooron, a total moronn", f"{LONG_TEXT} moron loser"]
+    toxic += ["you m0r0n", "you loooooser", "you mroon"]
     clean = ["come closer", "3bystander waits", 'The word "moron" is rude.']
     scored = score_toxicity(table("text string", *zip(toxic + clean)), model)
     flagged = scored.where(f"score >= {queries.DECISION_THRESHOLD}").collect()
