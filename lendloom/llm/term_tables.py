@@ -11,11 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.llm.arrays import as_lists, as_structs, distinct, row_sums
+from lendloom.llm.arrays import as_lists, as_structs, distinct, row_sums, run_bounds
+from lendloom.llm.term_index import index_terms
 from lendloom.llm.texts import text_chunks, text_function
 from lendloom.sources.tables import materialize
 
@@ -27,6 +27,7 @@ HEAD_TERM_BYTES = 48
 COMBINE_BYTES = 24 << 20
 
 _ARROW_TYPES = {"binary": pa.binary(), "bigint": pa.int64()}
+_COUNTS = ["term", "n", "n_marked"]
 
 
 class Splitter(NamedTuple):
@@ -47,25 +48,42 @@ class TermValues(NamedTuple):
 def _totals(terms: pa.Array, n: np.ndarray | None, n_marked: np.ndarray) -> pa.RecordBatch:
     found, place = distinct(terms)
     sums = [np.bincount(place, weights, len(found)).astype(np.int64) for weights in (n, n_marked)]
-    return pa.record_batch([found, *sums], ["term", "n", "n_marked"])
+    return pa.record_batch([found, *sums], _COUNTS)
 
 
-def _combined(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of equal terms, as far as bounded memory allows."""
+def _counted(terms: pa.Array, marks: np.ndarray) -> pa.RecordBatch:
+    """The counts of one chunk. Numbers are sorted, which is several times faster than hashing."""
+    if not pa.types.is_integer(terms.type):
+        return _totals(terms, None, marks)
+    found, n = np.unique(terms.to_numpy(), return_counts=True)
+    unmarked, n_unmarked = np.unique(terms.to_numpy()[~marks], return_counts=True)
+    n_marked = n.copy()
+    n_marked[np.searchsorted(found, unmarked)] -= n_unmarked
+    return pa.record_batch([found, n, n_marked], _COUNTS)
+
 
-    def merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        terms, n, n_marked = pa.concat_batches(batches).columns
-        return _totals(terms, n.to_numpy(), n_marked.to_numpy())
+def _merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Add up counts. Numbers arrive in sorted runs, which a stable sort only has to merge."""
+    terms, *counts = pa.concat_batches(parts).columns
+    if not pa.types.is_integer(terms.type):
+        return _totals(terms, *(count.to_numpy() for count in counts))
+    order = np.argsort(terms.to_numpy(), kind="stable")
+    bounds = run_bounds(terms.to_numpy()[order])
+    sums = [row_sums(count.to_numpy()[order], bounds) for count in counts]
+    return pa.record_batch([terms.take(order[bounds[:-1]]), *sums], _COUNTS)
 
+
+def _combined(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of equal terms, as far as bounded memory allows."""
     held: list[pa.RecordBatch] = []
     for part in parts:
         held.append(part)
         if sum(batch.nbytes for batch in held) > 1.5 * COMBINE_BYTES:
-            held = [merged(held)]
+            held = [_merged(held)]
             if held[0].nbytes > COMBINE_BYTES:
                 yield held.pop()
     if held:
-        yield merged(held)
+        yield _merged(held)
 
 
 def count_terms(
@@ -77,7 +95,7 @@ def count_terms(
     def of_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
         terms, bounds = splitter.split(chunk["text"])
         marks = chunk["marked"].fill_null(False).to_numpy(zero_copy_only=False)
-        return _totals(terms.cast(kind), None, np.repeat(marks, np.diff(bounds)))
+        return _counted(terms.cast(kind), np.repeat(marks, np.diff(bounds)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _combined(map(of_chunk, text_chunks(batches)))
@@ -103,25 +121,24 @@ def _head_condition(lookup: TermValues, head_terms: int) -> Column:
 
 def _head_sums(lookup: TermValues, head: DataFrame) -> Callable[[Column], Column]:
     """Per text: its number of terms, the sums over ``head``, and the frequencies of the rest."""
-    shared = head.sparkSession.sparkContext.broadcast(head.select("term", *lookup.values).toArrow())
     splitter, values = lookup.splitter, list(lookup.values)
     kind = _ARROW_TYPES[splitter.term_type]
+    table = head.select("term", "n", *values).toArrow().sort_by([("n", "descending")])
+    # A rare term has the place -1, where it finds the appended zero.
+    columns = {name: np.append(table[name].to_numpy(), 0.0) for name in values}
+    context = head.sparkSession.sparkContext
+    shared = context.broadcast((index_terms(table["term"].combine_chunks()), columns))
 
     def compute(texts: pa.Array) -> pa.Array:
-        terms, bounds = splitter.split(texts)
-        found, place = distinct(terms.cast(kind))
-        local = pc.index_in(shared.value["term"], found).fill_null(-1).to_numpy()
-        present = np.flatnonzero(local >= 0)
+        (index, worth), (terms, bounds) = shared.value, splitter.split(texts)
+        terms = terms.cast(kind)
+        place = index.places(terms)
         fields = {"n_terms": np.diff(bounds)}
-        for name in values:
-            worth = np.zeros(len(found))
-            worth[local[present]] = shared.value[name].take(present).to_numpy()
-            fields[name] = row_sums(worth[place], bounds)
-        rare = np.ones(len(found), bool)
-        rare[local[present]] = False
-        at = np.flatnonzero(rare[place])
+        fields |= {name: row_sums(worth[name][place], bounds) for name in values}
+        at = np.flatnonzero(place < 0)
+        found, rare = distinct(terms.take(at))
         row = np.searchsorted(bounds, at, "right") - 1
-        pairs, times = np.unique(row << 32 | place[at], return_counts=True)
+        pairs, times = np.unique(row << 32 | rare, return_counts=True)
         rest = as_structs(term=found.take(pairs & 0xFFFFFFFF), times=times)
         fields["rest"] = as_lists(rest, np.searchsorted(pairs >> 32, np.arange(len(bounds))))
         return as_structs(**fields)
