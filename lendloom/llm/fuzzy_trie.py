@@ -97,7 +97,7 @@ class LexiconTrie:
                 term = self.terms[number]
                 for edits, row in enumerate(states[: allowed_edits(term) + 1]):
                     at_end = row >> length.astype(np.uint64) & 1 > 0
-                    accepted = alive[at_end | term.endswith(STEM_MARK)]
+                    accepted = alive[row > 0 if term.endswith(STEM_MARK) else at_end]
                     best[accepted] = np.minimum(best[accepted], edits * n_terms + number)
             for letter, child in node.children.items():
                 after, begun = _advance(states[: child.edits + 1], swaps, mask(letter)[alive])

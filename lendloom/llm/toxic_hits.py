@@ -91,15 +91,16 @@ def _undisguised(words: pa.Array, stretched_from: int) -> tuple[np.ndarray, pa.A
 
 
 def match_words(words: pa.Array, trie: LexiconTrie) -> tuple[np.ndarray, np.ndarray]:
-    """The term (or -1) and kind of each word as written or, failing that, without its disguise.
+    """The term (or -1) and kind of each word as written or, if nearer, without its disguise.
 
     Disguises are a kind of their own, so they still count where near misses are everyday words.
     """
     readings = [_undisguised(words, stretched_from) for stretched_from in range(1, _STRETCHED)]
     word = np.concatenate([np.arange(len(words)), *(places for places, _ in readings)])
     term, kind = trie.match(pa.concat_arrays([words, *(plain for _, plain in readings)]))
-    kind[len(words) :] = DISGUISED
     chosen, matched = np.arange(len(words)), np.flatnonzero(term >= 0)
+    matched = matched[np.argsort(kind[matched], kind="stable")]
+    kind[len(words) :] = DISGUISED
     found, first = np.unique(word[matched], return_index=True)
     chosen[found] = matched[first]
     return term[chosen], kind[chosen]

@@ -43,20 +43,27 @@ def _words_once(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return found.take(pairs & 0xFFFFFFFF), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
 
-def _suspects(sample: DataFrame, limit: int) -> pa.Table:
-    """Words that mostly occur in toxic texts, and stems whose several forms nearly always do."""
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """Per word: ``n`` texts that hold it, ``n_marked`` toxic ones, and its possible ``stems``."""
     counts = count_terms(sample, F.col("text"), Splitter(_words_once), F.col("label"))
     counts = materialize(counts.where(F.length("term") <= MAX_TERM_LENGTH), "word-counts")
     word = F.col("term").cast("string")
     starts = (F.when(F.length(word) >= n, F.left(word, F.lit(n))) for n in STEM_LENGTHS)
+    stems = (F.concat(start, F.lit(STEM_MARK)) for start in starts)
+    return counts.withColumn("stems", F.array_compact(F.array(*stems)))
+
+
+def _suspects(counts: DataFrame, limit: int) -> pa.Table:
+    """Words that mostly occur in toxic texts, and stems whose several forms nearly always do."""
     stems = (
-        counts.withColumn("start", F.explode(F.array_compact(F.array(*starts))))
-        .groupBy(F.concat("start", F.lit(STEM_MARK)).cast("binary").alias("term"))
+        counts.withColumn("stem", F.explode("stems"))
+        .groupBy(F.col("stem").cast("binary").alias("term"))
         .agg(F.sum("n"), F.sum("n_marked"), F.expr("count_if(n_marked > 0)"))
         .toDF("term", "n", "n_marked", "forms")
         .where((F.col("forms") >= STEM_FORMS) & (F.col("n_marked") >= STEM_PRECISION * F.col("n")))
     )
-    likely = counts.where("n_marked >= 2 AND 2 * n_marked >= n").union(stems.drop("forms"))
+    words = counts.where("n_marked >= 2 AND 2 * n_marked >= n").drop("stems")
+    likely = words.union(stems.drop("forms"))
     precision = F.col("n_marked") / (F.col("n") + DOUBT)
     return likely.orderBy(F.desc(precision), "term").limit(limit).toArrow()
 
@@ -87,13 +94,26 @@ def _blame(toxic_texts: DataFrame, strength: np.ndarray) -> np.ndarray:
     return np.bincount(*sums.toArrow().columns, len(strength)) / 1e6
 
 
+def _forms(counts: DataFrame, terms: list[str]) -> list[str]:
+    """All words of toxic texts that start with one of the stems among ``terms``."""
+    stems = [term for term in terms if term.endswith(STEM_MARK)]
+    toxic = counts.where("n_marked > 0").withColumn("stem", F.explode("stems"))
+    covered = toxic.where(F.col("stem").isin(stems)).select(F.col("term").cast("string"))
+    return sorted({row.term for row in covered.collect()})
+
+
 def learn_lexicon(sample: DataFrame, max_terms: int) -> list[str]:
     """Up to ``max_terms`` words and stems that explain the toxic texts, the strongest first.
 
     Counting alone would convict every rare word of a toxic text that was copied often. Passing the
     blame around a few times clears such bystanders: they share their texts with stronger suspects.
+
+    A stem bears the blame of all its forms but allows no edit. So those forms follow as whole
+    words, which may be misspelled anywhere and do not count towards ``max_terms``. As they come
+    last, a correctly spelled form still goes by its stem and shares its evidence.
     """
-    suspects = _suspects(sample, SUSPECTS_PER_TERM * max_terms)
+    counts = _word_counts(sample)
+    suspects = _suspects(counts, SUSPECTS_PER_TERM * max_terms)
     if not len(suspects):
         return []
     terms = suspects["term"].combine_chunks().cast(pa.string())
@@ -104,4 +124,5 @@ def learn_lexicon(sample: DataFrame, max_terms: int) -> list[str]:
     for _ in range(BLAME_PASSES):
         strength = _blame(toxic_texts, strength) / n_texts
     order = np.argsort(-strength, kind="stable")[: min(max_terms, (strength >= MIN_BLAME).sum())]
-    return terms.take(order).to_pylist()
+    strongest = terms.take(order).to_pylist()
+    return strongest + _forms(counts, strongest)

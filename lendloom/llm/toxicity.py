@@ -123,9 +123,10 @@ def fit_toxicity(
     """Learn a lexicon and its weights from ``max_labelled_rows`` documents at most.
 
     The lexicon holds ``known_terms``, which are single words or stems such as 'idiot*', and up to
-    ``max_terms`` learned ones. ``labels`` marks toxic documents with 1 and others with 0; see
-    ``labelled_texts`` for other values and repeated ids. Only texts enter the model. Without
-    labelled rows, only ``known_terms`` raise a score.
+    ``max_terms`` learned ones; a learned stem brings along all its forms from the toxic texts.
+    ``labels`` marks toxic documents with 1 and others with 0; see ``labelled_texts`` for other
+    values and repeated ids. Only texts enter the model. Without labelled rows, only
+    ``known_terms`` raise a score.
     """
     with labelled_texts(
         docs, labels, label_column, max_labelled_rows, id_column, text_column

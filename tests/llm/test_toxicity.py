@@ -97,10 +97,32 @@ def test_a_stem_with_many_toxic_forms_catches_unseen_ones(table):
     texts += [f"a dump{n} remark" for n in range(50)]
     docs = table(DOCS, *((i, text, None) for i, text in enumerate(texts)))
     trie = fit_toxicity(docs, table(LABELS, *((i, int(i < 6)) for i in range(len(texts))))).trie
-    assert trie.terms == ["dumb*"]
+    assert trie.terms == ["dumb*", "dumbass", "dumbbell", "dumber", "dumbest", "dumbhead", "dumbo"]
     assert list(trie.match(pa.array(["dumb", "dumb" * 50, "dum", "dumpy"]))[0]) == [0, 0, -1, -1]
 
 
+@pytest.mark.parametrize("times_seen", [1, 10])
+def test_the_forms_of_a_stem_are_caught_with_misspelled_first_letters(table, times_seen):
+    forms = ["idiocy", "idiot", "idiotic", "idiots"]
+    words = forms * times_seen
+    texts = [f"note{n} about that {word} next door" for n, word in enumerate(words)]
+    texts += [f"note{n} about that shop next door" for n in range(100)]
+    docs = table(DOCS, *((i, text, None) for i, text in enumerate(texts)))
+    labels = table(LABELS, *((i, int(i < len(words))) for i in range(len(texts))))
+    model = fit_toxicity(docs, labels, max_terms=1)
+
+    toxic = [f"you {word}" for word in ("idoit", "diiot", "diots", "ediocy", "indiotic", "idiotry")]
+    scored = score_toxicity(table("text string", *zip([*toxic, "you pilot", "you shop"])), model)
+    flagged = scored.where(f"score >= {queries.DECISION_THRESHOLD}").collect()
+    assert [row.text for row in flagged] == toxic
+    assert model.trie.terms == ["idio*", *forms]
+
+
+def test_a_disguised_stem_is_not_taken_for_a_near_miss_of_its_form():
+    hits = find_hits(pa.array(["l0ser closer loser"]), LexiconTrie(["lose*", "loser"]))
+    assert list(zip(*divmod(hits.cue, N_KINDS))) == [(0, DISGUISED), (1, 1), (0, 0)]
+
+
 def test_held_out_documents_are_classified_well(spark, stored):
     scores = queries.toxicity_scores(spark, data_dir("sf0.1"))
     held_out = scores.where("held_out").join(stored("labels", "sf0.1"), "doc_id")
