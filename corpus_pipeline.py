@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.jaccard import drop_near_duplicates
 from lendloom.llm.piece_codec import encode_pieces
-from lendloom.llm.quality import fit_quality
+from lendloom.llm.quality import fit_quality, score_quality
 from lendloom.llm.queries import DECISION_THRESHOLD, PIECE_MODEL, standard_mix, tokenizer_file
 from lendloom.llm.toxicity import fit_toxicity
 from lendloom.sources.tables import materialize, read_table
@@ -21,7 +21,8 @@ from lendloom.sources.tables import materialize, read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that the quality classifier accepts, with their columns unchanged."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(model.score("text") >= DECISION_THRESHOLD)
+    scored = score_quality(docs.select("text", F.struct("*").alias("row")), model)
+    return scored.where(F.col("score") >= DECISION_THRESHOLD).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

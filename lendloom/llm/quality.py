@@ -6,13 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from lendloom.llm.arrays import as_lists
 from lendloom.llm.labelled import labelled_texts
 from lendloom.llm.perceptron import Perceptron, fit_perceptron, softmax
-from lendloom.llm.random_indexing import WordVectors, learn_word_vectors
-from lendloom.llm.texts import column, text_function
+from lendloom.llm.random_indexing import POOLED_WIDTH, WordVectors, learn_word_vectors
+from lendloom.llm.texts import column
 from lendloom.llm.vectors import as_matrix
 
 # One labelled row in this many is kept from the network, to fit the temperature.
@@ -29,14 +29,6 @@ class QualityModel(NamedTuple):
     def logits(self, pooled: np.ndarray) -> np.ndarray:
         return self.network.logits((pooled - self.centre) / self.spread) / self.temperature
 
-    def score(self, text: Column | str) -> Column:
-        """The probability, from 0 to 1, that a whole text is good. A null text counts as empty."""
-
-        def probability(texts: pa.Array) -> pa.Array:
-            return pa.array(softmax(self.logits(self.vectors.pool(texts)))[:, 1])
-
-        return text_function(probability, "double")(text)
-
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits with the least log loss on rows that the network has not seen.
@@ -69,17 +61,16 @@ def fit_quality(
     ``labels`` marks good documents with 1 and bad ones with 0; see ``labelled_texts`` for other
     values and repeated ids. Only texts enter the model. Without labelled rows it scores 0.5.
     """
-    vectors = learn_word_vectors(docs, column(text_column), seed)
-    width = vectors.pool(pa.array([""])).shape[1]
+    vectors, width = learn_word_vectors(docs, column(text_column), seed), POOLED_WIDTH
 
-    def pool(texts: pa.Array) -> pa.Array:
-        return as_lists(vectors.pool(texts).ravel(), np.arange(len(texts) + 1) * width)
+    def listed(pooled: np.ndarray) -> pa.Array:
+        return as_lists(pooled.ravel(), np.arange(len(pooled) + 1) * width)
 
     with labelled_texts(
         docs, labels, label_column, max_labelled_rows, id_column, text_column
     ) as sample:
-        features = text_function(pool, "array<double>")("text").alias("pooled")
-        rows = sample.select("draw", "label", features).toArrow().sort_by("draw")
+        features = vectors.with_pooled(sample, column("text"), "pooled", listed, "array<double>")
+        rows = features.select("draw", "label", "pooled").toArrow().sort_by("draw")
     if not len(rows):
         undecided = Perceptron(np.zeros((width, 1)), np.zeros(1), np.zeros((1, 2)), np.zeros(2))
         return QualityModel(vectors, np.zeros(width), 1.0, undecided, 1.0)
@@ -97,10 +88,17 @@ def fit_quality(
 def score_quality(
     docs: DataFrame, model: QualityModel, text_column: str = "text", output_column: str = "score"
 ) -> DataFrame:
-    """Add the quality score of every row.
+    """Add the quality score of every row: the probability that its whole text is good.
 
     Null, empty and very long texts all get a score from 0 to 1. Rows are independent, so repeated
     rows score alike and nulls in other columns pass through. A column named ``output_column`` is
     replaced, and an empty table gives an empty result.
     """
-    return docs.withColumn(output_column, model.score(text_column))
+    # The vectors hold a DataFrame, which cannot be sent to a task.
+    classifier = model._replace(vectors=None)
+
+    def probability(pooled: np.ndarray) -> pa.Array:
+        return pa.array(softmax(classifier.logits(pooled))[:, 1])
+
+    text = column(text_column)
+    return model.vectors.with_pooled(docs, text, output_column, probability, "double")

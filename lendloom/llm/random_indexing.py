@@ -1,118 +1,205 @@
 """Word vectors by random indexing (Kanerva et al., 2000), counted from a whole corpus.
 
-Every term has a sparse random *index vector*, and its *context vector* is the sum of the index
-vectors of its neighbours. A word is seen in two ways: as its exact spelling, and as its shape (how
-it starts and ends, and how long it is), which also describes words that occur once. Both are hashed
-to a fixed number of slots, so the tables have the same small size for any corpus.
+Every term has a sparse random *index vector* and a *context vector* of its own; see
+``word_contexts``. The vectors of the commonest terms, a bounded number, are broadcast and summed
+where the text is read. The rare terms are joined with theirs, and none of them is a hot key.
 """
 
 from __future__ import annotations
 
-import string
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lendloom.llm.arrays import as_lists, as_structs, bounds_of, flat_lists, owners, row_sums
+from lendloom.llm.term_index import BytesIndex, NumberIndex, index_terms
+from lendloom.llm.texts import Texts, text_function
+from lendloom.llm.word_contexts import (
+    BATCH_TERMS,
+    WIDTH,
+    count_contexts,
+    followed,
+    index_entries,
+    unpacked,
+    views,
+)
+from lendloom.sources.tables import keep_only_result, materialize
+
+# At most this many vectors are broadcast.
+HEAD_VECTORS = 500_000
+
+N_VIEWS = 2
+POOLED_WIDTH = N_VIEWS * (WIDTH + 2) + 1
+
+_PARTIAL = (
+    "n_words bigint, sums array<float>, "
+    "rest array<struct<term bigint, view tinyint, at int, before int, after int>>"
+)
 
-from lendloom.llm.arrays import row_sums, scramble
-from lendloom.llm.texts import Texts, Words, text_chunks
 
-SPELLING_SLOTS = 1 << 14
-SHAPE_SLOTS = 1 << 12
-N_SLOTS = SPELLING_SLOTS + SHAPE_SLOTS
-
-# Each view has this many dimensions, of which an index vector sets this many to 1 or -1.
-WIDTH = 32
-NONZEROS = 4
-
-
-def _byte_classes() -> np.ndarray:
-    """Punctuation stands for itself; capitals, digits and all other letters form a class each."""
-    classes = np.where(np.arange(256) < 0x80, np.arange(256), ord("a"))
-    for members in (string.ascii_lowercase, string.ascii_uppercase, string.digits):
-        classes[list(members.encode())] = ord(members[0])
-    return classes
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=0), 1e-12)
 
 
-def _slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The spelling slot and the shape slot of each word."""
-    classes, last = _byte_classes(), words.starts + words.lengths - 1
-    shape = np.minimum(words.lengths, 12) // 3
-    for position in (words.starts, np.maximum(last - 1, words.starts), last):
-        shape = shape << 8 | classes[words.data[position]]
-    spelling = words.hashes().view(np.int64) & SPELLING_SLOTS - 1
-    return spelling, SPELLING_SLOTS + (scramble(shape).view(np.int64) & SHAPE_SLOTS - 1)
+def _vectors(terms: pa.Array, contexts: pa.Array, seed: int) -> np.ndarray:
+    """One column of length 1 per term: its index vector plus its context vector."""
+    vectors = np.empty((WIDTH, len(terms)), np.float32)
+    for start in range(0, len(terms), BATCH_TERMS):
+        part = slice(start, start + BATCH_TERMS)
+        index = np.zeros((WIDTH, len(terms[part])))
+        np.put_along_axis(index, *index_entries(terms[part].to_numpy(), seed), axis=0)
+        vectors[:, part] = _unit(_unit(index) + _unit(unpacked(contexts[part]).T))
+    return vectors
 
 
-def _followed(words: Words) -> np.ndarray:
-    """Whether the next word belongs to the same text."""
-    followed = np.ones(len(words.starts) + 1, bool)
-    followed[words.bounds] = False
-    return followed[1:]
+class _Head(NamedTuple):
+    """The common terms. Any other has the place -1, where ``table`` has a column of zeros."""
 
+    terms: BytesIndex | NumberIndex
+    table: np.ndarray
+    seed: int
 
-def _index_entries(seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The dimensions and signs of all index vectors, one row per nonzero."""
-    chance, band = np.random.default_rng(seed), WIDTH // NONZEROS
-    within_band = chance.integers(band, size=(NONZEROS, N_SLOTS))
-    dimensions = within_band + band * np.arange(NONZEROS)[:, None]
-    return dimensions, chance.choice([-1.0, 1.0], (NONZEROS, N_SLOTS))
+    def partial(self, texts: pa.Array) -> pa.Array:
+        """Per text and view, the sums of the common vectors and of their neighbouring products.
 
+        ``rest`` lists the other terms, each with its position and the places of its neighbours.
+        """
+        words, sums = Texts.of(texts).words(), []
+        terms, goes_on = np.stack(views(words)), followed(words)
+        places = self.terms.places(pa.array(terms.ravel())).reshape(terms.shape).astype(np.intp)
+        for place in places:
+            alike = np.zeros(len(place), np.float32)
+            for dimension in self.table:
+                values = dimension[place]
+                sums.append(row_sums(values, words.bounds))
+                alike[:-1] += values[:-1] * values[1:]
+            sums.append(row_sums(alike * goes_on, words.bounds))
+        at, view = np.nonzero(places.T < 0)
+        bounds = np.searchsorted(at, words.bounds)
+        rest = as_structs(
+            term=terms[view, at],
+            view=view.astype(np.int8),
+            at=(at - words.bounds[owners(bounds)]).astype(np.int32),
+            before=places[view, at - goes_on[at - 1]].astype(np.int32),
+            after=places[view, at + goes_on[at]].astype(np.int32),
+        )
+        by_text = as_lists(np.column_stack(sums).ravel(), np.arange(len(texts) + 1) * len(sums))
+        return as_structs(n_words=np.diff(words.bounds), sums=by_text, rest=as_lists(rest, bounds))
+
+    def pooled(
+        self, n_words: pa.Array, sums: pa.Array, rest: pa.Array, contexts: pa.Array
+    ) -> np.ndarray:
+        """Complete the ``partial`` sums with the ``contexts`` of all terms of ``rest``."""
+        totals = flat_lists(sums)[0].astype(float).reshape(-1, WIDTH + 1)
+        rare, bounds = rest.flatten(), bounds_of(rest.value_lengths().fill_null(0).to_numpy())
+        row = owners(bounds) * N_VIEWS + rare.field("view").to_numpy()
+        order = np.lexsort((rare.field("at").to_numpy(), row))
+        row, rare = row[order], rare.take(order)
+        at, before, after = (rare.field(name).to_numpy() for name in ("at", "before", "after"))
+        adjacent, alike = (np.diff(row) == 0) & (np.diff(at) == 1), np.zeros(len(row))
+        vectors = _vectors(rare.field("term"), contexts.take(order), self.seed)
+        for total, values, common in zip(totals.T, vectors, self.table):
+            total += np.bincount(row, values, len(total))
+            alike += values * (common[before] + common[after])
+            alike[:-1] += values[:-1] * values[1:] * adjacent
+        totals[:, WIDTH] += np.bincount(row, alike, len(totals))
+        n = n_words.to_numpy() + 2
+        means, likeness = np.hsplit(totals / np.repeat(n, N_VIEWS)[:, None], [WIDTH])
+        by_view = np.column_stack([means, np.linalg.norm(means, axis=1), likeness])
+        return np.column_stack([by_view.reshape(len(n), POOLED_WIDTH - 1), n**-0.5])
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=0), 1e-12)
+    def pool(self, texts: pa.Array) -> np.ndarray:
+        """``pooled``, where all other terms are new to the corpus and so have no context."""
+        n_words, sums, rest = self.partial(texts).flatten()
+        return self.pooled(n_words, sums, rest, pa.nulls(len(rest.flatten()), pa.binary()))
 
 
 class WordVectors(NamedTuple):
-    """``table[dimension, slot]``; each slot's vector has length 1."""
+    """The broadcast common terms, and the stored contexts of the ``rare`` ones if there are any."""
 
-    table: np.ndarray
+    head: Broadcast
+    rare: DataFrame | None
 
-    def pool(self, texts: pa.Array) -> np.ndarray:
-        """One row per text. For each view it has the mean word vector, that mean's length, and the
-        mean product of neighbouring vectors; the last two rise with repetition.
+    @property
+    def table(self) -> np.ndarray:
+        """``table[dimension, place]`` of the common terms, the commonest first."""
+        return self.head.value.table
 
-        Means are shrunk towards zero as if two more words were blank, so that a text of a word or
-        two is not taken for an extreme one.
+    def pool(self, texts: pa.Array) -> np.ndarray:
+        """The rows of ``with_pooled`` without Spark, if all vectors are broadcast."""
+        if self.rare is not None:
+            raise ValueError("the vectors of rare terms are stored in a table; use with_pooled")
+        return self.head.value.pool(texts)
+
+    def with_pooled(
+        self,
+        docs: DataFrame,
+        text: Column,
+        name: str,
+        compute: Callable[[np.ndarray], pa.Array],
+        returns: str,
+    ) -> DataFrame:
+        """Add the column ``name``, which ``compute`` makes from one pooled row per text.
+
+        For each view the row has the mean word vector, that mean's length, and the mean product of
+        neighbouring vectors; the last two rise with repetition. Means are shrunk towards zero as if
+        two more words were blank, so that a text of a word or two is not taken for an extreme one.
         """
-        words, pooled = Texts.of(texts).words(), []
-        n_words = np.diff(words.bounds) + 2
-        for slots in _slots(words):
-            means, alike = [], np.zeros(len(slots), np.float32)
-            for dimension in self.table:
-                values = dimension[slots]
-                means.append(row_sums(values, words.bounds) / n_words)
-                alike[:-1] += values[:-1] * values[1:]
-            likeness = row_sums(alike * _followed(words), words.bounds) / n_words
-            pooled += [*means, np.linalg.norm(means, axis=0), likeness]
-        return np.column_stack([*pooled, n_words**-0.5])
-
-
-def learn_word_vectors(docs: DataFrame, text: Column, seed: int = 0) -> WordVectors:
-    """One pass over all texts. A slot's vector is its index vector plus its context vector."""
-    dimensions, signs = _index_entries(seed)
-    names = [f"d{dimension}" for dimension in range(WIDTH)]
-
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(N_SLOTS * WIDTH)
-        for chunk in text_chunks(batches):
-            words = Texts.of(chunk["text"]).words()
-            first = np.flatnonzero(_followed(words))
-            for slots in _slots(words):
-                neighbour = np.append(slots[first + 1], slots[first])
-                cell = np.roll(neighbour, len(first)) * WIDTH
-                for dimension, sign in zip(dimensions, signs):
-                    sums += np.bincount(cell + dimension[neighbour], sign[neighbour], len(sums))
-        sums = sums.reshape(N_SLOTS, WIDTH).astype(np.int64)
-        used = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([used, *sums[used].T], ["slot", *names])
-
-    layout = ", ".join(f"{name} bigint" for name in ["slot", *names])
-    partial = docs.select(text.cast("string").alias("text")).mapInArrow(contexts, layout)
-    slots, *totals = (c.to_numpy() for c in partial.groupBy("slot").sum(*names).toArrow().columns)
-    context, index = np.zeros((2, WIDTH, N_SLOTS))
-    context[:, slots] = totals
-    np.put_along_axis(index, dimensions, signs, axis=0)
-    return WordVectors(_unit(_unit(index) + _unit(context)).astype(np.float32))
+        head, rare = self
+        if rare is None:
+            local = text_function(lambda texts: compute(head.value.pool(texts)), returns)
+            return docs.withColumn(name, local(text))
+
+        @F.arrow_udf(returns)
+        def complete(n_words: pa.Array, sums: pa.Array, rest: pa.Array) -> pa.Array:
+            return compute(head.value.pooled(n_words, sums, rest, rest.flatten().field("context")))
+
+        digest = F.unhex(F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256).substr(1, 32))
+        partial = text_function(lambda texts: head.value.partial(texts), _PARTIAL)(text)
+
+        def job() -> DataFrame:
+            parts = docs.select(digest.alias("digest"), partial.alias("part"))
+            row_no = F.monotonically_increasing_id().alias("row_no")
+            stored = materialize(parts.select(row_no, "digest", "part.*"), "vector-sums")
+            wanted = stored.select("row_no", F.inline("rest"))
+            found = wanted.join(rare.hint("merge"), "term", "left")
+            rest = F.collect_list(F.struct(*found.drop("row_no").columns)).alias("rest")
+            by_text = found.repartition("row_no").groupBy("row_no").agg(rest)
+            whole = stored.drop("rest").join(by_text.hint("merge"), "row_no", "left")
+            values = whole.select("digest", complete("n_words", "sums", "rest").alias("value"))
+            return values.groupBy("digest").agg(F.min("value").alias("value"))
+
+        key, value = f"digest_{uuid4().hex}", f"value_{uuid4().hex}"
+        values = keep_only_result(docs.sparkSession, "pooled", job).toDF(key, value)
+        joined = docs.withColumn(key, digest).join(values, key, "left")
+        return joined.withColumn(name, F.col(value)).drop(key, value)
+
+
+def _is_common(contexts: DataFrame, head_vectors: int) -> Column | None:
+    """Selects the commonest terms, ``head_vectors`` at most; ``None`` if that is all of them."""
+    band, taken = F.floor(8 * F.log2("n")), 0
+    for level, size in sorted(contexts.groupBy(band).count().collect(), reverse=True):
+        taken += size
+        if taken > head_vectors:
+            return band > level
+    return None
+
+
+def learn_word_vectors(
+    docs: DataFrame, text: Column, seed: int = 0, head_vectors: int = HEAD_VECTORS
+) -> WordVectors:
+    """One pass over all texts. ``head_vectors`` changes the plan, not the vectors."""
+    contexts = materialize(count_contexts(docs, text, seed), "word-contexts")
+    common, rare = contexts, None
+    if (is_common := _is_common(contexts, head_vectors)) is not None:
+        common, rare = contexts.where(is_common), contexts.where(~is_common).drop("n")
+    held = common.toArrow().sort_by([("n", "descending"), ("term", "ascending")])
+    terms, packed = (held[name].combine_chunks() for name in ("term", "context"))
+    head = _Head(index_terms(terms), np.pad(_vectors(terms, packed, seed), ((0, 0), (0, 1))), seed)
+    return WordVectors(docs.sparkSession.sparkContext.broadcast(head), rare)

@@ -7,6 +7,8 @@ from lendloom.llm import queries
 from lendloom.llm.perceptron import Perceptron, softmax
 from lendloom.llm.quality import fit_quality, fit_temperature, score_quality
 from lendloom.llm.random_indexing import WIDTH, learn_word_vectors
+from lendloom.llm.texts import Texts
+from lendloom.llm.word_contexts import count_contexts, index_entries, unpacked, views
 from tests.llm.samples import DOCS, ODD_ROWS
 from tests.support import data_dir, physical_plan
 
@@ -22,6 +24,42 @@ def test_words_in_like_contexts_get_like_vectors(table):
     assert (learn_word_vectors(docs.repartition(3), F.col("text")).table == vectors.table).all()
 
 
+def test_no_two_words_share_a_vector(table):
+    words = [f"word{n}" for n in range(20_000)]
+    docs = table("text string", *((f"left{n} {word} right{n}",) for n, word in enumerate(words)))
+    pooled = learn_word_vectors(docs, F.col("text")).pool(pa.array(words))
+    assert len(np.unique(pooled[:, :WIDTH], axis=0)) == len(words)
+
+
+def test_a_context_is_the_sum_of_all_neighbouring_index_vectors(table):
+    texts = [f"the cat{n % 3} saw word{n}" for n in range(12_000)]
+    docs = table("text string", *zip(texts)).repartition(3)
+    found = count_contexts(docs, F.col("text"), 0).toArrow().sort_by("term")
+    terms, place = np.unique(views(Texts.of(pa.array(texts)).words()), return_inverse=True)
+    index, expected = np.zeros((2, len(terms), WIDTH))
+    np.put_along_axis(index.T, *index_entries(terms, 0), axis=0)
+    place = place.reshape(-1, 4)
+    np.add.at(expected, place[:, 1:], index[place[:, :-1]])
+    np.add.at(expected, place[:, :-1], index[place[:, 1:]])
+    assert found["term"].to_pylist() == list(terms)
+    assert (unpacked(found["context"].combine_chunks()) == expected).all()
+
+
+@pytest.mark.parametrize("head_vectors", [0, 8])
+def test_joined_vectors_pool_like_broadcast_ones(table, head_vectors):
+    texts = [f"Rare{n}! the cat saw one{n} two{n % 7} the end{n}" for n in range(30)]
+    docs = table("text string", *zip(texts))
+    texts += [texts[0], "the unseen cat", "one1", "", None]
+    vectors = learn_word_vectors(docs, F.col("text"), head_vectors=head_vectors)
+    asked = table("id int, text string", *enumerate(texts))
+    found = vectors.with_pooled(
+        asked, F.col("text"), "pooled", lambda pooled: pa.array(pooled.tolist()), "array<double>"
+    )
+    expected = learn_word_vectors(docs, F.col("text")).pool(pa.array(texts))
+    assert vectors.rare is not None and found.columns == ["id", "text", "pooled"]
+    assert np.allclose([row.pooled for row in sorted(found.collect())], expected, atol=1e-6)
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     network = Perceptron(*(chance.normal(size=shape) for shape in ((3, 4), 4, (4, 2), 2)))
