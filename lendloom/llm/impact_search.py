@@ -45,6 +45,25 @@ _INDEX_SCHEMA = (
     "bounds array<bigint>, dimension array<bigint>, impact array<bigint>"
 )
 
+_SCORE_OVERFLOW = "a score among the top k does not fit 64 bits; use a smaller scale"
+_COMPONENT_OVERFLOW = "a scaled component does not fit 64 bits; use a smaller scale"
+
+
+def _wide_hits(
+    query_id: int, query: np.ndarray, ids: np.ndarray, matrix: np.ndarray, k: int
+) -> pa.RecordBatch:
+    """The ``k`` best rows, ranked by integers of any size.
+
+    A score below the range of 64 bits becomes null, as other shards may still push it off the top.
+    """
+    scores = matrix.astype(object) @ query.astype(object)
+    best = sorted(range(len(ids)), key=lambda row: (-scores[row], ids[row]))[:k]
+    if any(score >= 2**63 for score in scores[best]):
+        raise OverflowError(_SCORE_OVERFLOW)
+    kept = pa.array([score if score >= -(2**63) else None for score in scores[best]], pa.int64())
+    asked = np.full(len(best), query_id)
+    return pa.record_batch({"query_id": asked, "vec_id": ids[best], "score": kept})
+
 
 class ImpactIndex(NamedTuple):
     """Segment ``s`` lists the rows whose component ``dimension[s]`` rounds to ``impact[s]``.
@@ -64,7 +83,7 @@ class ImpactIndex(NamedTuple):
     @classmethod
     def of(cls, ids: np.ndarray, matrix: np.ndarray) -> ImpactIndex:
         step = max(1, -(-int(np.abs(matrix).max()) // IMPACT_LEVELS))
-        impacts = (matrix + step // 2) // step * step
+        impacts = (matrix // step + (matrix % step + step // 2) // step) * step
         row, dimension = np.nonzero(impacts)
         impact = impacts[row, dimension]
         order = np.lexsort((impact, dimension))
@@ -106,18 +125,23 @@ class ImpactIndex(NamedTuple):
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
         segments = np.split(self.postings.astype(np.intp), self.bounds[1:-1])
         matrix, found = self.components.reshape(len(self.ids), -1), []
+        longest = np.linalg.norm(matrix, axis=1).max()
         for query_id, query in zip(query_ids, queries):
             rows = self.possible_members(segments, query, query_id, k)
-            asked = np.full(len(rows), query_id)
-            found.append(best_hits(asked, self.ids[rows], matrix[rows] @ query, k))
+            # No score exceeds the product of the lengths; the spare bit covers their rounding.
+            if np.linalg.norm(query) * longest < 2.0**62:
+                asked = np.full(len(rows), query_id)
+                found.append(best_hits(asked, self.ids[rows], matrix[rows] @ query, k))
+            else:
+                found.append(_wide_hits(query_id, query, self.ids[rows], matrix[rows], k))
         return pa.concat_batches(found)
 
 
 def _integers(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` per component; null if a product with such a vector could overflow."""
+    """``floor(scale * x)`` per component; an error if that does not fit 64 bits."""
     scaled = F.transform(finite_doubles(vector), lambda x: x * float(scale))
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2) < 2.0**63
-    return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
+    error = F.raise_error(F.lit(_COMPONENT_OVERFLOW))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)).otherwise(error))
 
 
 def _indexes(shards: DataFrame, width: int) -> DataFrame:
@@ -151,7 +175,8 @@ def _search(vectors: Vectors, k: int, shard_components: int) -> DataFrame:
         index = ImpactIndex(*(rows[name].values.to_numpy() for name in ImpactIndex._fields))
         return index.search(*unpack(block, width), k)
 
-    return search_cells(queries, indexes, n_shards * n_blocks, search, "bigint", k)
+    top = search_cells(queries, indexes, n_shards * n_blocks, search, "bigint", k)
+    return top.withColumn("score", F.coalesce("score", F.raise_error(F.lit(_SCORE_OVERFLOW))))
 
 
 def exact_top_k(
@@ -169,12 +194,13 @@ def exact_top_k(
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id, and a
     query with fewer candidates gets them all.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if
-    the vector's product with itself exceeds 64 bits. A repeated id counts once, with its greatest
-    vector. Shorter vectors, also empty ones, are padded with zeros. Other columns are ignored, and
-    an empty table gives an empty result.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. All
+    others do, however long; a scaled component or a score of the result that does not fit 64 bits
+    is an error. A repeated id counts once, with its greatest vector. Shorter vectors, also empty
+    ones, are padded with zeros. Other columns are ignored, and an empty table gives an empty
+    result.
     """
-    integers = _integers(column(vector_column), scale)
+    integers = F.when(column(id_column).isNotNull(), _integers(column(vector_column), scale))
 
     def job() -> DataFrame:
         stored = store_vectors(vectors, column(id_column), integers, is_query)

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lendloom.llm import queries, queries_sql
@@ -95,9 +96,24 @@ def test_without_candidates_there_are_no_results(table, search, content):
 
 
 def test_shards_and_ties_do_not_change_the_exact_top(table, clustered):
-    vectors = table(VECTORS, *clustered.items(), (5000, [1e30] * 16))
+    with_long = clustered | {5000: [1e7] * 16}
+    vectors = table(VECTORS, *with_long.items())
     found = exact_top_k(vectors, F.col("vec_id") % 50 == 0, shard_components=5000)
-    assert rows(found) == brute_force(integers(clustered), 50, 10)
+    assert rows(found) == brute_force(integers(with_long), 50, 10)
+
+
+def test_long_vectors_take_part_while_their_top_scores_fit(table):
+    content = [(0, [1e7, 1e7]), (1, [1e7, -1e7]), (2, [-1e7, -1e7]), (3, [1.0, 0.0])]
+    found = exact_top_k(table(VECTORS, *content, (None, [1e30])), F.col("vec_id") % 3 == 0, k=2)
+    score = 10**7 * 1024**2
+    assert rows(found) == [(0, 1, 3, score), (0, 2, 1, 0), (3, 1, 0, score), (3, 2, 1, score)]
+
+
+@pytest.mark.parametrize("component", [1e7, -1e7, 1e30])
+def test_a_top_score_beyond_64_bits_is_an_error(table, component):
+    vectors = table(VECTORS, (0, [1e7] * 16), (1, [component] * 16))
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        exact_top_k(vectors, F.col("vec_id") == 0)
 
 
 def test_stored_embeddings_have_the_exact_top(spark, stored):
