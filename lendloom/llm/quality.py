@@ -14,6 +14,7 @@ from lendloom.llm.perceptron import Perceptron, fit_perceptron, softmax
 from lendloom.llm.random_indexing import POOLED_WIDTH, WordVectors, learn_word_vectors
 from lendloom.llm.texts import column
 from lendloom.llm.vectors import as_matrix
+from lendloom.session import short_lived_shuffles
 
 # One labelled row in this many is kept from the network, to fit the temperature.
 CALIBRATION_EVERY = 5
@@ -66,9 +67,8 @@ def fit_quality(
     def listed(pooled: np.ndarray) -> pa.Array:
         return as_lists(pooled.ravel(), np.arange(len(pooled) + 1) * width)
 
-    with labelled_texts(
-        docs, labels, label_column, max_labelled_rows, id_column, text_column
-    ) as sample:
+    labelled = labelled_texts(docs, labels, label_column, max_labelled_rows, id_column, text_column)
+    with short_lived_shuffles(docs.sparkSession), labelled as sample:
         features = vectors.with_pooled(sample, column("text"), "pooled", listed, "array<double>")
         rows = features.select("draw", "label", "pooled").toArrow().sort_by("draw")
     if not len(rows):

@@ -2,12 +2,13 @@
 
 Every term has a sparse random *index vector* and a *context vector* of its own; see
 ``word_contexts``. The vectors of the commonest terms, a bounded number, are broadcast and summed
-where the text is read. The rare terms are joined with theirs, and none of them is a hot key.
+where the text is read. The rare terms are joined with theirs, once for each *lot* of texts that has
+them, so that only a term travels out and only its context comes back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,20 +17,31 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from lendloom.llm.arrays import as_lists, as_structs, bounds_of, flat_lists, owners, row_sums
+from lendloom.llm.arrays import bounds_of, owners, row_sums
+from lendloom.llm.term_blocks import added_up, bucket_count, by_bucket, deflated, inflated
 from lendloom.llm.term_index import BytesIndex, NumberIndex, index_terms
-from lendloom.llm.texts import Texts, text_function
+from lendloom.llm.texts import Texts, text_chunks, text_function
 from lendloom.llm.word_contexts import (
-    BATCH_TERMS,
     WIDTH,
     count_contexts,
+    find_contexts,
     followed,
+    in_blocks,
     index_entries,
     unpacked,
     views,
 )
-from lendloom.sources.tables import keep_only_result, materialize
+from lendloom.session import short_lived_shuffles
+from lendloom.sources.tables import (
+    keep_only_result,
+    materialize,
+    table_folder,
+    temporary_tables,
+    write_table,
+)
 
 # At most this many vectors are broadcast.
 HEAD_VECTORS = 500_000
@@ -37,9 +49,15 @@ HEAD_VECTORS = 500_000
 N_VIEWS = 2
 POOLED_WIDTH = N_VIEWS * (WIDTH + 2) + 1
 
-_PARTIAL = (
-    "n_words bigint, sums array<float>, "
-    "rest array<struct<term bigint, view tinyint, at int, before int, after int>>"
+# Vectors are made for this many terms at a time.
+BATCH_TERMS = 1 << 15
+
+# A lot of texts is closed once their partial sums and rare terms take this much memory.
+LOT_BYTES = 6 << 20
+
+_LOTS = (
+    "digests array<binary>, sizes binary, sums binary, rest binary, "
+    "wanted array<struct<bucket bigint, terms binary>>"
 )
 
 
@@ -47,17 +65,36 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=0), 1e-12)
 
 
-def _vectors(terms: pa.Array, contexts: pa.Array, seed: int) -> np.ndarray:
+def _vectors(terms: np.ndarray, contexts: np.ndarray, seed: int) -> np.ndarray:
     """One column of length 1 per term: its index vector plus its context vector."""
     vectors = np.empty((WIDTH, len(terms)), np.float32)
     for start in range(0, len(terms), BATCH_TERMS):
         part = slice(start, start + BATCH_TERMS)
         index = np.zeros((WIDTH, len(terms[part])))
-        np.put_along_axis(index, *index_entries(terms[part].to_numpy(), seed), axis=0)
-        vectors[:, part] = _unit(_unit(index) + _unit(unpacked(contexts[part]).T))
+        np.put_along_axis(index, *index_entries(terms[part], seed), axis=0)
+        vectors[:, part] = _unit(_unit(index) + _unit(contexts[part].T))
     return vectors
 
 
+class _Partial(NamedTuple):
+    """What the common terms make of some texts.
+
+    ``sizes`` has each text's number of words, then of other terms in each view. ``sums`` has, per
+    text and view, the sums of the common vectors and of their neighbouring products. ``rest`` has a
+    row for each other term, by text, view and position: the term, the places of its two neighbours,
+    and whether the next row is the next word.
+    """
+
+    sizes: np.ndarray
+    sums: np.ndarray
+    rest: np.ndarray
+
+    def numbered(self) -> tuple[np.ndarray, _Partial]:
+        """The sorted distinct terms of ``rest``, and a copy that has their numbers instead."""
+        terms, number = np.unique(self.rest[:, 0], return_inverse=True)
+        return terms, self._replace(rest=np.column_stack([number, self.rest[:, 1:]]))
+
+
 class _Head(NamedTuple):
     """The common terms. Any other has the place -1, where ``table`` has a column of zeros."""
 
@@ -65,11 +102,7 @@ class _Head(NamedTuple):
     table: np.ndarray
     seed: int
 
-    def partial(self, texts: pa.Array) -> pa.Array:
-        """Per text and view, the sums of the common vectors and of their neighbouring products.
-
-        ``rest`` lists the other terms, each with its position and the places of its neighbours.
-        """
+    def partial(self, texts: pa.Array) -> _Partial:
         words, sums = Texts.of(texts).words(), []
         terms, goes_on = np.stack(views(words)), followed(words)
         places = self.terms.places(pa.array(terms.ravel())).reshape(terms.shape).astype(np.intp)
@@ -80,44 +113,92 @@ class _Head(NamedTuple):
                 sums.append(row_sums(values, words.bounds))
                 alike[:-1] += values[:-1] * values[1:]
             sums.append(row_sums(alike * goes_on, words.bounds))
-        at, view = np.nonzero(places.T < 0)
-        bounds = np.searchsorted(at, words.bounds)
-        rest = as_structs(
-            term=terms[view, at],
-            view=view.astype(np.int8),
-            at=(at - words.bounds[owners(bounds)]).astype(np.int32),
-            before=places[view, at - goes_on[at - 1]].astype(np.int32),
-            after=places[view, at + goes_on[at]].astype(np.int32),
+        view, at = np.nonzero(places < 0)
+        row = (np.searchsorted(words.bounds, at, "right") - 1) * N_VIEWS + view
+        order = np.argsort(row, kind="stable")
+        view, at = view[order], at[order]
+        before, after = places[view, at - goes_on[at - 1]], places[view, at + goes_on[at]]
+        n_rare = np.bincount(row, minlength=len(texts) * N_VIEWS).reshape(-1, N_VIEWS)
+        return _Partial(
+            sizes=np.column_stack([np.diff(words.bounds), n_rare]),
+            sums=np.column_stack(sums),
+            rest=np.column_stack([terms[view, at], before, after, goes_on[at] & (after < 0)]),
         )
-        by_text = as_lists(np.column_stack(sums).ravel(), np.arange(len(texts) + 1) * len(sums))
-        return as_structs(n_words=np.diff(words.bounds), sums=by_text, rest=as_lists(rest, bounds))
-
-    def pooled(
-        self, n_words: pa.Array, sums: pa.Array, rest: pa.Array, contexts: pa.Array
-    ) -> np.ndarray:
-        """Complete the ``partial`` sums with the ``contexts`` of all terms of ``rest``."""
-        totals = flat_lists(sums)[0].astype(float).reshape(-1, WIDTH + 1)
-        rare, bounds = rest.flatten(), bounds_of(rest.value_lengths().fill_null(0).to_numpy())
-        row = owners(bounds) * N_VIEWS + rare.field("view").to_numpy()
-        order = np.lexsort((rare.field("at").to_numpy(), row))
-        row, rare = row[order], rare.take(order)
-        at, before, after = (rare.field(name).to_numpy() for name in ("at", "before", "after"))
-        adjacent, alike = (np.diff(row) == 0) & (np.diff(at) == 1), np.zeros(len(row))
-        vectors = _vectors(rare.field("term"), contexts.take(order), self.seed)
-        for total, values, common in zip(totals.T, vectors, self.table):
+
+    def pooled(self, partial: _Partial, terms: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Complete the ``numbered`` partial sums, given their terms and a context for each."""
+        totals = partial.sums.astype(float).reshape(-1, WIDTH + 1)
+        row = owners(bounds_of(partial.sizes[:, 1:].ravel()))
+        number, before, after, goes_on = np.ascontiguousarray(partial.rest.T, np.intp)
+        adjacent, alike = goes_on[:-1] > 0, np.zeros(len(row))
+        for total, rare, common in zip(totals.T, _vectors(terms, contexts, self.seed), self.table):
+            values = rare[number]
             total += np.bincount(row, values, len(total))
             alike += values * (common[before] + common[after])
             alike[:-1] += values[:-1] * values[1:] * adjacent
         totals[:, WIDTH] += np.bincount(row, alike, len(totals))
-        n = n_words.to_numpy() + 2
+        n = partial.sizes[:, 0].astype(np.int64) + 2
         means, likeness = np.hsplit(totals / np.repeat(n, N_VIEWS)[:, None], [WIDTH])
         by_view = np.column_stack([means, np.linalg.norm(means, axis=1), likeness])
         return np.column_stack([by_view.reshape(len(n), POOLED_WIDTH - 1), n**-0.5])
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """``pooled``, where all other terms are new to the corpus and so have no context."""
-        n_words, sums, rest = self.partial(texts).flatten()
-        return self.pooled(n_words, sums, rest, pa.nulls(len(rest.flatten()), pa.binary()))
+        terms, partial = self.partial(texts).numbered()
+        return self.pooled(partial, terms, np.zeros((len(terms), WIDTH), np.int8))
+
+
+class _PackedHead:
+    """The common terms as they are broadcast: with compressed contexts, ``BATCH_TERMS`` a piece.
+
+    Every executor keeps a broadcast on disk, and the vectors are several times as large.
+    """
+
+    def __init__(self, terms: pa.Array, contexts: pa.Array, seed: int):
+        starts = range(0, len(terms), BATCH_TERMS)
+        self.contexts = {at: deflated(unpacked(contexts.slice(at, BATCH_TERMS))) for at in starts}
+        self.terms, self.seed, self._head = terms, seed, None
+
+    def opened(self) -> _Head:
+        """The vectors, which each process makes once."""
+        if self._head is None:
+            table = np.zeros((WIDTH, len(self.terms) + 1), np.float32)
+            for start, content in self.contexts.items():
+                contexts = inflated(content)
+                part = slice(start, start + len(contexts))
+                table[:, part] = _vectors(self.terms[part].to_numpy(), contexts, self.seed)
+            self._head = _Head(index_terms(self.terms), table, self.seed)
+        return self._head
+
+
+def _lots(head: _Head, batches: Iterator[pa.RecordBatch], lot_bytes: int) -> Iterator[tuple]:
+    """The digests and partial sums of consecutive texts, about ``lot_bytes`` at a time."""
+    digests, parts, held = [], [], 0
+    for chunk in text_chunks(batches):
+        digests += chunk["digest"].to_pylist()
+        parts.append(head.partial(chunk["text"]))
+        held += sum(values.nbytes for values in parts[-1])
+        if held >= lot_bytes:
+            yield digests, parts
+            digests, parts, held = [], [], 0
+    if parts:
+        yield digests, parts
+
+
+def _lot_row(digests: list[bytes], parts: list[_Partial], n_buckets: int) -> dict:
+    terms, (sizes, sums, rest) = _Partial(*map(np.concatenate, zip(*parts))).numbered()
+    return {
+        "digests": digests,
+        "sizes": deflated(sizes),
+        "sums": deflated(sums.view(np.int32)),
+        "rest": deflated(rest),
+        "wanted": [(bucket, terms[part].tobytes()) for bucket, part in by_bucket(terms, n_buckets)],
+    }
+
+
+def _lot_partial(lot: pa.Table) -> _Partial:
+    sizes, sums, rest = (inflated(lot[name][0].as_py()) for name in _Partial._fields)
+    return _Partial(sizes, sums.astype(np.int32, order="C").view(np.float32), rest)
 
 
 class WordVectors(NamedTuple):
@@ -125,17 +206,18 @@ class WordVectors(NamedTuple):
 
     head: Broadcast
     rare: DataFrame | None
+    n_buckets: int
 
     @property
     def table(self) -> np.ndarray:
         """``table[dimension, place]`` of the common terms, the commonest first."""
-        return self.head.value.table
+        return self.head.value.opened().table
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """The rows of ``with_pooled`` without Spark, if all vectors are broadcast."""
         if self.rare is not None:
             raise ValueError("the vectors of rare terms are stored in a table; use with_pooled")
-        return self.head.value.pool(texts)
+        return self.head.value.opened().pool(texts)
 
     def with_pooled(
         self,
@@ -151,32 +233,36 @@ class WordVectors(NamedTuple):
         neighbouring vectors; the last two rise with repetition. Means are shrunk towards zero as if
         two more words were blank, so that a text of a word or two is not taken for an extreme one.
         """
-        head, rare = self
+        head, rare, n_buckets = self
         if rare is None:
-            local = text_function(lambda texts: compute(head.value.pool(texts)), returns)
+            local = text_function(lambda texts: compute(head.value.opened().pool(texts)), returns)
             return docs.withColumn(name, local(text))
 
-        @F.arrow_udf(returns)
-        def complete(n_words: pa.Array, sums: pa.Array, rest: pa.Array) -> pa.Array:
-            return compute(head.value.pooled(n_words, sums, rest, rest.flatten().field("context")))
+        spark, layout = docs.sparkSession, StructType.fromDDL(_LOTS)
+        schema, lot_bytes = to_arrow_schema(layout), LOT_BYTES
+
+        def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lot in _lots(head.value.opened(), batches, lot_bytes):
+                yield pa.RecordBatch.from_pylist([_lot_row(*lot, n_buckets)], schema)
+
+        def complete(lot: pa.Table, contexts: pa.Table) -> pa.Table:
+            pooled = head.value.opened().pooled(_lot_partial(lot), *added_up(contexts, WIDTH))
+            return pa.table({"digest": lot["digests"][0].values, "value": compute(pooled)})
 
         digest = F.unhex(F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256).substr(1, 32))
-        partial = text_function(lambda texts: head.value.partial(texts), _PARTIAL)(text)
 
         def job() -> DataFrame:
-            parts = docs.select(digest.alias("digest"), partial.alias("part"))
-            row_no = F.monotonically_increasing_id().alias("row_no")
-            stored = materialize(parts.select(row_no, "digest", "part.*"), "vector-sums")
-            wanted = stored.select("row_no", F.inline("rest"))
-            found = wanted.join(rare.hint("merge"), "term", "left")
-            rest = F.collect_list(F.struct(*found.drop("row_no").columns)).alias("rest")
-            by_text = found.repartition("row_no").groupBy("row_no").agg(rest)
-            whole = stored.drop("rest").join(by_text.hint("merge"), "row_no", "left")
-            values = whole.select("digest", complete("n_words", "sums", "rest").alias("value"))
+            texts = docs.select(digest.alias("digest"), text.cast("string").alias("text"))
+            lot = F.monotonically_increasing_id().alias("lot")
+            stored = materialize(texts.mapInArrow(begin, layout).select(lot, "*"), "vector-sums")
+            found = find_contexts(stored.select("lot", F.inline("wanted")), rare)
+            whole = stored.drop("wanted").groupBy("lot").cogroup(found.groupBy("key"))
+            values = whole.applyInArrow(complete, f"digest binary, value {returns}")
             return values.groupBy("digest").agg(F.min("value").alias("value"))
 
         key, value = f"digest_{uuid4().hex}", f"value_{uuid4().hex}"
-        values = keep_only_result(docs.sparkSession, "pooled", job).toDF(key, value)
+        with short_lived_shuffles(spark):
+            values = keep_only_result(spark, "pooled", job).toDF(key, value)
         joined = docs.withColumn(key, digest).join(values, key, "left")
         return joined.withColumn(name, F.col(value)).drop(key, value)
 
@@ -195,11 +281,13 @@ def learn_word_vectors(
     docs: DataFrame, text: Column, seed: int = 0, head_vectors: int = HEAD_VECTORS
 ) -> WordVectors:
     """One pass over all texts. ``head_vectors`` changes the plan, not the vectors."""
-    contexts = materialize(count_contexts(docs, text, seed), "word-contexts")
-    common, rare = contexts, None
-    if (is_common := _is_common(contexts, head_vectors)) is not None:
-        common, rare = contexts.where(is_common), contexts.where(~is_common).drop("n")
-    held = common.toArrow().sort_by([("n", "descending"), ("term", "ascending")])
-    terms, packed = (held[name].combine_chunks() for name in ("term", "context"))
-    head = _Head(index_terms(terms), np.pad(_vectors(terms, packed, seed), ((0, 0), (0, 1))), seed)
-    return WordVectors(docs.sparkSession.sparkContext.broadcast(head), rare)
+    spark, n_buckets = docs.sparkSession, bucket_count(docs.sparkSession)
+    rare, rare_path = None, table_folder(spark, "rare-contexts")
+    with short_lived_shuffles(spark), temporary_tables(spark, "word-vectors"):
+        common = contexts = materialize(count_contexts(docs, text, seed), "word-contexts")
+        if (is_common := _is_common(contexts, head_vectors)) is not None:
+            common = contexts.where(is_common)
+            rare = write_table(in_blocks(contexts.where(~is_common), n_buckets), rare_path)
+        held = common.toArrow().sort_by([("n", "descending"), ("term", "ascending")])
+    head = _PackedHead(held["term"].combine_chunks(), held["context"].combine_chunks(), seed)
+    return WordVectors(spark.sparkContext.broadcast(head), rare, n_buckets)

@@ -14,16 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from lendloom.llm.arrays import as_binaries, flat_bytes, run_bounds, scramble
+from lendloom.llm.arrays import as_binaries, flat_bytes, scramble
+from lendloom.llm.term_blocks import BLOCKS, added_up, as_blocks, bucket_count, by_bucket
 from lendloom.llm.texts import Texts, Words, text_chunks
 
 # Each view has this many dimensions, of which an index vector sets this many to 1 or -1.
 WIDTH = 32
 NONZEROS = 4
 
-# A task passes its sums on once it holds this many terms, in batches of this many.
+# A task passes its sums on once it holds this many terms.
 COMBINE_TERMS = 1 << 20
-BATCH_TERMS = 1 << 15
 
 # It also does so after this many occurrences, which keeps its sums within 32 bits.
 COMBINE_OCCURRENCES = 1 << 29
@@ -84,14 +84,12 @@ def unpacked(contexts: pa.Array) -> np.ndarray:
     return sums
 
 
-def _batches(terms: np.ndarray, sums: np.ndarray, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``sums[rows[i]]`` holds the frequency of ``terms[i]`` and then its context."""
-    for start in range(0, len(terms), BATCH_TERMS):
-        part = slice(start, start + BATCH_TERMS)
-        held = sums[rows[part]].astype(np.int64)
-        yield pa.record_batch(
-            {"term": terms[part], "n": held[:, 0], "context": _packed(held[:, 1:])}
-        )
+def _blocks(
+    terms: np.ndarray, sums: np.ndarray, rows: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
+    """A block for each bucket of the sorted terms. ``sums[rows[i]]`` belongs to ``terms[i]``."""
+    parts = by_bucket(terms, n_buckets)
+    return as_blocks((bucket, terms[part], sums[rows[part]]) for bucket, part in parts)
 
 
 def _chunk_sums(texts: pa.Array, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -109,14 +107,16 @@ def _chunk_sums(texts: pa.Array, seed: int) -> Iterator[tuple[np.ndarray, np.nda
         yield found, sums
 
 
-def _combined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _combined(
+    parts: Iterable[tuple[np.ndarray, np.ndarray]], n_buckets: int
+) -> Iterator[pa.RecordBatch]:
     """Add up the sums of equal terms, as far as bounded memory allows."""
     terms = rows = np.zeros(0, np.int64)
     held, n_seen = np.zeros((0, 1 + WIDTH), np.int32), 0
     for found, sums in parts:
         n_seen += (n := int(sums[:, 0].sum()))
         if len(terms) + len(found) > len(held) or n_seen > COMBINE_OCCURRENCES:
-            yield from _batches(terms, held, rows)
+            yield _blocks(terms, held, rows, n_buckets)
             terms, rows, n_seen = terms[:0], rows[:0], n
             held = np.zeros((max(COMBINE_TERMS, len(found)), 1 + WIDTH), np.int32)
         at = np.searchsorted(terms, found)
@@ -124,27 +124,55 @@ def _combined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Rec
         rows = np.insert(rows, at[new], len(rows) + np.arange(new.sum()))
         terms = np.insert(terms, at[new], found[new])
         held[rows[np.searchsorted(terms, found)]] += sums
-    yield from _batches(terms, held, rows)
+    yield _blocks(terms, held, rows, n_buckets)
 
 
-def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up rows that are sorted by term. A batch's last term may go on in the next."""
-    terms, sums = np.zeros(0, np.int64), np.zeros((0, 1 + WIDTH), np.int64)
-    for batch in batches:
-        read = np.column_stack([batch["n"].to_numpy(), unpacked(batch["context"])])
-        terms = np.append(terms[-1:], batch["term"].to_numpy())
-        starts = run_bounds(terms)[:-1]
-        terms, sums = terms[starts], np.add.reduceat(np.vstack([sums[-1:], read]), starts)
-        yield from _batches(terms[:-1], sums, np.arange(len(terms) - 1))
-    yield from _batches(terms[-1:], sums, np.array([-1]))
+def _totals(bucket: pa.Table) -> pa.Table:
+    terms, sums = added_up(bucket, 1 + WIDTH)
+    return pa.table({"term": terms, "n": sums[:, 0], "context": _packed(sums[:, 1:])})
 
 
 def count_contexts(docs: DataFrame, text: Column, seed: int) -> DataFrame:
     """Each distinct ``term`` with its frequency ``n`` and its ``context``; see ``unpacked``."""
+    n_buckets = bucket_count(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = text_chunks(batches)
-        return _combined(part for chunk in chunks for part in _chunk_sums(chunk["text"], seed))
+        parts = (part for chunk in chunks for part in _chunk_sums(chunk["text"], seed))
+        return _combined(parts, n_buckets)
 
-    partial = docs.select(text.cast("string").alias("text")).mapInArrow(count, _LAYOUT)
-    return partial.repartition("term").sortWithinPartitions("term").mapInArrow(_totals, _LAYOUT)
+    partial = docs.select(text.cast("string").alias("text")).mapInArrow(count, BLOCKS)
+    return partial.groupBy("key").applyInArrow(_totals, _LAYOUT)
+
+
+def in_blocks(contexts: DataFrame, n_buckets: int) -> DataFrame:
+    """Rows of ``count_contexts`` as blocks of contexts, each with its bucket as the key."""
+
+    def bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, rows = np.unique(batch["term"].to_numpy(), return_index=True)
+            yield _blocks(terms, unpacked(batch["context"]), rows, n_buckets)
+
+    return contexts.mapInArrow(bucketed, BLOCKS)
+
+
+def find_contexts(wanted: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Join lists of distinct terms with contexts that are ``in_blocks``.
+
+    A row of ``wanted`` has the ``terms`` that a ``lot`` needs from one ``bucket``. It becomes a
+    block with the lot as its key and the context of each term, zeros for an unknown one.
+    """
+
+    def answer(lists: pa.Table, bucket: pa.Table) -> pa.Table:
+        known, sums = added_up(bucket, WIDTH)
+
+        def found(lot: int, listed: bytes) -> tuple[int, np.ndarray, np.ndarray]:
+            terms = np.frombuffer(listed, np.int64)
+            at, rows = known.searchsorted(terms), np.zeros((len(terms), WIDTH), np.int64)
+            is_known = at < known.searchsorted(terms, "right")
+            rows[is_known] = sums[at[is_known]]
+            return lot, terms, rows
+
+        return pa.table(as_blocks(map(found, lists["lot"].to_pylist(), lists["terms"].to_pylist())))
+
+    return wanted.groupBy("bucket").cogroup(blocks.groupBy("key")).applyInArrow(answer, BLOCKS)

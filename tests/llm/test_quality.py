@@ -1,14 +1,19 @@
+import time
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lendloom.llm import queries
+from lendloom.llm import queries, random_indexing
 from lendloom.llm.perceptron import Perceptron, softmax
 from lendloom.llm.quality import fit_quality, fit_temperature, score_quality
 from lendloom.llm.random_indexing import WIDTH, learn_word_vectors
+from lendloom.llm.term_blocks import deflated, inflated
 from lendloom.llm.texts import Texts
 from lendloom.llm.word_contexts import count_contexts, index_entries, unpacked, views
+from lendloom.session import configured
 from tests.llm.samples import DOCS, ODD_ROWS
 from tests.support import data_dir, physical_plan
 
@@ -60,6 +65,59 @@ def test_joined_vectors_pool_like_broadcast_ones(table, head_vectors):
     assert np.allclose([row.pooled for row in sorted(found.collect())], expected, atol=1e-6)
 
 
+def test_pooled_rows_do_not_depend_on_how_texts_fall_into_lots(spark, table, monkeypatch):
+    texts = [f"one{n} two{n % 7} the end{n}" for n in range(40)] + [None, "", "the", "the the"]
+    docs = table("id int, text string", *enumerate(texts))
+    vectors = learn_word_vectors(docs, F.col("text"), head_vectors=8)
+    monkeypatch.setattr(random_indexing, "LOT_BYTES", 1_000)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = vectors.with_pooled(
+            docs, F.col("text"), "pooled", lambda pooled: pa.array(pooled.tolist()), "array<double>"
+        )
+    expected = learn_word_vectors(docs, F.col("text")).pool(pa.array(texts))
+    assert np.allclose([row.pooled for row in sorted(found.collect())], expected, atol=1e-6)
+
+
+@pytest.mark.parametrize("bits", [8, 9, 16, 17, 32, 33, 64])
+def test_compressed_numbers_come_back_exactly(bits):
+    matrix = np.array([[0, 1, -1], [2 ** (bits - 1) - 1, -(2 ** (bits - 1)), 7]])
+    assert inflated(deflated(matrix)).tolist() == matrix.tolist()
+    assert inflated(deflated(matrix[:0])).shape == (0, 3)
+
+
+def rare_words(spark):
+    """Made-up texts for the tests: 200,000 words, each of which occurs once."""
+    text = "concat_ws(' ', transform(sequence(1, 100), n -> concat('w', id * 100 + n)))"
+    return spark.range(2_000, numPartitions=2).selectExpr("id AS doc_id", f"{text} AS text")
+
+
+def shuffle_files(spark):
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for disk in disks for path in Path(disk).glob("*/shuffle_*.data")}
+
+
+def test_counting_contexts_shuffles_few_bytes_per_word(spark):
+    earlier, contexts = shuffle_files(spark), count_contexts(rare_words(spark), F.col("text"), 0)
+    n_terms = len(contexts.toArrow())
+    assert 0 < sum(path.stat().st_size for path in shuffle_files(spark) - earlier) < 18 * n_terms
+
+
+def test_the_broadcast_is_much_smaller_than_the_vectors(spark):
+    vectors = learn_word_vectors(rare_words(spark), F.col("text"))
+    assert Path(vectors.head._path).stat().st_size < vectors.table.nbytes / 4
+
+
+def test_a_finished_step_leaves_no_shuffle_files(spark):
+    earlier, docs = shuffle_files(spark), rare_words(spark)
+    vectors = learn_word_vectors(docs, F.col("text"), head_vectors=8)
+    vectors.with_pooled(docs, F.col("text"), "x", lambda pooled: pa.array(pooled[:, 0]), "double")
+    # Spark deletes them in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - earlier
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     network = Perceptron(*(chance.normal(size=shape) for shape in ((3, 4), 4, (4, 2), 2)))
